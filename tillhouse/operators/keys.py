@@ -42,16 +42,18 @@ def narrow_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -
     are broadcast, so that the far larger stored table is only scanned. For a large batch all stored
     rows remain, and the join that follows shuffles both sides.
     """
-    is_fixed_width = all(data_type in _FIXED_WIDTH_TYPES for _, data_type in batch_keys.dtypes)
-    if batch_rows > BROADCAST_KEY_LIMIT or not is_fixed_width:
+    if not _can_broadcast(batch_keys, batch_rows):
         return stored
     return stored.join(F.broadcast(batch_keys), batch_keys.columns, "left_semi")
 
 
 def stored_keys(stored: DataFrame, batch: DataFrame, key: str, batch_range: KeyRange) -> DataFrame:
-    """The stored keys that a batch may repeat. Files outside the batch's key range are skipped."""
+    """The stored primary keys that a batch may repeat. Files outside the batch's key range are skipped."""
     in_range = stored.select(key).filter(F.col(key).between(batch_range.lowest, batch_range.highest))
-    return narrow_to_batch(in_range, batch.select(key), batch_range.rows)
+    if not _can_broadcast(in_range, batch_range.rows):
+        return in_range
+    # Stored keys are unique, so no more of them match than the batch has rows.
+    return F.broadcast(narrow_to_batch(in_range, batch.select(key), batch_range.rows))
 
 
 def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -59,3 +61,7 @@ def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: str, order_by: S
     keyed = incoming.filter(F.col(key).isNotNull())
     taken = stored_keys(stored, keyed, key, key_range(keyed, key))
     return first_per_key(keyed, [key], order_by).join(taken, key, "left_anti").select(incoming.columns)
+
+
+def _can_broadcast(keys: DataFrame, most_rows: int) -> bool:
+    return most_rows <= BROADCAST_KEY_LIMIT and all(kind in _FIXED_WIDTH_TYPES for _, kind in keys.dtypes)

@@ -1,11 +1,11 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the cluster busy when the work comes in small pieces."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -19,3 +19,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def use_all_cores(source: DataFrame) -> DataFrame:
+    """Redistribute a source of a few files or connections before heavy work on each row.
+
+    A source that already has a partition for most cores is left as it is.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.hint("rebalance") if 2 * source.rdd.getNumPartitions() < cores else source

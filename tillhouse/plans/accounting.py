@@ -47,8 +47,9 @@ def dropped_lines(plan: LoadPlan) -> DataFrame:
     )
 
 
-def truncation_loss(plan: LoadPlan) -> DataFrame:
-    """Per store and month, the loaded whole-dollar sales beside their exact value in cents."""
+def truncation_loss(lines: DataFrame) -> DataFrame:
+    """Per store and month, the whole-dollar sales that screened lines load beside their exact value in cents."""
+    plan = LoadPlan(lines, fact_details=["quantity", "product_price"])
     return (
         plan.loaded_lines.groupBy("store_id", *order_period("year", "month"))
         .agg(

@@ -1,15 +1,29 @@
-"""The dimension rows that screened order lines bring with them."""
+"""The dimension rows that screened order lines bring with them.
 
+Keys of all five dimensions share one layout: ``dimension``, the table's index in ``DIMENSIONS``, and
+``key``, a bigint. So one aggregation or join serves all five.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.totals import stack
+from tillhouse.operators.totals import union_all
 from tillhouse.plans.cleaning import MIN_YEAR, has_plausible_date
 from tillhouse.schemas import DIMENSIONS, MAX_LENGTHS, TIME_DIM, Dimension, Star
 
+KEY_COLUMNS = ["key", "dimension"]
+
+_CALENDAR = {"cal_day": F.dayofmonth, "cal_month": F.month, "cal_quarter": F.quarter, "cal_year": F.year}
+
+
+def attributes(dimension: Dimension) -> list[str]:
+    """The columns that a dimension takes from a line, apart from the key."""
+    return [name for name in dimension.columns[1:] if name not in _CALENDAR]
+
 
 def fits(dimension: Dimension, min_year: int = MIN_YEAR) -> Column:
     """Whether the dimension accepts a line's entry: no text is too long, or the date is plausible."""
@@ -19,44 +33,64 @@ def fits(dimension: Dimension, min_year: int = MIN_YEAR) -> Column:
     return reduce(Column.__and__, [F.isnull(name) | (F.length(name) <= MAX_LENGTHS[name]) for name in limited])
 
 
-def offers(lines: DataFrame, dimension: Dimension, min_year: int = MIN_YEAR) -> DataFrame:
+def misfit_bits(min_year: int = MIN_YEAR) -> Column:
+    """A number with the bit of each ``dimension`` set that does not accept the line's entry."""
+    return sum(F.when(fits(dimension, min_year), 0).otherwise(1 << bit) for bit, dimension in enumerate(DIMENSIONS))
+
+
+def offers(lines: DataFrame, dimension: Dimension) -> DataFrame:
     """The usable lines whose entry the dimension accepts."""
-    return lines.filter(F.isnull("reject_reason") & fits(dimension, min_year))
+    return lines.filter(F.isnull("reject_reason") & fits(dimension))
 
 
-def first_entries(lines: DataFrame, dimension: Dimension, min_year: int = MIN_YEAR) -> DataFrame:
-    """One dimension row per key, from the earliest line that offers it."""
-    offered = offers(lines, dimension, min_year)
-    if dimension is TIME_DIM:
-        return _calendar(offered.select(F.col("order_date").alias("date_key")).distinct())
-    return first_per_key(offered.select(*dimension.columns, "feed_pos"), [dimension.key], ["feed_pos"]).drop(
-        "feed_pos"
-    )
+def build(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension table with each key's row taken from the earliest line that offers it."""
+    offered = offers(lines, dimension).select(foreign_keys([dimension]), "feed_pos", *attributes(dimension))
+    return table_rows(first_entries(offered), dimension)
 
 
-def numeric_key(dimension: Dimension, column: str) -> Column:
-    """A dimension key as a bigint, so that one join can serve all five dimensions."""
-    return F.unix_date(column).cast("bigint") if dimension is TIME_DIM else F.col(column)
+def first_entries(offered: DataFrame) -> DataFrame:
+    """For each dimension key, the lowest ``feed_pos`` that offers it and the attributes offered there.
+
+    A null ``feed_pos`` stands for a key that is already stored, and precedes all others. A key is
+    offered with few different values, so the first step collapses nearly all rows without sorting.
+    """
+    own_attributes = [
+        F.when(is_key_of(dimension), F.col(name)).alias(name)
+        for dimension in DIMENSIONS
+        for name in attributes(dimension)
+        if name in offered.columns
+    ]
+    variants = offered.groupBy(*KEY_COLUMNS, *own_attributes, F.isnull("feed_pos").alias("is_stored"))
+    return first_per_key(variants.agg(F.min("feed_pos").alias("feed_pos")), KEY_COLUMNS, ["feed_pos"])
+
 
+def table_rows(entries: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's share of ``first_entries``, in the layout of its table, without the stored keys."""
+    new = entries.filter(is_key_of(dimension) & ~F.col("is_stored"))
+    if dimension is not TIME_DIM:
+        return new.select(F.col("key").alias(dimension.key), *attributes(dimension))
+    day = F.date_from_unix_date(F.col("key").cast("int"))
+    return new.select(day.alias(dimension.key), *[part(day).alias(name) for name, part in _CALENDAR.items()])
 
-def foreign_key(dimension: Dimension, *details: Column) -> Column:
-    """A struct of ``dimension``, ``key`` and any details, for the key that a fact or line points to."""
-    key = numeric_key(dimension, dimension.fact_column)
-    return F.struct(F.lit(dimension.name).alias("dimension"), key.alias("key"), *details)
 
+def foreign_keys(dimensions: Sequence[Dimension] = DIMENSIONS) -> Column:
+    """A generator of one ``dimension`` and ``key`` row for each key that a fact or line points to."""
+    pairs = [part for dim in dimensions for part in (F.lit(DIMENSIONS.index(dim)), numeric_key(dim, dim.fact_column))]
+    return F.stack(F.lit(len(dimensions)), *pairs).alias("dimension", "key")
 
-def all_keys(star: Star) -> DataFrame:
+
+def primary_keys(star: Star) -> DataFrame:
     """``dimension`` and ``key`` for every row of the five dimension tables."""
-    keys = {dim.name: star[dim].select(numeric_key(dim, dim.key).alias("key")) for dim in DIMENSIONS}
-    return stack(keys, "dimension")
-
-
-def _calendar(dates: DataFrame) -> DataFrame:
-    return dates.withColumns(
-        {
-            "cal_day": F.dayofmonth("date_key"),
-            "cal_month": F.month("date_key"),
-            "cal_quarter": F.quarter("date_key"),
-            "cal_year": F.year("date_key"),
-        }
+    return union_all(
+        star[dimension].select(F.lit(index).alias("dimension"), numeric_key(dimension, dimension.key).alias("key"))
+        for index, dimension in enumerate(DIMENSIONS)
     )
+
+
+def is_key_of(dimension: Dimension) -> Column:
+    return F.col("dimension") == DIMENSIONS.index(dimension)
+
+
+def numeric_key(dimension: Dimension, column: str) -> Column:
+    return F.unix_date(column).cast("bigint") if dimension is TIME_DIM else F.col(column)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.totals import totals_per_label
-from tillhouse.plans.dimensions import all_keys, foreign_key, numeric_key
+from tillhouse.plans.dimensions import foreign_keys, is_key_of, numeric_key, primary_keys
 from tillhouse.schemas import (
     CUSTOMER_DIM,
     DIMENSIONS,
@@ -26,8 +26,8 @@ def key_usage(star: Star) -> DataFrame:
 
     All five dimensions share one scan of the facts and one shuffle of per-key totals.
     """
-    pointers = star[FACTS].select(F.inline(F.array(*map(foreign_key, DIMENSIONS))), "sales_amount")
-    stored = all_keys(star).withColumn("is_stored", F.lit(True))
+    pointers = star[FACTS].select(foreign_keys(), "sales_amount")
+    stored = primary_keys(star).withColumn("is_stored", F.lit(True))
     return (
         pointers.withColumn("is_stored", F.lit(False))
         .unionByName(stored, allowMissingColumns=True)
@@ -49,8 +49,7 @@ def with_missing_keys(star: Star) -> DataFrame:
     orphans = materialize(key_usage(star).filter(~F.col("is_stored")).select("dimension", "key"))
     checked = star[FACTS]
     for dimension in CHECK_ORDER:
-        lacking = orphans.filter(F.col("dimension") == dimension.name)
-        lacking = lacking.select("key", F.lit(dimension.label).alias(dimension.label))
+        lacking = orphans.filter(is_key_of(dimension)).select("key", F.lit(dimension.label).alias(dimension.label))
         checked = checked.withColumn("key", numeric_key(dimension, dimension.fact_column)).join(lacking, "key", "left")
     missing = F.concat_ws(",", *[dimension.label for dimension in CHECK_ORDER])
     return checked.select(*FACTS.columns, missing.alias("missing"))
@@ -59,12 +58,13 @@ def with_missing_keys(star: Star) -> DataFrame:
 def orphan_summary(star: Star) -> DataFrame:
     """Per dimension: its size, its rows without facts, and the facts, keys and sales that it lacks."""
     is_stored = F.col("is_stored")
+    names = [dimension.name for dimension in DIMENSIONS]
     figures = key_usage(star).select(
-        F.col("dimension").alias("dimension_name"),
+        F.get(F.lit(names), "dimension").alias("dimension_name"),
         is_stored.cast("int").alias("dimension_rows"),
         (F.col("facts") == 0).cast("int").alias("unused_rows"),
         F.when(~is_stored, F.col("facts")).alias("orphan_facts"),
         (~is_stored).cast("int").alias("orphan_keys"),
         F.when(~is_stored, F.col("sales")).alias("orphan_sales"),
     )
-    return totals_per_label(figures, "dimension_name", [dimension.name for dimension in DIMENSIONS])
+    return totals_per_label(figures, "dimension_name", names)

@@ -8,16 +8,15 @@ No step runs row by row. "Exists by now" is a comparison with the feed position
 first arrived, and "is free" picks the first admitted line of each order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.keys import first_per_key, key_range, narrow_to_batch, stored_keys
 from tillhouse.plans import dimensions
-from tillhouse.plans.cleaning import MIN_YEAR, UNUSABLE_WITHOUT, original_columns
+from tillhouse.plans.cleaning import MIN_YEAR, RAW_NAMES, UNUSABLE_WITHOUT, original_columns
 from tillhouse.schemas import DIMENSIONS, FACTS, Dimension, Star
 from tillhouse.sources import scratch
 
@@ -26,46 +25,58 @@ MISSING_DIMENSION = "missing_dimension"
 DUPLICATE_ORDER = "duplicate_order"
 REJECT_REASONS = (*UNUSABLE_WITHOUT, MISSING_DIMENSION, DUPLICATE_ORDER)
 
-_BEFORE_ANY_POSITION = -(2**63)
+# The columns of a line from which dimension rows and rejects are written.
+WRITTEN_DETAILS = (
+    *RAW_NAMES.values(),
+    "quantity_ordered",
+    *[name for dimension in DIMENSIONS for name in dimensions.attributes(dimension)],
+)
 
 
 class LoadPlan:
     """The effect of one batch of screened lines on the ``stored`` warehouse, or on an empty one.
 
     The lines are parsed and joined once and written with ``materialize``. That also fixes their
-    ``line_id``, which tells identical copies apart, even if an executor is lost later.
+    ``line_id``, which tells identical copies apart, even if an executor is lost later. Besides its
+    fact, a line keeps only its ``details``, and a loaded line only its ``fact_details``.
     """
 
     def __init__(
         self,
         lines: DataFrame,
         stored: Star | None = None,
+        details: Sequence[str] = (),
+        fact_details: Sequence[str] = (),
         min_year: int = MIN_YEAR,
         materialize: Callable[[DataFrame], DataFrame] = scratch.materialize,
     ):
         self._stored = stored
-        self._min_year = min_year
         self._materialize = materialize
-        fit_flags = {_fit_flag(dimension): dimensions.fits(dimension, min_year) for dimension in DIMENSIONS}
-        self._lines = materialize(lines.withColumns({**fit_flags, "line_id": F.monotonically_increasing_id()}))
+        self._fact_columns = [*FACTS.columns, *fact_details]
+        self._lines = materialize(
+            lines.select(
+                *self._fact_columns,
+                *details,
+                "feed_pos",
+                "reject_reason",
+                F.when(F.isnull("reject_reason"), dimensions.misfit_bits(min_year)).otherwise(0).alias("misfits"),
+                F.monotonically_increasing_id().alias("line_id"),
+            )
+        )
         self._usable = self._lines.filter(F.isnull("reject_reason"))
         self._orders = key_range(self._usable, "order_id") if stored else None
+        self._entries = materialize(self._first_entries())
 
     def new_entries(self, dimension: Dimension) -> DataFrame:
-        """The rows to add to a dimension."""
-        entries = dimensions.first_entries(self._lines, dimension, self._min_year)
-        if not self._stored:
-            return entries
-        batch_keys = self._usable.select(F.col(dimension.fact_column).alias(dimension.key))
-        taken = narrow_to_batch(self._stored[dimension].select(dimension.key), batch_keys, self._orders.rows)
-        return entries.join(taken, dimension.key, "left_anti")
+        """The rows to add to a dimension. Needs ``WRITTEN_DETAILS``."""
+        return dimensions.table_rows(self._entries, dimension)
 
     def new_facts(self) -> DataFrame:
         """The rows to add to the fact table."""
         return self.loaded_lines.select(FACTS.columns)
 
     def rejects(self) -> DataFrame:
-        """The transactions that add no fact, as they came, each with its ``reject_reason``."""
+        """The transactions that add no fact, as they came, with their reason. Needs ``WRITTEN_DETAILS``."""
         refused = self.checked_lines.join(self.loaded_lines.select("line_id"), "line_id", "left_anti")
         reason = F.coalesce("reject_reason", F.lit(DUPLICATE_ORDER))
         return refused.select(*original_columns(), reason.alias("reject_reason"))
@@ -80,14 +91,21 @@ class LoadPlan:
     def checked_lines(self) -> DataFrame:
         """Every line after the foreign key check. Those still without a ``reject_reason`` are admitted.
 
-        A line whose own five entries fit brings its keys along, so only the others need a join.
+        A line whose own five entries fit brings its keys along. Only the others are looked up, to
+        see whether each key that they could not add was stored or came with an earlier line.
         """
-        all_fit = F.least(*[_fit_flag(dimension) for dimension in DIMENSIONS])
-        in_doubt = F.isnull("reject_reason") & ~all_fit
-        refused = self._positions_missing_a_key().withColumn("reject_reason", F.lit(MISSING_DIMENSION))
-        doubtful = self._lines.filter(in_doubt).drop("reject_reason")
-        decided = doubtful.join(self._materialize(refused), "feed_pos", "left")
-        return self._lines.filter(~in_doubt).unionByName(decided)
+        doubtful = self._lines.filter(F.col("misfits") > 0)
+        needed = doubtful.select("line_id", "feed_pos", "misfits", dimensions.foreign_keys()).filter(_is_misfit())
+        known = self._entries.select(*dimensions.KEY_COLUMNS, "is_stored", F.col("feed_pos").alias("first_pos"))
+        exists = F.col("is_stored") | (F.col("first_pos") < F.col("feed_pos"))
+        refused = (
+            needed.join(known, dimensions.KEY_COLUMNS, "left")
+            .filter(~exists.eqNullSafe(True))
+            .groupBy("line_id")
+            .agg(F.lit(MISSING_DIMENSION).alias("reject_reason"))
+        )
+        decided = doubtful.drop("reject_reason").join(refused, "line_id", "left")
+        return self._lines.filter(F.col("misfits") == 0).unionByName(decided)
 
     @cached_property
     def admitted_lines(self) -> DataFrame:
@@ -96,32 +114,25 @@ class LoadPlan:
 
     @cached_property
     def loaded_lines(self) -> DataFrame:
-        """The first admitted line of each new order: its fact, and the quantity and price behind it."""
-        candidates = self.admitted_lines.select(*FACTS.columns, "feed_pos", "line_id", "quantity", "product_price")
+        """The first admitted line of each order that is not stored yet."""
+        candidates = self.admitted_lines.select(*self._fact_columns, "feed_pos", "line_id")
         firsts = first_per_key(candidates, ["order_id"], ["feed_pos", "line_id"]).drop("feed_pos")
         if self._stored:
             taken = stored_keys(self._stored[FACTS], self._usable, "order_id", self._orders)
             firsts = firsts.join(taken, "order_id", "left_anti")
         return self._materialize(firsts)
 
-    def _positions_missing_a_key(self) -> DataFrame:
-        """The ``feed_pos`` of lines with an entry that doesn't fit and whose key nobody loaded before."""
-        keys = [dimensions.foreign_key(dim, F.col(_fit_flag(dim)).alias("fits")) for dim in DIMENSIONS]
-        entries = self._usable.select(F.inline(F.array(*keys)), "feed_pos")
-        misfits = entries.filter(~F.col("fits"))
-        arrivals = entries.filter("fits").drop("fits")
+    def _first_entries(self) -> DataFrame:
+        """Each dimension key that the lines may point to, with the first line that adds it, unless it is stored."""
+        pointers = self._usable.select("*", dimensions.foreign_keys())
+        offered = pointers.filter(~_is_misfit())
         if self._stored:
-            stored = narrow_to_batch(
-                dimensions.all_keys(self._stored),
-                misfits.select("dimension", "key"),
-                len(DIMENSIONS) * self._orders.rows,
-            )
-            arrivals = arrivals.unionByName(stored.withColumn("feed_pos", F.lit(_BEFORE_ANY_POSITION)))
-        known = arrivals.groupBy("dimension", "key").agg(F.min("feed_pos").alias("known_since"))
-        too_early = F.isnull("known_since") | (F.col("feed_pos") < F.col("known_since"))
-        refused = join_lookup(misfits, known, ["key", "dimension"], "left").filter(too_early)
-        return refused.select("feed_pos").distinct()
+            wanted = pointers.select(dimensions.KEY_COLUMNS).distinct()
+            most_keys = len(DIMENSIONS) * self._orders.rows
+            stored = narrow_to_batch(dimensions.primary_keys(self._stored), wanted, most_keys)
+            offered = offered.unionByName(stored, allowMissingColumns=True)
+        return dimensions.first_entries(offered)
 
 
-def _fit_flag(dimension: Dimension) -> str:
-    return f"{dimension.label}_fits"
+def _is_misfit() -> Column:
+    return F.bit_get("misfits", "dimension") == 1

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.filesystem import Folder
 
+# Building dictionaries takes longer than the rest of a write, and pays off only for tables that stay.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,15 +37,15 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, location: str) -> DataFrame:
+def write_and_read(rows: DataFrame, location: str, **options: str) -> DataFrame:
     """Write the rows as Parquet to a location that must not exist yet, and read them back."""
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table that stays in the shared folder as a checkpoint does."""
-    return write_and_read(rows, new_location(rows.sparkSession, "table"))
+    return write_and_read(rows, new_location(rows.sparkSession, "table"), **_WRITE_OPTIONS)
 
 
 class Scratch(Folder):
@@ -53,7 +56,7 @@ class Scratch(Folder):
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, into a table that can be read until the block ends."""
-        return write_and_read(rows, f"{self.uri}/{uuid.uuid4().hex}")
+        return write_and_read(rows, f"{self.uri}/{uuid.uuid4().hex}", **_WRITE_OPTIONS)
 
     def __enter__(self) -> Self:
         return self

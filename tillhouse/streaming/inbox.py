@@ -12,9 +12,8 @@ from tillhouse.sources.filesystem import Folder
 
 MAX_FILES_PER_CHUNK = 1000
 
-# Even a small table is replayed as this many chunks of this many files.
+# Even a small table is replayed as this many chunks.
 _MIN_CHUNKS = 3
-_MIN_FILES_PER_CHUNK = 2
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,8 @@ def replay(
     folder = Folder(rows.sparkSession, location)
     source = FileSource(folder.uri)
     if not folder.exists("_SUCCESS"):
-        file_count = max(rows.rdd.getNumPartitions(), _MIN_CHUNKS * _MIN_FILES_PER_CHUNK)
+        partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+        file_count = max(partitions, _MIN_CHUNKS * min(2 * partitions, cores), 1)
         # The second column lets a very frequent value span several files.
         spread = rows.withColumn("_origin", F.spark_partition_id())
         source.write(spread.repartitionByRange(file_count, order_by, "_origin").drop("_origin"))

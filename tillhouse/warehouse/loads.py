@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.parallel import run_together
+from tillhouse.parallel import run_together, use_all_cores
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, MIN_YEAR, DateRules, conform, screen
-from tillhouse.plans.loading import LOADED, LoadPlan
-from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, TRANSACTIONS, Dimension
+from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan
+from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Dimension
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.warehouse.tables import star_of
@@ -32,7 +32,7 @@ def screen_transactions(
     transactions: DataFrame, products: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
 ) -> DataFrame:
     """The lines that a load takes: raw transactions, conformed and screened against a product list."""
-    return screen(conform(transactions.select(TRANSACTIONS.columns), rules.century_pivot), products)
+    return screen(conform(use_all_cores(transactions), rules.century_pivot), products)
 
 
 def load_lines(transaction: Transaction, lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
@@ -41,10 +41,13 @@ def load_lines(transaction: Transaction, lines: DataFrame, min_year: int = MIN_Y
         return write_load(transaction.spark, plan_load(transaction, lines, scratch, min_year), transaction.append)
 
 
-def plan_load(snapshot: Snapshot, lines: DataFrame, scratch: Scratch, min_year: int = MIN_YEAR) -> LoadPlan:
-    """The effect of screened lines on the warehouse in a snapshot."""
+def plan_load(
+    snapshot: Snapshot, lines: DataFrame, scratch: Scratch, min_year: int = MIN_YEAR, details: Sequence[str] = ()
+) -> LoadPlan:
+    """The effect of screened lines on the warehouse in a snapshot, ready for ``write_load``."""
     is_first_load = not any(table.name in snapshot.tables for table in STAR_TABLES)
-    return LoadPlan(lines, None if is_first_load else star_of(snapshot), min_year, scratch.materialize)
+    stored = None if is_first_load else star_of(snapshot)
+    return LoadPlan(lines, stored, [*WRITTEN_DETAILS, *details], min_year=min_year, materialize=scratch.materialize)
 
 
 def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], object]):
@@ -77,7 +80,7 @@ def retry_rejects(
         is_retried = F.col("reject_reason").isin(*reasons)
         retried = quarantine.filter(is_retried).withColumnRenamed("reject_reason", "first_reason")
         lines = screen(conform(retried, rules.century_pivot), products)
-        plan = plan_load(transaction, lines, scratch, rules.min_year)
+        plan = plan_load(transaction, lines, scratch, rules.min_year, details=["first_reason"])
         transaction.replace(REJECTS.name, quarantine.filter(~is_retried))
         write_load(store.spark, plan, transaction.append)
         loaded_sales = F.when(F.col("outcome") == LOADED, F.col("sales_amount")).alias("sales_amount")
