@@ -78,6 +78,16 @@ def load(matched_lines: str, before: str, after: str) -> str:
     SELECT {FACT_COLUMNS} FROM {after}lines WHERE outcome = 'loaded')"""
 
 
+def checksums(prefix: str) -> str:
+    """A query for the rows and keys of the six tables whose names begin with ``prefix``, and their sales."""
+    return " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT {table.key}) AS key_count,
+                   {"coalesce(sum(sales_amount), 0)" if table is FACTS else "NULL"}::BIGINT AS total_sales
+            FROM {prefix}{table.name}"""
+        for table in STAR_TABLES
+    )
+
+
 FIRST_LOAD = f"{LINES}, {PRODUCTS}, {EMPTY_TABLES}, {load(matched(), 'empty_', 'loaded_')}"
 INCREMENTAL_LOAD = f"{LINES}, {PRODUCTS}, {load(matched(), '', 'loaded_')}"
 
@@ -170,6 +180,10 @@ SELECT store_id, product_id AS prod_id, sum(sales_amount)::DECIMAL(21, 2) AS sto
            AS row_status
 FROM ({INCREMENTAL_LOAD_WAREHOUSE}) GROUP BY store_id, product_id"""
 
+WRITE_WAREHOUSE = checksums("")
+
+COMPACT_WAREHOUSE = f"WITH {INCREMENTAL_LOAD} {checksums('loaded_')}"
+
 LOAD_RECONCILIATION = f"""
 WITH {INCREMENTAL_LOAD},
 outcomes (outcome, is_priced) AS (

@@ -15,14 +15,15 @@ from tillhouse.jobs.staging import ENRICHED_COLUMNS, LINE_COLUMNS
 from tillhouse.plans import reports
 from tillhouse.plans.cleaning import conform, enrich
 from tillhouse.plans.master import product_list
-from tillhouse.schemas import DIMENSIONS, FEED, MASTER_CHANGES, PRODUCT_DIM
+from tillhouse.schemas import DIMENSIONS, FEED, MASTER_CHANGES, PRODUCT_DIM, REJECTS, STAR_TABLES
 from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, freshness, loads, monitors, recovery, summaries, waiting
 from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox, replay
 from tillhouse.streaming.sinks import start_appending
-from tillhouse.warehouse.tables import read_star, table_checksums
+from tillhouse.warehouse.inspection import table_checksums
+from tillhouse.warehouse.tables import read_star, star_of
 
 
 def stream_transactions(
@@ -113,7 +114,7 @@ def stream_load_restart(
 
     reopened = TableStore(spark, store.location)
     loads.start_load(inbox.stream(spark), reopened, screener).awaitTermination()
-    return table_checksums(reopened.snapshot())
+    return table_checksums(star_of(reopened.snapshot(), (*STAR_TABLES, REJECTS)))
 
 
 def stream_load_freshness(

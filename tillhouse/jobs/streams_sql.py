@@ -1,10 +1,9 @@
 """The final results of the streaming jobs as DuckDB SQL over the whole feed."""
 
-from tillhouse.jobs.loading_sql import EMPTY_TABLES, FIRST_LOAD, load
+from tillhouse.jobs.loading_sql import EMPTY_TABLES, FIRST_LOAD, checksums, load
 from tillhouse.jobs.master_data_sql import CHANGES
 from tillhouse.jobs.reporting_sql import flattened
 from tillhouse.jobs.staging_sql import LINES, PRODUCTS, SALES_AMOUNT
-from tillhouse.schemas import DIMENSIONS
 
 STREAM_TRANSACTIONS = """
 SELECT recorded_at::DATE AS recorded_date, count(*) AS row_count, count(DISTINCT feed_pos) AS distinct_rows,
@@ -28,16 +27,9 @@ STREAM_LOAD_LIVE_MASTER = f"""
 WITH {LINES}, {PRODUCTS}, {CHANGES}, {EMPTY_TABLES}, {load(_MATCHED_AS_RECORDED, "empty_", "loaded_")}
 SELECT f.*, product_price FROM loaded_transactions_fact f JOIN loaded_product_dim USING (product_id)"""
 
-_DIMENSION_COUNTS = "".join(
-    f"UNION ALL SELECT '{dim.name}', count(*), count(DISTINCT {dim.key}), NULL FROM loaded_{dim.name}\n"
-    for dim in DIMENSIONS
-)
 STREAM_LOAD_RESTART = f"""
 WITH {FIRST_LOAD}
-SELECT 'transactions_fact' AS table_name, count(*) AS row_count, count(DISTINCT order_id) AS key_count,
-       coalesce(sum(sales_amount), 0)::BIGINT AS total_sales
-FROM loaded_transactions_fact
-{_DIMENSION_COUNTS}
+{checksums("loaded_")}
 UNION ALL
 SELECT 'rejected_rows', count(*), count(DISTINCT feed_pos), NULL FROM loaded_lines WHERE outcome <> 'loaded'"""
 

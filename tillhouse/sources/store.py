@@ -11,6 +11,7 @@ removed. A location takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import new_location, write_and_read
 
 _LAST_RESET = "last_reset"
+_PART_NAME = re.compile(r"\d{8,}-[0-9a-f]{12}")
 
 
 class StoredTable(NamedTuple):
@@ -131,6 +133,16 @@ class TableStore:
         """Where a stream that writes here saves its progress. Dropping all tables makes it start afresh."""
         return f"{self.location}/_checkpoints/{stream}-{self.snapshot().marks.get(_LAST_RESET, 0)}"
 
+    def unlisted_parts(self) -> list[str]:
+        """The part folders that the newest version doesn't use: replaced, dropped or never committed.
+
+        They can be deleted when nothing is writing and nobody still reads an older version.
+        """
+        listed = {part for table in self.snapshot().tables.values() for part in table.parts}
+        tables = [Folder(self.spark, f"{self.location}/{name}") for name in Folder(self.spark, self.location).names()]
+        parts = [f"{table.uri}/{name}" for table in tables for name in table.names() if _PART_NAME.fullmatch(name)]
+        return sorted(set(parts) - listed)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the ``with`` block at once, or none of them if it fails.

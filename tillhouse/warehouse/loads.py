@@ -19,6 +19,8 @@ RETRY_OUTCOMES = "retry_outcomes"
 # The reject reasons that a correction of the master data can cure.
 MASTER_DATA_REASONS = ("unmatched_product", "bad_price")
 
+_LOADED_TO = "loaded_to_feed_pos"
+
 
 def load_transactions(
     store: TableStore, transactions: DataFrame, products: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
@@ -28,6 +30,34 @@ def load_transactions(
         return load_lines(transaction, screen_transactions(transactions, products, rules), rules.min_year)
 
 
+def load_in_pages(
+    store: TableStore,
+    transactions: DataFrame,
+    products: DataFrame,
+    page_length: int,
+    rules: DateRules = DEFAULT_DATE_RULES,
+) -> None:
+    """Load the transactions beyond the warehouse's last ``feed_pos``, ``page_length`` positions per commit.
+
+    This follows a growing table or database when run on a schedule, and lets a long backfill resume
+    after its last page. Pages are key ranges that the source filters itself, so they never overlap
+    and need no sort or offset.
+    """
+    if page_length < 1:
+        raise ValueError(f"page_length must be at least 1, not {page_length}")
+    position = F.col("feed_pos")
+    while True:
+        with store.transaction() as transaction:
+            loaded_to = transaction.marks.get(_LOADED_TO)
+            pending = transactions if loaded_to is None else transactions.filter(position > loaded_to)
+            first, last = pending.agg(F.min(position), F.max(position)).first()
+            if first is None:
+                return
+            transaction.marks[_LOADED_TO] = page_end = min(first + page_length - 1, last)
+            page = pending.filter(position <= page_end)
+            load_lines(transaction, screen_transactions(page, products, rules), rules.min_year)
+
+
 def screen_transactions(
     transactions: DataFrame, products: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
 ) -> DataFrame:

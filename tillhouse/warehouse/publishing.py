@@ -16,6 +16,9 @@ SUPPLIER_PERFORMANCE_VIEW = "supplier_performance_mv"
 CUSTOMER_STORE_SALES_VIEW = "customer_store_sales_mv"
 STORE_ANALYSIS_TABLE = "storeanalysis_table"
 
+# The camel-case column names that don't follow from the snake-case ones.
+IRREGULAR_NAMES = {"date_key": "Date_", "sales_amount": "Sales"}
+
 
 def through_view(rows: DataFrame, view: str) -> DataFrame:
     """Create or replace a view of the rows in their session, and read it."""
@@ -23,6 +26,13 @@ def through_view(rows: DataFrame, view: str) -> DataFrame:
     return rows.sparkSession.table(view)
 
 
+def create_table_views(star: Star, camel_case: bool = False) -> None:
+    """Offer the warehouse tables to SQL under their names, optionally with columns such as ``ProductID``."""
+    for table, rows in star.items():
+        names = [_camel_case(name) if camel_case else name for name in rows.columns]
+        rows.toDF(*names).createOrReplaceTempView(table.name)
+
+
 def rebuild_store_analysis(transaction: Transaction, facts: DataFrame) -> DataFrame:
     """Replace the snapshot table with the totals of these facts, and read it back."""
     transaction.marks.pop(STORE_ANALYSIS_TABLE, None)
@@ -88,3 +98,8 @@ def control_totals(results: dict[str, DataFrame]) -> DataFrame:
 
 def _store_analysis(facts: DataFrame) -> DataFrame:
     return reports.store_product_sales(facts).withColumn("store_total", F.col("store_total").cast(MONEY_TOTAL))
+
+
+def _camel_case(column: str) -> str:
+    words = column.removeprefix("cal_").split("_")
+    return IRREGULAR_NAMES.get(column, "".join("ID" if word == "id" else word.title() for word in words))

@@ -1,15 +1,12 @@
-"""Creating, copying and reading the star schema in a table store."""
+"""Reading the star schema, and adding to the tables of a store."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import rows_to_insert
-from tillhouse.operators.totals import add_totals, stack, totals_per_label
-from tillhouse.parallel import run_together
-from tillhouse.schemas import DIMENSIONS, FACTS, MAX_LENGTHS, REJECTS, STAR_TABLES, Star, Table
+from tillhouse.operators.totals import add_totals
+from tillhouse.schemas import FACTS, STAR_TABLES, Star, Table
 from tillhouse.sources.datasets import table_location
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 
@@ -39,35 +36,6 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return open_tables(spark, location).read(table.name)
 
 
-def create_star(store: TableStore, reset: bool = False) -> None:
-    """Create the warehouse tables that don't exist yet, empty.
-
-    With ``reset`` everything in the store is dropped first, rejects and reports included.
-    """
-    with store.transaction() as transaction:
-        if reset:
-            transaction.drop_all()
-        missing = [table for table in STAR_TABLES if table.name not in transaction.tables]
-        _replace_tables(transaction, star_of(transaction, missing))
-
-
-def copy_star(source: Snapshot, store: TableStore, share_files: bool = True) -> None:
-    """Start a new warehouse as a copy of another.
-
-    A store never changes a file, so by default the copy lists the source's files instead of
-    rewriting them. That takes no time at any size, and loads into the copy leave the source alone.
-    Without ``share_files`` the rows are rewritten, and the copy outlives the source.
-    """
-    with store.transaction() as transaction:
-        if transaction.tables:
-            raise ValueError(f"{store.location} already holds tables")
-        if share_files:
-            for table in STAR_TABLES:
-                transaction.link(table.name, table.schema, source.parts(table.name))
-        else:
-            _replace_tables(transaction, star_of(source))
-
-
 def insert_new_keys(
     transaction: Transaction, table: str, incoming: DataFrame, key: str, order_by: Sequence[str]
 ) -> DataFrame:
@@ -87,56 +55,3 @@ def stored_and_new(snapshot: Snapshot, table: str, rows: DataFrame) -> DataFrame
 def add_to_totals(transaction: Transaction, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add increments to a table of totals per key, and return the whole table."""
     return transaction.replace(table, add_totals([stored_and_new(transaction, table, increments)], keys))
-
-
-def table_checksums(snapshot: Snapshot) -> DataFrame:
-    """The rows and distinct keys of each warehouse table and of the quarantine, and the facts' sales."""
-    keyed = {
-        table.name: rows.select(
-            F.col(table.key).cast("string").alias("key"), (F.col("sales_amount") if table is FACTS else F.lit(0)).alias("sales")
-        )
-        for table, rows in star_of(snapshot, (*STAR_TABLES, REJECTS)).items()
-    }
-    keys = stack(keyed, "table_name").groupBy("table_name", "key")
-    figures = keys.agg(F.count("*").alias("row_count"), F.lit(1).alias("key_count"), F.sum("sales").alias("total_sales"))
-    totals = totals_per_label(figures.drop("key"), "table_name", list(keyed))
-    return totals.withColumn("total_sales", F.when(F.col("table_name") == FACTS.name, F.col("total_sales")))
-
-
-def row_counts(star: Star) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    ones = {table.name: rows.select(F.lit(1).alias("row_count")) for table, rows in star.items()}
-    return totals_per_label(stack(ones, "table_name"), "table_name", list(ones))
-
-
-def table_growth(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The size of each warehouse table in two snapshots, and the difference."""
-    earlier = row_counts(star_of(before)).withColumnRenamed("row_count", "rows_before")
-    later = row_counts(star_of(after)).withColumnRenamed("row_count", "rows_after")
-    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
-    return earlier.join(later, "table_name").select("table_name", "rows_before", added, "rows_after")
-
-
-def describe_star(snapshot: Snapshot) -> DataFrame:
-    """One row per warehouse column, with its type, its role in the keys and its table's size."""
-    star = star_of(snapshot)
-    targets = {dimension.fact_column: dimension.name for dimension in DIMENSIONS}
-    columns_by_table = []
-    for table, rows in star.items():
-        columns = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(ordinal).alias("ordinal"),
-                F.lit(data_type).alias("data_type"),
-                F.lit(name == table.key).alias("is_key"),
-                F.lit(targets.get(name) if table is FACTS else None).cast("string").alias("refers_to"),
-                F.lit(MAX_LENGTHS.get(name)).cast("int").alias("max_length"),
-            )
-            for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-        ]
-        columns_by_table.append(F.when(F.col("table_name") == table.name, F.array(*columns)))
-    return row_counts(star).select("table_name", F.inline(F.coalesce(*columns_by_table)), "row_count")
-
-
-def _replace_tables(transaction: Transaction, star: Star) -> None:
-    run_together(transaction.spark, [partial(transaction.replace, table.name, rows) for table, rows in star.items()])
