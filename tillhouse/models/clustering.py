@@ -19,6 +19,14 @@ def with_clusters(
     """
     points = rows.withColumns({"_point": array_to_vector(F.array(*point)), "_weight": F.lit(1.0) if weight is None else weight})
     k_means = KMeans(
-        k=k, tol=tolerance, maxIter=100, seed=_SEED, featuresCol="_point", weightCol="_weight", predictionCol=name
+        k=k,
+        tol=tolerance,
+        maxIter=100,
+        seed=_SEED,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
+        featuresCol="_point",
+        weightCol="_weight",
+        predictionCol=name,
     )
     return k_means.fit(points).transform(points).drop("_point", "_weight")

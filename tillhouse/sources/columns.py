@@ -24,6 +24,8 @@ def match_columns(available: Sequence[str], required: Sequence[str]) -> dict[str
 
 def bind_columns(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, under their declared names and types. Other columns are left out."""
+    if rows.schema == table.schema:
+        return rows
     headers = match_columns(rows.columns, table.columns)
     return rows.select([F.col(headers[name]).cast(kind).alias(name) for name, kind in table.types.items()])
 

@@ -1,12 +1,17 @@
 """Source files in Parquet, ORC, JSON or CSV, and exports of the order feed."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.operators.totals import union_all
+from tillhouse.parallel import run_together
 from tillhouse.schemas import TEXT, Table
 from tillhouse.sources.columns import bind_columns, match_columns
 from tillhouse.sources.filesystem import Folder
@@ -36,6 +41,10 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+# Up to this many CSV files may each have their own header. More must share one, or the read fails.
+MAX_HEADERS_COMPARED = 200
 
 
 @dataclass(frozen=True)
@@ -55,39 +64,70 @@ class FileSource:
 
         Raises ``ValueError`` if one is missing, where Spark alone would fill it with nulls.
         """
-        reader = spark.read.format(self.format).options(**self._read_options())
-        return bind_columns(reader.schema(self._file_schema(spark, table)).load(self.location), table)
+        parts = []
+        for paths, options in self._layouts(spark):
+            schema = self._file_schema(spark, table, paths, options)
+            parts.append(bind_columns(spark.read.load(paths, self.format, schema, **options), table))
+        return union_all(parts)
 
     def read_stream(self, spark: SparkSession, table: Table, max_files_per_chunk: int) -> DataFrame:
         """Read the folder's files as they arrive, oldest first, with columns bound as ``read`` binds them.
 
-        If the folder is still empty, files must use the declared column names and order.
+        All files must have the layout of those already there, or the declared one if there are none.
         """
-        schema = self._file_schema(spark, table) if Folder(spark, self.location).has_files() else table.schema
-        reader = spark.readStream.format(self.format).options(**self._read_options())
-        stream = reader.schema(schema).option("maxFilesPerTrigger", max_files_per_chunk).load(self.location)
-        return bind_columns(stream, table)
+        schema, options = table.schema, self._read_options()
+        if Folder(spark, self.location).has_files():
+            paths, options = self._layouts(spark)[0]
+            schema = self._file_schema(spark, table, paths, options)
+        reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_chunk)
+        return bind_columns(reader.load(self.location, self.format, schema, **options), table)
 
     def write(self, rows: DataFrame) -> None:
         """Write the rows to this location, which must not exist yet."""
-        options = {**FORMAT_OPTIONS[self.format], **self.options}
-        rows.write.format(self.format).options(**options).save(self.location)
+        options = {"timestampNTZFormat": _MICROSECONDS, **FORMAT_OPTIONS[self.format], **self.options}
+        rows.write.save(self.location, self.format, **options)
+
+    def _layouts(self, spark: SparkSession) -> list[tuple[list[str], dict[str, str]]]:
+        """The paths that can be read together, each group with its reader options.
 
-    def _file_schema(self, spark: SparkSession, table: Table) -> StructType:
+        Spark applies one header to all CSV files of a read, so they are grouped by their first line.
+        """
+        if self.format != "csv":
+            return [([self.location], self._read_options())]
+
+        def first_line(path: str) -> str:
+            return "".join(spark.read.text(path, lineSep="\n").first() or ())
+
+        paths = sorted(map(unquote, spark.read.text(self.location).inputFiles()))
+        if len(paths) > MAX_HEADERS_COMPARED:
+            paths = [self.location]
+        groups = defaultdict(list)
+        headers = run_together(spark, [partial(first_line, path) for path in paths])
+        for header, path in zip(headers, paths, strict=True):
+            groups[header].append(path)
+        groups.pop("", None)
+        if not groups:
+            raise ValueError(f"{self.location} holds no file with a header line")
+        return [
+            (group, self._read_options(lineSep="\r\n" if header.endswith("\r") else "\n"))
+            for header, group in groups.items()
+        ]
+
+    def _file_schema(self, spark: SparkSession, table: Table, paths: list[str], options: dict) -> StructType:
         """The table's declared types under the names that the files use."""
-        headers = spark.read.format(self.format).options(**self._read_options()).load(self.location).columns
+        headers = spark.read.load(paths[0], self.format, **options).columns
         types = {header: table.types[name] for name, header in match_columns(headers, table.columns).items()}
         # CSV binds by position, so its schema also names the columns that are not wanted.
         wanted = headers if self.format == "csv" else list(types)
         return StructType([StructField(header, types.get(header, TEXT)) for header in wanted])
 
-    def _read_options(self) -> dict[str, str]:
+    def _read_options(self, **detected: str) -> dict[str, str]:
         """Options that fail on a malformed record or a mismatched header instead of guessing."""
         options = {**FORMAT_OPTIONS[self.format], "mode": "FAILFAST"}
         if self.format == "csv":
             # With a null marker that no value equals, a bare empty field is null and "" stays empty text.
             options |= {"enforceSchema": "false", "nullValue": uuid.uuid4().hex}
-        return {**options, **self.options}
+        return {**options, **detected, **self.options}
 
 
 def export_transactions(transactions: DataFrame, target: FileSource) -> None:
