@@ -11,12 +11,15 @@ from tests.support import bag, frame, rows, settings
 from tillhouse.jobs import loading
 from tillhouse.operators import keys
 from tillhouse.plans.cleaning import DateRules, assign_feed_positions, in_order_range
-from tillhouse.plans.master import product_list
+from tillhouse.plans.master import conform_master, product_list
 from tillhouse.schemas import FACTS, FEED, MASTER_DATA, ORDER_LINES
 from tillhouse.sources.datasets import read_feed, read_master
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.loads import MASTER_DATA_REASONS, load_in_pages, load_transactions, retry_rejects
+from tillhouse.warehouse.maintenance import copy_star
+from tillhouse.warehouse.products import assign_supplier_ids
+from tillhouse.warehouse.tables import open_tables
 
 
 @pytest.fixture
@@ -72,6 +75,16 @@ def test_retry_leaves_only_rows_that_are_still_refused(spark, store, dirty, dirt
     assert 0 < outcomes.filter("outcome = 'loaded'").count() < outcomes.count() == len(retried)
 
 
+def test_rekeyed_suppliers_keep_their_ids_in_later_runs(spark, store, dirty_dir):
+    master = read_master(spark, dirty_dir)
+    newcomer = frame(spark, MASTER_DATA, [("1", "Cable", "1$", 1, "Newcomer", 1, "Depot")])
+    copy_star(open_tables(spark, dirty_dir), store)
+    with store.transaction() as transaction:
+        mapping = bag(assign_supplier_ids(transaction, conform_master(master)))
+        extended = assign_supplier_ids(transaction, conform_master(master.union(newcomer)))
+    assert bag(extended) == mapping + Counter([(1, "Newcomer", max(row[-1] for row in mapping) + 1)])
+
+
 def test_date_rules_decide_which_years_load(spark, dirty_dir):
     facts = loading.load_warehouse(spark, dirty_dir, rules=DateRules(century_pivot=40, min_year=1950))
     years = {year for (year,) in rows(facts.select(F.year("order_date")))}

@@ -35,6 +35,12 @@ def held_out(facts):
     return facts.filter("order_date BETWEEN '2019-10-01' AND '2019-12-31'").toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def blind_facts(facts):
+    """The same history in another order and layout, without what came after it."""
+    return facts.filter(is_history(CUTOFF)).repartition(5, "sales_amount")
+
+
 def small_facts(spark, purchases):
     """Facts from (date, customer, product, amount) tuples."""
     records = [
@@ -48,7 +54,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
-def test_forecast(facts, history, held_out):
+def test_forecast(facts, blind_facts, history, held_out):
     result = store_forecasts(facts, CUTOFF)
     table = result.toArrow().to_pandas()
     assert len(table) == 3 * history.store_id.nunique()
@@ -58,7 +64,7 @@ def test_forecast(facts, history, held_out):
     assert table.forecast_sales.sum() == pytest.approx(table.actual_sales.sum(), rel=0.25)
     errors = table[["forecast_sales", "baseline_sales"]].sub(table.actual_sales, axis=0).pow(2).sum()
     assert errors.forecast_sales < errors.baseline_sales
-    blind = store_forecasts(facts.filter(is_history(CUTOFF)), CUTOFF)
+    blind = store_forecasts(blind_facts, CUTOFF)
     assert bag(blind.drop("actual_sales")) == bag(result.drop("actual_sales"))
 
 
@@ -87,7 +93,7 @@ def test_identical_customers_share_a_segment(spark):
     assert customer_segments(alike, 2018, 5).isEmpty()
 
 
-def test_repeat_purchase(facts, history, held_out):
+def test_repeat_purchase(facts, blind_facts, history, held_out):
     result = repeat_purchase_chances(facts, CUTOFF)
     table = result.toArrow().to_pandas().set_index("customer_id").sort_index()
     last_orders = history.groupby("customer_id").order_date.max()
@@ -96,7 +102,7 @@ def test_repeat_purchase(facts, history, held_out):
     assert outcomes.tolist() == table.index.isin(held_out.customer_id).tolist()
     assert area_under_curve(table.probability, outcomes) > area_under_curve(-table.recency_days, outcomes)
     assert ((table.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
-    blind = repeat_purchase_chances(facts.filter(is_history(CUTOFF)), CUTOFF)
+    blind = repeat_purchase_chances(blind_facts, CUTOFF)
     assert bag(blind.drop("bought_again")) == bag(result.drop("bought_again"))
 
 
@@ -105,8 +111,10 @@ def test_repeat_purchase_without_a_past_quarter_to_learn_from(spark):
     assert rows(repeat_purchase_chances(recent, CUTOFF)) == [(1, 1, True, 0.5)]
 
 
-def test_recommendations_beat_the_bestsellers(facts, history, held_out):
-    table = recommendations(facts, CUTOFF, 5).toArrow().to_pandas()
+def test_recommendations_beat_the_bestsellers(facts, blind_facts, history, held_out):
+    result = recommendations(facts, CUTOFF, 5)
+    assert bag(recommendations(blind_facts, CUTOFF, 5).drop("was_bought")) == bag(result.drop("was_bought"))
+    table = result.toArrow().to_pandas()
     owned = history.groupby("customer_id").product_id.agg(set)
     later = set(zip(held_out.customer_id, held_out.product_id, strict=True))
     assert set(table.customer_id) == set(owned.index)

@@ -105,8 +105,9 @@ def test_chunk_that_is_repeated_after_its_commit_counts_once(spark, store, feed,
         raise recovery.PlannedStop
 
     feed.deliver(line(1, 1), line(2, 1))
+    crashing = sinks.start_handling(feed.inbox.stream(spark), store, loads.LOAD_STREAM, commit_and_crash, None)
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
-        sinks.start_handling(feed.inbox.stream(spark), store, loads.LOAD_STREAM, commit_and_crash, None).awaitTermination()
+        crashing.awaitTermination()
     loads.start_load(feed.inbox.stream(spark), store, screener, updates).awaitTermination()
     assert rows(store.read(summaries.STORE_TOTALS)) == [(1, 1, 1, 10)]
     assert store.read(REJECTS.name).count() == 1

@@ -175,7 +175,8 @@ def stream_hourly_store_sales(
     """Count each store's arriving order lines, units and sales hour by hour."""
     store = TableStore(spark, target)
     feed = _replay_feed(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
-    monitors.start_hourly_sales(feed, store, _current_master(spark, data_dir)).awaitTermination()
+    products = materialize(product_list(read_master(spark, data_dir)))
+    monitors.start_hourly_sales(feed, products, store).awaitTermination()
     return store.read(monitors.HOURLY_SALES)
 
 

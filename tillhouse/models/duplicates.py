@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import plain_name
 from tillhouse.operators.components import groups_by_links
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 MAX_NAME_EDITS = 2
 MIN_HABIT_SIMILARITY = 0.3
 
-# The spellings of the two genders that can contradict each other.
-GENDER_SPELLINGS = {"female": ("f", "female"), "male": ("m", "male")}
+# The spellings of the two genders that can contradict each other, as opposite votes.
+GENDER_VOTES = {"f": 1, "female": 1, "m": -1, "male": -1}
 
 
 def customer_identities(
@@ -28,34 +28,35 @@ def customer_identities(
 ) -> DataFrame:
     """Map every customer id in conformed lines or the dimension to a ``person_id``, their lowest id.
 
-    ``matched_name`` is the name that was compared, ``person_ids`` the person's number of ids, and
-    ``habit_similarity``, up to 1, that of the id's best match, or null if it has none.
+    ``person_ids`` is the person's number of ids and ``compared_name`` the name that was compared.
+    ``closest_id`` is the namesake with the highest ``habit_similarity``, from 0 to 1. It is shown
+    even below ``min_similarity``, so that near misses can be checked by hand.
     """
     identified = lines.filter(F.isnotnull("customer_id"))
     profiles = materialize(_profiles(identified.select(customers.columns).unionByName(customers)))
     bought = identified.select("customer_id", "product_id").union(facts.select("customer_id", "product_id"))
-    baskets = materialize(_weighted_baskets(bought.distinct().dropna(), profiles.count()))
-
-    pairs = _with_plausible_profiles(_candidate_pairs(profiles, baskets), profiles)
-    matches = materialize(_with_habit_similarity(pairs, baskets).filter(F.col("habit_similarity") >= min_similarity))
-
-    members = profiles.join(groups_by_links(matches, "customer_id"), "customer_id", "left").select(
-        "customer_id", F.coalesce("group_id", "customer_id").alias("person_id"), F.col("name").alias("matched_name")
+    with Scratch(lines.sparkSession) as scratch:
+        distinct = scratch.materialize(bought.dropna().distinct())
+        baskets = scratch.materialize(_weighted_baskets(distinct, profiles.count()))
+        pairs = _with_plausible_profiles(_candidate_pairs(profiles, baskets), profiles)
+        scored = materialize(_with_habit_similarity(pairs, baskets))
+
+    persons = groups_by_links(scored.filter(F.col("habit_similarity") >= min_similarity), "customer_id")
+    members = profiles.join(persons, "customer_id", "left").select(
+        "customer_id", F.coalesce("group_id", "customer_id").alias("person_id"), F.col("name").alias("compared_name")
     )
     sizes = members.groupBy("person_id").agg(F.count("*").alias("person_ids"))
-    ends = matches.select(F.explode(F.array("low", "high")).alias("customer_id"), "habit_similarity")
-    best = ends.groupBy("customer_id").agg(F.max("habit_similarity").alias("habit_similarity"))
     return (
         join_lookup(members, sizes, ["person_id"])
-        .join(best, "customer_id", "left")
-        .select("customer_id", "person_id", "person_ids", "matched_name", "habit_similarity")
+        .join(_closest_namesakes(scored), "customer_id", "left")
+        .select("customer_id", "person_id", "person_ids", "compared_name", "closest_id", "habit_similarity")
     )
 
 
 def _profiles(sightings: DataFrame) -> DataFrame:
     """Each customer's most frequent plain ``name``, and their ``gender`` as +1, -1 or 0 for unknown."""
     gender = F.lower(F.trim("gender"))
-    vote = F.when(gender.isin(*GENDER_SPELLINGS["female"]), 1).when(gender.isin(*GENDER_SPELLINGS["male"]), -1).otherwise(0)
+    vote = F.coalesce(*[F.when(gender == spelling, value) for spelling, value in GENDER_VOTES.items()], F.lit(0))
     return (
         sightings.groupBy("customer_id", "customer_name")
         .agg(F.count("*").alias("uses"), F.sum(vote).alias("votes"))
@@ -94,8 +95,8 @@ def _with_plausible_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame
     for side in ("low", "high"):
         pairs = pairs.join(profiles.toDF(side, f"{side}_name", f"{side}_gender"), side)
     (low_given, low_family), (high_given, high_family) = _name_parts("low_name"), _name_parts("high_name")
-    has_initial_only = F.least(F.length(low_given), F.length(high_given)) == 1
-    is_alike = (F.levenshtein("low_name", "high_name", MAX_NAME_EDITS) >= 0) | (has_initial_only & (low_family == high_family))
+    is_abbreviation = (F.least(F.length(low_given), F.length(high_given)) == 1) & (low_family == high_family)
+    is_alike = is_abbreviation | (F.levenshtein("low_name", "high_name", MAX_NAME_EDITS) >= 0)
     return pairs.filter(is_alike & (F.col("low_gender") * F.col("high_gender") >= 0)).select("high", "low")
 
 
@@ -121,6 +122,12 @@ def _with_habit_similarity(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     )
 
 
+def _closest_namesakes(scored: DataFrame) -> DataFrame:
+    both_ways = scored.union(scored.select("low", "high", "habit_similarity"))
+    best = F.max(F.struct("habit_similarity", F.col("low").alias("closest_id"))).alias("best")
+    return both_ways.groupBy(F.col("high").alias("customer_id")).agg(best).select("customer_id", "best.*")
+
+
 def _name_parts(column: str) -> tuple[Column, Column]:
     """The first word of a plain name, and the rest."""
     given = F.substring_index(column, " ", 1)

@@ -1,118 +1,67 @@
 """Product recommendations from the purchases of customers with a similar taste.
 
-Customers are placed in a few taste dimensions by the leading singular vectors of the purchase
-matrix, and clustered there (regularized spectral clustering; Qin and Rohe, 2013). Each group ranks
-products by its own recent orders. A customer gets the best of that ranking that they don't own, so
-no customer is ever scored against the whole range.
+Each taste group ranks the whole range by its own recent orders. A customer gets the best of that
+ranking that they don't own, so no customer is ever scored against every product.
 """
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
-from tillhouse.models.clustering import with_clusters
 from tillhouse.models.periods import is_history, is_in_horizon
+from tillhouse.models.tastes import taste_groups
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import with_row_number
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
-TASTE_DIMENSIONS = 16
-TASTE_GROUPS = 24
-POWER_STEPS = 3
 HALF_LIFE_DAYS = 365
-# How much an order from outside counts in a group's ranking, against 1 for one of its own.
+# How much any customer's order adds to a product's score in a group, against 1 more for a member's.
 OUTSIDE_WEIGHT = 0.05
 
-_AXES = [f"axis_{index}" for index in range(TASTE_DIMENSIONS)]
 _EVERYONE = -1
-_POSITIONS_PER_TASK_ROW = 1000
+_PIECE_LENGTH = 1000
+_PAIR = ["customer_id", "product_id"]
 
 
 def recommendations(facts: DataFrame, cutoff: date, n: int) -> DataFrame:
     """Each earlier customer's ``n`` best new products, and whether they bought each in the next quarter."""
     freshness = F.pow(0.5, F.datediff(date_literal(cutoff), "order_date") / HALF_LIFE_DAYS)
     # Whole-number weights add up to the same in any order, so equal scores stay exactly equal.
-    purchases = materialize(
-        facts.filter(is_history(cutoff))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum(F.ceil(1000 * freshness)).alias("interest"))
-    )
-    customers = _taste_groups(purchases)
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    chosen = (
+    interest = F.sum(F.ceil(1000 * freshness)).alias("interest")
+    purchases = materialize(facts.filter(is_history(cutoff)).groupBy(_PAIR).agg(interest))
+    customers = taste_groups(purchases)
+
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    later = facts.filter(is_in_horizon(date_literal(cutoff))).select(*_PAIR, F.lit(True).alias("was_bought"))
+    return (
         _candidates(customers, _rankings(purchases, customers), n)
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .withColumn("list_rank", F.row_number().over(best))
+        .join(purchases, _PAIR, "left_anti")
+        .withColumn("list_rank", F.row_number().over(best_first))
         .filter(F.col("list_rank") <= n)
-    )
-    later = facts.filter(is_in_horizon(date_literal(cutoff))).select("customer_id", "product_id").distinct()
-    return (
-        chosen.join(later.withColumn("was_bought", F.lit(True)), ["customer_id", "product_id"], "left")
+        .join(later.distinct(), _PAIR, "left")
         .select("customer_id", "list_rank", "product_id", "was_bought")
         .fillna({"was_bought": False})
     )
 
 
-def _taste_groups(purchases: DataFrame) -> DataFrame:
-    """``customer_id``, ``taste`` and the number of products ``owned``."""
-    positions = materialize(_taste_positions(purchases))
-    moments = positions.select(F.posexplode(F.array(*_AXES)), *_AXES).groupBy("pos").agg(*_weighted_sums("col"))
-    gram = [row[1:] for row in sorted(moments.collect())]
-    if not gram:
-        return positions.select("customer_id", "owned", F.lit(0).alias("taste"))
-
-    # Whitening makes the axes orthonormal, so that the bestsellers' direction doesn't drown the others.
-    variances, directions = np.linalg.eigh(gram)
-    kept = variances > 1e-12 * variances.max()
-    whitening = (directions[:, kept] / np.sqrt(variances[kept])) @ directions[:, kept].T
-    whitened = positions.withColumns({name: _combination(row) for name, row in zip(_AXES, whitening, strict=True)})
-    length = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in _AXES)}) + 1e-30")
-    grouped = with_clusters(
-        whitened.withColumn("length", length),
-        [F.col(name) / F.col("length") for name in _AXES],
-        "taste",
-        TASTE_GROUPS,
-        tolerance=0.1,
-        weight=F.sqrt("owned"),
-    )
-    return materialize(grouped.select("customer_id", "owned", "taste"))
-
-
-def _taste_positions(purchases: DataFrame) -> DataFrame:
-    """Each customer's position after power iteration from pseudo-random product vectors.
-
-    Purchases by heavy buyers and of bestsellers say little about taste and are weighted down.
-    """
-    owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    damping = (F.col("owned") + owned.agg(F.avg("owned")).scalar()) * (F.col("buyers") + buyers.agg(F.avg("buyers")).scalar())
-    counted = join_lookup(join_lookup(purchases, owned, ["customer_id"]), buyers, ["product_id"])
-    links = materialize(counted.select("customer_id", "product_id", F.pow(damping, -0.5).alias("weight")))
-
-    sums = _weighted_sums("weight")
-    start = {name: F.expr(f"hash(product_id, '{name}') / 2147483648") for name in _AXES}
-    customers = links.withColumns(start).groupBy("customer_id").agg(*sums)
-    for _ in range(POWER_STEPS):
-        products = join_lookup(links, customers, ["customer_id"]).groupBy("product_id").agg(*sums)
-        customers = join_lookup(links, products, ["product_id"]).groupBy("customer_id")
-        customers = customers.agg(*sums, F.count("*").alias("owned"))
-    # K-means draws its first centres by row position, so a fixed order makes it repeatable.
-    return customers.sortWithinPartitions("customer_id")
-
-
 def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ranking of each taste group, and one of all products for those that a group never bought.
+    """The ranking of what each taste group bought, and one of all products for what it never bought.
 
     All rankings are laid end to end, and ``position`` counts through them.
     """
-    within = purchases.join(customers, "customer_id").groupBy("taste", "product_id").agg(F.sum("interest").alias("own"))
     overall = purchases.groupBy("product_id").agg((OUTSIDE_WEIGHT * F.sum("interest")).alias("score"))
-    by_group = within.join(overall, "product_id").select("product_id", (F.col("own") + F.col("score")).alias("score"), "taste")
-    rankings = materialize(by_group.unionByName(overall.withColumn("taste", F.lit(_EVERYONE))))
-    return with_row_number(rankings, ["taste", F.desc("score"), "product_id"], "position")
+    by_group = (
+        purchases.join(customers, "customer_id")
+        .groupBy("taste", "product_id")
+        .agg(F.sum("interest").alias("own_score"))
+        .join(overall, "product_id")
+        .select("taste", "product_id", (F.col("own_score") + F.col("score")).alias("score"))
+    )
+    with Scratch(purchases.sparkSession) as scratch:
+        scores = scratch.materialize(by_group.unionByName(overall.withColumn("taste", F.lit(_EVERYONE))))
+        return with_row_number(scores, ["taste", F.desc("score"), "product_id"], "position")
 
 
 def _candidates(customers: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
@@ -120,25 +69,16 @@ def _candidates(customers: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
 
     A long head is cut into pieces that are spread over tasks before they are unrolled.
     """
+    first = F.col("first")
     extents = rankings.groupBy("taste").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    heads = join_lookup(customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE)))), extents, ["taste"])
-    pieces = (
-        heads.withColumn("last", F.least("last", F.col("first") + F.col("owned") + (n - 1)))
-        .select("customer_id", "last", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_TASK_ROW))).alias("first"))
-        .repartition("customer_id", "first")
-    )
-    piece_end = F.least("last", F.col("first") + (_POSITIONS_PER_TASK_ROW - 1))
+    readers = customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
     return (
-        pieces.select("customer_id", F.explode(F.sequence("first", piece_end)).alias("position"))
+        join_lookup(readers, extents, ["taste"])
+        .withColumn("last", F.least("last", first + F.col("owned") + n - 1))
+        .select("customer_id", F.explode(F.sequence(first, "last", F.lit(_PIECE_LENGTH))).alias("first"), "last")
+        .repartition("customer_id", first)
+        .withColumn("position", F.explode(F.sequence(first, F.least("last", first + _PIECE_LENGTH - 1))))
         .join(rankings, "position")
-        .groupBy("customer_id", "product_id")
+        .groupBy(_PAIR)
         .agg(F.max("score").alias("score"))
     )
-
-
-def _weighted_sums(weight: str) -> list[Column]:
-    return [F.expr(f"sum({weight} * {name})").alias(name) for name in _AXES]
-
-
-def _combination(coefficients: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{value:.17e} * {name}" for value, name in zip(coefficients, _AXES, strict=True)))

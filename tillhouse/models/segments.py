@@ -27,8 +27,9 @@ def customer_segments(facts: DataFrame, year: int, segments: int) -> DataFrame:
         )
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    count, means, spreads = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if count == 0:
-        return customers.withColumn("segment", F.lit(0))
-    point = [(log - mean) / spread if spread > 1e-9 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
-    return with_clusters(customers, point, "segment", segments, tolerance=0.01)
+    moments = [F.struct(F.avg(log).alias("mean"), F.stddev_pop(log).alias("spread")) for log in logs]
+    point = [
+        (log - mean) / spread if spread and spread > 1e-9 else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, customers.agg(*moments).first(), strict=True)
+    ]
+    return with_clusters(customers, "customer_id", point, "segment", segments, tolerance=0.01)

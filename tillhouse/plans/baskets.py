@@ -5,141 +5,74 @@ is never paired up within its own largest order. Its partners are found in its o
 looked up in the largest one. That is exact, and the largest order of all yields no pair at all.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.operators.pagerank import page_rank
+from tillhouse.operators.totals import add_totals
+from tillhouse.sources.scratch import materialize
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders among conformed lines, with their lift."""
     if min_orders < 2:
         raise ValueError("min_orders must be at least 2; below that every pair of every order would be listed")
-    items = _order_items(lines)
-    demand = items.groupBy("product_id").count()
-    all_orders = items.agg(F.count_if("is_first_item")).scalar()
-    together = F.col("other_orders") + F.col("in_largest_order").cast("int")
+    items = materialize(_order_items(lines))
     pairs = (
-        _partners(items)
-        .select(F.col("product_id").alias("product_a"), F.col("partner").alias("product_b"), together.alias("orders_together"))
-        .filter((F.col("product_a") < F.col("product_b")) & (F.col("orders_together") >= min_orders))
+        _partners(_in_shared_orders(items), F.col("product_id") < F.col("partner"))
+        .withColumn("orders_together", F.col("other_orders") + F.col("in_largest_order").cast("int"))
+        .filter(F.col("orders_together") >= min_orders)
+        .withColumnsRenamed({"product_id": "product_a", "partner": "product_b"})
     )
+    demand = items.groupBy("product_id").count()
     for side in ("a", "b"):
         pairs = join_lookup(pairs, demand.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
-    lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    all_orders = items.agg(F.count_distinct("order_id").cast("double")).scalar()
+    lift = F.col("orders_together") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def copurchase_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Weighted PageRank of products, two of which are linked once for each order that they share.
 
-    Returns ``product_id``, ``neighbour_count`` and ``score``. Scores sum to 1, and each is within
-    ``tolerance`` of its limit, relative to that limit.
+    Returns ``product_id``, ``neighbour_count`` and ``score`` for the products that have a link.
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must be between 0 and 1, not {damping}")
-    items = _order_items(lines).filter(F.col("order_size") > 1)
-    elsewhere = _partners(items).filter(~F.col("in_largest_order")).groupBy("product_id").count()
-    scores = _page_rank(items, damping, tolerance)
-    return scores.join(elsewhere, "product_id", "left").select(
-        "product_id",
-        (F.col("largest_size") - 1 + F.zeroifnull("count")).alias("neighbour_count"),
-        (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"),
+    items = _in_shared_orders(_order_items(lines))
+    in_largest = items.groupBy("product_id").agg((F.max("order_size") - 1).alias("neighbour_count"))
+    elsewhere = (
+        _partners(items, F.col("product_id") != F.col("partner"))
+        .filter(~F.col("in_largest_order"))
+        .select("product_id", F.lit(1).alias("neighbour_count"))
     )
+    scores = page_rank(items, "product_id", "order_id", "order_size", damping, tolerance)
+    return add_totals([in_largest, elsewhere], ["product_id"]).join(scores, "product_id")
 
 
 def _order_items(lines: DataFrame) -> DataFrame:
-    """Each distinct order and product with the order's size. One item per order ``is_first_item``."""
-    items = lines.select("order_id", "product_id").distinct().dropna()
-    orders = items.groupBy("order_id").agg(F.count("*").alias("order_size"), F.min("product_id").alias("first_item"))
-    is_first_item = (F.col("product_id") == F.col("first_item")).alias("is_first_item")
-    return materialize(join_lookup(items, orders, ["order_id"]).select(*items.columns, "order_size", is_first_item))
+    return lines.select("order_id", "product_id").dropna().distinct()
+
+
+def _in_shared_orders(items: DataFrame) -> DataFrame:
+    """The items of orders with more than one product, with that ``order_size``."""
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("order_size"))
+    return materialize(join_lookup(items, sizes.filter(F.col("order_size") > 1), ["order_id"]))
 
 
-def _partners(items: DataFrame) -> DataFrame:
-    """Each product with each ``partner`` that it meets outside its largest order.
+def _partners(items: DataFrame, is_wanted: Column) -> DataFrame:
+    """Each product with each wanted ``partner`` that it meets outside its largest order.
 
     ``other_orders`` counts those meetings, and ``in_largest_order`` says if they meet there too.
     """
-    shared = items.filter(F.col("order_size") > 1)
-    largest = shared.groupBy("product_id").agg(F.max(F.struct("order_size", "order_id"))["order_id"].alias("largest_order"))
-    contents = shared.select("order_id", F.col("product_id").alias("partner"))
+    largest_order = F.max_by("order_id", F.struct("order_size", "order_id")).alias("largest_order")
+    contents = items.select("order_id", F.col("product_id").alias("partner"))
     meetings = (
-        join_lookup(shared, largest, ["product_id"])
+        join_lookup(items, items.groupBy("product_id").agg(largest_order), ["product_id"])
         .filter(F.col("order_id") != F.col("largest_order"))
         .join(contents, "order_id")
-        .filter(F.col("product_id") != F.col("partner"))
+        .filter(is_wanted)
         .groupBy("product_id", "partner", "largest_order")
         .agg(F.count("*").alias("other_orders"))
     )
     membership = contents.toDF("largest_order", "partner").withColumn("in_largest_order", F.lit(True))
     return meetings.join(membership, ["largest_order", "partner"], "left").fillna({"in_largest_order": False})
-
-
-def _page_rank(items: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Scores with mean 1, by Chebyshev iteration (Golub and Varga, 1961).
-
-    Links are symmetric, so the walk has real eigenvalues, and mixing each step with the one before
-    needs about a third as many steps as plain iteration. The error bound says how many are left.
-    """
-    rate = (1 - math.sqrt(1 - damping**2)) / damping
-    with Scratch(items.sparkSession) as scratch:
-        state = items.groupBy("product_id").agg(
-            F.count("*").alias("orders"),
-            F.sum(F.col("order_size") - 1).alias("degree"),
-            F.max("order_size").alias("largest_size"),
-            F.lit(1.0).alias("score"),
-            F.lit(1.0).alias("previous"),
-        )
-        weights = _chebyshev_weights(damping)
-        error = 1.0
-        while error > tolerance:
-            for _ in range(math.ceil(math.log(tolerance / error, rate))):
-                state = scratch.materialize(_walk(items, state, damping, next(weights)))
-            error = _error_bound(state, damping)
-        return materialize(state.select("product_id", "largest_size", F.col("walked").alias("score")))
-
-
-def _chebyshev_weights(damping: float):
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
-def _walk(items: DataFrame, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    """One step. Scores flow from products to orders and back, so the links are never spelled out."""
-    share = F.col("score") / F.col("degree")
-    pots = items.join(state, "product_id").groupBy("order_id").agg(F.sum(share).alias("pot"))
-    received = join_lookup(items, pots, ["order_id"]).groupBy("product_id").agg(F.sum("pot").alias("received"))
-    walked = 1 - damping + damping * (F.col("received") - F.col("orders") * share)
-    return state.join(received, "product_id").select(
-        "product_id",
-        "orders",
-        "degree",
-        "largest_size",
-        (weight * walked + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-        walked.alias("walked"),
-    )
-
-
-def _error_bound(state: DataFrame, damping: float) -> float:
-    """A bound on the relative error of every ``walked`` score.
-
-    The walk spreads a residual as it spreads the jumps, and it leaves one that is proportional to
-    the degrees as it is. Each fact gives a bound, and the tighter one counts.
-    """
-    residual = F.abs(F.col("walked") - F.col("previous"))
-    largest, per_degree, least_share = state.agg(
-        F.max(residual), F.max(residual / F.col("degree")), F.min(F.col("walked") / F.col("degree"))
-    ).first()
-    if largest is None:
-        return 0.0
-    growth = damping / (1 - damping)
-    slack = growth * per_degree
-    return min(growth * largest, slack / (least_share - slack) if least_share > slack else math.inf)

@@ -4,7 +4,6 @@ Keys of all five dimensions share one layout: ``dimension``, the table's index i
 ``key``, a bigint. So one aggregation or join serves all five.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.totals import union_all
 from tillhouse.plans.cleaning import MIN_YEAR, has_plausible_date
-from tillhouse.schemas import DIMENSIONS, MAX_LENGTHS, TIME_DIM, Dimension, Star
+from tillhouse.schemas import DIMENSIONS, MAX_LENGTHS, TIME_DIM, Dimension, Star, Table
 
 KEY_COLUMNS = ["key", "dimension"]
 
@@ -38,15 +37,16 @@ def misfit_bits(min_year: int = MIN_YEAR) -> Column:
     return sum(F.when(fits(dimension, min_year), 0).otherwise(1 << bit) for bit, dimension in enumerate(DIMENSIONS))
 
 
-def offers(lines: DataFrame, dimension: Dimension) -> DataFrame:
-    """The usable lines whose entry the dimension accepts."""
-    return lines.filter(F.isnull("reject_reason") & fits(dimension))
+def offered_rows(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct rows that usable lines offer a dimension, each with the lowest ``feed_pos`` that does."""
+    accepted = lines.filter(F.isnull("reject_reason") & fits(dimension))
+    variants = accepted.groupBy(_columns(dimension, F.col(dimension.fact_column)))
+    return variants.agg(F.min("feed_pos").alias("feed_pos"))
 
 
 def build(lines: DataFrame, dimension: Dimension) -> DataFrame:
-    """A dimension table with each key's row taken from the earliest line that offers it."""
-    offered = offers(lines, dimension).select(foreign_keys([dimension]), "feed_pos", *attributes(dimension))
-    return table_rows(first_entries(offered), dimension)
+    """One dimension table, with each key's row taken from the earliest line that offers it."""
+    return first_per_key(offered_rows(lines, dimension), [dimension.key], ["feed_pos"]).drop("feed_pos")
 
 
 def first_entries(offered: DataFrame) -> DataFrame:
@@ -67,17 +67,14 @@ def first_entries(offered: DataFrame) -> DataFrame:
 
 def table_rows(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension's share of ``first_entries``, in the layout of its table, without the stored keys."""
-    new = entries.filter(is_key_of(dimension) & ~F.col("is_stored"))
-    if dimension is not TIME_DIM:
-        return new.select(F.col("key").alias(dimension.key), *attributes(dimension))
-    day = F.date_from_unix_date(F.col("key").cast("int"))
-    return new.select(day.alias(dimension.key), *[part(day).alias(name) for name, part in _CALENDAR.items()])
+    key = F.date_from_unix_date(F.col("key").cast("int")) if dimension is TIME_DIM else F.col("key")
+    return entries.filter(is_key_of(dimension) & ~F.col("is_stored")).select(_columns(dimension, key))
 
 
-def foreign_keys(dimensions: Sequence[Dimension] = DIMENSIONS) -> Column:
+def foreign_keys() -> Column:
     """A generator of one ``dimension`` and ``key`` row for each key that a fact or line points to."""
-    pairs = [part for dim in dimensions for part in (F.lit(DIMENSIONS.index(dim)), numeric_key(dim, dim.fact_column))]
-    return F.stack(F.lit(len(dimensions)), *pairs).alias("dimension", "key")
+    keys = [numeric_key(dimension, dimension.fact_column) for dimension in DIMENSIONS]
+    return F.posexplode(F.array(*keys)).alias("dimension", "key")
 
 
 def primary_keys(star: Star) -> DataFrame:
@@ -92,5 +89,12 @@ def is_key_of(dimension: Dimension) -> Column:
     return F.col("dimension") == DIMENSIONS.index(dimension)
 
 
-def numeric_key(dimension: Dimension, column: str) -> Column:
-    return F.unix_date(column).cast("bigint") if dimension is TIME_DIM else F.col(column)
+def numeric_key(table: Table, column: str) -> Column:
+    """A column that holds keys of the table, as a bigint."""
+    return F.unix_date(column).cast("bigint") if table is TIME_DIM else F.col(column)
+
+
+def _columns(dimension: Dimension, key: Column) -> list[Column | str]:
+    if dimension is TIME_DIM:
+        return [key.alias(dimension.key), *[part(key).alias(name) for name, part in _CALENDAR.items()]]
+    return [key.alias(dimension.key), *attributes(dimension)]

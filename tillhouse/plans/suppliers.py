@@ -21,12 +21,18 @@ def ids_in_use(master: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def fresh_ids(master: DataFrame, stored: DataFrame) -> DataFrame:
-    """A ``new_supplier_id`` for each pair with a name conflict, counting on from the highest id in use."""
-    highest = master.select("supplier_id").union(stored.select("supplier_id")).agg(F.max("supplier_id")).scalar()
+def fresh_ids(master: DataFrame, stored: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
+    """A ``new_supplier_id`` for each pair with a name conflict, counting on from the highest id in use.
+
+    Pairs that an earlier run has ``assigned`` an id keep it and are not returned.
+    """
+    used_ids = master.select("supplier_id").union(stored.select("supplier_id"))
     conflicts = ids_in_use(master, stored).filter("name_conflict").select(*_PAIR)
-    numbered = with_row_number(conflicts, _PAIR, "number")
-    return numbered.select(*_PAIR, (F.col("number") + highest).alias("new_supplier_id"))
+    if assigned is not None:
+        used_ids = used_ids.union(assigned.select("new_supplier_id"))
+        conflicts = conflicts.subtract(assigned.select(*_PAIR))
+    new_id = F.col("number") + used_ids.agg(F.max("supplier_id")).scalar()
+    return with_row_number(conflicts, _PAIR, "number").select(*_PAIR, new_id.alias("new_supplier_id"))
 
 
 def with_fresh_ids(products: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def drop_recent_repeats(feed: DataFrame, key: str, horizon: str) -> DataFrame:
     The feed may be out of ``recorded_at`` order by up to the horizon. Streaming deduplication has no
     partial step of its own, so a first pass on the salted key thins out a flood of repeats.
     """
+    salt = F.floor(F.rand(seed=0) * _SALTS)
     return (
-        feed.withColumns({"_event_time": event_time("recorded_at"), "_salt": F.spark_partition_id() % _SALTS})
+        feed.withColumns({"_event_time": event_time("recorded_at"), "_salt": salt})
         .withWatermark("_event_time", horizon)
         .dropDuplicatesWithinWatermark([key, "_salt"])
         .dropDuplicatesWithinWatermark([key])

@@ -47,7 +47,7 @@ def replay(
         partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
         file_count = max(partitions, _MIN_CHUNKS * min(2 * partitions, cores), 1)
         # The second column lets a very frequent value span several files.
-        spread = rows.withColumn("_origin", F.spark_partition_id())
+        spread = rows.withColumn("_origin", F.monotonically_increasing_id())
         source.write(spread.repartitionByRange(file_count, order_by, "_origin").drop("_origin"))
 
     files = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))

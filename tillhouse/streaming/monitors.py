@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.cleaning import UNUSABLE_WITHOUT, conform
+from tillhouse.plans.cleaning import UNUSABLE_WITHOUT, conform, enrich
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.dedup import drop_recent_repeats
 from tillhouse.streaming.loads import Screener
@@ -23,7 +24,7 @@ _COUNTERS_PER_HOT_PRODUCT = 50
 
 
 def start_hourly_sales(
-    feed: DataFrame, store: TableStore, screener: Screener, lateness: str = "1 hour", interval: str | None = None
+    feed: DataFrame, products: DataFrame, store: TableStore, lateness: str = "1 hour", interval: str | None = None
 ) -> StreamingQuery:
     """Keep the lines, units and sales of each store and clock hour of ``recorded_at``.
 
@@ -32,21 +33,22 @@ def start_hourly_sales(
     """
 
     def add_chunk(transaction: Transaction, chunk: DataFrame) -> None:
-        midnight = F.col("recorded_at").cast("date").cast("timestamp_ntz")
-        increments = (
-            screener(conform(chunk))
-            .filter(F.isnotnull("sales_amount"))
-            .select(
+        hour_start = F.window("recorded_at", "1 hour").start.alias("hour_start")
+        # A stateful query runs without adaptive execution, so a hot product is shrunk before the join.
+        alike = chunk.groupBy(hour_start, "product_id", "quantity").agg(F.count("*").alias("line_count"))
+        with Scratch(store.spark) as scratch:
+            priced = enrich(scratch.materialize(alike), products).filter(F.isnotnull("sales_amount"))
+            increments = priced.select(
                 "store_id",
-                (midnight + F.make_dt_interval(hours=F.hour("recorded_at"))).alias("hour_start"),
-                F.lit(1).cast("bigint").alias("line_count"),
-                F.col("quantity").cast("bigint").alias("units"),
-                F.col("sales_amount").cast("bigint").alias("line_sales"),
+                "hour_start",
+                "line_count",
+                (F.col("line_count") * F.col("quantity")).alias("units"),
+                (F.col("line_count") * F.col("sales_amount")).alias("line_sales"),
             )
-        )
-        add_to_totals(transaction, HOURLY_SALES, increments, ["store_id", "hour_start"])
+            add_to_totals(transaction, HOURLY_SALES, increments, ["store_id", "hour_start"])
 
-    return start_commits(drop_recent_repeats(feed, "feed_pos", lateness), store, HOURLY_SALES, add_chunk, interval)
+    lines = conform(feed).select("feed_pos", "recorded_at", "product_id", "quantity")
+    return start_commits(drop_recent_repeats(lines, "feed_pos", lateness), store, HOURLY_SALES, add_chunk, interval)
 
 
 def start_reject_counts(

@@ -44,7 +44,12 @@ def start_handling(
 
 
 def start_commits(
-    stream: DataFrame, store: TableStore, name: str, write_chunk: ChunkWriter, interval: str | None, mode: str = "append"
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    write_chunk: ChunkWriter,
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Commit what ``write_chunk`` makes of each chunk to the store."""
     return start_handling(stream, store, name, commit_once(store, name, write_chunk), interval, mode)

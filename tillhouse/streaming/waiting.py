@@ -36,7 +36,12 @@ _END_OF_TIME = 2**63 - 1
 
 
 def start_waiting_room(
-    feed: DataFrame, changes: DataFrame, master: DataFrame, store: TableStore, wait: timedelta, interval: str | None = None
+    feed: DataFrame,
+    changes: DataFrame,
+    master: DataFrame,
+    store: TableStore,
+    wait: timedelta,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Hold lines of unknown products for up to ``wait``, and append them to ``settled_lines`` when done.
 
@@ -72,7 +77,8 @@ def close_waiting_room(store: TableStore, wait: timedelta) -> None:
 
 def _keep_first_listings(transaction: Transaction, listings: DataFrame) -> None:
     # Inverting the id's bits makes the highest id sort first among equal times.
-    new = listings.select("product_id", "changed_at", F.bitwise_not("change_id").alias("tiebreak"), "change_id", "price")
+    tiebreak = F.bitwise_not("change_id").alias("tiebreak")
+    new = listings.select("product_id", "changed_at", tiebreak, "change_id", "price")
     candidates = stored_and_new(transaction, FIRST_LISTINGS, new)
     transaction.replace(FIRST_LISTINGS, first_per_key(candidates, ["product_id"], ["changed_at", "tiebreak"]))
 

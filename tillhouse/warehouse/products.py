@@ -1,13 +1,15 @@
-"""The current product list as a stored table that follows the change log."""
+"""Stored master data: the current product list, and the fresh ids given to suppliers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.totals import union_all
 from tillhouse.plans.master import as_first_versions, latest_versions
-from tillhouse.sources.store import TableStore
+from tillhouse.plans.suppliers import fresh_ids
+from tillhouse.schemas import SUPPLIER_DIM
+from tillhouse.sources.store import TableStore, Transaction
 
 PRODUCT_VERSIONS = "product_versions"
+SUPPLIER_ID_MAPPING = "supplier_id_mapping"
 
 
 def start_product_table(store: TableStore, products: DataFrame) -> None:
@@ -24,10 +26,17 @@ def merge_changes(store: TableStore, log: DataFrame) -> None:
     pieces may come twice or out of order, and an edit logged late never undoes a newer one.
     """
     with store.transaction() as transaction:
-        transaction.replace(PRODUCT_VERSIONS, latest_versions(union_all([transaction.read(PRODUCT_VERSIONS), log])))
+        transaction.replace(PRODUCT_VERSIONS, latest_versions(transaction.read(PRODUCT_VERSIONS).unionByName(log)))
 
 
 def current_products(store: TableStore) -> DataFrame:
     """The stored product list, with the ``last_change_id`` that set each row."""
     listed = store.read(PRODUCT_VERSIONS).filter(~F.col("is_removed"))
     return listed.withColumnRenamed("change_id", "last_change_id").drop("changed_at", "is_removed")
+
+
+def assign_supplier_ids(transaction: Transaction, master: DataFrame) -> DataFrame:
+    """Record a fresh id for each newly conflicting supplier of the conformed master. Returns the whole mapping."""
+    assigned = transaction.read(SUPPLIER_ID_MAPPING) if SUPPLIER_ID_MAPPING in transaction.tables else None
+    transaction.append(SUPPLIER_ID_MAPPING, fresh_ids(master, transaction.read(SUPPLIER_DIM.name), assigned))
+    return transaction.read(SUPPLIER_ID_MAPPING)
