@@ -57,9 +57,10 @@ def test_load_with_nothing_small_enough_to_broadcast(spark, store, dirty, dirty_
 def test_paged_load_follows_a_growing_feed(spark, store, dirty, dirty_dir, products):
     feed = read_feed(spark, dirty_dir)
     load_in_pages(store, feed.filter("feed_pos < 700"), products, page_length=2000)
+    assert store.snapshot().version == 2, "one page below position 0 and one above"
     load_in_pages(store, feed, products, page_length=2000)
     load_in_pages(store, feed, products, page_length=2000)
-    assert store.snapshot().version == 2
+    assert store.snapshot().version == 3
     RowByRowWarehouse().load(dirty[FEED], dirty[MASTER_DATA]).assert_stored_in(store)
 
 

@@ -1,5 +1,6 @@
 """Commits, and the upkeep of the tables in a store."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from tillhouse.sources.scratch import Scratch, new_location, shared_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import products, publishing
 from tillhouse.warehouse.inspection import row_counts
-from tillhouse.warehouse.maintenance import compact, copy_star, create_star
+from tillhouse.warehouse.maintenance import compact, copy_star, create_star, merge_recent_parts
 from tillhouse.warehouse.tables import insert_new_keys, open_tables, star_of
 
 
@@ -68,6 +69,14 @@ def test_reader_keeps_its_version_when_a_table_is_replaced(spark, store):
     assert (earlier.count(), store.read("a").count(), store.snapshot(1).read("a").count()) == (2, 5, 2)
 
 
+def test_a_copied_folder_reads_its_own_files(spark, tmp_path):
+    with TableStore(spark, str(tmp_path / "original")).transaction() as transaction:
+        transaction.append("a", spark.range(2))
+    shutil.copytree(tmp_path / "original", tmp_path / "backup")
+    backup = TableStore(spark, str(tmp_path / "backup")).read("a")
+    assert backup.count() == 2 and all("/backup/" in path for path in backup.inputFiles())
+
+
 def test_second_writer_cannot_overwrite_a_commit(spark, store):
     with pytest.raises(FileExistsError), store.transaction() as slow:
         slow.marks["writer"] = 1
@@ -110,6 +119,19 @@ def test_compaction_merges_parts_and_keeps_rows(warehouse):
     assert bag(warehouse.read(FACTS.name)) == before
 
 
+def test_small_appends_are_merged_without_rewriting_the_bulk(spark, store):
+    with store.transaction() as transaction:
+        transaction.replace("a", spark.range(10, 100_000))
+    (bulk,) = transaction.parts("a")
+    for number in range(10):
+        with store.transaction() as transaction:
+            transaction.append("a", spark.range(number, number + 1))
+            merge_recent_parts(transaction, max_parts=4)
+        assert len(transaction.parts("a")) <= 4
+    assert transaction.parts("a")[0] == bulk
+    assert bag(store.read("a")) == bag(spark.range(100_000))
+
+
 def test_store_analysis_counts_each_load_once(warehouse):
     def assert_current():
         totals = publishing.update_store_analysis(warehouse)

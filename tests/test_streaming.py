@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tests.row_by_row import RowByRowWarehouse, to_id
 from tests.support import arrow_table, bag, frame, rows
 from tillhouse.jobs import streams
+from tillhouse.plans.cleaning import conform
+from tillhouse.plans.master import narrowed_to_chunk
 from tillhouse.schemas import CUSTOMER_DIM, FACTS, FEED, MASTER_CHANGES, MASTER_DATA, PRODUCT_DIM, REJECTS
-from tillhouse.sources.datasets import read_feed, read_master
+from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, loads, recovery, sinks, summaries, waiting
@@ -130,6 +132,15 @@ def test_running_load_shows_each_chunk_and_picks_up_a_new_price(spark, store, fe
     assert rows(store.read(PRODUCT_DIM.name)) == [(1, "Cable", 10)]
 
 
+def test_large_master_is_narrowed_to_the_chunk_with_the_same_result(spark, dirty_dir, monkeypatch):
+    raw_master, lines = read_master(spark, dirty_dir), conform(read_feed(spark, dirty_dir)).filter("feed_pos > 1750")
+    screener = loads.against_master_as_recorded(lambda: raw_master, lambda: read_master_changes(spark, dirty_dir))
+    expected = bag(screener(lines))
+    monkeypatch.setattr("tillhouse.plans.master.SMALL_MASTER_ROWS", 0)
+    assert narrowed_to_chunk(raw_master, lines).count() < raw_master.count() / 2
+    assert bag(screener(lines)) == expected
+
+
 def test_a_return_can_unseat_the_top_customer(spark, store, feed, screener):
     def update(transaction, new_facts):
         summaries.update_top_customers(transaction, new_facts, year=2020, n=1)

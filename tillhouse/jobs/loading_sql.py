@@ -180,9 +180,7 @@ SELECT store_id, product_id AS prod_id, sum(sales_amount)::DECIMAL(21, 2) AS sto
            AS row_status
 FROM ({INCREMENTAL_LOAD_WAREHOUSE}) GROUP BY store_id, product_id"""
 
-WRITE_WAREHOUSE = checksums("")
-
-COMPACT_WAREHOUSE = f"WITH {INCREMENTAL_LOAD} {checksums('loaded_')}"
+STORED_CHECKSUMS = checksums("")
 
 LOAD_RECONCILIATION = f"""
 WITH {INCREMENTAL_LOAD},

@@ -30,6 +30,10 @@ class Folder:
     def has_files(self) -> bool:
         return any(self.names())
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -122,7 +122,10 @@ class TableStore:
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
         commit = json.loads(self._commits.read_text(_commit_name(version)))
-        tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+        tables = {
+            name: StoredTable(table["schema"], [self._absolute(part) for part in table["parts"]])
+            for name, table in commit["tables"].items()
+        }
         return Snapshot(self.spark, version, tables, commit["marks"])
 
     def read(self, name: str) -> DataFrame:
@@ -153,10 +156,20 @@ class TableStore:
         transaction = Transaction(base, self.location)
         yield transaction
         if (transaction.tables, transaction.marks) != (base.tables, base.marks):
-            tables = {name: table._asdict() for name, table in transaction.tables.items()}
+            tables = {
+                name: {"schema": table.schema, "parts": [self._relative(part) for part in table.parts]}
+                for name, table in transaction.tables.items()
+            }
             commit = json.dumps({"tables": tables, "marks": transaction.marks})
             self._commits.create_text(_commit_name(transaction.version), commit)
 
+    def _relative(self, part: str) -> str:
+        """Commits name the store's own parts by relative path, so that its folder can be moved."""
+        return f".{part.removeprefix(self.location)}" if part.startswith(f"{self.location}/") else part
+
+    def _absolute(self, part: str) -> str:
+        return f"{self.location}{part[1:]}" if part.startswith("./") else part
+
     def _newest_version(self) -> int:
         # Versions have no gaps, so a few probes find the last one without listing them all.
         version, step = self._known_version, 1

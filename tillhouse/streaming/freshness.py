@@ -2,11 +2,11 @@
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.store import TableStore, Transaction
+from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.loads import LOAD_STREAM
 from tillhouse.streaming.sinks import ChunkWriter, commit_once, start_handling
@@ -22,34 +22,40 @@ def start_measured_load(
     A row's delay runs from the arrival of its file to the commit of its chunk. The backlog is what
     lay in the inbox, newer than the chunk, at that moment.
     """
-    feed = inbox.stream(store.spark).withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    feed = inbox.stream(store.spark).withColumn("arrived", F.col("_metadata.file_modification_time").cast("double"))
     load = commit_once(store, LOAD_STREAM, load_chunk)
 
     def load_and_measure(chunk: DataFrame, chunk_id: int) -> None:
+        arrivals = Observation()
+        observed = chunk.observe(
+            arrivals,
+            F.count("*").alias("rows"),
+            F.min("arrived").alias("oldest"),
+            F.avg("arrived").alias("mean"),
+            F.max("arrived").alias("newest"),
+        )
         started = time.time()
-        load(chunk.drop("arrived_at"), chunk_id)
-        visible = time.time()
-
-        def record(transaction: Transaction, rows: DataFrame) -> None:
-            metrics = _chunk_metrics(rows, inbox, started, visible)
-            transaction.append(LOAD_METRICS, metrics.select(F.lit(chunk_id).cast("bigint").alias("chunk_id"), "*"))
-
-        commit_once(store, LOAD_METRICS, record)(chunk, chunk_id)
+        load(observed, chunk_id)
+        metrics = _metrics(chunk.sparkSession, inbox, chunk_id, started, time.time(), arrivals.get)
+        record = commit_once(store, LOAD_METRICS, lambda transaction, row: transaction.append(LOAD_METRICS, row))
+        record(metrics, chunk_id)
 
     return start_handling(feed, store, LOAD_STREAM, load_and_measure, interval)
 
 
-def _chunk_metrics(chunk: DataFrame, inbox: Inbox, started: float, visible: float) -> DataFrame:
-    arrived = F.col("arrived_at").cast("double")
-    rows, oldest, mean, newest = chunk.agg(F.count("*"), F.min(arrived), F.avg(arrived), F.max(arrived)).first()
-    files = chunk.sparkSession.read.format("binaryFile").load(inbox.source.location)
-    return files.filter(F.col("modificationTime").cast("double") > newest).agg(
+def _metrics(
+    spark: SparkSession, inbox: Inbox, chunk_id: int, started: float, visible: float, arrivals: dict
+) -> DataFrame:
+    """One row for a chunk that was loaded from ``started`` to ``visible``, in seconds since 1970."""
+    files = spark.read.format("binaryFile").load(inbox.source.location)
+    return files.filter(F.col("modificationTime").cast("double") > arrivals["newest"]).agg(
+        F.lit(chunk_id).cast("bigint").alias("chunk_id"),
         F.timestamp_seconds(F.lit(visible)).alias("visible_at"),
-        F.lit(rows).cast("bigint").alias("row_count"),
+        F.lit(arrivals["rows"]).cast("bigint").alias("row_count"),
         F.lit(visible - started).alias("load_seconds"),
-        F.lit(rows / (visible - started)).alias("rows_per_second"),
-        (visible - F.lit(mean)).alias("mean_delay_seconds"),
-        (visible - F.lit(oldest)).alias("max_delay_seconds"),
+        F.lit(arrivals["rows"] / (visible - started)).alias("rows_per_second"),
+        (visible - F.lit(arrivals["mean"])).alias("mean_delay_seconds"),
+        (visible - F.lit(arrivals["oldest"])).alias("max_delay_seconds"),
         F.count("*").alias("backlog_files"),
         F.zeroifnull(F.sum("length")).alias("backlog_bytes"),
     )

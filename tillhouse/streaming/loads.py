@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, screen
-from tillhouse.plans.master import change_log, product_list, screen_as_recorded
+from tillhouse.plans.master import change_log, narrowed_to_chunk, product_list, screen_as_recorded
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.sinks import ChunkWriter, start_commits
 from tillhouse.warehouse.loads import load_lines
@@ -25,12 +25,17 @@ Summary = Callable[[Transaction, DataFrame], None]
 
 def against_current_master(read_master: Callable[[], DataFrame]) -> Screener:
     """Screen against the master data as it is when the chunk loads, so an edit reaches later orders."""
-    return lambda lines: screen(lines, product_list(read_master()))
+    return lambda lines: screen(lines, product_list(narrowed_to_chunk(read_master(), lines)))
 
 
 def against_master_as_recorded(read_master: Callable[[], DataFrame], read_changes: Callable[[], DataFrame]) -> Screener:
     """Screen each line against the product version of its ``recorded_at``. The log is read anew per chunk."""
-    return lambda lines: screen_as_recorded(lines, product_list(read_master()), change_log(read_changes()))
+
+    def screen_chunk(lines: DataFrame) -> DataFrame:
+        master, changes = narrowed_to_chunk(read_master(), lines), narrowed_to_chunk(read_changes(), lines)
+        return screen_as_recorded(lines, product_list(master), change_log(changes))
+
+    return screen_chunk
 
 
 def chunk_loader(

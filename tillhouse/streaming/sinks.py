@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.store import TableStore, Transaction
+from tillhouse.warehouse.maintenance import merge_recent_parts
 
 ChunkHandler = Callable[[DataFrame, int], None]
 ChunkWriter = Callable[[Transaction, DataFrame], object]
@@ -27,6 +28,7 @@ def commit_once(store: TableStore, name: str, write_chunk: ChunkWriter) -> Chunk
         with store.transaction() as transaction:
             if chunk_id > transaction.marks.get(mark, -1):
                 write_chunk(transaction, chunk)
+                merge_recent_parts(transaction)
                 transaction.marks[mark] = chunk_id
             else:
                 # Stateful steps upstream save their state only when the chunk is read.

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.parallel import run_together, use_all_cores
+from tillhouse.parallel import Result, run_together, use_all_cores
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, MIN_YEAR, DateRules, conform, screen
 from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan
 from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Dimension
@@ -46,16 +46,17 @@ def load_in_pages(
     if page_length < 1:
         raise ValueError(f"page_length must be at least 1, not {page_length}")
     position = F.col("feed_pos")
-    while True:
+
+    def pending(snapshot: Snapshot) -> DataFrame:
+        loaded_to = snapshot.marks.get(_LOADED_TO)
+        return transactions if loaded_to is None else transactions.filter(position > loaded_to)
+
+    pages = pending(store.snapshot()).groupBy(position - F.pmod(position, page_length))
+    for (page_end,) in sorted(pages.agg(F.max(position).alias("end")).select("end").collect()):
         with store.transaction() as transaction:
-            loaded_to = transaction.marks.get(_LOADED_TO)
-            pending = transactions if loaded_to is None else transactions.filter(position > loaded_to)
-            first, last = pending.agg(F.min(position), F.max(position)).first()
-            if first is None:
-                return
-            transaction.marks[_LOADED_TO] = page_end = min(first + page_length - 1, last)
-            page = pending.filter(position <= page_end)
+            page = pending(transaction).filter(position <= page_end)
             load_lines(transaction, screen_transactions(page, products, rules), rules.min_year)
+            transaction.marks[_LOADED_TO] = page_end
 
 
 def screen_transactions(
@@ -80,17 +81,24 @@ def plan_load(
     return LoadPlan(lines, stored, [*WRITTEN_DETAILS, *details], min_year=min_year, materialize=scratch.materialize)
 
 
-def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], object]):
+def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], Result]) -> Result:
     """Hand the five dimensions, and after them the facts and rejects, to ``append(table name, rows)``.
 
-    Returns what ``append`` returns for the facts.
+    The facts are worked out while the dimensions are written. They are sorted by date within each
+    file, so that a report on one year skips most of it. Returns what ``append`` returns for them.
     """
 
     def append_entries(dimension: Dimension) -> None:
         append(dimension.name, plan.new_entries(dimension))
 
     facts, *_ = run_together(spark, [plan.new_facts, *[partial(append_entries, dim) for dim in DIMENSIONS]])
-    written, _ = run_together(spark, [lambda: append(FACTS.name, facts), lambda: append(REJECTS.name, plan.rejects())])
+    written, _ = run_together(
+        spark,
+        [
+            lambda: append(FACTS.name, facts.sortWithinPartitions("order_date")),
+            lambda: append(REJECTS.name, plan.rejects()),
+        ],
+    )
     return written
 
 

@@ -5,9 +5,13 @@ from functools import partial
 from tillhouse.parallel import run_together
 from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Star
 from tillhouse.sources.files import FileSource
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.warehouse.tables import star_of
 
+# Beyond this many folders, Spark starts a job just to list a table's files.
+MAX_PARTS = 32
+
 
 def create_star(store: TableStore, reset: bool = False) -> None:
     """Create the warehouse tables that don't exist yet, empty.
@@ -39,20 +43,40 @@ def copy_star(source: Snapshot, store: TableStore, share_files: bool = True) ->
 
 
 def compact(store: TableStore) -> None:
-    """Rewrite each table that consists of several loads as one sorted set of files, in one commit.
+    """Rewrite the warehouse tables and the quarantine as well-sized sorted files, in one commit.
 
-    Every load adds small files. Facts are sorted by date, so that a report on one year skips the
-    others, and the other tables by key.
+    Facts are sorted by date, so that a report on one year skips the files of the others.
     """
     with store.transaction() as transaction:
-        scattered = [table for table in (*STAR_TABLES, REJECTS) if len(transaction.parts(table.name)) > 1]
+        existing = [table for table in (*STAR_TABLES, REJECTS) if table.name in transaction.tables]
         in_order = {
             table: rows.orderBy(["order_date", table.key] if table is FACTS else table.key)
-            for table, rows in star_of(transaction, scattered).items()
+            for table, rows in star_of(transaction, existing).items()
         }
         _replace_tables(transaction, in_order)
 
 
+def merge_recent_parts(transaction: Transaction, max_parts: int = MAX_PARTS) -> None:
+    """Merge the newest parts of each table that has more than ``max_parts``, as a stream soon leaves.
+
+    An older part joins in only if it is no larger than the newer ones together. So the bulk of a
+    table stays where it is, and a row is rewritten about once each time its part doubles.
+    """
+
+    def merge(name: str) -> None:
+        kept = list(transaction.parts(name))
+        sizes = {part: Folder(transaction.spark, part).size() for part in kept}
+        merged = [kept.pop(), kept.pop()]
+        while kept and sizes[kept[-1]] <= sum(sizes[part] for part in merged):
+            merged.append(kept.pop())
+        rows = transaction.read_parts(name, merged)
+        transaction.link(name, rows.schema, kept)
+        transaction.append(name, rows.orderBy(rows.columns[0]))
+
+    crowded = [name for name in transaction.tables if len(transaction.parts(name)) > max_parts]
+    run_together(transaction.spark, [partial(merge, name) for name in crowded])
+
+
 def export_star(star: Star, folder: str, file_format: str = "parquet") -> Star:
     """Write the dimensions and then the facts as ``<folder>/<table>.<format>``, and read them back."""
     spark = star[FACTS].sparkSession

@@ -15,7 +15,7 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The warehouse at a location: a table store's newest version, or a data folder's six tables."""
     store = TableStore(spark, location)
     snapshot = store.snapshot()
-    if snapshot.version == 0:
+    if FACTS.name not in snapshot.tables:
         for table in STAR_TABLES:
             snapshot.link(table.name, table.schema, [table_location(store.location, table)])
     return snapshot
