@@ -51,6 +51,13 @@ def test_stream_works_off_an_inbox(spark, paths):
     assert rows(TableStore(spark, paths[2]).read(FACTS.name).select("order_id", "sales_amount")) == [(11, 999)]
 
 
+def test_stream_can_load_a_database(spark, paths):
+    orders, master, quarantine = paths
+    with embedded_database(spark) as database:
+        main(["stream", orders, master, database.url, "--format", "csv", "--quarantine", quarantine])
+        assert rows(RelationalWarehouse(spark, database).read(FACTS).select("order_id")) == [(11,)]
+
+
 def test_load_from_and_into_a_database_without_feed_positions(spark, paths):
     orders, master, quarantine = paths
     with embedded_database(spark) as database:
@@ -66,7 +73,9 @@ def test_load_from_and_into_a_database_without_feed_positions(spark, paths):
     "arguments, complaint",
     [
         (["load", "a", "b", "c", "--century-pivot", "120"], "century_pivot must be"),
-        (["load", "a", "b", "jdbc:mysql://db.example/retail"], "needs --quarantine"),
+        (["load", "a", "b", "c", "--page-length", "0"], "at least 1"),
+        (["load", "a", "no-such-master", "c"], "no-such-master"),
+        (["compact", "no-such-warehouse"], "needs a loaded warehouse"),
         (["run", "top_customers", "a", "year=soon"], "year must be"),
         (["run", "top_customers", "a", "colour=red"], "no parameter 'colour'"),
     ],
@@ -75,3 +84,9 @@ def test_invalid_settings_are_refused(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+def test_database_warehouse_needs_a_quarantine(paths, capsys):
+    with pytest.raises(SystemExit):
+        main(["load", *paths[:2], "jdbc:mysql://db.example/retail", "--format", "csv"])
+    assert "needs --quarantine" in capsys.readouterr().err

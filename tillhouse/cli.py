@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import analytics, audits, loading, master_data, modelling, reporting, staging, streams
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, assign_feed_positions
 from tillhouse.plans.master import product_list
-from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, ORDER_LINES, TRANSACTIONS, Star
+from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, ORDER_LINES, TRANSACTIONS, Star, Table
 from tillhouse.session import build_session
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource
 from tillhouse.sources.jdbc import Database, DatabaseSource
@@ -25,9 +26,9 @@ from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox
 from tillhouse.streaming.loads import against_current_master, against_master_as_recorded, start_load
 from tillhouse.warehouse.inspection import row_counts
-from tillhouse.warehouse.loads import load_in_pages, load_transactions, retry_rejects, screen_transactions
+from tillhouse.warehouse.loads import LineLoader, load_in_pages, load_lines, load_transactions, retry_rejects
 from tillhouse.warehouse.maintenance import compact, create_star
-from tillhouse.warehouse.publishing import create_table_views
+from tillhouse.warehouse.publishing import create_report_views, create_table_views
 from tillhouse.warehouse.relational import RelationalWarehouse
 from tillhouse.warehouse.tables import open_tables, star_of
 
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(SparkSession.getActiveSession() or build_session(dict(args.conf)), args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
 
 
@@ -67,42 +68,33 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load transactions into a warehouse, and show the size of its tables."""
     rules = DateRules(args.century_pivot, args.min_year)
-    database = _database(args, "warehouse")
-    if args.page_length and (args.unnumbered or database):
-        raise ValueError("--page-length needs a source with feed_pos and a warehouse in files")
-    if database and not args.quarantine:
-        raise ValueError("a warehouse in a database needs --quarantine, a location for the refused rows")
+    products = product_list(_read(spark, args, "master", MASTER_DATA))
     if args.unnumbered:
-        transactions = assign_feed_positions(_source(args, "transactions", TRANSACTIONS.name).read(spark, ORDER_LINES))
+        if args.page_length:
+            raise ValueError("--page-length needs a source with feed_pos")
+        transactions = assign_feed_positions(_read(spark, args, "transactions", ORDER_LINES))
     else:
-        transactions = _source(args, "transactions", TRANSACTIONS.name, "feed_pos").read(spark, TRANSACTIONS)
-    products = product_list(_read_master(spark, args))
-
-    if database:
-        warehouse = RelationalWarehouse(spark, database)
-        warehouse.create()
-        lines = screen_transactions(transactions, products, rules)
-        warehouse.load(lines, TableStore(spark, args.quarantine), rules.min_year)
+        transactions = _read(spark, args, "transactions", TRANSACTIONS)
+
+    store, load = _prepare_warehouse(spark, args)
+    if args.page_length:
+        load_in_pages(store, transactions, products, args.page_length, rules, load)
     else:
-        store = TableStore(spark, args.warehouse)
-        create_star(store)
-        if args.page_length:
-            load_in_pages(store, transactions, products, args.page_length, rules)
-        else:
-            load_transactions(store, transactions, products, rules)
+        load_transactions(store, transactions, products, rules, load)
     row_counts(_read_warehouse(spark, args)).orderBy("table_name").show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load transaction files as they arrive in a folder."""
     rules = DateRules(args.century_pivot, args.min_year)
-    read_master = partial(_read_master, spark, args)
+    read_master = partial(_read, spark, args, "master", MASTER_DATA)
     table, screener = TRANSACTIONS, against_current_master(read_master)
     if args.changes:
-        changes = _source(args, "changes", MASTER_CHANGES.name, "change_id")
-        table, screener = FEED, against_master_as_recorded(read_master, partial(changes.read, spark, MASTER_CHANGES))
+        read_changes = partial(_read, spark, args, "changes", MASTER_CHANGES)
+        table, screener = FEED, against_master_as_recorded(read_master, read_changes)
     feed = Inbox(FileSource(args.inbox, args.format), table, args.max_files_per_chunk).stream(spark)
-    query = start_load(feed, TableStore(spark, args.warehouse), screener, rules=rules, interval=args.interval)
+    store, load = _prepare_warehouse(spark, args)
+    query = start_load(feed, store, screener, rules=rules, load=load, interval=args.interval)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:
@@ -112,20 +104,27 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the rows that lacked a product or price again, against corrected master data."""
     rules = DateRules(args.century_pivot, args.min_year)
-    outcomes = retry_rejects(TableStore(spark, args.warehouse), product_list(_read_master(spark, args)), rules=rules)
+    products = product_list(_read(spark, args, "master", MASTER_DATA))
+    outcomes = retry_rejects(_file_warehouse(spark, args), products, rules=rules)
     outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of many loads, and list the folders that are no longer used."""
-    store = TableStore(spark, args.warehouse)
+    store = _file_warehouse(spark, args)
     compact(store)
     print(*store.unlisted_parts(), sep="\n")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query over the six warehouse tables."""
-    create_table_views(_read_warehouse(spark, args), args.camel_case)
+    """Run a SQL query over the warehouse's tables, saved reports and report views."""
+    if not _database(args, "warehouse"):
+        snapshot = open_tables(spark, args.warehouse)
+        for name in snapshot.tables:
+            snapshot.read(name).createOrReplaceTempView(name)
+    star = _read_warehouse(spark, args)
+    create_table_views(star, args.camel_case)
+    create_report_views(star)
     _emit(spark.sql(args.query), args)
 
 
@@ -144,15 +143,30 @@ def _database(args: argparse.Namespace, role: str) -> Database | None:
     return Database(location, os.environ.get(f"{prefix}_USER"), os.environ.get(f"{prefix}_PASSWORD"))
 
 
-def _source(
-    args: argparse.Namespace, role: str, table: str, split_by: str | None = None
-) -> FileSource | DatabaseSource:
+def _read(spark: SparkSession, args: argparse.Namespace, role: str, table: Table) -> DataFrame:
     database = _database(args, role)
-    return DatabaseSource(database, table, split_by) if database else FileSource(getattr(args, role), args.format)
+    source = DatabaseSource(database) if database else FileSource(getattr(args, role), args.format)
+    return source.read(spark, table)
 
 
-def _read_master(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _source(args, "master", MASTER_DATA.name, "supplier_id").read(spark, MASTER_DATA)
+def _prepare_warehouse(spark: SparkSession, args: argparse.Namespace) -> tuple[TableStore, LineLoader]:
+    """Create missing tables. Returns the store that keeps rejects and progress, and what loads the lines."""
+    database = _database(args, "warehouse")
+    if not database:
+        store = TableStore(spark, args.warehouse)
+        create_star(store)
+        return store, load_lines
+    if not args.quarantine:
+        raise ValueError("a warehouse in a database needs --quarantine, a folder for refused rows and progress")
+    warehouse = RelationalWarehouse(spark, database)
+    warehouse.create()
+    return TableStore(spark, args.quarantine), warehouse.load_lines
+
+
+def _file_warehouse(spark: SparkSession, args: argparse.Namespace) -> TableStore:
+    if not _database(args, "warehouse") and (store := TableStore(spark, args.warehouse)).snapshot().tables:
+        return store
+    raise ValueError("this command needs a loaded warehouse in files")
 
 
 def _read_warehouse(spark: SparkSession, args: argparse.Namespace) -> Star:
@@ -186,6 +200,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be at least 1, not {text}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     verbatim = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__, formatter_class=verbatim)
@@ -197,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     dates = argparse.ArgumentParser(add_help=False, parents=[files])
     dates.add_argument("--century-pivot", type=int, default=DEFAULT_DATE_RULES.century_pivot)
     dates.add_argument("--min-year", type=int, default=DEFAULT_DATE_RULES.min_year)
+    loads = argparse.ArgumentParser(add_help=False, parents=[dates])
+    loads.add_argument("--quarantine", help="where refused rows and progress go if the warehouse is a database")
     results = argparse.ArgumentParser(add_help=False, parents=[files])
     results.add_argument("--output", help="write the whole result here instead of showing its first rows")
     results.add_argument("--show", type=int, default=20, help="the number of rows to show")
@@ -211,15 +233,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_create, "warehouse").add_argument("--reset", action="store_true", help="drop existing tables first")
 
-    load = add(_load, "transactions", "master", "warehouse", options=dates)
+    load = add(_load, "transactions", "master", "warehouse", options=loads)
     load.add_argument("--unnumbered", action="store_true", help="the source has no feed_pos: go by order id")
-    load.add_argument("--page-length", type=int, help="load only new positions, this many per commit")
-    load.add_argument("--quarantine", help="where refused rows go if the warehouse is a database")
+    load.add_argument("--page-length", type=_positive, help="load only new positions, this many per commit")
 
-    stream = add(_stream, "inbox", "master", "warehouse", options=dates)
+    stream = add(_stream, "inbox", "master", "warehouse", options=loads)
     stream.add_argument("--changes", help="a change log, to price each order as of its recorded_at")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '30 seconds'")
-    stream.add_argument("--max-files-per-chunk", type=int, default=MAX_FILES_PER_CHUNK)
+    stream.add_argument("--max-files-per-chunk", type=_positive, default=MAX_FILES_PER_CHUNK)
 
     add(_retry, "master", "warehouse", options=dates)
     add(_compact, "warehouse")

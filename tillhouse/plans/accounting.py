@@ -7,26 +7,14 @@ from tillhouse.functions.dates import order_period
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.totals import totals_per_label
 from tillhouse.plans.cleaning import UNUSABLE_WITHOUT
-from tillhouse.plans.loading import DUPLICATE_ORDER, LOADED, REJECT_REASONS, LoadPlan
+from tillhouse.plans.loading import LOADED, REJECT_REASONS, LoadPlan
 from tillhouse.schemas import MONEY_TOTAL
 
 
 def reconciliation(plan: LoadPlan) -> DataFrame:
-    """The number of lines with each outcome, and their sales where they could be priced.
-
-    All admitted lines are first booked as duplicates, and the loaded ones are then moved out of that
-    total. So no line has to be joined to the facts.
-    """
-    booked = plan.checked_lines.select(
-        F.coalesce("reject_reason", F.lit(DUPLICATE_ORDER)).alias("outcome"),
-        F.lit(1).alias("row_count"),
-        F.col("sales_amount").alias("total_sales"),
-    )
-    amount = F.col("sales_amount").cast("bigint")
-    moved = plan.loaded_lines.select(
-        F.stack(F.lit(2), F.lit(LOADED), F.lit(1), amount, F.lit(DUPLICATE_ORDER), F.lit(-1), -amount)
-    )
-    totals = totals_per_label(booked.union(moved), "outcome", [LOADED, *REJECT_REASONS])
+    """The number of lines with each outcome, and their sales where they could be priced."""
+    figures = plan.outcomes().select("outcome", F.lit(1).alias("row_count"), F.col("sales_amount").alias("total_sales"))
+    totals = totals_per_label(figures, "outcome", [LOADED, *REJECT_REASONS])
     is_priced = ~F.col("outcome").isin(*UNUSABLE_WITHOUT)
     return totals.withColumn("total_sales", F.when(is_priced, F.col("total_sales")))
 

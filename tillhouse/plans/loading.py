@@ -77,40 +77,29 @@ class LoadPlan:
 
     def rejects(self) -> DataFrame:
         """The transactions that add no fact, as they came, with their reason. Needs ``WRITTEN_DETAILS``."""
-        refused = self.checked_lines.join(self.loaded_lines.select("line_id"), "line_id", "left_anti")
-        reason = F.coalesce("reject_reason", F.lit(DUPLICATE_ORDER))
-        return refused.select(*original_columns(), reason.alias("reject_reason"))
+        refused = self.outcomes().filter(F.isnull("is_loaded"))
+        return refused.select(*original_columns(), F.col("outcome").alias("reject_reason"))
 
     def outcomes(self) -> DataFrame:
         """Every line with its ``outcome``: ``loaded`` or the reason why it was not."""
-        loaded = self.loaded_lines.select("line_id", F.lit(LOADED).alias("outcome"))
-        outcome = F.coalesce("outcome", "reject_reason", F.lit(DUPLICATE_ORDER))
-        return self.checked_lines.join(loaded, "line_id", "left").withColumn("outcome", outcome)
-
-    @cached_property
-    def checked_lines(self) -> DataFrame:
-        """Every line after the foreign key check. Those still without a ``reject_reason`` are admitted.
-
-        A line whose own five entries fit brings its keys along. Only the others are looked up, to
-        see whether each key that they could not add was stored or came with an earlier line.
-        """
-        doubtful = self._lines.filter(F.col("misfits") > 0)
-        needed = doubtful.select("line_id", "feed_pos", "misfits", dimensions.foreign_keys()).filter(_is_misfit())
-        known = self._entries.select(*dimensions.KEY_COLUMNS, "is_stored", F.col("feed_pos").alias("first_pos"))
-        exists = F.col("is_stored") | (F.col("first_pos") < F.col("feed_pos"))
-        refused = (
-            needed.join(known, dimensions.KEY_COLUMNS, "left")
-            .filter(~exists.eqNullSafe(True))
-            .groupBy("line_id")
-            .agg(F.lit(MISSING_DIMENSION).alias("reject_reason"))
+        loaded = self.loaded_lines.select("line_id", F.lit(True).alias("is_loaded"))
+        lacking = self._lacking_a_key.distinct().withColumn("lacks_a_key", F.lit(True))
+        outcome = (
+            F.when(F.col("is_loaded"), LOADED)
+            .when(F.col("lacks_a_key"), MISSING_DIMENSION)
+            .otherwise(F.coalesce("reject_reason", F.lit(DUPLICATE_ORDER)))
         )
-        decided = doubtful.drop("reject_reason").join(refused, "line_id", "left")
-        return self._lines.filter(F.col("misfits") == 0).unionByName(decided)
+        flagged = self._lines.join(loaded, "line_id", "left").join(lacking, "line_id", "left")
+        return flagged.withColumn("outcome", outcome)
 
     @cached_property
     def admitted_lines(self) -> DataFrame:
-        """The lines that become facts unless their order id is taken."""
-        return self.checked_lines.filter(F.isnull("reject_reason"))
+        """The usable lines whose five keys exist by their turn.
+
+        A line whose own entries all fit brings its keys along, so only the others go through a join.
+        """
+        checked = self._usable.filter(F.col("misfits") > 0).join(self._lacking_a_key, "line_id", "left_anti")
+        return self._usable.filter(F.col("misfits") == 0).unionByName(checked)
 
     @cached_property
     def loaded_lines(self) -> DataFrame:
@@ -122,6 +111,14 @@ class LoadPlan:
             firsts = firsts.join(taken, "order_id", "left_anti")
         return self._materialize(firsts)
 
+    @cached_property
+    def _lacking_a_key(self) -> DataFrame:
+        """The ``line_id`` for each entry that doesn't fit and whose key is neither stored nor came earlier."""
+        misfits = self._usable.filter(F.col("misfits") > 0).select("*", dimensions.foreign_keys()).filter(_is_misfit())
+        known = self._entries.selectExpr("dimension AS known_in", "key AS known_key", "feed_pos AS since", "is_stored")
+        exists = F.expr("dimension = known_in AND key = known_key AND (is_stored OR since < feed_pos)")
+        return misfits.join(known, exists, "left_anti").select("line_id")
+
     def _first_entries(self) -> DataFrame:
         """Each dimension key that the lines may point to, with the first line that adds it, unless it is stored."""
         pointers = self._usable.select("*", dimensions.foreign_keys())

@@ -63,8 +63,9 @@ class Dimension(Table):
     fact_column: str
 
 
+# Transactions from a source that doesn't number them.
 ORDER_LINES = Table(
-    "order_lines",
+    "transactions",
     {
         "order_id": TEXT,
         "order_date": TEXT,

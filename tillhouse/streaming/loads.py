@@ -13,7 +13,7 @@ from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, scr
 from tillhouse.plans.master import change_log, narrowed_to_chunk, product_list, screen_as_recorded
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.sinks import ChunkWriter, start_commits
-from tillhouse.warehouse.loads import load_lines
+from tillhouse.warehouse.loads import LineLoader, load_lines
 
 LOAD_STREAM = "load"
 
@@ -39,12 +39,15 @@ def against_master_as_recorded(read_master: Callable[[], DataFrame], read_change
 
 
 def chunk_loader(
-    screener: Screener, summaries: Sequence[Summary] = (), rules: DateRules = DEFAULT_DATE_RULES
+    screener: Screener,
+    summaries: Sequence[Summary] = (),
+    rules: DateRules = DEFAULT_DATE_RULES,
+    load: LineLoader = load_lines,
 ) -> ChunkWriter:
     """What loads one chunk of raw transactions and then updates the ``summaries``."""
 
     def load_chunk(transaction: Transaction, chunk: DataFrame) -> None:
-        new_facts = load_lines(transaction, screener(conform(chunk, rules.century_pivot)), rules.min_year)
+        new_facts = load(transaction, screener(conform(chunk, rules.century_pivot)), rules.min_year)
         for update in summaries:
             update(transaction, new_facts)
 
@@ -57,7 +60,8 @@ def start_load(
     screener: Screener,
     summaries: Sequence[Summary] = (),
     rules: DateRules = DEFAULT_DATE_RULES,
+    load: LineLoader = load_lines,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load a stream of raw transactions into the warehouse, resuming where an earlier run stopped."""
-    return start_commits(feed, store, LOAD_STREAM, chunk_loader(screener, summaries, rules), interval)
+    return start_commits(feed, store, LOAD_STREAM, chunk_loader(screener, summaries, rules, load), interval)

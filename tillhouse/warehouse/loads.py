@@ -21,13 +21,26 @@ MASTER_DATA_REASONS = ("unmatched_product", "bad_price")
 
 _LOADED_TO = "loaded_to_feed_pos"
 
+# Loads screened lines in a transaction, given the earliest plausible year, and returns the new facts.
+LineLoader = Callable[[Transaction, DataFrame, int], DataFrame | None]
+
+
+def load_lines(transaction: Transaction, lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Append the new dimension rows, facts and rejects of screened lines. Returns the new facts."""
+    with Scratch(transaction.spark) as scratch:
+        return write_load(transaction.spark, plan_load(transaction, lines, scratch, min_year), transaction.append)
+
 
 def load_transactions(
-    store: TableStore, transactions: DataFrame, products: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
-) -> DataFrame:
-    """Load raw transactions against a product list in one commit. Returns the new facts."""
+    store: TableStore,
+    transactions: DataFrame,
+    products: DataFrame,
+    rules: DateRules = DEFAULT_DATE_RULES,
+    load: LineLoader = load_lines,
+) -> DataFrame | None:
+    """Load raw transactions against a product list in one commit, and return what ``load`` returns."""
     with store.transaction() as transaction:
-        return load_lines(transaction, screen_transactions(transactions, products, rules), rules.min_year)
+        return load(transaction, screen_transactions(transactions, products, rules), rules.min_year)
 
 
 def load_in_pages(
@@ -36,6 +49,7 @@ def load_in_pages(
     products: DataFrame,
     page_length: int,
     rules: DateRules = DEFAULT_DATE_RULES,
+    load: LineLoader = load_lines,
 ) -> None:
     """Load the transactions beyond the warehouse's last ``feed_pos``, ``page_length`` positions per commit.
 
@@ -55,7 +69,7 @@ def load_in_pages(
     for (page_end,) in sorted(pages.agg(F.max(position).alias("end")).select("end").collect()):
         with store.transaction() as transaction:
             page = pending(transaction).filter(position <= page_end)
-            load_lines(transaction, screen_transactions(page, products, rules), rules.min_year)
+            load(transaction, screen_transactions(page, products, rules), rules.min_year)
             transaction.marks[_LOADED_TO] = page_end
 
 
@@ -66,12 +80,6 @@ def screen_transactions(
     return screen(conform(use_all_cores(transactions), rules.century_pivot), products)
 
 
-def load_lines(transaction: Transaction, lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
-    """Append the new dimension rows, facts and rejects of screened lines. Returns the new facts."""
-    with Scratch(transaction.spark) as scratch:
-        return write_load(transaction.spark, plan_load(transaction, lines, scratch, min_year), transaction.append)
-
-
 def plan_load(
     snapshot: Snapshot, lines: DataFrame, scratch: Scratch, min_year: int = MIN_YEAR, details: Sequence[str] = ()
 ) -> LoadPlan:

@@ -33,10 +33,22 @@ def create_table_views(star: Star, camel_case: bool = False) -> None:
         rows.toDF(*names).createOrReplaceTempView(table.name)
 
 
+def create_report_views(star: Star) -> dict[str, DataFrame]:
+    """Create or replace the three report views, and return them by their report's name."""
+    store_totals = reports.store_product_sales(star[FACTS])
+    supplier_months = reports.supplier_monthly_performance(star)
+    customer_months = reports.customer_store_monthly_sales(star)
+    return {
+        "store_product_sales": through_view(store_totals, STORE_ANALYSIS_VIEW),
+        "supplier_monthly_performance": through_view(supplier_months, SUPPLIER_PERFORMANCE_VIEW),
+        "customer_store_monthly_sales": through_view(customer_months, CUSTOMER_STORE_SALES_VIEW),
+    }
+
+
 def rebuild_store_analysis(transaction: Transaction, facts: DataFrame) -> DataFrame:
-    """Replace the snapshot table with the totals of these facts, and read it back."""
+    """Replace the snapshot table with the totals of these facts, offer it to SQL, and read it back."""
     transaction.marks.pop(STORE_ANALYSIS_TABLE, None)
-    return transaction.replace(STORE_ANALYSIS_TABLE, _store_analysis(facts))
+    return through_view(transaction.replace(STORE_ANALYSIS_TABLE, _store_analysis(facts)), STORE_ANALYSIS_TABLE)
 
 
 def update_store_analysis(store: TableStore) -> DataFrame:
@@ -71,15 +83,9 @@ def save_reports(star: Star, target: TableStore, year: int, supplier: str, store
         "top_weekend_products": reports.top_weekend_products(star, n),
         "product_quarterly_pivot": reports.product_quarterly_pivot(star, year),
         "supplier_name_anomalies": reports.supplier_name_anomalies(star[SUPPLIER_DIM]),
-        "store_product_sales": through_view(reports.store_product_sales(star[FACTS]), STORE_ANALYSIS_VIEW),
         "store_monthly_slice": reports.store_monthly_slice(star, store),
-        "supplier_monthly_performance": through_view(
-            reports.supplier_monthly_performance(star), SUPPLIER_PERFORMANCE_VIEW
-        ),
         "top_customers": reports.top_customers(star, year, n),
-        "customer_store_monthly_sales": through_view(
-            reports.customer_store_monthly_sales(star), CUSTOMER_STORE_SALES_VIEW
-        ),
+        **create_report_views(star),
     }
     with target.transaction() as transaction:
         writes = {name: partial(transaction.replace, name, rows) for name, rows in results.items()}
