@@ -1,6 +1,8 @@
 """Streams that are stopped, resumed and fed while they run."""
 
 import os
+import signal
+import threading
 import time
 from collections import Counter
 from datetime import datetime, timedelta
@@ -132,6 +134,18 @@ def test_running_load_shows_each_chunk_and_picks_up_a_new_price(spark, store, fe
     assert rows(store.read(PRODUCT_DIM.name)) == [(1, "Cable", 10)]
 
 
+def test_a_signal_stops_an_endless_load_after_the_running_chunk(spark, store, feed, screener):
+    def screen_and_signal(lines):
+        os.kill(os.getpid(), signal.SIGTERM)
+        return screener(lines)
+
+    query = loads.start_load(feed.inbox.stream(spark), store, screen_and_signal, interval="100 milliseconds")
+    threading.Timer(1, feed.deliver, [line(1, 1)]).start()
+    sinks.run_until_signal(query)
+    assert not query.isActive
+    assert (store.read(FACTS.name).count(), store.read(REJECTS.name).count()) == (1, 0)
+
+
 def test_large_master_is_narrowed_to_the_chunk_with_the_same_result(spark, dirty_dir, monkeypatch):
     raw_master, lines = read_master(spark, dirty_dir), conform(read_feed(spark, dirty_dir)).filter("feed_pos > 1750")
     screener = loads.against_master_as_recorded(lambda: raw_master, lambda: read_master_changes(spark, dirty_dir))

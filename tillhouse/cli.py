@@ -25,6 +25,7 @@ from tillhouse.sources.jdbc import Database, DatabaseSource
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox
 from tillhouse.streaming.loads import against_current_master, against_master_as_recorded, start_load
+from tillhouse.streaming.sinks import run_until_signal
 from tillhouse.warehouse.inspection import row_counts
 from tillhouse.warehouse.loads import LineLoader, load_in_pages, load_lines, load_transactions, retry_rejects
 from tillhouse.warehouse.maintenance import compact, create_star
@@ -94,11 +95,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         table, screener = FEED, against_master_as_recorded(read_master, read_changes)
     feed = Inbox(FileSource(args.inbox, args.format), table, args.max_files_per_chunk).stream(spark)
     store, load = _prepare_warehouse(spark, args)
-    query = start_load(feed, store, screener, rules=rules, load=load, interval=args.interval)
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
+    run_until_signal(start_load(feed, store, screener, rules=rules, load=load, interval=args.interval))
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:

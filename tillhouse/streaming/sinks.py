@@ -4,6 +4,7 @@ Every ``start_`` function in this package takes an ``interval``. With one, such
 the query runs until it is stopped. Without one it works off what has arrived and then ends.
 """
 
+import signal
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tillhouse.warehouse.maintenance import merge_recent_parts
 ChunkHandler = Callable[[DataFrame, int], None]
 ChunkWriter = Callable[[Transaction, DataFrame], object]
 
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
 
 def commit_once(store: TableStore, name: str, write_chunk: ChunkWriter) -> ChunkHandler:
     """A chunk handler that runs ``write_chunk`` in a transaction, unless that chunk is already in.
@@ -62,6 +65,23 @@ def start_appending(stream: DataFrame, location: str, interval: str | None = Non
     return _triggered(stream, f"{location}/_checkpoint", interval).format("parquet").start(location)
 
 
+def run_until_signal(query: StreamingQuery) -> None:
+    """Wait for a query to end. SIGINT or SIGTERM stops it after the running chunk, and a second one at once."""
+    progress_at_signal, signals = None, []
+    handlers = {number: signal.signal(number, lambda number, _: signals.append(number)) for number in _STOP_SIGNALS}
+    try:
+        while not query.awaitTermination(timeout=0.05 if signals else 1):
+            progress = query.lastProgress.timestamp if query.lastProgress else None
+            if not signals:
+                progress_at_signal = progress
+            elif len(signals) > 1 or progress != progress_at_signal or not query.status["isTriggerActive"]:
+                query.stop()
+                return
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _triggered(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
