@@ -17,9 +17,8 @@ from tillhouse.sources.datasets import read_feed, read_master
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.loads import MASTER_DATA_REASONS, load_in_pages, load_transactions, retry_rejects
-from tillhouse.warehouse.maintenance import copy_star
+from tillhouse.warehouse.maintenance import working_copy
 from tillhouse.warehouse.products import assign_supplier_ids
-from tillhouse.warehouse.tables import open_tables
 
 
 @pytest.fixture
@@ -79,7 +78,7 @@ def test_retry_leaves_only_rows_that_are_still_refused(spark, store, dirty, dirt
 def test_rekeyed_suppliers_keep_their_ids_in_later_runs(spark, store, dirty_dir):
     master = read_master(spark, dirty_dir)
     newcomer = frame(spark, MASTER_DATA, [("1", "Cable", "1$", 1, "Newcomer", 1, "Depot")])
-    copy_star(open_tables(spark, dirty_dir), store)
+    working_copy(spark, dirty_dir, store.location)
     with store.transaction() as transaction:
         mapping = bag(assign_supplier_ids(transaction, conform_master(master)))
         extended = assign_supplier_ids(transaction, conform_master(master.union(newcomer)))

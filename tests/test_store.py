@@ -17,8 +17,8 @@ from tillhouse.sources.scratch import Scratch, new_location, shared_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import products, publishing
 from tillhouse.warehouse.inspection import row_counts
-from tillhouse.warehouse.maintenance import compact, copy_star, create_star, merge_recent_parts
-from tillhouse.warehouse.tables import insert_new_keys, open_tables, star_of
+from tillhouse.warehouse.maintenance import compact, create_star, merge_recent_parts, working_copy
+from tillhouse.warehouse.tables import insert_new_keys, star_of
 
 
 @pytest.fixture
@@ -28,8 +28,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, store, dirty_dir):
-    copy_star(open_tables(spark, dirty_dir), store)
-    return store
+    return working_copy(spark, dirty_dir, store.location)
 
 
 def append_more_facts(warehouse):

@@ -15,7 +15,18 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import analytics, audits, loading, master_data, modelling, reporting, staging, streams
+from tillhouse.jobs import (
+    analytics,
+    audits,
+    dry_runs,
+    loading,
+    master_data,
+    modelling,
+    reporting,
+    staging,
+    streams,
+    upkeep,
+)
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, assign_feed_positions
 from tillhouse.plans.master import product_list
 from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, ORDER_LINES, TRANSACTIONS, Star, Table
@@ -35,7 +46,7 @@ from tillhouse.warehouse.tables import open_tables, star_of
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (staging, loading, streams, reporting, master_data, audits, analytics, modelling)
+    for module in (staging, dry_runs, loading, streams, reporting, upkeep, master_data, audits, analytics, modelling)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

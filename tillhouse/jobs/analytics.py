@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.inputs import read_lines
 from tillhouse.plans import baskets, trends
-from tillhouse.plans.cleaning import conform
 from tillhouse.plans.reports import DEFAULT_LIST_LENGTH, DEFAULT_YEAR
 from tillhouse.schemas import CUSTOMER_DIM, FACTS, PRODUCT_DIM
-from tillhouse.sources.datasets import read_feed
 from tillhouse.warehouse.tables import read_star, read_table
 
 
@@ -64,9 +63,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share orders in the feed, which has the lines that the fact table drops."""
-    return baskets.frequent_pairs(conform(read_feed(spark, data_dir)), min_orders)
+    return baskets.frequent_pairs(read_lines(spark, data_dir), min_orders)
 
 
 def copurchase_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is to orders of several products, as its PageRank."""
-    return baskets.copurchase_rank(conform(read_feed(spark, data_dir)))
+    return baskets.copurchase_rank(read_lines(spark, data_dir))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.inputs import read_lines, read_products
 from tillhouse.operators.totals import stack
 from tillhouse.parallel import run_together
 from tillhouse.plans import integrity, quality
-from tillhouse.plans.cleaning import conform
-from tillhouse.plans.master import conform_master, product_list
+from tillhouse.plans.master import conform_master
 from tillhouse.schemas import CUSTOMER_DIM, DIMENSIONS, FEED, MASTER_DATA, PRODUCT_DIM
 from tillhouse.sources.datasets import read_feed, read_master
 from tillhouse.sources.store import TableStore
@@ -47,21 +47,21 @@ def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_data_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose master rows disagree on price, supplier or store, and the feed rows affected."""
     master = conform_master(read_master(spark, data_dir))
-    return quality.master_conflicts(master, conform(read_feed(spark, data_dir)))
+    return quality.master_conflicts(master, read_lines(spark, data_dir))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose name or gender varies, which the dimension hides by keeping the first."""
-    lines = conform(read_feed(spark, data_dir))
+    lines = read_lines(spark, data_dir)
     return quality.customer_conflicts(lines, read_table(spark, data_dir, CUSTOMER_DIM))
 
 
 def stale_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products, which loads never update, that no longer agree with the master data."""
-    products = product_list(read_master(spark, data_dir))
+    products = read_products(spark, data_dir)
     return quality.stale_products(read_table(spark, data_dir, PRODUCT_DIM), products)
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their order date rows arrive, which tells when a period's reports are complete."""
-    return quality.arrival_delays(conform(read_feed(spark, data_dir)))
+    return quality.arrival_delays(read_lines(spark, data_dir))

@@ -91,30 +91,7 @@ def checksums(prefix: str) -> str:
 FIRST_LOAD = f"{LINES}, {PRODUCTS}, {EMPTY_TABLES}, {load(matched(), 'empty_', 'loaded_')}"
 INCREMENTAL_LOAD = f"{LINES}, {PRODUCTS}, {load(matched(), '', 'loaded_')}"
 
-_DESCRIPTIONS = " UNION ALL ".join(
-    f"""SELECT '{table.name}' AS table_name, column_name, row_number() OVER () AS ordinal, column_type
-        FROM (DESCRIBE {table.name})"""
-    for table in STAR_TABLES
-)
-CREATE_STAR_SCHEMA = f"""
-SELECT table_name, column_name, ordinal::INTEGER AS ordinal,
-       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
-           AS data_type,
-       ordinal = 1 AS is_key,
-       CASE WHEN column_name = 'order_date' THEN 'time_dim'
-            WHEN ordinal > 1 AND ends_with(column_name, '_id') THEN replace(column_name, '_id', '_dim') END
-           AS refers_to,
-       CASE WHEN ends_with(column_name, '_name') THEN 255 WHEN column_name = 'gender' THEN 10 END
-           AS max_length,
-       0::BIGINT AS row_count
-FROM ({_DESCRIPTIONS})"""
-
 LOADED_FACTS = f"WITH {FIRST_LOAD} SELECT * FROM loaded_transactions_fact"
-BUILD_PRODUCT_DIM = f"WITH {FIRST_LOAD} SELECT * FROM loaded_product_dim"
-BUILD_SUPPLIER_DIM = f"WITH {FIRST_LOAD} SELECT * FROM loaded_supplier_dim"
-BUILD_CUSTOMER_DIM = f"WITH {FIRST_LOAD} SELECT * FROM loaded_customer_dim"
-BUILD_STORE_DIM = f"WITH {FIRST_LOAD} SELECT * FROM loaded_store_dim"
-BUILD_TIME_DIM = f"WITH {FIRST_LOAD} SELECT * FROM loaded_time_dim"
 
 RAW_TO_SUPPLIER_REPORT = f"""
 WITH {FIRST_LOAD}
@@ -179,41 +156,3 @@ SELECT store_id, product_id AS prod_id, sum(sales_amount)::DECIMAL(21, 2) AS sto
        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END
            AS row_status
 FROM ({INCREMENTAL_LOAD_WAREHOUSE}) GROUP BY store_id, product_id"""
-
-STORED_CHECKSUMS = checksums("")
-
-LOAD_RECONCILIATION = f"""
-WITH {INCREMENTAL_LOAD},
-outcomes (outcome, is_priced) AS (
-    VALUES ('loaded', true), ('unmatched_product', false), ('bad_date', false), ('bad_price', false),
-           ('bad_id', false), ('bad_sales', false), ('missing_dimension', true), ('duplicate_order', true))
-SELECT outcome, count(feed_pos) AS row_count,
-       if(is_priced, coalesce(sum(sales_amount), 0), NULL)::BIGINT AS total_sales
-FROM outcomes LEFT JOIN loaded_lines USING (outcome) GROUP BY outcome, is_priced"""
-
-RESTATE_LATE_MONTHS = f"""
-SELECT supplier_id, year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
-       sum(if(is_new, 0, sales_amount))::BIGINT AS sales_before, count(*) FILTER (is_new) AS late_orders,
-       sum(if(is_new, sales_amount, 0))::BIGINT AS late_sales, sum(sales_amount)::BIGINT AS sales_after
-FROM ({INCREMENTAL_LOAD_WAREHOUSE})
-WHERE order_date <= (SELECT max(order_date) FROM transactions_fact)
-GROUP BY ALL HAVING bool_or(is_new)"""
-
-DROPPED_ORDER_LINES = f"""
-WITH {FIRST_LOAD},
-dropped AS (
-    SELECT l.order_id, f.sales_amount AS loaded_sales, l.sales_amount
-    FROM loaded_lines l JOIN loaded_transactions_fact f ON l.order_id = f.order_id
-    WHERE l.outcome = 'duplicate_order' AND l.product_id <> f.product_id
-    QUALIFY row_number() OVER (PARTITION BY l.order_id, l.product_id ORDER BY feed_pos) = 1)
-SELECT order_id, loaded_sales, count(*) AS dropped_lines, sum(sales_amount)::BIGINT AS dropped_sales
-FROM dropped GROUP BY ALL"""
-
-TRUNCATION_LOSS = f"""
-WITH {FIRST_LOAD}
-SELECT store_id, year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
-       count(*) AS order_count, sum(sales_amount)::BIGINT AS total_sales,
-       sum(quantity * product_price)::DECIMAL(21, 2) AS exact_sales,
-       sum(quantity * product_price - sales_amount)::DECIMAL(21, 2) AS lost_sales
-FROM loaded_lines JOIN loaded_product_dim USING (product_id)
-WHERE outcome = 'loaded' GROUP BY ALL"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.inputs import read_change_log, read_products
 from tillhouse.jobs.staging import PRODUCT_COLUMNS
 from tillhouse.plans import suppliers
-from tillhouse.plans.master import change_log, conform_master, price_history, product_list
+from tillhouse.plans.master import conform_master, price_history
 from tillhouse.schemas import FACTS, SUPPLIER_DIM
-from tillhouse.sources.datasets import read_master, read_master_changes
+from tillhouse.sources.datasets import read_master
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.products import current_products, merge_changes, start_product_table
 from tillhouse.warehouse.tables import read_star, read_table
@@ -15,15 +16,15 @@ from tillhouse.warehouse.tables import read_star, read_table
 def merge_master_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the change log to a stored product list and return the list as it then is."""
     store = TableStore(spark, target)
-    start_product_table(store, product_list(read_master(spark, data_dir)))
-    merge_changes(store, change_log(read_master_changes(spark, data_dir)))
+    start_product_table(store, read_products(spark, data_dir))
+    merge_changes(store, read_change_log(spark, data_dir))
     return current_products(store).select(*PRODUCT_COLUMNS, "last_change_id")
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price, supplier and store over time, which explains how a past order was priced."""
-    products = product_list(read_master(spark, data_dir))
-    return price_history(products, change_log(read_master_changes(spark, data_dir)))
+    products = read_products(spark, data_dir)
+    return price_history(products, read_change_log(spark, data_dir))
 
 
 def supplier_ids_in_use(spark: SparkSession, data_dir: str) -> DataFrame:

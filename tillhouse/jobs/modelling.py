@@ -4,16 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.inputs import read_lines
 from tillhouse.models.duplicates import MIN_HABIT_SIMILARITY, customer_identities
 from tillhouse.models.forecast import store_forecasts
 from tillhouse.models.periods import DEFAULT_CUTOFF
 from tillhouse.models.recommendations import recommendations
 from tillhouse.models.repeat_purchase import repeat_purchase_chances
 from tillhouse.models.segments import customer_segments
-from tillhouse.plans.cleaning import conform
 from tillhouse.plans.reports import DEFAULT_LIST_LENGTH, DEFAULT_YEAR
 from tillhouse.schemas import CUSTOMER_DIM, FACTS
-from tillhouse.sources.datasets import read_feed
 from tillhouse.warehouse.tables import read_star, read_table
 
 
@@ -44,4 +43,4 @@ def match_duplicate_customers(
 ) -> DataFrame:
     """A ``person_id`` for every customer id, shared by ids with a similar name and similar purchases."""
     star = read_star(spark, data_dir, CUSTOMER_DIM)
-    return customer_identities(conform(read_feed(spark, data_dir)), star[CUSTOMER_DIM], star[FACTS], min_similarity)
+    return customer_identities(read_lines(spark, data_dir), star[CUSTOMER_DIM], star[FACTS], min_similarity)

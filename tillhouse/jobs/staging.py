@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import CENTURY_PIVOT, parse_id
+from tillhouse.jobs.inputs import read_lines, read_products
 from tillhouse.plans.cleaning import MIN_YEAR, conform, enrich, has_plausible_date, in_order_range, unmatched
-from tillhouse.plans.master import conform_master, product_list, rows_of_products
+from tillhouse.plans.master import conform_master, rows_of_products
 from tillhouse.schemas import FACTS, TRANSACTIONS
 from tillhouse.sources.datasets import read_feed, read_master
 from tillhouse.sources.files import FileSource, export_transactions
@@ -39,7 +40,7 @@ def scan_transactions(
 
 def scan_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw master rows of the products that the feed asks for."""
-    return rows_of_products(read_master(spark, data_dir), conform(read_feed(spark, data_dir)))
+    return rows_of_products(read_master(spark, data_dir), read_lines(spark, data_dir))
 
 
 def extract_increment(
@@ -59,7 +60,7 @@ def extract_increment(
 
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its ids as numbers, null where invalid, and a missing quantity as 0."""
-    return conform(read_feed(spark, data_dir)).select(
+    return read_lines(spark, data_dir).select(
         "feed_pos", "order_id", "order_date_raw", "product_id", "customer_id", "customer_name", "gender", "quantity"
     )
 
@@ -71,7 +72,7 @@ def clean_order_dates(spark: SparkSession, data_dir: str, century_pivot: int = C
 
 def filter_year_anomalies(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR) -> DataFrame:
     """The transactions whose date may enter the time dimension."""
-    plausible = conform(read_feed(spark, data_dir)).filter(has_plausible_date(min_year))
+    plausible = read_lines(spark, data_dir).filter(has_plausible_date(min_year))
     return plausible.select("feed_pos", "order_id", "order_date", F.year("order_date").alias("order_year"))
 
 
@@ -82,7 +83,7 @@ def clean_master_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one master row that loads use for each product."""
-    return product_list(read_master(spark, data_dir)).select(*PRODUCT_COLUMNS)
+    return read_products(spark, data_dir).select(*PRODUCT_COLUMNS)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def compute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose product the master data doesn't list."""
-    lines = unmatched(conform(read_feed(spark, data_dir)), conform_master(read_master(spark, data_dir)))
+    lines = unmatched(read_lines(spark, data_dir), conform_master(read_master(spark, data_dir)))
     return lines.select("feed_pos", "order_id", "product_id_raw", "product_id", "quantity")
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(conform(read_feed(spark, data_dir)), product_list(read_master(spark, data_dir)))
+    return enrich(read_lines(spark, data_dir), read_products(spark, data_dir))

@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.inputs import read_products
 from tillhouse.jobs.staging import ENRICHED_COLUMNS, LINE_COLUMNS
 from tillhouse.plans import reports
 from tillhouse.plans.cleaning import conform, enrich
-from tillhouse.plans.master import product_list
 from tillhouse.schemas import DIMENSIONS, FEED, MASTER_CHANGES, PRODUCT_DIM, REJECTS, STAR_TABLES
 from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
 from tillhouse.sources.scratch import materialize
@@ -47,7 +47,7 @@ def stream_enrich(
     """Add product, price, supplier and store to each transaction of a listed product as it arrives."""
     store = TableStore(spark, target)
     feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
-    products = materialize(product_list(read_master(spark, data_dir)))
+    products = materialize(read_products(spark, data_dir))
     return _append_all(enrich(conform(feed), products).select(*ENRICHED_COLUMNS), store, "enriched")
 
 
@@ -175,7 +175,7 @@ def stream_hourly_store_sales(
     """Count each store's arriving order lines, units and sales hour by hour."""
     store = TableStore(spark, target)
     feed = _replay_feed(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
-    products = materialize(product_list(read_master(spark, data_dir)))
+    products = materialize(read_products(spark, data_dir))
     monitors.start_hourly_sales(feed, products, store).awaitTermination()
     return store.read(monitors.HOURLY_SALES)
 

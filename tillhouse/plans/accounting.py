@@ -35,11 +35,10 @@ def dropped_lines(plan: LoadPlan) -> DataFrame:
     )
 
 
-def truncation_loss(lines: DataFrame) -> DataFrame:
-    """Per store and month, the whole-dollar sales that screened lines load beside their exact value in cents."""
-    plan = LoadPlan(lines, fact_details=["quantity", "product_price"])
+def truncation_loss(loaded_lines: DataFrame) -> DataFrame:
+    """Per store and month, the whole-dollar sales beside the exact ``quantity`` times ``product_price``."""
     return (
-        plan.loaded_lines.groupBy("store_id", *order_period("year", "month"))
+        loaded_lines.groupBy("store_id", *order_period("year", "month"))
         .agg(
             F.count("*").alias("order_count"),
             F.sum("sales_amount").alias("total_sales"),

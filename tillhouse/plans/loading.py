@@ -8,7 +8,7 @@ No step runs row by row. "Exists by now" is a comparison with the feed position
 first arrived, and "is free" picks the first admitted line of each order.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from tillhouse.operators.keys import first_per_key, key_range, narrow_to_batch,
 from tillhouse.plans import dimensions
 from tillhouse.plans.cleaning import MIN_YEAR, RAW_NAMES, UNUSABLE_WITHOUT, original_columns
 from tillhouse.schemas import DIMENSIONS, FACTS, Dimension, Star
-from tillhouse.sources import scratch
+from tillhouse.sources.scratch import Scratch
 
 LOADED = "loaded"
 MISSING_DIMENSION = "missing_dimension"
@@ -36,24 +36,25 @@ WRITTEN_DETAILS = (
 class LoadPlan:
     """The effect of one batch of screened lines on the ``stored`` warehouse, or on an empty one.
 
-    The lines are parsed and joined once and written with ``materialize``. That also fixes their
-    ``line_id``, which tells identical copies apart, even if an executor is lost later. Besides its
-    fact, a line keeps only its ``details``, and a loaded line only its ``fact_details``.
+    The lines are parsed and joined once and written to ``scratch``. That also fixes their
+    ``line_id``, which tells identical copies apart, even if an executor is lost later. To keep that
+    table narrow, a line holds only its fact and the columns named in ``details`` and ``fact_details``,
+    and a loaded line only its fact and the latter.
     """
 
     def __init__(
         self,
         lines: DataFrame,
+        scratch: Scratch,
         stored: Star | None = None,
+        min_year: int = MIN_YEAR,
         details: Sequence[str] = (),
         fact_details: Sequence[str] = (),
-        min_year: int = MIN_YEAR,
-        materialize: Callable[[DataFrame], DataFrame] = scratch.materialize,
     ):
+        self._scratch = scratch
         self._stored = stored
-        self._materialize = materialize
         self._fact_columns = [*FACTS.columns, *fact_details]
-        self._lines = materialize(
+        self._lines = scratch.materialize(
             lines.select(
                 *self._fact_columns,
                 *details,
@@ -65,7 +66,7 @@ class LoadPlan:
         )
         self._usable = self._lines.filter(F.isnull("reject_reason"))
         self._orders = key_range(self._usable, "order_id") if stored else None
-        self._entries = materialize(self._first_entries())
+        self._entries = scratch.materialize(self._first_entries())
 
     def new_entries(self, dimension: Dimension) -> DataFrame:
         """The rows to add to a dimension. Needs ``WRITTEN_DETAILS``."""
@@ -109,7 +110,7 @@ class LoadPlan:
         if self._stored:
             taken = stored_keys(self._stored[FACTS], self._usable, "order_id", self._orders)
             firsts = firsts.join(taken, "order_id", "left_anti")
-        return self._materialize(firsts)
+        return self._scratch.materialize(firsts)
 
     @cached_property
     def _lacking_a_key(self) -> DataFrame:

@@ -86,7 +86,7 @@ def plan_load(
     """The effect of screened lines on the warehouse in a snapshot, ready for ``write_load``."""
     is_first_load = not any(table.name in snapshot.tables for table in STAR_TABLES)
     stored = None if is_first_load else star_of(snapshot)
-    return LoadPlan(lines, stored, [*WRITTEN_DETAILS, *details], min_year=min_year, materialize=scratch.materialize)
+    return LoadPlan(lines, scratch, stored, min_year, [*WRITTEN_DETAILS, *details])
 
 
 def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], Result]) -> Result:

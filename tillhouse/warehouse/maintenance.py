@@ -2,12 +2,14 @@
 
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from tillhouse.parallel import run_together
 from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Star
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.store import Snapshot, TableStore, Transaction
-from tillhouse.warehouse.tables import star_of
+from tillhouse.sources.store import TableStore, Transaction
+from tillhouse.warehouse.tables import open_tables, star_of
 
 # Beyond this many folders, Spark starts a job just to list a table's files.
 MAX_PARTS = 32
@@ -25,21 +27,23 @@ def create_star(store: TableStore, reset: bool = False) -> None:
         _replace_tables(transaction, star_of(transaction, missing))
 
 
-def copy_star(source: Snapshot, store: TableStore, share_files: bool = True) -> None:
-    """Start a new warehouse as a copy of another.
+def working_copy(spark: SparkSession, source: str, target: str | None, share_files: bool = True) -> TableStore:
+    """The warehouse at ``target``. If there is none yet, it starts as a copy of the one at ``source``.
 
     A store never changes a file, so by default the copy lists the source's files instead of
     rewriting them. That takes no time at any size, and loads into the copy leave the source alone.
     Without ``share_files`` the rows are rewritten, and the copy outlives the source.
     """
+    store = TableStore(spark, target)
     with store.transaction() as transaction:
-        if transaction.tables:
-            raise ValueError(f"{store.location} already holds tables")
-        if share_files:
-            for table in STAR_TABLES:
-                transaction.link(table.name, table.schema, source.parts(table.name))
-        else:
-            _replace_tables(transaction, star_of(source))
+        if FACTS.name not in transaction.tables:
+            original = open_tables(spark, source)
+            if share_files:
+                for table in STAR_TABLES:
+                    transaction.link(table.name, table.schema, original.parts(table.name))
+            else:
+                _replace_tables(transaction, star_of(original))
+    return store
 
 
 def compact(store: TableStore) -> None:
