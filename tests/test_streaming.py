@@ -24,7 +24,7 @@ from tillhouse.sources.datasets import read_feed, read_master, read_master_chang
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, loads, recovery, sinks, summaries, waiting
-from tillhouse.streaming.inbox import Inbox, replay
+from tillhouse.streaming.inbox import Inbox, replay_in_any_order, replay_in_order
 
 NOON = datetime(2020, 6, 1, 12)
 
@@ -69,11 +69,26 @@ def screener(spark):
     return loads.against_current_master(lambda: frame(spark, MASTER_DATA, [product(1, 10), product(2, 10)]))
 
 
-def test_replay_delivers_every_row_in_order_and_in_bounded_chunks(spark, store, dirty, dirty_dir):
-    inbox = replay(read_feed(spark, dirty_dir), FEED, "feed_pos", f"{store.location}/inbox", max_files_per_chunk=1)
+def received_chunks(spark, inbox) -> list[list[tuple]]:
     chunks = []
-    query = sinks.start_handling(inbox.stream(spark), store, "probe", lambda chunk, _: chunks.append(rows(chunk)), None)
-    query.awaitTermination()
+    stream, store = inbox.stream(spark), TableStore(spark)
+    sinks.start_handling(stream, store, "probe", lambda chunk, _: chunks.append(rows(chunk)), None).awaitTermination()
+    return chunks
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_replay_in_any_order_copies_only_a_table_of_too_few_files(spark, feed, dirty, tmp_path, files):
+    for start in range(files):
+        feed.deliver(*dirty[FEED][start::files])
+    chunks = received_chunks(spark, replay_in_any_order(spark, feed.inbox.source, FEED, str(tmp_path / "copy")))
+    assert len(chunks) == 3
+    assert Counter(row for chunk in chunks for row in chunk) == Counter(dirty[FEED])
+    assert (tmp_path / "copy").exists() == (files == 1)
+
+
+def test_replay_delivers_every_row_in_order_and_in_bounded_chunks(spark, dirty, dirty_dir, tmp_path):
+    stored, location = read_feed(spark, dirty_dir), str(tmp_path / "inbox")
+    chunks = received_chunks(spark, replay_in_order(stored, FEED, "feed_pos", location, max_files_per_chunk=1))
     assert len(chunks) > 3
     assert Counter(row for chunk in chunks for row in chunk) == Counter(dirty[FEED])
     positions = [[row[0] for row in chunk] for chunk in chunks]
@@ -81,7 +96,7 @@ def test_replay_delivers_every_row_in_order_and_in_bounded_chunks(spark, store,
 
 
 def test_half_written_chunk_is_invisible_and_the_load_resumes(spark, store, dirty, dirty_dir):
-    inbox = replay(read_feed(spark, dirty_dir), FEED, "feed_pos", f"{store.location}/inbox")
+    inbox = replay_in_order(read_feed(spark, dirty_dir), FEED, "feed_pos", f"{store.location}/inbox")
     chunks_read = []
 
     def counted_master():
@@ -174,6 +189,11 @@ def test_landing_resumes_without_taking_a_file_twice(spark, feed, tmp_path):
     assert bag(spark.read.parquet(landing)) == {line(1, 1): 2, line(2, 1): 2}
 
 
+def test_job_that_runs_again_on_its_target_counts_nothing_twice(spark, store, dirty_dir):
+    first = bag(streams.stream_reject_monitor(spark, dirty_dir, store.location))
+    assert bag(streams.stream_reject_monitor(spark, dirty_dir, store.location)) == first
+
+
 def test_first_orders_are_remembered_across_runs(spark, store, feed):
     for chunk in ([line(2, 7), line(1, 7)], [line(3, 7), line(4, 8)]):
         feed.deliver(*chunk)

@@ -16,11 +16,12 @@ from tillhouse.jobs.staging import ENRICHED_COLUMNS, LINE_COLUMNS
 from tillhouse.plans import reports
 from tillhouse.plans.cleaning import conform, enrich
 from tillhouse.schemas import DIMENSIONS, FEED, MASTER_CHANGES, PRODUCT_DIM, REJECTS, STAR_TABLES
-from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
+from tillhouse.sources.datasets import read_feed, read_master, read_master_changes, table_location
+from tillhouse.sources.files import FileSource
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, freshness, loads, monitors, recovery, summaries, waiting
-from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox, replay
+from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox, replay_in_any_order, replay_in_order
 from tillhouse.streaming.sinks import start_appending
 from tillhouse.warehouse.inspection import table_checksums
 from tillhouse.warehouse.tables import read_star, star_of
@@ -31,7 +32,7 @@ def stream_transactions(
 ) -> DataFrame:
     """Land every arriving row unchanged and exactly once, and summarize the landing table by day."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
     days = _append_all(feed, store, "landing").groupBy(F.col("recorded_at").cast("date").alias("recorded_date"))
     return days.agg(
         F.count("*").alias("row_count"),
@@ -46,7 +47,7 @@ def stream_enrich(
 ) -> DataFrame:
     """Add product, price, supplier and store to each transaction of a listed product as it arrives."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
     products = materialize(read_products(spark, data_dir))
     return _append_all(enrich(conform(feed), products).select(*ENRICHED_COLUMNS), store, "enriched")
 
@@ -56,7 +57,7 @@ def stream_dedup_orders(
 ) -> DataFrame:
     """Emit the first line of each order once, however much later the feed repeats the order."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
     others = [name for name in LINE_COLUMNS if name != "order_id"]
     dedup.start_first_orders(conform(feed).select("order_id", *others), store).awaitTermination()
     return store.read(dedup.FIRST_ORDERS)
@@ -71,7 +72,7 @@ def stream_dedup_within_horizon(
 ) -> DataFrame:
     """Suppress orders repeated within the horizon, with bounded state, and count each order's emissions."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
+    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
     orders = conform(feed).select(*LINE_COLUMNS, "recorded_at").filter(F.isnotnull("order_id"))
     emitted = _append_all(dedup.drop_recent_repeats(orders, "order_id", horizon), store, "recent_orders")
     return emitted.groupBy("order_id").agg(F.count("*").alias("times_emitted"))
@@ -108,7 +109,7 @@ def stream_load_restart(
 ) -> DataFrame:
     """Abort the streaming load in the middle of a chunk, resume it, and count what was written."""
     store = TableStore(spark, target)
-    inbox = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk)
+    inbox = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk)
     screener = _current_master(spark, data_dir)
     recovery.load_until_stopped(inbox.stream(spark), store, screener, stop_in_chunk)
 
@@ -122,7 +123,7 @@ def stream_load_freshness(
 ) -> DataFrame:
     """Run the streaming load and report, per chunk, its throughput, its rows' delay and the backlog."""
     store = TableStore(spark, target)
-    inbox = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk)
+    inbox = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk)
     load_chunk = loads.chunk_loader(_current_master(spark, data_dir))
     freshness.start_measured_load(inbox, store, load_chunk).awaitTermination()
     return store.read(freshness.LOAD_METRICS).orderBy("chunk_id")
@@ -160,9 +161,9 @@ def stream_wait_for_master(
 ) -> DataFrame:
     """Hold orders for unlisted products, and return each with the listing that released it, if any."""
     store, wait = TableStore(spark, target), timedelta(days=wait_days)
-    feed = _replay_feed(store, data_dir, "recorded_at", max_files_per_chunk)
-    log = read_master_changes(spark, data_dir)
-    changes = replay(log, MASTER_CHANGES, "changed_at", f"{store.location}/replayed_changes", max_files_per_chunk)
+    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk)
+    log, log_inbox = read_master_changes(spark, data_dir), f"{store.location}/replayed_changes"
+    changes = replay_in_order(log, MASTER_CHANGES, "changed_at", log_inbox, max_files_per_chunk)
     master = read_master(spark, data_dir)
     waiting.start_waiting_room(feed.stream(spark), changes.stream(spark), master, store, wait).awaitTermination()
     waiting.close_waiting_room(store, wait)
@@ -174,7 +175,7 @@ def stream_hourly_store_sales(
 ) -> DataFrame:
     """Count each store's arriving order lines, units and sales hour by hour."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
+    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
     products = materialize(read_products(spark, data_dir))
     monitors.start_hourly_sales(feed, products, store).awaitTermination()
     return store.read(monitors.HOURLY_SALES)
@@ -185,7 +186,7 @@ def stream_reject_monitor(
 ) -> DataFrame:
     """Track day by day how much of the arriving feed is unusable, and why."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
     monitors.start_reject_counts(feed, store, _current_master(spark, data_dir)).awaitTermination()
     return monitors.with_unusable_share(store.read(monitors.REJECT_COUNTS))
 
@@ -199,14 +200,19 @@ def stream_hot_products(
 ) -> DataFrame:
     """Spot the products that dominate the feed, in memory that doesn't grow with the product range."""
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
     monitors.start_hot_products(feed, store, min_share).awaitTermination()
     return store.read(monitors.HOT_PRODUCTS)
 
 
-def _replay_feed(store: TableStore, data_dir: str, order_by: str, max_files_per_chunk: int) -> Inbox:
+def _feed_in_order(store: TableStore, data_dir: str, order_by: str, max_files_per_chunk: int) -> Inbox:
     feed = read_feed(store.spark, data_dir)
-    return replay(feed, FEED, order_by, f"{store.location}/replayed_by_{order_by}", max_files_per_chunk)
+    return replay_in_order(feed, FEED, order_by, f"{store.location}/replayed_by_{order_by}", max_files_per_chunk)
+
+
+def _feed_in_any_order(store: TableStore, data_dir: str, max_files_per_chunk: int) -> Inbox:
+    source = FileSource(table_location(data_dir, FEED))
+    return replay_in_any_order(store.spark, source, FEED, f"{store.location}/replayed", max_files_per_chunk)
 
 
 def _current_master(spark: SparkSession, data_dir: str) -> loads.Screener:
@@ -222,7 +228,7 @@ def _load_in_chunks(
     updates: Sequence[loads.Summary] = (),
 ) -> TableStore:
     store = TableStore(spark, target)
-    feed = _replay_feed(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    feed = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
     loads.start_load(feed, store, screener, updates).awaitTermination()
     return store
 

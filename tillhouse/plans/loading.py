@@ -125,7 +125,8 @@ class LoadPlan:
         pointers = self._usable.select("*", dimensions.foreign_keys())
         offered = pointers.filter(~_is_misfit())
         if self._stored:
-            wanted = pointers.select(dimensions.KEY_COLUMNS).distinct()
+            # Matching on the number alone lets all five tables share one broadcast. Extra matches do no harm.
+            wanted = pointers.select("key").distinct()
             most_keys = len(DIMENSIONS) * self._orders.rows
             stored = narrow_to_batch(dimensions.primary_keys(self._stored), wanted, most_keys)
             offered = offered.unionByName(stored, allowMissingColumns=True)

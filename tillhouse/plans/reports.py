@@ -126,7 +126,7 @@ def top_customers(star: Star, year: int, n: int) -> DataFrame:
     """The ``n`` customers with the highest sales in a year, and how many different products each bought."""
     orders = star_join(star, [TIME_DIM]).filter(in_year("order_date", year))
     totals = orders.groupBy("customer_id").agg(_total("sales_amount")).join(star[CUSTOMER_DIM], "customer_id")
-    return with_product_counts(leading_customers(totals, n), orders)
+    return with_product_counts(leading_customers(totals, n), orders).transform(leading_customers, n)
 
 
 def leading_customers(totals: DataFrame, n: int) -> DataFrame:
@@ -142,7 +142,6 @@ def with_product_counts(leaders: DataFrame, purchases: DataFrame) -> DataFrame:
         .groupBy("customer_id", "customer_name", "total_sales")
         .agg(F.count_distinct("product_id").alias("unique_products_purchased"))
         .select("customer_id", "customer_name", "unique_products_purchased", "total_sales")
-        .orderBy(F.desc("total_sales"), "customer_id")
     )
 
 

@@ -1,5 +1,6 @@
 """Folders in which files arrive, and the replay of a stored table into one."""
 
+import math
 import time
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ class Inbox:
         return self.source.read_stream(spark, self.table, self.max_files_per_chunk)
 
 
-def replay(
+def replay_in_order(
     rows: DataFrame, table: Table, order_by: str, location: str, max_files_per_chunk: int = MAX_FILES_PER_CHUNK
 ) -> Inbox:
     """Deliver a stored table, unchanged, as files that a stream receives in ``order_by`` order.
@@ -42,16 +43,40 @@ def replay(
     a finished replay is kept as it is, so that an interrupted backfill can resume.
     """
     folder = Folder(rows.sparkSession, location)
-    source = FileSource(folder.uri)
+    copy = FileSource(folder.uri)
     if not folder.exists("_SUCCESS"):
-        partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-        file_count = max(partitions, _MIN_CHUNKS * min(2 * partitions, cores), 1)
         # The second column lets a very frequent value span several files.
         spread = rows.withColumn("_origin", F.monotonically_increasing_id())
-        source.write(spread.repartitionByRange(file_count, order_by, "_origin").drop("_origin"))
+        copy.write(spread.repartitionByRange(_file_count(rows), order_by, "_origin").drop("_origin"))
 
     files = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
     now = time.time_ns() // 1_000_000
     for age, name in enumerate(reversed(files)):
         folder.set_modified(name, now - age)
-    return Inbox(source, table, min(max_files_per_chunk, max(1, len(files) // _MIN_CHUNKS)))
+    return _inbox(copy, table, len(files), max_files_per_chunk)
+
+
+def replay_in_any_order(
+    spark: SparkSession, source: FileSource, table: Table, location: str, max_files_per_chunk: int = MAX_FILES_PER_CHUNK
+) -> Inbox:
+    """Deliver a stored table in chunks, without a shuffle.
+
+    A table of several files is streamed where it lies. Only one of too few is split, into ``location``.
+    """
+    rows = source.read(spark, table)
+    if (files := len(rows.inputFiles())) >= _MIN_CHUNKS:
+        return _inbox(source, table, files, max_files_per_chunk)
+    folder = Folder(spark, location)
+    if not folder.exists("_SUCCESS"):
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _file_count(rows))).parquet(folder.uri)
+    return _inbox(FileSource(folder.uri), table, len(list(folder.names())), max_files_per_chunk)
+
+
+def _file_count(rows: DataFrame) -> int:
+    """One file per input partition, and for a small table enough that each chunk has several."""
+    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(partitions, _MIN_CHUNKS * min(2 * partitions, cores), 1)
+
+
+def _inbox(source: FileSource, table: Table, files: int, max_files_per_chunk: int) -> Inbox:
+    return Inbox(source, table, min(max_files_per_chunk, max(1, files // _MIN_CHUNKS)))
