@@ -1,6 +1,7 @@
 """The general operators against plain Python."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows
 from tillhouse.operators.components import groups_by_shared_keys
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.ranking import in_sorted_ranges, with_running_totals
 from tillhouse.operators.timeline import with_previous, with_succession, with_version_as_of
 
 # Three minutes apart, so that a few share each slice of a timeline.
@@ -22,6 +23,13 @@ def test_first_per_key_puts_nulls_first_and_keeps_rows_whole(spark):
     assert set(rows(firsts)) == {(1, None, "z"), (2, 5, None), (None, 1, "c")}
 
 
+def test_sorting_spreads_a_flood_of_equal_rows(spark):
+    ordered = in_sorted_ranges(spark.range(9000).selectExpr("if(id % 2 = 0, 7, id) AS key"), ["key"], partitions=8)
+    keys, partitions = zip(*rows(ordered.select("key", F.spark_partition_id())), strict=True)
+    assert list(keys) == sorted(keys)
+    assert max(Counter(partitions).values()) < 9000 / 5
+
+
 def test_running_totals_span_ranges_even_when_most_values_tie(spark):
     records = [(key, 5 if key % 3 else key) for key in range(500)]
     table = frame(spark, "key int, amount bigint", records)

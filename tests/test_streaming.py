@@ -210,6 +210,13 @@ def test_repeats_are_suppressed_within_the_horizon_and_then_forgotten(spark, fee
     assert sorted(rows(spark.read.parquet(str(tmp_path / "out")).select("feed_pos"))) == [(0,), (2,), (4,)]
 
 
+def test_rows_with_a_placeholder_time_are_not_taken_for_late(spark, feed, tmp_path):
+    feed.deliver(line(1, 1, at=datetime(1900, 1, 1)), line(2, 2, at=datetime(1970, 1, 1)))
+    emitted = dedup.drop_recent_repeats(feed.inbox.stream(spark), "order_id", "24 hours")
+    sinks.start_appending(emitted, str(tmp_path / "out")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
 def test_every_order_is_emitted_and_never_twice_in_a_day(spark, dirty, dirty_dir):
     most, last = Counter(), {}
     for _, recorded_at, order_id, *_ in sorted(dirty[FEED], key=lambda row: row[1]):

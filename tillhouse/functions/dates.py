@@ -34,5 +34,8 @@ def epoch_micros(column: str) -> Column:
 
 
 def event_time(column: str) -> Column:
-    """A timestamp without time zone, read as UTC. Watermarks accept only such instants."""
-    return F.timestamp_micros(epoch_micros(column))
+    """A timestamp without time zone as an instant for a watermark.
+
+    Watermarks start at 1970 and would drop anything as old, so such times move just past that.
+    """
+    return F.timestamp_micros(F.greatest(epoch_micros(column), F.lit(1_000_000)))

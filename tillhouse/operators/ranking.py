@@ -1,4 +1,4 @@
-"""Ranks and running totals over a whole table, without gathering it in one task."""
+"""Sorting, ranks and running totals over a whole table, without gathering it in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import materialize
 
 
+def in_sorted_ranges(stored: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Sort rows that are read from files. Unlike ``orderBy``, it lets a very frequent value span partitions."""
+    numbered = stored.withColumn("_origin", F.monotonically_increasing_id())
+    count = [] if partitions is None else [partitions]
+    return numbered.repartitionByRange(*count, *order_by, "_origin").drop("_origin").sortWithinPartitions(*order_by)
+
+
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:

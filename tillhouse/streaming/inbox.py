@@ -5,8 +5,8 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import in_sorted_ranges
 from tillhouse.schemas import Table
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.filesystem import Folder
@@ -45,9 +45,7 @@ def replay_in_order(
     folder = Folder(rows.sparkSession, location)
     copy = FileSource(folder.uri)
     if not folder.exists("_SUCCESS"):
-        # The second column lets a very frequent value span several files.
-        spread = rows.withColumn("_origin", F.monotonically_increasing_id())
-        copy.write(spread.repartitionByRange(_file_count(rows), order_by, "_origin").drop("_origin"))
+        copy.write(in_sorted_ranges(rows, [order_by], _file_count(rows)))
 
     files = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
     now = time.time_ns() // 1_000_000

@@ -122,7 +122,7 @@ def retry_rejects(
     table ``retry_outcomes``, which says what became of each retried row.
     """
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
-        quarantine = transaction.read(REJECTS.name)
+        quarantine = transaction.read(REJECTS.name, if_missing=REJECTS.schema)
         is_retried = F.col("reject_reason").isin(*reasons)
         retried = quarantine.filter(is_retried).withColumnRenamed("reject_reason", "first_reason")
         lines = screen(conform(retried, rules.century_pivot), products)

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.operators.ranking import in_sorted_ranges
 from tillhouse.parallel import run_together
 from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Star
 from tillhouse.sources.files import FileSource
@@ -54,7 +55,7 @@ def compact(store: TableStore) -> None:
     with store.transaction() as transaction:
         existing = [table for table in (*STAR_TABLES, REJECTS) if table.name in transaction.tables]
         in_order = {
-            table: rows.orderBy(["order_date", table.key] if table is FACTS else table.key)
+            table: in_sorted_ranges(rows, ["order_date", table.key] if table is FACTS else [table.key])
             for table, rows in star_of(transaction, existing).items()
         }
         _replace_tables(transaction, in_order)
@@ -75,7 +76,7 @@ def merge_recent_parts(transaction: Transaction, max_parts: int = MAX_PARTS) ->
             merged.append(kept.pop())
         rows = transaction.read_parts(name, merged)
         transaction.link(name, rows.schema, kept)
-        transaction.append(name, rows.orderBy(rows.columns[0]))
+        transaction.append(name, in_sorted_ranges(rows, rows.columns[:1]))
 
     crowded = [name for name in transaction.tables if len(transaction.parts(name)) > max_parts]
     run_together(transaction.spark, [partial(merge, name) for name in crowded])
