@@ -59,14 +59,17 @@ WITH RECURSIVE names AS (
                      '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS name
     FROM (SELECT supplier_id, supplier_name FROM master_data UNION ALL SELECT * FROM supplier_dim)
     WHERE supplier_id <> 0),
-reachable AS (
-    SELECT supplier_id, supplier_id AS other FROM names
-    UNION
-    SELECT r.supplier_id, b.supplier_id
-    FROM reachable r
-    JOIN names a ON a.supplier_id = r.other
-    JOIN names b ON a.name = b.name AND a.name <> ''),
-sales AS (SELECT supplier_id AS other, sum(sales_amount) AS sales FROM transactions_fact GROUP BY ALL)
-SELECT supplier_id, min(other) AS group_id, count(*) AS group_size,
-       coalesce(sum(sales), 0)::BIGINT AS group_sales
-FROM reachable LEFT JOIN sales USING (other) GROUP BY supplier_id"""
+ties AS (SELECT supplier_id AS a, min(supplier_id) OVER (PARTITION BY name) AS b FROM names WHERE name <> ''),
+links AS (SELECT a, b FROM ties UNION SELECT b, a FROM ties),
+lowest_reached (supplier_id, group_id) USING KEY (supplier_id) AS (
+    SELECT DISTINCT supplier_id, supplier_id FROM names
+    UNION ALL
+    SELECT b, min(changed.group_id)
+    FROM lowest_reached changed
+    JOIN links ON a = changed.supplier_id
+    JOIN recurring.lowest_reached known ON b = known.supplier_id
+    WHERE changed.group_id < known.group_id GROUP BY b),
+sales AS (SELECT supplier_id, sum(sales_amount) AS sales FROM transactions_fact GROUP BY ALL)
+SELECT supplier_id, group_id, count(*) OVER members AS group_size,
+       coalesce(sum(sales) OVER members, 0)::BIGINT AS group_sales
+FROM lowest_reached LEFT JOIN sales USING (supplier_id) WINDOW members AS (PARTITION BY group_id)"""

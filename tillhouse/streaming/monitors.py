@@ -64,7 +64,8 @@ def start_reject_counts(
         )
         add_to_totals(transaction, REJECT_COUNTS, increments, ["recorded_date"])
 
-    return start_commits(feed, store, REJECT_COUNTS, add_chunk, interval)
+    # Spark prunes no columns across a chunk handler, so the long texts are dropped before it.
+    return start_commits(feed.drop("customer_name", "gender"), store, REJECT_COUNTS, add_chunk, interval)
 
 
 def with_unusable_share(reject_counts: DataFrame) -> DataFrame:
