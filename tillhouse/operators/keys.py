@@ -35,6 +35,11 @@ def key_range(rows: DataFrame, key: str) -> KeyRange:
     return KeyRange(*rows.agg(F.count(key), F.min(key), F.max(key)).first())
 
 
+def broadcast_if_few(keys: DataFrame, most_rows: int) -> DataFrame:
+    """Mark fixed-width keys for broadcast if their counted number allows it. Others are shuffled."""
+    return F.broadcast(keys) if _can_broadcast(keys, most_rows) else keys
+
+
 def narrow_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
     """Leave out stored rows that a batch cannot match, where that is possible without a shuffle.
 

@@ -58,8 +58,12 @@ class Scratch(Folder):
         """Compute the rows once, into a table that can be read until the block ends."""
         return write_and_read(rows, f"{self.uri}/{uuid.uuid4().hex}", **_WRITE_OPTIONS)
 
+    def close(self) -> None:
+        """Remove the tables before the block ends."""
+        self._fs.delete(self._root, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._fs.delete(self._root, True)
+        self.close()
