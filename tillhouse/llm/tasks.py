@@ -2,8 +2,10 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -15,12 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillhouse
-from tillhouse.llm.arrays import slices
+from tillhouse.llm.arrays import run_bounds, slices
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import new_location
 
 # Working arrays take some tens of bytes per byte of text, so a slice needs well under 100 MB.
 SLICE_BYTES = 2 << 20
+DIGEST = ["digest_high", "digest_low"]
 _BYTES_PER_ROW = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -72,6 +75,25 @@ def map_texts(
     return map_batches(rows, run, schema)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], *then_by: str) -> DataFrame:
+    """The rows, shuffled and sorted so that those with equal keys follow each other."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *then_by)
+
+
+def groups_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of equal numeric keys. The caller must have bounded the groups' sizes."""
+
+    def runs() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, stop in pairwise(run_bounds(*columns).tolist()):
+                yield [column[start] for column in columns], batch[start:stop]
+
+    for _, group in groupby(runs(), itemgetter(0)):
+        parts = [part for _, part in group]
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
 def text_function(
     spark: SparkSession, start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Callable[[Column | str], Column]:
@@ -94,6 +116,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
+def text_digest() -> list[Column]:
+    """The ``DIGEST`` columns: 128 bits that stand for ``text`` in joins, whatever the row's id."""
+    return [F.xxhash64(F.lit(seed), whole_text()).alias(name) for seed, name in enumerate(DIGEST)]
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, for steps that write their results."""
