@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_documents
+from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_id import identify_languages, train_profiles
+from tillhouse.llm.lm_scoring import score_documents
+from tillhouse.llm.near_duplicates import near_duplicate_classes
+from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.pii import find_personal_data, fit_span_classifier
+from tillhouse.llm.pii_labelers import BASE_KINDS
+from tillhouse.llm.pitman_yor import train_language_model
+from tillhouse.llm.quality import score_quality, train_quality_model
 from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.warc import page_chunks, read_archives, record_index, write_archives
+from tillhouse.sources.scratch import new_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -41,6 +51,32 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return encoded.select("doc_id", *round_trip_digests())
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive every page, with repeated payloads as revisits, and describe the records as they are read back."""
+    target = target or new_location(spark, "warc")
+    write_archives(page_chunks(read_table(spark, data_dir, "pages")), target, in_order=True)
+    return record_index(read_archives(spark, target))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and a list of all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *[count(kind.name) for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_TOKENIZER, tokenizer_dir))
@@ -54,6 +90,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's probability of being of good quality, learned from four fifths of the labels."""
+    docs = _with_held_out(read_table(spark, data_dir, "documents"), folds=5, fold=0)
+    model = train_quality_model(docs.filter(~F.col("held_out")), read_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The ``k`` nearest embeddings, by inner product, of each one whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % query_every == 0), k)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or re-parameterised, and which."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a model of nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(_with_held_out(docs, folds=10, fold=0).filter(~F.col("held_out")))
+    scored = _with_held_out(score_documents(docs, model), folds=10, fold=0)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
 def _with_held_out(docs: DataFrame, folds: int, fold: int) -> DataFrame:
     """Mark one fold of the ids. A null id is in no fold: it is scored, but never learned from."""
     return docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % folds == fold)
