@@ -16,10 +16,10 @@ ODD_TEXTS = [
     "  two   spaces  ",
     "it's   what'll they've 12345 ?!?",
     "a<|endoftext|>b <|startoftext|> <s> </s> <unk> <0x0A>",
-    "ΣΊΣΥΦΟΣ İstanbul ǅ ß é ́ ﬁ",
-    "no break   em 　wide \u0085 next ▁mark▁▁",
-    "\x00 nul \x1c ﻿ �",
-    "\U0001f469‍\U0001f52c \U0001f9ea 日本語のテキスト、空白なし。" * 40,
+    "ΣΊΣΥΦΟΣ İstanbul ǅ ß e\u0301 \u0301 ﬁ",
+    "no\u00a0break \u2003 em \u3000wide \u0085 next ▁mark▁▁",
+    "\x00 nul \x1c \ufeff \ufffd",
+    "\U0001f469\u200d\U0001f52c \U0001f9ea 日本語のテキスト、空白なし。" * 40,
     " " * 700,
     "a" * 3000,
     "1234 5678",

@@ -13,11 +13,12 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, keyed_documents, prose, with_clashing_columns
 from tests.support import frame, rows
 from tillhouse.llm import queries
-from tillhouse.llm.bpe import Codec, decode_documents, encode_documents, join_chunks
+from tillhouse.llm.bpe import decode_documents, encode_documents, join_chunks
 from tillhouse.llm.chunking import Chunks
+from tillhouse.llm.codec import Codec
 
 WORD_BPE = queries.tokenizer_path(queries.WORD_TOKENIZER)
-FRAGMENTS = [" ", "  ", "\n", "the", "'s", "'", "ll", "É", "é", " ", "日本", "12", "!", "<|endoftext|>", "Σ"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", *"the 's ' ll É e\u0301 日本 12 ! <|endoftext|> Σ".split()]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -36,6 +37,14 @@ def test_repaired_joins_agree_with_whole_texts(tokenizers, texts, chunk_bytes):
     assert codec.decode(joined).to_pylist() == library.decode_batch(joined.to_pylist(), skip_special_tokens=False)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.text(st.characters(max_codepoint=0x17F)) | st.text("aeinrst'", min_size=300, max_size=400)))
+def test_latin_words_merge_as_in_the_library(tokenizers, texts):
+    codec, library = tokenizers
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array(texts, "string")).to_pylist() == expected
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(1, 2000)
     alone = Chunks.of(pa.array([passage]), 128).texts().to_pylist()
@@ -59,7 +68,8 @@ def test_odd_repeated_and_shared_rows(spark, filter_bytes):
 
 
 def test_decoding_skips_what_is_no_token(spark):
-    encoded = frame(spark, "doc_id long, token_ids array<int>", [(1, None), (2, []), (3, [585, None, -1, 49407, 10**6])])
+    records = [(1, None), (2, []), (3, [585, None, -1, 49407, 10**6])]
+    encoded = frame(spark, "doc_id long, token_ids array<int>", records)
     assert rows(decode_documents(encoded, WORD_BPE)) == [(1, ""), (2, ""), (3, "it</w> <|endoftext|>")]
 
 

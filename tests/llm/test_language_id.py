@@ -42,7 +42,7 @@ def test_texts_of_unseen_words(spark, profiles):
 
 
 def test_odd_texts(spark, profiles):
-    texts = [*ODD_TEXTS, "́", prose(50, 400_000, SYLLABLES["south"])]
+    texts = [*ODD_TEXTS, "\u0301", prose(50, 400_000, SYLLABLES["south"])]
     found = predictions(spark, profiles, texts)
     for text, (lang, score) in zip(texts, found, strict=True):
         assert (lang == "und") == (not any(character.isalpha() for character in text or ""))

@@ -77,7 +77,8 @@ def test_classes_equal_brute_force_when_buckets_span_many_tiles(spark):
 
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     a, b, c, d = (prose(seed, 100) for seed in range(4))
-    records = [(5, a), (5, a), (9, edited(a, 1, 0)), (None, a), (5, b), (None, c), (None, c), (None, d), (3, None), (4, "")]
+    records = [(5, a), (5, a), (9, edited(a, 1, 0)), (None, a), (5, b)]
+    records += [(None, c), (None, c), (None, d), (3, None), (4, "")]
     docs = with_clashing_columns(keyed_documents(spark, records), "row", "node", "digest_high", "class_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

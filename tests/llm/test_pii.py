@@ -29,7 +29,7 @@ DEFINITIONS = {
 }
 REDACTIONS = {
     "Write to a.b@example.com or call +1 (202) 555-0143.": "Write to [EMAIL] or call [PHONE].",
-    "﻿\U0001f9ea 10.0.0.1﻿ é 4111 1111 1111 1111": "﻿\U0001f9ea [IP]﻿ é [CARD]",
+    "\ufeff\U0001f9ea 10.0.0.1\ufeff é 4111 1111 1111 1111": "\ufeff\U0001f9ea [IP]\ufeff é [CARD]",
     "+1 (202) 555-0143 10.20.30.40": "[LOCAL_PHONE] [IP]",
     "1.2.3.4@example.com!": "[EMAIL]!",
     "ask Mary Quillfeather or Dr. Ozu Brandywine": "ask [NAME] or Dr. [NAME]",
@@ -58,7 +58,8 @@ def base_summary(text: str) -> tuple:
         if is_valid(match[0])
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return *(sum(span[2] == kind for span in spans) for kind in DEFINITIONS), hashlib.sha256(listed.encode()).hexdigest()
+    counts = [sum(span[2] == kind for span in spans) for kind in DEFINITIONS]
+    return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
 
 def test_base_spans_equal_their_definition(spark, tmp_path):
@@ -92,7 +93,8 @@ def test_long_runs_and_many_spans(spark, classifier):
 def test_reliabilities_are_recovered_without_labels():
     chance, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.6, 0.9])
     truth = chance.choice([-1, 1], (30_000, 1))
-    votes = truth * np.where(chance.random((30_000, 4)) < true_reliabilities, 1, -1) * (chance.random((30_000, 4)) < 0.7)
+    votes = truth * np.where(chance.random((30_000, 4)) < true_reliabilities, 1, -1)
+    votes *= chance.random(votes.shape) < 0.7
     reliabilities, _ = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert reliabilities == pytest.approx(true_reliabilities, abs=0.02)
 

@@ -7,7 +7,7 @@ lie. Cuts fall inside words, so every join of two chunks is then repaired.
 
 import json
 from collections.abc import Iterator
-from functools import cached_property
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +21,12 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import bounds_of, from_lists, owners, ranges, row_sums, slices, to_lists
 from tillhouse.llm.bit_filter import BitFilter
 from tillhouse.llm.chunking import Chunks
-from tillhouse.llm.tasks import map_batches, map_texts, text_slices, whole_text
-from tillhouse.llm.words import WordMemo, Words, text_hashes, to_texts, utf8
+from tillhouse.llm.codec import Codec, word_starts
+from tillhouse.llm.tasks import map_batches, map_texts, whole_text
+from tillhouse.llm.words import text_hashes, to_texts
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
-# Every white-space character starts with a byte up to 0x20, or with 0xC2, 0xE1, 0xE2 or 0xE3.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's  one probe,\n of the 123 wörds in a text. "
 _IDS_PER_SLICE = 1 << 20
 
@@ -59,7 +58,7 @@ def encode_documents(
             yield batch.append_column("shared", shared).filter(pc.greater(shared.value_lengths(), 0)).columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        codec = Codec(definition.value)
+        codec = _worker_codec(definition.value)
         for batch in batches:
             chunks = Chunks.of(batch["text"], chunk_bytes)
             reused = batch["reused"] if "reused" in batch.column_names else None
@@ -83,7 +82,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = _broadcast_definition(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        codec = Codec(definition.value)
+        codec = _worker_codec(definition.value)
         for batch in batches:
             for part in slices(batch["token_ids"].value_lengths().to_numpy(), _IDS_PER_SLICE):
                 yield [batch["doc_id"][part], codec.decode(batch["token_ids"][part])]
@@ -94,38 +93,6 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(encoded.select(F.col("doc_id").cast("long"), ids), decode, "doc_id long, decoded string")
 
 
-class Codec:
-    """Encodes and decodes arrays of texts. The tokenizer's rules are applied once per distinct word."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._encode_words = WordMemo(self._encode_new_words)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, bounds = utf8(texts)
-        words = Words.cut(data, bounds, _word_starts(data, bounds))
-        ids, word_bounds = from_lists(self._encode_words(words.vocabulary).take(words.codes))
-        return to_lists(ids, word_bounds[words.bounds])
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        if self._tokenizer.decoder is not None:
-            return pa.array([self._tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in ids], "string")
-        flat, bounds = from_lists(ids)
-        return pc.binary_join(to_lists(self._tokens.take(flat), bounds), " ")
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), "string")
-
-    def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in text_slices(words):
-            encoding = self._tokenizer.encode(words[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start)
-            parts.append(to_lists(np.array(encoding.ids, np.int32), bounds_of(lengths)))
-        return pa.concat_arrays(parts)
-
-
 def join_chunks(codec: Codec, chunks: Chunks, chunk_ids: pa.ListArray) -> pa.ListArray:
     """Each text's exact ids, from the ids that its chunks have on their own.
 
@@ -133,7 +100,7 @@ def join_chunks(codec: Codec, chunks: Chunks, chunk_ids: pa.ListArray) -> pa.Lis
     with the ids that end one chunk and start the next, the whole word's ids replace them. If not, or
     if the word outruns a chunk, the two chunks are re-encoded as one, until every join agrees.
     """
-    word_edges = np.append(_word_starts(chunks.data, chunks.bounds), True)
+    word_edges = np.append(word_starts(chunks.data, chunks.bounds), True)
     word_edges[chunks.bounds] = True
     word_edges = np.flatnonzero(word_edges)
     while True:
@@ -164,6 +131,12 @@ def join_chunks(codec: Codec, chunks: Chunks, chunk_ids: pa.ListArray) -> pa.Lis
     return to_lists(spliced, bounds_of(lengths.sum(axis=1))[chunks.first_chunks()])
 
 
+@lru_cache(maxsize=1)
+def _worker_codec(definition: str) -> Codec:
+    """A Python worker keeps its codec, with the words that it knows, from one task to the next."""
+    return Codec(definition)
+
+
 def _broadcast_definition(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     """Send out the tokenizer file. Raises ``ValueError`` if it doesn't encode a text word by word."""
     definition = json.dumps(json.loads(Path(tokenizer_path).read_bytes()) | {"truncation": None, "padding": None})
@@ -194,7 +167,7 @@ def _reused_ids(sharing: DataFrame, definition: Broadcast) -> DataFrame:
     """Encode each distinct shared chunk once, and list the results for every row that has such chunks."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        codec = Codec(definition.value)
+        codec = _worker_codec(definition.value)
         for batch in batches:
             yield [batch["digest"], codec.encode(batch["text"])]
 
@@ -239,10 +212,3 @@ def _found_at(ids: np.ndarray, starts: np.ndarray, wanted: np.ndarray, bounds: n
     """Whether each row of the ragged array ``wanted`` stands in ``ids`` at its start."""
     found = np.append(ids, -1).take(ranges(starts, np.diff(bounds)), mode="clip")
     return row_sums(found != wanted, bounds) == 0
-
-
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mark the spaces that a visible character of the same text follows. No token reaches back over one."""
-    is_start = (data == ord(" ")) & ~_MAY_BE_BLANK.take(np.roll(data, -1))
-    is_start[bounds[bounds > 0] - 1] = False
-    return is_start

@@ -1,6 +1,5 @@
 """Exact token counts for a SentencePiece BPE model, by merging all pre-tokens of a batch in step."""
 
-import heapq
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -14,14 +13,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, row_sums
+from tillhouse.llm.arrays import row_sums
+from tillhouse.llm.merges import NO_SYMBOL, MergeRules
 from tillhouse.llm.tasks import text_function, whole_text
 from tillhouse.llm.words import WordMemo, Words, code_points, utf8
 
 _SPACE_MARK = "▁"
-_NO_PIECE = -1
-# A step merges once per sequence, so a longer pre-token would hold up its batch. A heap merges those.
-_LONGEST_IN_STEP = 256
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _PROBE = "  The ﬁrst  Ünïcode probe\tof 1234 unmistakably \U0001f9ea counted tokens. "
@@ -41,13 +38,11 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The merge rules of a model. Each array ends with the entry that a failed lookup, -1, selects."""
+    """A model's characters and merges. ``character_pieces`` ends with the entry for any other character."""
 
     characters: pd.Index
     character_pieces: np.ndarray
-    pairs: pd.Index
-    pair_pieces: np.ndarray
-    ranks: np.ndarray
+    merges: MergeRules
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -60,21 +55,15 @@ class PieceModel:
             if not (library.is_control(piece) or library.is_unknown(piece) or library.is_byte(piece))
         }
         characters = {ord(text): piece for text, piece in ids.items() if len(text) == 1}
-        pairs = {
-            (ids[text[:cut]] << 32) | ids[text[cut:]]: piece
+        ranks = np.unique([-library.get_score(piece) for piece in all_ids], return_inverse=True)[1]
+        rules = [
+            (ids[text[:cut]], ids[text[cut:]], piece, ranks[piece])
             for text, piece in ids.items()
             for cut in range(1, len(text))
             if text[:cut] in ids and text[cut:] in ids
-        }
-        # Pieces with equal scores share a rank, so that the leftmost pair wins between them.
-        ranks = np.unique([-library.get_score(piece) for piece in all_ids], return_inverse=True)[1]
-        model = cls(
-            pd.Index(list(characters), dtype=np.int64),
-            np.array([*characters.values(), _NO_PIECE], np.int32),
-            pd.Index(list(pairs), dtype=np.int64),
-            np.array([*pairs.values(), _NO_PIECE], np.int32),
-            np.append(ranks, len(ranks)),
-        )
+        ]
+        pieces = np.array([*characters.values(), NO_SYMBOL], np.int32)
+        model = cls(pd.Index(list(characters), dtype=np.int64), pieces, MergeRules.of(rules))
         probed = _count(model.count_pre_tokens, pa.array([_PROBE]))[0].as_py()
         if probed != len(library.encode(_PROBE)) or any(re.search("[^ ] ", text) for text in ids):
             raise ValueError(f"{path} is not a word-bounded BPE model with byte fallback and no normalisation")
@@ -84,42 +73,11 @@ class PieceModel:
         """The symbols that survive in each pre-token. A character outside the model counts once per byte."""
         points, bounds = code_points(pre_tokens)
         symbols = self.character_pieces[self.characters.get_indexer(points.astype(np.int64))]
-        unknown = symbols == _NO_PIECE
-        weights = np.ones(len(symbols), np.int8)
-        weights[unknown] = 1 + np.searchsorted(_UTF8_STEPS, points[unknown], "right")
-        counts, lengths = row_sums(weights, bounds), np.diff(bounds)
-        short = lengths <= _LONGEST_IN_STEP
-        counts[short] -= self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        if not short.all():
-            rules = dict(zip(self.pairs.tolist(), self.pair_pieces[:-1].tolist(), strict=True))
-            ranks = self.ranks.tolist()
-            for row in np.flatnonzero(~short):
-                counts[row] -= _merge_by_heap(symbols[bounds[row] : bounds[row + 1]].tolist(), rules, ranks)
-        return pa.array(counts)
-
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Count each sequence's merges. A step merges the lowest-ranked pair of every unfinished sequence."""
-        merges = np.zeros(len(lengths), np.int64)
-        rows = np.arange(len(lengths))
-        joined = self._join(symbols, np.roll(symbols, -1))
-        joined[bounds_of(lengths)[1:] - 1] = _NO_PIECE
-        while len(rows):
-            bounds = bounds_of(lengths)
-            best = np.minimum.reduceat((self.ranks[joined] << 32) | np.arange(len(joined)), bounds[:-1]) & 0xFFFFFFFF
-            merging = joined[best] != _NO_PIECE
-            at = best[merging]
-            symbols[at], joined[at] = joined[at], _NO_PIECE
-            with_left, with_right = at[at > bounds[:-1][merging]], at[at + 2 < bounds[1:][merging]]
-            joined[with_left - 1] = self._join(symbols[with_left - 1], symbols[with_left])
-            joined[with_right] = self._join(symbols[with_right], symbols[with_right + 2])
-            alive = np.repeat(merging, lengths)
-            alive[at + 1] = False
-            symbols, joined, rows, lengths = symbols[alive], joined[alive], rows[merging], lengths[merging] - 1
-            merges[rows] += 1
-        return merges
-
-    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.pair_pieces[self.pairs.get_indexer((left.astype(np.int64) << 32) | right)]
+        unknown = symbols == NO_SYMBOL
+        extra_bytes = np.zeros(len(symbols), np.int8)
+        extra_bytes[unknown] = np.searchsorted(_UTF8_STEPS, points[unknown], "right")
+        _, merged_bounds = self.merges.apply(symbols, bounds)
+        return pa.array(np.diff(merged_bounds) + row_sums(extra_bytes, bounds))
 
 
 def _count(count_pre_tokens, texts: pa.Array) -> pa.Array:
@@ -130,32 +88,3 @@ def _count(count_pre_tokens, texts: pa.Array) -> pa.Array:
     words = Words.cut(data, bounds, is_space & ~np.roll(is_space, 1))
     counts = row_sums(count_pre_tokens(words.vocabulary).to_numpy()[words.codes], words.bounds)
     return pa.array(np.where(np.diff(bounds) > 1, counts, 0))
-
-
-def _merge_by_heap(symbols: list[int], rules: dict[int, int], ranks: list[int]) -> int:
-    """Count one long sequence's merges, made in the same order as in step."""
-    end = len(symbols)
-    symbols.append(_NO_PIECE)
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    queue: list[tuple[int, int, int]] = []
-
-    def piece_at(at: int) -> int | None:
-        return rules.get((symbols[at] << 32) | symbols[following[at]])
-
-    def offer(at: int) -> None:
-        if at >= 0 and (piece := piece_at(at)) is not None:
-            heapq.heappush(queue, (ranks[piece], at, piece))
-
-    for position in range(end):
-        offer(position)
-    merges = 0
-    while queue:
-        _, position, merged = heapq.heappop(queue)
-        if piece_at(position) == merged:
-            absorbed = following[position]
-            symbols[position], symbols[absorbed] = merged, _NO_PIECE
-            following[position], preceding[following[absorbed]] = following[absorbed], position
-            merges += 1
-            offer(preceding[position])
-            offer(position)
-    return merges
