@@ -19,7 +19,7 @@ from tillhouse.llm.arrays import run_bounds
 from tillhouse.llm.tasks import ship_library
 
 MESSAGE_SCHEMA = "shard long, sender long, body binary, amount double, kind string"
-_ARROW_SCHEMA = pa.schema({"shard": "int64", "sender": "int64", "body": "binary", "amount": "float64", "kind": "string"})
+_ARROW_SCHEMA = pa.schema({"shard": "int64", "sender": "int64", "body": "binary", "amount": "double", "kind": "string"})
 
 
 class Message(NamedTuple):

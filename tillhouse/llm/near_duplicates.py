@@ -197,7 +197,8 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, similarity: Similari
     others = members.filter((F.col("members") > 2) & (F.col("node") != F.col("pivot")))
     others = scratch.materialize(_with_groups(others, groups))
     weights = others.groupBy("bucket", "group_id").agg(F.sum("size").alias("size"))
-    buckets = weights.groupBy("bucket").agg(F.sum("size").alias("all"), F.max(F.struct("size", "group_id")).alias("top"))
+    top = F.max(F.struct("size", "group_id")).alias("top")
+    buckets = weights.groupBy("bucket").agg(F.sum("size").alias("all"), top)
     mixed = buckets.filter(F.col("all") > F.col("top.size")).select(
         "bucket",
         F.col("top.group_id").alias("heaviest"),
@@ -243,7 +244,8 @@ def _verified_links(
     plausible = scratch.materialize(map_batches(signed_tiles, screen, _TILE_SCHEMA))
     wanted_nodes = nodes.select("node", "signature", *DIGEST).join(plausible, "node", "left_semi")
     wanted_nodes = scratch.materialize(wanted_nodes)
-    texts = narrow_to_batch(docs.select(*text_digest(), whole_text()), wanted_nodes.select(DIGEST), wanted_nodes.count())
+    texts = docs.select(*text_digest(), whole_text())
+    texts = narrow_to_batch(texts, wanted_nodes.select(DIGEST), wanted_nodes.count())
     texts = texts.distinct().join(wanted_nodes, DIGEST).drop(*DIGEST)
     return map_texts(gathered(plausible.join(texts, "node"), _TILE), verify, "high long, low long")
 

@@ -50,8 +50,9 @@ def train_quality_model(
             packed = [bag.tobytes() for bag in np.split(features.astype(np.float16), bounds[1:-1])]
             yield [batch["draw"], batch["label"], np.diff(bounds), packed]
 
+    bags = map_texts(texts, describe, "draw long, label double, passages long, features binary")
     with Scratch(docs.sparkSession) as scratch:
-        bags = scratch.materialize(map_texts(texts, describe, "draw long, label double, passages long, features binary"))
+        bags = scratch.materialize(bags)
         bags = _first_within(bags.filter(F.col("passages") <= max_passages), max_passages).toArrow().sort_by("draw")
     instances = np.frombuffer(b"".join(bags["features"].to_pylist()), np.float16).reshape(-1, FEATURES)
     network = fit_attention(instances, bounds_of(bags["passages"].to_numpy()), bags["label"].to_numpy(), steps)

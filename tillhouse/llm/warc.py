@@ -34,6 +34,7 @@ CHUNK_SCHEMA = (
     "chunk_no int, is_last boolean, data binary, bytes_so_far long, digest_so_far string"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _MAX_HEADER_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
@@ -133,7 +134,8 @@ def record_index(chunks: DataFrame) -> DataFrame:
     stored = F.struct("bytes_so_far", "digest_so_far", "page_id")
     is_revisit = F.col("record_type") == "revisit"
     targets = records.filter(~is_revisit).groupBy(F.col("record_id").alias("refers_to"))
-    revisits = join_lookup(records.filter(is_revisit), targets.agg(F.max(stored).alias("stored")), ["refers_to"], "left")
+    targets = targets.agg(F.max(stored).alias("stored"))
+    revisits = join_lookup(records.filter(is_revisit), targets, ["refers_to"], "left")
     return revisits.unionByName(records.filter(~is_revisit).withColumn("stored", stored)).select(
         "page_id",
         F.col("stored.bytes_so_far").alias("payload_bytes"),
@@ -215,9 +217,7 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
 
 def _headers(record: dict, stored_bytes: int, date: str) -> bytes:
     """The WARC and HTTP headers. The URL is percent-encoded, and a missing one is ``about:blank``."""
-    http = (
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {record['payload_bytes']}\r\n\r\n"
-    )
+    http = _HTTP_HEADER.format(length=record["payload_bytes"])
     fields = {
         "WARC-Type": record["record_type"],
         "WARC-Record-ID": record["record_id"],
