@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows
+from tillhouse.operators.joins import join_in_slices
 from tillhouse.plans.baskets import copurchase_rank, frequent_pairs
 
 LAYOUT = "order_id bigint, product_id bigint"
@@ -41,6 +43,19 @@ def test_a_huge_order_counts_without_being_paired_up(spark):
     assert rows(frequent_pairs(lines, min_orders=2)) == [(5, 6, 2, 2, 2, 1.5)]
 
 
-def test_pairs_from_single_orders_are_refused(spark):
-    with pytest.raises(ValueError, match="at least 2"):
-        frequent_pairs(frame(spark, LAYOUT, []), min_orders=1)
+def test_one_shared_order_can_be_enough(spark):
+    lines = frame(spark, LAYOUT, [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 4)])
+    assert sorted(row[:3] for row in rows(frequent_pairs(lines, min_orders=1))) == [(1, 2, 1), (1, 3, 1), (2, 3, 2)]
+
+
+def test_overlapping_huge_orders_get_exact_neighbour_counts(spark):
+    lines = spark.range(40_000).selectExpr("id div 20000 AS order_id", "id - 5000 * order_id AS product_id")
+    counts = copurchase_rank(lines, tolerance=0.5).groupBy("neighbour_count").count()
+    assert dict(rows(counts)) == {19_999: 30_000, 34_999: 5_000}
+
+
+def test_the_pairs_of_one_order_are_spread_over_tasks(spark):
+    order = spark.range(3000).selectExpr("0 AS order_id", "id AS product_id").coalesce(1)
+    pairs = join_in_slices(order, order.toDF("order_id", "partner"), ["order_id"])
+    sizes = [size for _, size in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 9_000_000 and max(sizes) < 3_000_000

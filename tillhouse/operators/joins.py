@@ -1,10 +1,13 @@
-"""Many-to-one joins."""
+"""Joins that stay spread over tasks when one key dominates."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a many-to-many join, a task is given about this many result rows of one key at a time.
+PAIRS_PER_SLICE = 250_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which one key may dominate, to a table with one row per key.
@@ -16,3 +19,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     splittable = lookup.withColumn(keys[0], F.explode(F.array(keys[0])))
     return rows.join(splittable, list(keys), how)
+
+
+def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which the result of a crowded key is spread over tasks.
+
+    Adaptive execution goes by the size of the input, which says little here. So a key's left rows are dealt
+    into as many slices as its result needs, and its right rows are repeated for each slice.
+    """
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_left")).join(right.groupBy(*keys).count(), list(keys))
+    needed = F.least(F.ceil(F.col("_left") / PAIRS_PER_SLICE * F.col("count")), "_left")
+    slices = sizes.select(*keys, needed.alias("_slices")).filter(F.col("_slices") > 1)
+    count = F.coalesce("_slices", F.lit(1))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own_slices: Column) -> DataFrame:
+        sliced = join_lookup(rows, slices, keys, "left").withColumn("_slice", own_slices).drop("_slices")
+        return sliced.repartition(partitions, *keys, "_slice")
+
+    left = dealt(left, F.pmod(F.xxhash64(*left.columns), count))
+    right = dealt(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    return left.join(right, [*keys, "_slice"]).drop("_slice")

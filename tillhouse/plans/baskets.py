@@ -3,29 +3,31 @@
 An order of k products holds k * (k - 1) pairs, and a reused order id can make k huge. So a product
 is never paired up within its own largest order. Its partners are found in its other orders and then
 looked up in the largest one. That is exact, and the largest order of all yields no pair at all.
+Products with the same orders have the same neighbours, so those are counted once for all of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_in_slices, join_lookup
 from tillhouse.operators.pagerank import page_rank
-from tillhouse.operators.totals import add_totals
 from tillhouse.sources.scratch import materialize
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders among conformed lines, with their lift."""
-    if min_orders < 2:
-        raise ValueError("min_orders must be at least 2; below that every pair of every order would be listed")
     items = materialize(_order_items(lines))
-    pairs = (
-        _partners(_in_shared_orders(items), F.col("product_id") < F.col("partner"))
-        .withColumn("orders_together", F.col("other_orders") + F.col("in_largest_order").cast("int"))
-        .filter(F.col("orders_together") >= min_orders)
-        .withColumnsRenamed({"product_id": "product_a", "partner": "product_b"})
-    )
     demand = items.groupBy("product_id").count()
+    in_demand = join_lookup(items, demand.filter(F.col("count") >= min_orders), ["product_id"], "left_semi")
+    shared, is_wanted = _in_shared_orders(in_demand), F.col("product_id") < F.col("partner")
+    if min_orders > 1:
+        together = F.col("other_orders") + F.col("in_largest_order").cast("int")
+        pairs = _partners(shared, is_wanted).select("product_id", "partner", together)
+    else:
+        # One shared order is enough, so every pair of the largest orders is a result too.
+        met = join_in_slices(shared, _contents(shared), ["order_id"]).filter(is_wanted)
+        pairs = met.groupBy("product_id", "partner").count()
+    pairs = pairs.toDF("product_a", "product_b", "orders_together").filter(F.col("orders_together") >= min_orders)
     for side in ("a", "b"):
         pairs = join_lookup(pairs, demand.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
     all_orders = items.agg(F.count_distinct("order_id").cast("double")).scalar()
@@ -39,14 +41,22 @@ def copurchase_rank(lines: DataFrame, damping: float = 0.85, tolerance: float =
     Returns ``product_id``, ``neighbour_count`` and ``score`` for the products that have a link.
     """
     items = _in_shared_orders(_order_items(lines))
-    in_largest = items.groupBy("product_id").agg((F.max("order_size") - 1).alias("neighbour_count"))
-    elsewhere = (
-        _partners(items, F.col("product_id") != F.col("partner"))
-        .filter(~F.col("in_largest_order"))
-        .select("product_id", F.lit(1).alias("neighbour_count"))
-    )
     scores = page_rank(items, "product_id", "order_id", "order_size", damping, tolerance)
-    return add_totals([in_largest, elsewhere], ["product_id"]).join(scores, "product_id")
+    return _neighbour_counts(items).join(scores, "product_id")
+
+
+def _neighbour_counts(items: DataFrame) -> DataFrame:
+    """Count the neighbours of one product for each distinct set of orders, which 128 bits of hash stand for."""
+    order_set = ["set_high", "set_low"]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "order_id")).alias(name) for name in order_set]
+    products = materialize(items.groupBy("product_id").agg(*hashes, F.max("order_size").alias("largest_size")))
+    sets = products.groupBy(order_set).agg(F.min("product_id").alias("product_id"), F.count("*").alias("products"))
+    delegates = materialize(join_lookup(items, sets.drop(*order_set), ["product_id"]))
+    met = _partners(delegates, F.col("product_id") != F.col("partner"), "products").filter(~F.col("in_largest_order"))
+    elsewhere = sets.join(met.groupBy("product_id").agg(F.sum("products").alias("elsewhere")), "product_id")
+    counted = join_lookup(products, elsewhere.select(*order_set, "elsewhere"), order_set, "left")
+    neighbours = F.col("largest_size") - 1 + F.zeroifnull("elsewhere")
+    return counted.select("product_id", neighbours.alias("neighbour_count"))
 
 
 def _order_items(lines: DataFrame) -> DataFrame:
@@ -59,20 +69,23 @@ def _in_shared_orders(items: DataFrame) -> DataFrame:
     return materialize(join_lookup(items, sizes.filter(F.col("order_size") > 1), ["order_id"]))
 
 
-def _partners(items: DataFrame, is_wanted: Column) -> DataFrame:
-    """Each product with each wanted ``partner`` that it meets outside its largest order.
+def _contents(items: DataFrame, *details: str) -> DataFrame:
+    return items.select("order_id", F.col("product_id").alias("partner"), *details)
+
+
+def _partners(items: DataFrame, is_wanted: Column, *details: str) -> DataFrame:
+    """Each product with each wanted ``partner``, and its ``details``, that it meets outside its largest order.
 
     ``other_orders`` counts those meetings, and ``in_largest_order`` says if they meet there too.
     """
     largest_order = F.max_by("order_id", F.struct("order_size", "order_id")).alias("largest_order")
-    contents = items.select("order_id", F.col("product_id").alias("partner"))
+    placed = join_lookup(items.drop(*details), items.groupBy("product_id").agg(largest_order), ["product_id"])
+    elsewhere = materialize(placed.filter(F.col("order_id") != F.col("largest_order")))
     meetings = (
-        join_lookup(items, items.groupBy("product_id").agg(largest_order), ["product_id"])
-        .filter(F.col("order_id") != F.col("largest_order"))
-        .join(contents, "order_id")
+        join_in_slices(elsewhere, _contents(items, *details), ["order_id"])
         .filter(is_wanted)
-        .groupBy("product_id", "partner", "largest_order")
+        .groupBy("product_id", "partner", "largest_order", *details)
         .agg(F.count("*").alias("other_orders"))
     )
-    membership = contents.toDF("largest_order", "partner").withColumn("in_largest_order", F.lit(True))
+    membership = _contents(items).toDF("largest_order", "partner").withColumn("in_largest_order", F.lit(True))
     return meetings.join(membership, ["largest_order", "partner"], "left").fillna({"in_largest_order": False})
