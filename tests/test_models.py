@@ -106,9 +106,18 @@ def test_repeat_purchase(facts, blind_facts, history, held_out):
     assert bag(blind.drop("bought_again")) == bag(result.drop("bought_again"))
 
 
-def test_repeat_purchase_without_a_past_quarter_to_learn_from(spark):
-    recent = small_facts(spark, [(date(2019, 9, 30), 1, 1, 5), (date(2019, 10, 1), 1, 1, 5)])
-    assert rows(repeat_purchase_chances(recent, CUTOFF)) == [(1, 1, True, 0.5)]
+def test_repeat_purchase_from_three_months_of_history(facts):
+    table = repeat_purchase_chances(facts.filter("order_date >= '2019-07-01'"), CUTOFF).toArrow().to_pandas()
+    outcomes = table.bought_again
+    assert area_under_curve(table.probability, outcomes) > area_under_curve(-table.recency_days, outcomes)
+    assert ((table.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
+
+
+def test_repeat_purchase_falls_with_recency_even_with_nothing_to_learn_from(spark):
+    recent = small_facts(spark, [(date(2019, 9, 30), 1, 1, 5), (date(2019, 8, 1), 2, 1, 5), (CUTOFF, 1, 1, 5)])
+    first, second = sorted(rows(repeat_purchase_chances(recent, CUTOFF)))
+    assert (first[:3], second[:3]) == ((1, 1, True), (2, 61, False))
+    assert 1 > first[3] > second[3] > 0
 
 
 def test_recommendations_beat_the_bestsellers(facts, blind_facts, history, held_out):
@@ -169,3 +178,14 @@ def test_duplicate_customers_need_a_like_name_and_like_purchases(spark):
     )
     identities = customer_identities(lines, stored, facts).select("customer_id", "person_id", "person_ids")
     assert sorted(rows(identities)) == [(key, person, 4 if person == 1 else 1) for key, *_, person in people]
+
+
+def test_duplicates_meet_despite_a_lower_namesake_and_with_one_word_names(spark):
+    # Made-up customers. The first shares the others' products but buys mostly different ones.
+    names = {1: "Marta Berg", 2: "Marta Berg", 3: "Marta Berg", 4: "Sukarno", 5: "SUKARNO", 6: "Suharto"}
+    baskets = {1: range(79), 2: range(3), 3: range(3), 4: [100, 101], 5: [100, 101], 6: [100, 101]}
+    stored = frame(spark, CUSTOMER_DIM, [(key, name, None) for key, name in names.items()])
+    facts = small_facts(spark, [(CUTOFF, key, product, 1) for key in baskets for product in baskets[key]])
+    lines = frame(spark, "customer_id bigint, customer_name string, gender string, product_id bigint", [])
+    identities = customer_identities(lines, stored, facts).select("customer_id", "person_id")
+    assert dict(rows(identities)) == {1: 1, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6}

@@ -4,16 +4,17 @@ Namesakes are common, so a name alone is no match. Two ids match if their names
 genders don't contradict each other, and they buy the same products, with rare products counting
 most. Matches are then chained into one person.
 
-Ids are compared only where they share both a name key and a product, and there each is compared
-with the lowest id alone. So the work grows with the purchases and not with the pairs of namesakes.
+Ids are compared where they share a name key and a product, all with all. A product that is too common to
+make either basket similar enough on its own brings no pair together, which loses no match and keeps
+bestsellers from pairing up all namesakes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import plain_name
 from tillhouse.operators.components import groups_by_links
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_in_slices, join_lookup
 from tillhouse.sources.scratch import Scratch, materialize
 
 MAX_NAME_EDITS = 2
@@ -29,8 +30,8 @@ def customer_identities(
     """Map every customer id in conformed lines or the dimension to a ``person_id``, their lowest id.
 
     ``person_ids`` is the person's number of ids and ``compared_name`` the name that was compared.
-    ``closest_id`` is the namesake with the highest ``habit_similarity``, from 0 to 1. It is shown
-    even below ``min_similarity``, so that near misses can be checked by hand.
+    ``closest_id`` is the compared namesake with the highest ``habit_similarity``, from 0 to 1. It is
+    shown even below ``min_similarity``, so that near misses can be checked by hand.
     """
     identified = lines.filter(F.isnotnull("customer_id"))
     profiles = materialize(_profiles(identified.select(customers.columns).unionByName(customers)))
@@ -38,7 +39,7 @@ def customer_identities(
     with Scratch(lines.sparkSession) as scratch:
         distinct = scratch.materialize(bought.dropna().distinct())
         baskets = scratch.materialize(_weighted_baskets(distinct, profiles.count()))
-        pairs = _with_plausible_profiles(_candidate_pairs(profiles, baskets), profiles)
+        pairs = _with_plausible_profiles(_candidate_pairs(profiles, baskets, min_similarity, scratch), profiles)
         scored = materialize(_with_habit_similarity(pairs, baskets))
 
     persons = groups_by_links(scored.filter(F.col("habit_similarity") >= min_similarity), "customer_id")
@@ -76,18 +77,30 @@ def _weighted_baskets(bought: DataFrame, customer_count: int) -> DataFrame:
     return join_lookup(bought, bought.groupBy("product_id").agg(rarity.alias("weight")), ["product_id"])
 
 
-def _candidate_pairs(profiles: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``high`` and ``low`` ids that share a name key and a product.
+def _candidate_pairs(profiles: DataFrame, baskets: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """All ``high`` and ``low`` ids that share a name key and may be similar enough.
 
-    One key survives a mistyped or shortened given name, the other a misheard family name.
+    One key survives a mistyped or shortened given name, the other a misheard family name. If a product is
+    the rarest that two ids share, their cosine is at most the product of their two ``reach`` values there.
     """
     given, family = _name_parts("name")
     keys = F.array(F.xxhash64(F.substring(given, 1, 1), family), F.xxhash64(given, F.soundex(family)))
-    keyed = profiles.filter(family != "").select("customer_id", keys.alias("keys"))
-    blocks = baskets.join(keyed, "customer_id").select("customer_id", "product_id", F.explode("keys").alias("name_key"))
-    lowest = blocks.groupBy("name_key", "product_id").agg(F.min("customer_id").alias("low"), F.count("*").alias("ids"))
-    pairs = join_lookup(blocks, lowest.filter(F.col("ids") > 1), ["name_key", "product_id"])
-    return pairs.select(F.col("customer_id").alias("high"), "low").filter(F.col("high") != F.col("low")).distinct()
+    keys = F.when(family == "", F.array(F.xxhash64(F.soundex(given)))).otherwise(keys)
+    keyed = profiles.filter(F.isnotnull("name")).select("customer_id", F.explode(keys).alias("name_key"))
+    enough = min_similarity - 1e-6
+    blocks = _with_reach(baskets).filter(F.col("reach") >= enough).join(keyed, "customer_id")
+    blocks = scratch.materialize(blocks.select("name_key", "product_id", "customer_id", "reach"))
+    high, low = (blocks.toDF("name_key", "product_id", side, f"{side}_reach") for side in ("high", "low"))
+    pairs = join_in_slices(high, low, ["name_key", "product_id"]).filter(F.col("high") > F.col("low"))
+    return pairs.filter(F.col("high_reach") * F.col("low_reach") >= enough).select("high", "low").distinct()
+
+
+def _with_reach(baskets: DataFrame) -> DataFrame:
+    """Add the share of its basket's length that each product has together with those that are no rarer."""
+    levels = baskets.groupBy("customer_id", "weight").agg(F.sum(F.col("weight") ** 2).alias("squares"))
+    basket = Window.partitionBy("customer_id")
+    reach = F.sqrt(F.sum("squares").over(basket.orderBy("weight")) / F.sum("squares").over(basket))
+    return join_lookup(baskets, levels.select("customer_id", "weight", reach.alias("reach")), ["customer_id", "weight"])
 
 
 def _with_plausible_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -96,6 +109,7 @@ def _with_plausible_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame
         pairs = pairs.join(profiles.toDF(side, f"{side}_name", f"{side}_gender"), side)
     (low_given, low_family), (high_given, high_family) = _name_parts("low_name"), _name_parts("high_name")
     is_abbreviation = (F.least(F.length(low_given), F.length(high_given)) == 1) & (low_family == high_family)
+    is_abbreviation &= low_family != ""
     is_alike = is_abbreviation | (F.levenshtein("low_name", "high_name", MAX_NAME_EDITS) >= 0)
     return pairs.filter(is_alike & (F.col("low_gender") * F.col("high_gender") >= 0)).select("high", "low")
 

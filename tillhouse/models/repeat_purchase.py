@@ -3,10 +3,14 @@
 The history is viewed from two earlier dates whose following quarter is already known: a year before
 the cutoff, which has the same season, and a quarter before it, which is the most recent. A logistic
 regression learns from both views and is applied to the view from the cutoff.
+
+A view teaches only if a quarter of history lies before it. A history too short for any is described by a
+gamma-Poisson model instead, which needs no known outcome.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,22 +25,48 @@ VIEWS = (12, HORIZON_MONTHS, 0)
 # Orders are also counted over these numbers of days before each view.
 LOOKBACK_DAYS = (30, 90, 180, 365)
 
+_HORIZON_DAYS = 92
+# Customers with this many orders or more form one class in the fit, so that a walk-in account cannot sway it.
+_REGULAR_ORDERS = 8
+
 
 def repeat_purchase_chances(facts: DataFrame, cutoff: date) -> DataFrame:
     """Each earlier customer's ``probability`` of buying in the quarter from ``cutoff``, and whether they did."""
     views = materialize(_customer_views(facts, cutoff)).withColumn("features", _features())
-    training, current = views.filter(F.col("months_back") > 0), views.filter(F.col("months_back") == 0)
+    history_days = dict(views.groupBy("months_back").max("tenure_days").collect())
+    teaching = [view for view, days in history_days.items() if view > 0 and days >= _HORIZON_DAYS]
+    training, current = views.filter(F.col("months_back").isin(teaching)), views.filter(F.col("months_back") == 0)
     examples, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < examples:
         learner = LogisticRegression(regParam=0.001, tol=1e-4)
         current = learner.fit(training.withColumn("label", F.col("bought_again").cast("double"))).transform(current)
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:
-        # With only one outcome there is nothing to learn but a cautious base rate.
-        probability = F.lit((returned + 1) / (examples + 2))
+        probability = F.round(_chance_from_pace(current, history_days.get(0, 1)), 6)
     return current.select("customer_id", "recency_days", "bought_again", probability.alias("probability"))
 
 
+def _chance_from_pace(customers: DataFrame, history_days: int) -> Column:
+    """The chance of an order within the horizon, if customers order at steady, gamma-distributed rates.
+
+    The distribution is fitted to how many customers placed each number of orders, allowing for those who
+    placed none and so are unseen. An order counts less the longer its customer has been away since.
+    """
+    sizes = customers.groupBy(F.least("orders", F.lit(_REGULAR_ORDERS))).count().collect()
+    observed = np.zeros(_REGULAR_ORDERS + 1)
+    for orders, size in sizes:
+        observed[orders] = size
+    shapes, scales = np.reshape(np.meshgrid(np.geomspace(0.02, 20, 60), np.geomspace(0.02, 50, 60)), (2, -1, 1))
+    steps = np.arange(_REGULAR_ORDERS - 1)
+    none = (1 + scales) ** -shapes
+    some = none * np.cumprod((shapes + steps) / (steps + 1) * scales / (1 + scales), axis=1) / (1 - none)
+    shares = np.column_stack([some, np.maximum(1 - some.sum(axis=1), 1e-12)])
+    best = (np.log(shares) @ observed[1:] - (np.log(shapes) ** 2 + np.log(scales) ** 2).ravel() / 2).argmax()
+    shape, exposure = float(shapes[best, 0]), history_days * (1 + 1 / float(scales[best, 0]))
+    orders = F.col("orders") * F.exp(-F.col("recency_days") / 365)
+    return 1 - F.pow(exposure / (exposure + _HORIZON_DAYS), shape + orders)
+
+
 def _customer_views(facts: DataFrame, cutoff: date) -> DataFrame:
     """Per view and customer, what was known then and whether they bought in the quarter after."""
     view_date = F.add_months(date_literal(cutoff), -F.col("months_back"))
