@@ -4,10 +4,13 @@ from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
 from tests.support import bag, frame, rows
 from tillhouse.schemas import FEED, SUPPLIER_DIM
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource, export_transactions
+from tillhouse.sources.scratch import new_location
+from tillhouse.streaming.sinks import start_appending
 
 # Made-up texts that tend to break delimited files.
 AWKWARD_TEXTS = [None, "", " ", '"', '""', '"a"', ",", "\\", '\\"', "a\rb", "\r", "\n", "#a", "null", "\0", "﻿a"]
@@ -19,12 +22,19 @@ def csv_source(folder, *contents: str) -> FileSource:
     return FileSource(str(folder), "csv")
 
 
+def streamed(spark, source: FileSource, table):
+    landing = new_location(spark, "landing")
+    start_appending(source.read_stream(spark, table, max_files_per_chunk=200), landing).awaitTermination()
+    return spark.read.parquet(landing)
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_export_reads_back_unchanged(spark, dirty, tmp_path, file_format):
     feed = dirty[FEED] + [(None, None, *[text] * 6, None) for text in AWKWARD_TEXTS]
     export = FileSource(str(tmp_path / "export"), file_format)
     export_transactions(frame(spark, FEED, feed), export)
     assert bag(export.read(spark, FEED)) == Counter(feed)
+    assert bag(streamed(spark, export, FEED)) == Counter(feed)
 
 
 def test_export_has_the_customary_headers(spark, dirty, tmp_path):
@@ -44,6 +54,33 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert sorted(rows(source.read(spark, SUPPLIER_DIM))) == [(1, "2"), (4, "3")]
 
 
+def test_hundreds_of_files_with_mixed_headers_load_in_a_few_jobs(spark, tmp_path):
+    layouts = ["supplier_id,supplier_name\n{0},n{0}\n", 'Supplier Name,note,"supplierID"\r\nn{0},"a,\nb",{0}\r\n']
+    source = csv_source(tmp_path, *[layouts[key % 2].format(key) for key in range(300)], "")
+    expected = Counter((key, f"n{key}") for key in range(300))
+    spark.sparkContext.setJobGroup("mixed headers", "")
+    assert bag(source.read(spark, SUPPLIER_DIM)) == expected
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("mixed headers")) < 20
+    assert bag(streamed(spark, source, SUPPLIER_DIM)) == expected
+
+
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_one_file_without_a_column_is_enough_for_a_refusal(spark, tmp_path, file_format):
+    suppliers, folder = frame(spark, SUPPLIER_DIM, [(1, "Acme")]).coalesce(1), tmp_path / "source"
+    folder.mkdir()
+    for name, content in (("a", suppliers), ("b", suppliers.drop("supplier_id")), ("c", suppliers)):
+        FileSource(str(tmp_path / name), file_format).write(content)
+        (folder / name).write_bytes(next(tmp_path.glob(f"{name}/part-*")).read_bytes())
+    source = FileSource(str(folder), file_format)
+    with pytest.raises(ValueError, match="lacks the required columns"):
+        source.read(spark, SUPPLIER_DIM)
+    if file_format != "json":
+        # A stream is refused at its start if Spark happens to take the layout from that very file.
+        with pytest.raises((ValueError, StreamingQueryException), match="required column.{1,4}supplier_id"):
+            streamed(spark, source, SUPPLIER_DIM)
+
+
 @pytest.mark.parametrize(
     "header, complaint",
     [("supplier_id,name", "lacks the required columns"), ("supplier_id,SupplierID,supplier_name", "several columns")],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings
-from tillhouse.jobs import analytics, audits, master_data, reporting, staging
+from tillhouse.jobs import analytics, audits, dry_runs, master_data, reporting, staging
 from tillhouse.operators import keys
 from tillhouse.plans.cleaning import enrich
 
@@ -56,6 +56,13 @@ def test_hot_product_is_split_when_the_product_list_is_too_large_to_broadcast(sp
         assert "skew=true" in plan_of(enriched)
 
 
+def test_product_dimension_shrinks_the_feed_before_its_first_shuffle_in_any_session(spark, dirty_dir, plan_of):
+    with settings(spark, LARGE_DATA | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        plan = plan_of(dry_runs.build_product_dim(spark, dirty_dir))
+    up_to_shuffle = plan[plan.index("raw_transactions") :].split(") Exchange")[0]
+    assert re.search(r"Keys \[2\]: \[product_id#\d+L, quantity#\d+\]\s+Functions \[\d\]: \[partial_min", up_to_shuffle)
+
+
 def test_filters_and_column_choice_reach_the_scans(spark, dirty_dir, plan_of):
     plan = plan_of(reporting.product_month_rollup(spark, dirty_dir))
     assert "GreaterThanOrEqual(order_date,2019-01-01)" in plan

@@ -6,6 +6,7 @@ import threading
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,13 +19,15 @@ from tests.row_by_row import RowByRowWarehouse, to_id
 from tests.support import arrow_table, bag, frame, rows
 from tillhouse.jobs import streams
 from tillhouse.plans.cleaning import conform
-from tillhouse.plans.master import narrowed_to_chunk
+from tillhouse.plans.master import change_log, narrowed_to_chunk, product_list, screen_as_recorded
 from tillhouse.schemas import CUSTOMER_DIM, FACTS, FEED, MASTER_CHANGES, MASTER_DATA, PRODUCT_DIM, REJECTS
 from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
 from tillhouse.sources.files import FileSource
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, loads, recovery, sinks, summaries, waiting
-from tillhouse.streaming.inbox import Inbox, replay_in_any_order, replay_in_order
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.replay import Replay, run_replays
 
 NOON = datetime(2020, 6, 1, 12)
 
@@ -38,11 +41,11 @@ class Deliveries:
         self.inbox = Inbox(FileSource(str(folder)), table, max_files_per_chunk=1)
         self.count = 0
 
-    def deliver(self, *records) -> None:
+    def deliver(self, *records, days_old: int = 0) -> None:
         self.count += 1
         draft = self.folder / "_draft"
         pq.write_table(arrow_table(self.inbox.table.schema, records), draft)
-        os.utime(draft, (0, time.time() + self.count))
+        os.utime(draft, (0, time.time() + self.count - days_old * 86_400))
         draft.rename(self.folder / f"{self.count}.parquet")
 
 
@@ -69,52 +72,107 @@ def screener(spark):
     return loads.against_current_master(lambda: frame(spark, MASTER_DATA, [product(1, 10), product(2, 10)]))
 
 
-def received_chunks(spark, inbox) -> list[list[tuple]]:
-    chunks = []
-    stream, store = inbox.stream(spark), TableStore(spark)
-    sinks.start_handling(stream, store, "probe", lambda chunk, _: chunks.append(rows(chunk)), None).awaitTermination()
+def received_chunks(spark, replay) -> list[list[tuple]]:
+    chunks, store = [], TableStore(spark)
+
+    def receive(chunk, _):
+        chunks.append(rows(chunk))
+
+    def work_off():
+        sinks.start_handling(replay.stream(spark), store, "probe", receive, None).awaitTermination()
+
+    run_replays([replay], work_off)
     return chunks
 
 
 @pytest.mark.parametrize("files", [1, 3])
-def test_replay_in_any_order_copies_only_a_table_of_too_few_files(spark, feed, dirty, tmp_path, files):
+def test_replay_in_any_order_has_three_chunks_however_the_table_is_stored(spark, feed, dirty, tmp_path, files):
     for start in range(files):
         feed.deliver(*dirty[FEED][start::files])
-    chunks = received_chunks(spark, replay_in_any_order(spark, feed.inbox.source, FEED, str(tmp_path / "copy")))
+    chunks = received_chunks(spark, Replay(feed.inbox.source.read(spark, FEED), FEED, str(tmp_path / "copy")))
     assert len(chunks) == 3
     assert Counter(row for chunk in chunks for row in chunk) == Counter(dirty[FEED])
-    assert (tmp_path / "copy").exists() == (files == 1)
 
 
 def test_replay_delivers_every_row_in_order_and_in_bounded_chunks(spark, dirty, dirty_dir, tmp_path):
     stored, location = read_feed(spark, dirty_dir), str(tmp_path / "inbox")
-    chunks = received_chunks(spark, replay_in_order(stored, FEED, "feed_pos", location, max_files_per_chunk=1))
+    chunks = received_chunks(spark, Replay(stored, FEED, location, "feed_pos", max_files_per_chunk=1))
     assert len(chunks) > 3
     assert Counter(row for chunk in chunks for row in chunk) == Counter(dirty[FEED])
     positions = [[row[0] for row in chunk] for chunk in chunks]
     assert all(max(earlier) <= min(later) for earlier, later in pairwise(positions))
 
 
+@pytest.mark.parametrize(
+    "job, landed",
+    [
+        (streams.stream_transactions, lambda result: result.first()[1:3]),
+        (streams.stream_dedup_orders, lambda result: (result.count(), result.distinct().count())),
+    ],
+    ids=["unordered", "ordered"],
+)
+def test_job_follows_a_growing_feed_despite_old_files_and_stops(spark, store, tmp_path, monkeypatch, job, landed):
+    source = Deliveries(tmp_path / f"{FEED.name}.parquet")
+
+    def run():
+        return landed(job(spark, str(tmp_path), store.location))
+
+    def interrupt_after(owner, step):
+        def failing(*arguments, original=getattr(owner, step)):
+            original(*arguments)
+            raise recovery.PlannedStop
+
+        with monkeypatch.context() as patch, pytest.raises(recovery.PlannedStop):
+            patch.setattr(owner, step, failing)
+            run()
+
+    source.deliver(line(1, 1), line(2, 2))
+    interrupt_after(Replay, "_write_chunks")
+    assert run() == (2, 2)
+    for position, days_old in ((3, 0), (4, 30), (5, 0)):
+        source.deliver(line(position, position), days_old=days_old)
+    interrupt_after(Folder, "move_folder")
+    assert run() == (5, 5)
+
+
+def test_inbox_takes_a_file_however_old(spark, feed, tmp_path):
+    landing = str(tmp_path / "landing")
+    for position, days_old in ((1, 0), (2, 30)):
+        feed.deliver(line(position, 1), days_old=days_old)
+        sinks.start_appending(feed.inbox.stream(spark), landing).awaitTermination()
+    assert spark.read.parquet(landing).count() == 2
+
+
 def test_half_written_chunk_is_invisible_and_the_load_resumes(spark, store, dirty, dirty_dir):
-    inbox = replay_in_order(read_feed(spark, dirty_dir), FEED, "feed_pos", f"{store.location}/inbox")
+    replay = Replay(read_feed(spark, dirty_dir), FEED, store.stream_location("feed"), "feed_pos")
     chunks_read = []
 
     def counted_master():
         chunks_read.append(1)
         return read_master(spark, dirty_dir)
 
-    screener = loads.against_current_master(counted_master)
-    recovery.load_until_stopped(inbox.stream(spark), store, screener, stop_in_chunk=2)
+    def run(**options):
+        reopened, screener = TableStore(spark, store.location), loads.against_current_master(counted_master)
+        start = partial(loads.start_load, store=reopened, screener=screener, **options)
+        run_replays([replay], lambda: start(replay.stream(spark)).awaitTermination())
+
+    with recovery.planned_stop(in_chunk=2) as load:
+        run(load=load)
     half_written = {Path(part).parent.name for part in store.unlisted_parts()}
     assert CUSTOMER_DIM.name in half_written and FACTS.name not in half_written
     assert store.snapshot().version == 2
 
     chunks_read.clear()
-    loads.start_load(inbox.stream(spark), TableStore(spark, store.location), screener).awaitTermination()
+    run()
     assert len(chunks_read) == 1
     RowByRowWarehouse().load(dirty[FEED], dirty[MASTER_DATA]).assert_stored_in(store)
 
 
+def test_drill_fails_if_it_never_stops():
+    with pytest.raises(ValueError, match="never stopped"), recovery.planned_stop(in_chunk=1):
+        pass
+
+
 def test_chunk_that_is_repeated_after_its_commit_counts_once(spark, store, feed, screener):
     updates = [summaries.update_store_totals]
     commit = sinks.commit_once(store, loads.LOAD_STREAM, loads.chunk_loader(screener, updates))
@@ -128,7 +186,7 @@ def test_chunk_that_is_repeated_after_its_commit_counts_once(spark, store, feed,
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
         crashing.awaitTermination()
     loads.start_load(feed.inbox.stream(spark), store, screener, updates).awaitTermination()
-    assert rows(store.read(summaries.STORE_TOTALS)) == [(1, 1, 1, 10)]
+    assert rows(summaries.store_totals(store.snapshot())) == [(1, 1, 1, 10)]
     assert store.read(REJECTS.name).count() == 1
 
 
@@ -161,16 +219,28 @@ def test_a_signal_stops_an_endless_load_after_the_running_chunk(spark, store, fe
     assert (store.read(FACTS.name).count(), store.read(REJECTS.name).count()) == (1, 0)
 
 
-def test_large_master_is_narrowed_to_the_chunk_with_the_same_result(spark, dirty_dir, monkeypatch):
+def test_master_is_narrowed_to_the_chunk_with_the_same_result(spark, dirty_dir):
     raw_master, lines = read_master(spark, dirty_dir), conform(read_feed(spark, dirty_dir)).filter("feed_pos > 1750")
     screener = loads.against_master_as_recorded(lambda: raw_master, lambda: read_master_changes(spark, dirty_dir))
-    expected = bag(screener(lines))
-    monkeypatch.setattr("tillhouse.plans.master.SMALL_MASTER_ROWS", 0)
+    log = change_log(read_master_changes(spark, dirty_dir))
+    expected = bag(screen_as_recorded(lines, product_list(raw_master), log))
     assert narrowed_to_chunk(raw_master, lines).count() < raw_master.count() / 2
     assert bag(screener(lines)) == expected
 
 
-def test_a_return_can_unseat_the_top_customer(spark, store, feed, screener):
+def test_product_list_is_rebuilt_when_its_files_change(spark, tmp_path):
+    master = Deliveries(tmp_path / "master", MASTER_DATA)
+    screener = loads.against_master_source(spark, master.inbox.source)
+    lines = conform(frame(spark, FEED, [line(1, 1, product_id=2)]))
+    for listed, sales in ((product(1, 10), None), (product(2, 25), 25)):
+        master.deliver(listed)
+        assert screener(lines).first().sales_amount == sales
+
+
+@pytest.mark.parametrize("runners_up", [0, summaries.RUNNERS_UP])
+def test_a_return_can_unseat_the_top_customer(spark, store, feed, screener, monkeypatch, runners_up):
+    monkeypatch.setattr(summaries, "RUNNERS_UP", runners_up)
+
     def update(transaction, new_facts):
         summaries.update_top_customers(transaction, new_facts, year=2020, n=1)
 
@@ -210,6 +280,15 @@ def test_repeats_are_suppressed_within_the_horizon_and_then_forgotten(spark, fee
     assert sorted(rows(spark.read.parquet(str(tmp_path / "out")).select("feed_pos"))) == [(0,), (2,), (4,)]
 
 
+def test_rows_behind_the_watermark_are_reported(spark, store, feed, tmp_path):
+    for position, hours in enumerate([100, 101, 0]):
+        feed.deliver(line(position, position, at=NOON + timedelta(hours=hours)))
+    emitted = dedup.drop_recent_repeats(feed.inbox.stream(spark), "order_id", "24 hours")
+    with pytest.warns(UserWarning, match="1 rows came later"):
+        dedup.await_reporting_late_rows(sinks.start_appending(emitted, str(tmp_path / "out")), store)
+    assert dedup.late_rows(store) == 1
+
+
 def test_rows_with_a_placeholder_time_are_not_taken_for_late(spark, feed, tmp_path):
     feed.deliver(line(1, 1, at=datetime(1900, 1, 1)), line(2, 2, at=datetime(1970, 1, 1)))
     emitted = dedup.drop_recent_repeats(feed.inbox.stream(spark), "order_id", "24 hours")
@@ -231,11 +310,11 @@ def test_every_order_is_emitted_and_never_twice_in_a_day(spark, dirty, dirty_dir
 
 def test_waiting_lines_are_settled_only_when_the_change_stream_has_passed_them(spark, store, feed, tmp_path):
     changes, wait, day = Deliveries(tmp_path / "changes", MASTER_CHANGES), timedelta(days=14), timedelta(days=1)
-    master = frame(spark, MASTER_DATA, [product(1, 10)])
+    known = waiting.known_products(frame(spark, MASTER_DATA, [product(1, 10)]))
 
     def run():
         inputs = feed.inbox.stream(spark), changes.inbox.stream(spark)
-        waiting.start_waiting_room(*inputs, master, store, wait).awaitTermination()
+        waiting.start_waiting_room(*inputs, known, store, wait).awaitTermination()
         return sorted(rows(store.read(waiting.SETTLED_LINES)))
 
     feed.deliver(*[line(key, key, product_id=key) for key in (1, 2, 3, 4)], line(5, 5, 5, at=NOON + 30 * day))

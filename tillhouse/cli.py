@@ -29,17 +29,20 @@ from tillhouse.jobs import (
 )
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, assign_feed_positions
 from tillhouse.plans.master import product_list
-from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, ORDER_LINES, TRANSACTIONS, Star, Table
+from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, TRANSACTIONS, Star, Table
 from tillhouse.session import build_session
+from tillhouse.sources.datasets import read_order_lines
 from tillhouse.sources.files import FORMAT_OPTIONS, FileSource
 from tillhouse.sources.jdbc import Database, DatabaseSource
+from tillhouse.sources.lookups import Source
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox
-from tillhouse.streaming.loads import against_current_master, against_master_as_recorded, start_load
+from tillhouse.streaming.loads import against_master_as_recorded, against_master_source, start_load
 from tillhouse.streaming.sinks import run_until_signal
 from tillhouse.warehouse.inspection import row_counts
 from tillhouse.warehouse.loads import LineLoader, load_in_pages, load_lines, load_transactions, retry_rejects
 from tillhouse.warehouse.maintenance import compact, create_star
+from tillhouse.warehouse.order_ranges import load_in_order_ranges
 from tillhouse.warehouse.publishing import create_report_views, create_table_views
 from tillhouse.warehouse.relational import RelationalWarehouse
 from tillhouse.warehouse.tables import open_tables, star_of
@@ -82,17 +85,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = DateRules(args.century_pivot, args.min_year)
     products = product_list(_read(spark, args, "master", MASTER_DATA))
     if args.unnumbered:
-        if args.page_length:
-            raise ValueError("--page-length needs a source with feed_pos")
-        transactions = assign_feed_positions(_read(spark, args, "transactions", ORDER_LINES))
+        transactions = read_order_lines(spark, _source(args, "transactions"), args.order_id_column)
     else:
         transactions = _read(spark, args, "transactions", TRANSACTIONS)
 
     store, load = _prepare_warehouse(spark, args)
-    if args.page_length:
+    if args.unnumbered and args.page_length:
+        screener = against_master_source(spark, _source(args, "master"))
+        load_in_order_ranges(store, transactions, screener, args.page_length, rules=rules, load=load)
+    elif args.page_length:
         load_in_pages(store, transactions, products, args.page_length, rules, load)
     else:
-        load_transactions(store, transactions, products, rules, load)
+        numbered = assign_feed_positions(transactions, rules.century_pivot) if args.unnumbered else transactions
+        load_transactions(store, numbered, products, rules, load)
     row_counts(_read_warehouse(spark, args)).orderBy("table_name").show(truncate=False)
 
 
@@ -100,7 +105,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load transaction files as they arrive in a folder."""
     rules = DateRules(args.century_pivot, args.min_year)
     read_master = partial(_read, spark, args, "master", MASTER_DATA)
-    table, screener = TRANSACTIONS, against_current_master(read_master)
+    table, screener = TRANSACTIONS, against_master_source(spark, _source(args, "master"))
     if args.changes:
         read_changes = partial(_read, spark, args, "changes", MASTER_CHANGES)
         table, screener = FEED, against_master_as_recorded(read_master, read_changes)
@@ -151,10 +156,14 @@ def _database(args: argparse.Namespace, role: str) -> Database | None:
     return Database(location, os.environ.get(f"{prefix}_USER"), os.environ.get(f"{prefix}_PASSWORD"))
 
 
+def _source(args: argparse.Namespace, role: str) -> Source:
+    if database := _database(args, role):
+        return DatabaseSource(database, dict(args.table).get(role), dict(args.split_by).get(role))
+    return FileSource(getattr(args, role), args.format)
+
+
 def _read(spark: SparkSession, args: argparse.Namespace, role: str, table: Table) -> DataFrame:
-    database = _database(args, role)
-    source = DatabaseSource(database) if database else FileSource(getattr(args, role), args.format)
-    return source.read(spark, table)
+    return _source(args, role).read(spark, table)
 
 
 def _prepare_warehouse(spark: SparkSession, args: argparse.Namespace) -> tuple[TableStore, LineLoader]:
@@ -225,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     dates = argparse.ArgumentParser(add_help=False, parents=[files])
     dates.add_argument("--century-pivot", type=int, default=DEFAULT_DATE_RULES.century_pivot)
     dates.add_argument("--min-year", type=int, default=DEFAULT_DATE_RULES.min_year)
+    per_role = {"type": _setting, "action": "append", "default": [], "metavar": "ROLE=NAME"}
+    dates.add_argument("--table", help="a source's database table, such as transactions=sales", **per_role)
+    dates.add_argument("--split-by", help="the column by which a source's table is read in parallel", **per_role)
     loads = argparse.ArgumentParser(add_help=False, parents=[dates])
     loads.add_argument("--quarantine", help="where refused rows and progress go if the warehouse is a database")
     results = argparse.ArgumentParser(add_help=False, parents=[files])
@@ -243,7 +255,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load, "transactions", "master", "warehouse", options=loads)
     load.add_argument("--unnumbered", action="store_true", help="the source has no feed_pos: go by order id")
-    load.add_argument("--page-length", type=_positive, help="load only new positions, this many per commit")
+    load.add_argument("--page-length", type=_positive, help="load only new positions or orders, this many per commit")
+    load.add_argument("--order-id-column", default="order_id", help="the order id's name in an unnumbered source")
 
     stream = add(_stream, "inbox", "master", "warehouse", options=loads)
     stream.add_argument("--changes", help="a change log, to price each order as of its recorded_at")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import read_screened_lines
+from tillhouse.jobs.inputs import read_lines, read_products, read_screened_lines
 from tillhouse.plans import accounting, dimensions
+from tillhouse.plans.cleaning import first_line_per_quantity, screen
 from tillhouse.plans.loading import LoadPlan
 from tillhouse.schemas import CUSTOMER_DIM, DIMENSIONS, FACTS, PRODUCT_DIM, STORE_DIM, SUPPLIER_DIM, TIME_DIM
 from tillhouse.sources.scratch import Scratch, materialize
@@ -12,7 +13,8 @@ from tillhouse.warehouse.tables import read_star
 
 def build_product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that usable transactions order, with name and price in cents."""
-    return dimensions.build(read_screened_lines(spark, data_dir), PRODUCT_DIM)
+    lines = first_line_per_quantity(read_lines(spark, data_dir))
+    return dimensions.build(screen(lines, read_products(spark, data_dir)), PRODUCT_DIM)
 
 
 def build_supplier_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,17 @@ SELECT store_id, product_id AS prod_id, sum(sales_amount)::DECIMAL(21, 2) AS sto
        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END
            AS row_status
 FROM ({INCREMENTAL_LOAD_WAREHOUSE}) GROUP BY store_id, product_id"""
+
+LOAD_BY_ORDER_ID_RANGES = f"""
+WITH {LINES}, {PRODUCTS}, {EMPTY_TABLES},
+renumbered AS (
+    SELECT * REPLACE (row_number() OVER (
+        ORDER BY order_id NULLS FIRST, product_id NULLS FIRST, order_date NULLS FIRST, customer_id NULLS FIRST,
+                 quantity, customer_name NULLS FIRST, gender NULLS FIRST) AS feed_pos)
+    FROM lines),
+{load(matched("renumbered"), "empty_", "loaded_")}
+SELECT order_id, order_date, product_id, l.customer_id, outcome,
+       if(outcome = 'loaded', sales_amount, NULL) AS sales_amount, c.customer_name, s.supplier_name
+FROM loaded_lines l
+LEFT JOIN loaded_customer_dim c ON c.customer_id = if(outcome = 'loaded', l.customer_id, NULL)
+LEFT JOIN loaded_supplier_dim s ON s.supplier_id = if(outcome = 'loaded', l.supplier_id, NULL)"""

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import CENTURY_PIVOT, parse_id
 from tillhouse.jobs.inputs import read_lines, read_products
 from tillhouse.plans.cleaning import MIN_YEAR, conform, enrich, has_plausible_date, in_order_range, unmatched
-from tillhouse.plans.master import conform_master, rows_of_products
-from tillhouse.schemas import FACTS, TRANSACTIONS
-from tillhouse.sources.datasets import read_feed, read_master
+from tillhouse.plans.master import conform_master
+from tillhouse.schemas import FACTS, HIGHEST_ID, MASTER_DATA, TRANSACTIONS
+from tillhouse.sources.datasets import read_feed, read_master, table_source
 from tillhouse.sources.files import FileSource, export_transactions
+from tillhouse.sources.lookups import Source, fetch_products
 from tillhouse.sources.scratch import new_location
 from tillhouse.warehouse.tables import read_table
 
@@ -26,8 +27,6 @@ PRODUCT_COLUMNS = (
 LINE_COLUMNS = ("feed_pos", "order_id", "order_date", "product_id", "customer_id", "quantity")
 ENRICHED_COLUMNS = (*LINE_COLUMNS, "product_name", "price", "supplier_id", "supplier_name", "store_id", "store_name")
 
-_HIGHEST_ID = 2**63 - 1
-
 
 def scan_transactions(
     spark: SparkSession, data_dir: str, location: str | None = None, file_format: str = "csv"
@@ -38,9 +37,9 @@ def scan_transactions(
     return export.read(spark, TRANSACTIONS)
 
 
-def scan_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw master rows of the products that the feed asks for."""
-    return rows_of_products(read_master(spark, data_dir), read_lines(spark, data_dir))
+def scan_master_data(spark: SparkSession, data_dir: str, master: Source | None = None) -> DataFrame:
+    """The raw master rows of the products that the feed asks for. A database is sent just those ids."""
+    return fetch_products(master or table_source(data_dir, MASTER_DATA), MASTER_DATA, read_lines(spark, data_dir))
 
 
 def extract_increment(
@@ -53,7 +52,7 @@ def extract_increment(
     if after_id is None:
         after_id = read_table(spark, data_dir, FACTS).agg(F.max("order_id")).first()[0] or 0
     if up_to_id is None:
-        up_to_id = min(after_id + 100_000_000, _HIGHEST_ID)
+        up_to_id = min(after_id + 100_000_000, HIGHEST_ID)
     increment = in_order_range(read_feed(spark, data_dir), after_id, up_to_id)
     return increment.withColumn("order_id", parse_id("order_id")).select(TRANSACTIONS.columns)
 

@@ -1,29 +1,32 @@
 """Streaming jobs, each run over a stored feed that is replayed in chunks.
 
 ``max_files_per_chunk`` bounds a chunk. Run again with the same ``target``, a job resumes where it
-stopped. For a live feed, start the same queries from ``tillhouse.streaming`` with an interval.
+stopped and goes on with the rows that the feed has gained. For a live feed, start the same queries from
+``tillhouse.streaming`` with an interval.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.inputs import read_products
 from tillhouse.jobs.staging import ENRICHED_COLUMNS, LINE_COLUMNS
 from tillhouse.plans import reports
 from tillhouse.plans.cleaning import conform, enrich
 from tillhouse.schemas import DIMENSIONS, FEED, MASTER_CHANGES, PRODUCT_DIM, REJECTS, STAR_TABLES
-from tillhouse.sources.datasets import read_feed, read_master, read_master_changes, table_location
-from tillhouse.sources.files import FileSource
+from tillhouse.sources.datasets import read_feed, read_master, read_master_changes
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import dedup, freshness, loads, monitors, recovery, summaries, waiting
-from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox, replay_in_any_order, replay_in_order
+from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK
+from tillhouse.streaming.replay import Replay, run_replays
 from tillhouse.streaming.sinks import start_appending
 from tillhouse.warehouse.inspection import table_checksums
+from tillhouse.warehouse.loads import LineLoader, load_lines
 from tillhouse.warehouse.tables import read_star, star_of
 
 
@@ -32,9 +35,9 @@ def stream_transactions(
 ) -> DataFrame:
     """Land every arriving row unchanged and exactly once, and summarize the landing table by day."""
     store = TableStore(spark, target)
-    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
-    days = _append_all(feed, store, "landing").groupBy(F.col("recorded_at").cast("date").alias("recorded_date"))
-    return days.agg(
+    replay = _replay(store, "landing", data_dir, None, max_files_per_chunk)
+    landed = _append_all(store, replay, lambda feed: feed, "landing")
+    return landed.groupBy(F.col("recorded_at").cast("date").alias("recorded_date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("feed_pos").alias("distinct_rows"),
         F.min("feed_pos").alias("first_pos"),
@@ -47,9 +50,9 @@ def stream_enrich(
 ) -> DataFrame:
     """Add product, price, supplier and store to each transaction of a listed product as it arrives."""
     store = TableStore(spark, target)
-    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
+    replay = _replay(store, "enriched", data_dir, None, max_files_per_chunk)
     products = materialize(read_products(spark, data_dir))
-    return _append_all(enrich(conform(feed), products).select(*ENRICHED_COLUMNS), store, "enriched")
+    return _append_all(store, replay, lambda feed: enrich(conform(feed), products)[ENRICHED_COLUMNS], "enriched")
 
 
 def stream_dedup_orders(
@@ -57,9 +60,9 @@ def stream_dedup_orders(
 ) -> DataFrame:
     """Emit the first line of each order once, however much later the feed repeats the order."""
     store = TableStore(spark, target)
-    feed = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
+    replay = _replay(store, dedup.FIRST_ORDERS, data_dir, "feed_pos", max_files_per_chunk)
     others = [name for name in LINE_COLUMNS if name != "order_id"]
-    dedup.start_first_orders(conform(feed).select("order_id", *others), store).awaitTermination()
+    _run(spark, replay, lambda feed: dedup.start_first_orders(conform(feed).select("order_id", *others), store))
     return store.read(dedup.FIRST_ORDERS)
 
 
@@ -70,11 +73,18 @@ def stream_dedup_within_horizon(
     max_files_per_chunk: int = MAX_FILES_PER_CHUNK,
     horizon: str = "24 hours",
 ) -> DataFrame:
-    """Suppress orders repeated within the horizon, with bounded state, and count each order's emissions."""
+    """Suppress orders repeated within the horizon, with bounded state, and count each order's emissions.
+
+    Rows that a later run adds more than the horizon behind are left out, with a warning.
+    """
     store = TableStore(spark, target)
-    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
-    orders = conform(feed).select(*LINE_COLUMNS, "recorded_at").filter(F.isnotnull("order_id"))
-    emitted = _append_all(dedup.drop_recent_repeats(orders, "order_id", horizon), store, "recent_orders")
+
+    def without_repeats(feed: DataFrame) -> DataFrame:
+        orders = conform(feed).select(*LINE_COLUMNS, "recorded_at").filter(F.isnotnull("order_id"))
+        return dedup.drop_recent_repeats(orders, "order_id", horizon)
+
+    replay = _replay(store, "recent_orders", data_dir, "recorded_at", max_files_per_chunk)
+    emitted = _append_all(store, replay, without_repeats, "recent_orders")
     return emitted.groupBy("order_id").agg(F.count("*").alias("times_emitted"))
 
 
@@ -107,14 +117,15 @@ def stream_load_restart(
     max_files_per_chunk: int = MAX_FILES_PER_CHUNK,
     stop_in_chunk: int = 1,
 ) -> DataFrame:
-    """Abort the streaming load in the middle of a chunk, resume it, and count what was written."""
-    store = TableStore(spark, target)
-    inbox = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk)
-    screener = _current_master(spark, data_dir)
-    recovery.load_until_stopped(inbox.stream(spark), store, screener, stop_in_chunk)
+    """Abort the streaming load in the middle of a chunk, resume it, and count what was written.
 
-    reopened = TableStore(spark, store.location)
-    loads.start_load(inbox.stream(spark), reopened, screener).awaitTermination()
+    Raises ``ValueError`` if the load never reaches that chunk, unless the feed has too few rows to fill it.
+    """
+    store, screener = TableStore(spark, target), _current_master(spark, data_dir)
+    if read_feed(spark, data_dir).count() > stop_in_chunk:
+        with recovery.planned_stop(stop_in_chunk) as load:
+            _load_in_chunks(spark, data_dir, store.location, max_files_per_chunk, screener, load=load)
+    reopened = _load_in_chunks(spark, data_dir, store.location, max_files_per_chunk, screener)
     return table_checksums(star_of(reopened.snapshot(), (*STAR_TABLES, REJECTS)))
 
 
@@ -123,9 +134,9 @@ def stream_load_freshness(
 ) -> DataFrame:
     """Run the streaming load and report, per chunk, its throughput, its rows' delay and the backlog."""
     store = TableStore(spark, target)
-    inbox = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk)
+    replay = _replay(store, loads.LOAD_STREAM, data_dir, "feed_pos", max_files_per_chunk)
     load_chunk = loads.chunk_loader(_current_master(spark, data_dir))
-    freshness.start_measured_load(inbox, store, load_chunk).awaitTermination()
+    run_replays([replay], lambda: freshness.start_measured_load(replay, store, load_chunk).awaitTermination())
     return store.read(freshness.LOAD_METRICS).orderBy("chunk_id")
 
 
@@ -135,7 +146,7 @@ def stream_store_analysis(
     """Keep the orders and sales of each store and product current while the feed loads."""
     screener = _current_master(spark, data_dir)
     store = _load_in_chunks(spark, data_dir, target, max_files_per_chunk, screener, [summaries.update_store_totals])
-    return store.read(summaries.STORE_TOTALS)
+    return summaries.store_totals(store.snapshot())
 
 
 def stream_top_customers(
@@ -161,24 +172,40 @@ def stream_wait_for_master(
 ) -> DataFrame:
     """Hold orders for unlisted products, and return each with the listing that released it, if any."""
     store, wait = TableStore(spark, target), timedelta(days=wait_days)
-    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk)
-    log, log_inbox = read_master_changes(spark, data_dir), f"{store.location}/replayed_changes"
-    changes = replay_in_order(log, MASTER_CHANGES, "changed_at", log_inbox, max_files_per_chunk)
-    master = read_master(spark, data_dir)
-    waiting.start_waiting_room(feed.stream(spark), changes.stream(spark), master, store, wait).awaitTermination()
+    feed = _replay(store, waiting.WAITING_LINES, data_dir, "recorded_at", max_files_per_chunk)
+    log, log_location = read_master_changes(spark, data_dir), store.stream_location("changes")
+    changes = Replay(log, MASTER_CHANGES, log_location, "changed_at", max_files_per_chunk)
+    known = waiting.known_products(read_master(spark, data_dir))
+
+    def work_off() -> None:
+        waiting.start_waiting_room(feed.stream(spark), changes.stream(spark), known, store, wait).awaitTermination()
+
+    run_replays([feed, changes], work_off)
     waiting.close_waiting_room(store, wait)
     return store.read(waiting.SETTLED_LINES)
 
 
 def stream_hourly_store_sales(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_files_per_chunk: int = MAX_FILES_PER_CHUNK
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_files_per_chunk: int = MAX_FILES_PER_CHUNK,
+    lateness: str = "1 hour",
 ) -> DataFrame:
-    """Count each store's arriving order lines, units and sales hour by hour."""
+    """Count each store's arriving order lines, units and sales hour by hour.
+
+    Rows that a later run adds more than ``lateness`` behind are left out, with a warning.
+    """
     store = TableStore(spark, target)
-    feed = _feed_in_order(store, data_dir, "recorded_at", max_files_per_chunk).stream(spark)
+    replay = _replay(store, monitors.HOURLY_SALES, data_dir, "recorded_at", max_files_per_chunk)
     products = materialize(read_products(spark, data_dir))
-    monitors.start_hourly_sales(feed, products, store).awaitTermination()
-    return store.read(monitors.HOURLY_SALES)
+
+    def work_off() -> None:
+        query = monitors.start_hourly_sales(replay.stream(spark), products, store, lateness)
+        dedup.await_reporting_late_rows(query, store)
+
+    run_replays([replay], work_off)
+    return monitors.hourly_sales(store.snapshot())
 
 
 def stream_reject_monitor(
@@ -186,9 +213,10 @@ def stream_reject_monitor(
 ) -> DataFrame:
     """Track day by day how much of the arriving feed is unusable, and why."""
     store = TableStore(spark, target)
-    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
-    monitors.start_reject_counts(feed, store, _current_master(spark, data_dir)).awaitTermination()
-    return monitors.with_unusable_share(store.read(monitors.REJECT_COUNTS))
+    replay = _replay(store, monitors.REJECT_COUNTS, data_dir, None, max_files_per_chunk)
+    screener = _current_master(spark, data_dir)
+    _run(spark, replay, lambda feed: monitors.start_reject_counts(feed, store, screener))
+    return monitors.reject_counts(store.snapshot())
 
 
 def stream_hot_products(
@@ -200,19 +228,19 @@ def stream_hot_products(
 ) -> DataFrame:
     """Spot the products that dominate the feed, in memory that doesn't grow with the product range."""
     store = TableStore(spark, target)
-    feed = _feed_in_any_order(store, data_dir, max_files_per_chunk).stream(spark)
-    monitors.start_hot_products(feed, store, min_share).awaitTermination()
+    replay = _replay(store, monitors.HOT_PRODUCTS, data_dir, None, max_files_per_chunk)
+    _run(spark, replay, lambda feed: monitors.start_hot_products(feed, store, min_share))
     return store.read(monitors.HOT_PRODUCTS)
 
 
-def _feed_in_order(store: TableStore, data_dir: str, order_by: str, max_files_per_chunk: int) -> Inbox:
-    feed = read_feed(store.spark, data_dir)
-    return replay_in_order(feed, FEED, order_by, f"{store.location}/replayed_by_{order_by}", max_files_per_chunk)
+def _replay(store: TableStore, stream: str, data_dir: str, order_by: str | None, max_files_per_chunk: int) -> Replay:
+    """The replay of the feed for one stream. Like the stream's checkpoint, it starts afresh after a reset."""
+    location = store.stream_location(f"{stream}-feed")
+    return Replay(read_feed(store.spark, data_dir), FEED, location, order_by, max_files_per_chunk)
 
 
-def _feed_in_any_order(store: TableStore, data_dir: str, max_files_per_chunk: int) -> Inbox:
-    source = FileSource(table_location(data_dir, FEED))
-    return replay_in_any_order(store.spark, source, FEED, f"{store.location}/replayed", max_files_per_chunk)
+def _run(spark: SparkSession, replay: Replay, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    run_replays([replay], lambda: start(replay.stream(spark)).awaitTermination())
 
 
 def _current_master(spark: SparkSession, data_dir: str) -> loads.Screener:
@@ -226,14 +254,19 @@ def _load_in_chunks(
     max_files_per_chunk: int,
     screener: loads.Screener,
     updates: Sequence[loads.Summary] = (),
+    load: LineLoader = load_lines,
 ) -> TableStore:
     store = TableStore(spark, target)
-    feed = _feed_in_order(store, data_dir, "feed_pos", max_files_per_chunk).stream(spark)
-    loads.start_load(feed, store, screener, updates).awaitTermination()
+    replay = _replay(store, loads.LOAD_STREAM, data_dir, "feed_pos", max_files_per_chunk)
+    _run(spark, replay, lambda feed: loads.start_load(feed, store, screener, updates, load=load))
     return store
 
 
-def _append_all(stream: DataFrame, store: TableStore, table: str) -> DataFrame:
-    location = f"{store.location}/{table}"
-    start_appending(stream, location).awaitTermination()
-    return store.spark.read.schema(stream.schema).parquet(location)
+def _append_all(store: TableStore, replay: Replay, query: Callable[[DataFrame], DataFrame], table: str) -> DataFrame:
+    spark, location = store.spark, f"{store.location}/{table}"
+
+    def work_off() -> None:
+        dedup.await_reporting_late_rows(start_appending(query(replay.stream(spark)), location), store)
+
+    run_replays([replay], work_off)
+    return spark.read.schema(query(replay.stream(spark)).schema).parquet(location)

@@ -1,20 +1,33 @@
-"""Resetting, exporting and compacting a warehouse."""
+"""Resetting, exporting, compacting, publishing, repairing and rebuilding a warehouse."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.schemas import DIMENSIONS
-from tillhouse.sources.scratch import new_location
+from tillhouse.jobs.inputs import read_change_log, read_lines, read_products
+from tillhouse.parallel import run_together
+from tillhouse.plans import repairs
+from tillhouse.plans.integrity import key_usage
+from tillhouse.plans.master import changed_product_list
+from tillhouse.schemas import DIMENSIONS, Dimension
+from tillhouse.sources.datasets import read_feed
+from tillhouse.sources.scratch import Scratch, materialize, new_location
+from tillhouse.sources.store import TableStore
+from tillhouse.warehouse.catalog import catalog_figures, publish_catalog
 from tillhouse.warehouse.inspection import describe_star, table_checksums
-from tillhouse.warehouse.maintenance import compact, create_star, export_star, working_copy
+from tillhouse.warehouse.loads import load_transactions
+from tillhouse.warehouse.maintenance import compact, create_empty_star, create_star, export_star, working_copy
 from tillhouse.warehouse.tables import read_star, star_of
 
 
 def create_star_schema(spark: SparkSession, data_dir: str, target: str | None = None, reset: bool = True) -> DataFrame:
     """Reset a copy of the stored warehouse to six empty tables, and describe their columns.
 
-    Without ``reset`` the rows stay and only missing tables are created.
+    Without ``reset`` the rows stay and only missing tables are created. Only then is the copy a physical
+    one, so a reset leaves no rows behind on disk.
     """
-    store = working_copy(spark, data_dir, target, share_files=False)
+    store = working_copy(spark, data_dir, target, share_files=reset)
     create_star(store, reset)
     return describe_star(star_of(store.snapshot()))
 
@@ -32,3 +45,55 @@ def compact_warehouse(spark: SparkSession, data_dir: str, target: str | None = N
     store = working_copy(spark, data_dir, target)
     compact(store)
     return table_checksums(star_of(store.snapshot()))
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str = "retail_dw"
+) -> DataFrame:
+    """Publish a copy of the warehouse in a catalog schema, load the feed, and show what another session sees."""
+    store = working_copy(spark, data_dir, target)
+    publish_catalog(store, schema)
+
+    def seen_elsewhere(moment: str) -> DataFrame:
+        location = new_location(spark, "figures")
+        catalog_figures(spark.newSession(), schema).write.parquet(location)
+        return spark.read.parquet(location).toDF("object_name", f"rows_{moment}", f"sales_{moment}")
+
+    before = seen_elsewhere("before")
+    load_transactions(store, read_feed(spark, data_dir), read_products(spark, data_dir))
+    both = before.join(seen_elsewhere("after"), "object_name")
+    return both.select("object_name", "rows_before", "rows_after", "sales_before", "sales_after")
+
+
+def repair_missing_dimensions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the dimension rows that stored facts lack to a copy of the warehouse, and report on each missing key."""
+    with working_copy(spark, data_dir, target).transaction() as transaction, Scratch(spark) as scratch:
+        orphans = materialize(key_usage(star_of(transaction)).filter(~F.col("is_stored")))
+        missing = {dimension: repairs.missing_keys(orphans, dimension) for dimension in DIMENSIONS}
+        products, lines = scratch.materialize(read_products(spark, data_dir)), read_lines(spark, data_dir)
+
+        def repair(dimension: Dimension) -> DataFrame:
+            recovered = repairs.recovered_rows(missing[dimension], dimension, products, lines)
+            return transaction.append(dimension.name, recovered)
+
+        added = run_together(spark, [partial(repair, dimension) for dimension in DIMENSIONS])
+    return repairs.repair_report(missing, dict(zip(DIMENSIONS, added, strict=True)))
+
+
+def diff_rebuilt_warehouse(
+    spark: SparkSession, data_dir: str, live: str | None = None, rebuild: str | None = None
+) -> DataFrame:
+    """Reload the feed with current master data beside the live warehouse, and list the rows that would differ.
+
+    Without ``live``, the comparison is with a load that ignores the change log. ``rebuild`` must hold no rows.
+    """
+    feed, products = read_feed(spark, data_dir), read_products(spark, data_dir)
+    rebuilt = create_empty_star(spark, rebuild)
+    current_products = changed_product_list(products, read_change_log(spark, data_dir))
+    loads = [partial(load_transactions, rebuilt, feed, current_products)]
+    if live is None:
+        original = TableStore(spark)
+        live = original.location
+        loads.append(partial(load_transactions, original, feed, products))
+    run_together(spark, loads)
+    return repairs.differences(read_star(spark, live, *DIMENSIONS), star_of(rebuilt.snapshot()))

@@ -1,7 +1,9 @@
 """The results of the upkeep jobs as DuckDB SQL."""
 
-from tillhouse.jobs.loading_sql import checksums
-from tillhouse.schemas import STAR_TABLES
+from tillhouse.jobs.loading_sql import FIRST_LOAD, INCREMENTAL_LOAD, checksums, load, matched
+from tillhouse.jobs.master_data_sql import CHANGES
+from tillhouse.jobs.staging_sql import LINES, PRODUCTS
+from tillhouse.schemas import DIMENSIONS, FACTS, STAR_TABLES, Table
 
 _DESCRIPTIONS = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, column_name, row_number() OVER () AS ordinal, column_type
@@ -22,3 +24,67 @@ SELECT table_name, column_name, ordinal::INTEGER AS ordinal,
 FROM ({_DESCRIPTIONS})"""
 
 STORED_CHECKSUMS = checksums("")
+
+
+def _catalog_figures(prefix: str) -> str:
+    """A query for the rows and sales of the published objects over the tables that begin with ``prefix``."""
+    facts, months = f"{prefix}transactions_fact", "year(order_date), month(order_date)"
+    sales = {
+        "transactions_fact": f"{facts} GROUP BY order_id",
+        "storeanalysis_table": "transactions_fact GROUP BY store_id, product_id",
+        "storeanalysis_mv": f"{facts} GROUP BY store_id, product_id",
+        "supplier_performance_mv": f"""{facts} JOIN {prefix}time_dim ON order_date = date_key
+            GROUP BY supplier_id, {months}""",
+        "customer_store_sales_mv": f"""{facts} JOIN {prefix}customer_dim USING (customer_id)
+            JOIN {prefix}store_dim USING (store_id) GROUP BY store_id, customer_id, {months}""",
+    }
+    sizes = [f"SELECT '{table.name}', count(*), NULL::BIGINT FROM {prefix}{table.name}" for table in DIMENSIONS]
+    totals = [
+        f"SELECT '{name}', count(*), coalesce(sum(s), 0)::BIGINT FROM (SELECT sum(sales_amount) AS s FROM {rows})"
+        for name, rows in sales.items()
+    ]
+    return " UNION ALL ".join(sizes + totals)
+
+
+PUBLISH_WAREHOUSE_CATALOG = f"""
+WITH {INCREMENTAL_LOAD}
+SELECT object_name, rows_before, rows_after, sales_before, sales_after
+FROM ({_catalog_figures("")}) b(object_name, rows_before, sales_before)
+JOIN ({_catalog_figures("loaded_")}) a(object_name, rows_after, sales_after) USING (object_name)"""
+
+_MISSING_KEYS = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS dimension_name, {table.fact_column}::VARCHAR AS missing_key, count(*) AS fact_count
+        FROM transactions_fact WHERE {table.fact_column} NOT IN (SELECT {table.key} FROM {table.name}) GROUP BY ALL"""
+    for table in DIMENSIONS
+)
+REPAIR_MISSING_DIMENSIONS = f"""
+WITH {LINES}, {PRODUCTS},
+candidates(dimension_name, missing_key, turn, added_name, added_gender, added_price) AS (
+    SELECT 'product_dim', product_id::VARCHAR, 0, product_name, NULL, cents FROM products WHERE cents IS NOT NULL
+    UNION ALL SELECT 'supplier_dim', supplier_id::VARCHAR, product_id, supplier_name, NULL, NULL FROM products
+    UNION ALL SELECT 'store_dim', store_id::VARCHAR, product_id, store_name, NULL, NULL FROM products
+    UNION ALL SELECT 'customer_dim', customer_id::VARCHAR, feed_pos, customer_name, gender, NULL FROM lines
+    UNION ALL SELECT 'time_dim', order_date::VARCHAR, 0, NULL, NULL, NULL
+    FROM transactions_fact WHERE year(order_date) >= 2000),
+firsts AS (
+    SELECT * FROM candidates WHERE coalesce(length(added_name), 0) <= 255 AND coalesce(length(added_gender), 0) <= 10
+    QUALIFY row_number() OVER (PARTITION BY dimension_name, missing_key ORDER BY turn) = 1)
+SELECT dimension_name, missing_key, fact_count, turn IS NOT NULL AS repaired, added_name, added_gender, added_price
+FROM ({_MISSING_KEYS}) LEFT JOIN firsts USING (dimension_name, missing_key)"""
+
+
+def _differences(table: Table) -> str:
+    changed = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in table.columns[1:])
+    delta = "coalesce(n.sales_amount, 0)::BIGINT - coalesce(o.sales_amount, 0)" if table is FACTS else "NULL::BIGINT"
+    return f"""
+    SELECT '{table.name}' AS table_name, coalesce(o.{table.key}, n.{table.key})::VARCHAR AS row_key,
+           CASE WHEN o.{table.key} IS NULL THEN 'added' WHEN n.{table.key} IS NULL THEN 'removed' ELSE 'changed' END
+               AS difference,
+           if(difference = 'changed', concat_ws(',', {changed}), '') AS changed_columns, {delta} AS sales_delta
+    FROM loaded_{table.name} o FULL JOIN rebuilt_{table.name} n ON o.{table.key} = n.{table.key}
+    WHERE difference <> 'changed' OR changed_columns <> ''"""
+
+
+DIFF_REBUILT_WAREHOUSE = f"""
+WITH {FIRST_LOAD}, {CHANGES}, {load(matched(products="changed_products"), "empty_", "rebuilt_")}
+{" UNION ALL ".join(map(_differences, STAR_TABLES))}"""

@@ -1,15 +1,18 @@
 """Primary-key behaviour for tables that enforce none."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most fixed-width keys that are sent to every executor: about 100 MB as a hash table.
 BROADCAST_KEY_LIMIT = 2_000_000
 
 _FIXED_WIDTH_TYPES = {"tinyint", "smallint", "int", "bigint", "date"}
+# A batch's keys are located to one in this many parts of their range, and covered by at most so many spans.
+_RANGE_PARTS, _MAX_SPANS = 4096, 32
 
 
 class KeyRange(NamedTuple):
@@ -35,6 +38,34 @@ def key_range(rows: DataFrame, key: str) -> KeyRange:
     return KeyRange(*rows.agg(F.count(key), F.min(key), F.max(key)).first())
 
 
+def key_filters(batch: DataFrame, keys: Sequence[str]) -> tuple[int, dict[str, Column]]:
+    """A batch's number of rows, and for each of the columns a condition that all its values meet.
+
+    A condition on a bigint leaves out the widest gaps between the values. Parquet then skips the files
+    and pages of a table sorted by that key which lie in a gap, so a few stray keys cost a few pages.
+    """
+    rows, *ends = batch.agg(F.count("*"), *[F.struct(F.min(key), F.max(key)) for key in keys]).first()
+    filters = {key: F.col(key).between(*end) for key, end in zip(keys, ends, strict=True)}
+    numbers = {key: end for key, end in zip(keys, ends, strict=True) if isinstance(end[0], int) and end[0] < end[1]}
+    if not numbers:
+        return rows, filters
+    located = ", ".join(
+        f"'{key}', bigint({key}), floor((double({key}) - ({lowest}D)) * {_RANGE_PARTS} / {highest - lowest}D)"
+        for key, (lowest, highest) in numbers.items()
+    )
+    values = batch.selectExpr(f"stack({len(numbers)}, {located}) AS (name, value, part)").dropna()
+    parts = sorted(values.groupBy("name", "part").agg(F.min("value"), F.max("value")).collect())
+    for key in numbers:
+        filters[key] = _within_spans(key, [(low, high) for name, _, low, high in parts if name == key])
+    return rows, filters
+
+
+def stored_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that a batch may match, found at a cost that follows the batch where it is small."""
+    rows, filters = key_filters(batch, [key])
+    return narrow_to_batch(stored.filter(filters[key]), batch.select(key), rows).select(stored.columns)
+
+
 def broadcast_if_few(keys: DataFrame, most_rows: int) -> DataFrame:
     """Mark fixed-width keys for broadcast if their counted number allows it. Others are shuffled."""
     return F.broadcast(keys) if _can_broadcast(keys, most_rows) else keys
@@ -52,21 +83,27 @@ def narrow_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -
     return stored.join(F.broadcast(batch_keys), batch_keys.columns, "left_semi")
 
 
-def stored_keys(stored: DataFrame, batch: DataFrame, key: str, batch_range: KeyRange) -> DataFrame:
-    """The stored primary keys that a batch may repeat. Files outside the batch's key range are skipped."""
-    in_range = stored.select(key).filter(F.col(key).between(batch_range.lowest, batch_range.highest))
-    if not _can_broadcast(in_range, batch_range.rows):
-        return in_range
+def stored_keys(in_range: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """The stored primary keys that a batch may repeat, out of the rows that its ``key_filters`` left."""
     # Stored keys are unique, so no more of them match than the batch has rows.
-    return F.broadcast(narrow_to_batch(in_range, batch.select(key), batch_range.rows))
+    return broadcast_if_few(narrow_to_batch(in_range.select(key), batch.select(key), batch_rows), batch_rows)
 
 
 def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The first incoming row of each key that the stored table lacks. Rows without a key are left out."""
     keyed = incoming.filter(F.col(key).isNotNull())
-    taken = stored_keys(stored, keyed, key, key_range(keyed, key))
+    rows, filters = key_filters(keyed, [key])
+    taken = stored_keys(stored.filter(filters[key]), keyed, key, rows)
     return first_per_key(keyed, [key], order_by).join(taken, key, "left_anti").select(incoming.columns)
 
 
+def _within_spans(key: str, parts: list[tuple[int, int]]) -> Column:
+    gaps = [(before[1], after[0]) for before, after in pairwise(parts)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
+    ends = [parts[0][0], *(end for gap in sorted(widest) for end in gap), parts[-1][1]]
+    spans = zip(ends[::2], ends[1::2], strict=True)
+    return F.expr(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in spans))
+
+
 def _can_broadcast(keys: DataFrame, most_rows: int) -> bool:
     return most_rows <= BROADCAST_KEY_LIMIT and all(kind in _FIXED_WIDTH_TYPES for _, kind in keys.dtypes)

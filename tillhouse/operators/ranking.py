@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 
 def in_sorted_ranges(stored: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -17,15 +17,17 @@ def in_sorted_ranges(stored: DataFrame, order_by: Sequence[str], partitions: int
 
 
 def with_running_totals(
-    rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
+    rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column], scratch: Scratch | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add the running total of each whole-number amount, up to and including the row.
 
     Returns the rows and the grand totals. The table is cut into sorted ranges. Each range is summed
     on its own and starts from the total of the ranges before it, so only one row per range is
     collected. The ranges are written down first, since Spark samples new boundaries on each run.
+    Given a ``scratch`` folder they go there, and the result lasts only as long as it does.
     """
-    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    write_down = scratch.materialize if scratch else materialize
+    ranged = write_down(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     range_sums = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     ranges = range(max(range_sums, default=0) + 1)
@@ -39,7 +41,9 @@ def with_running_totals(
     return ranged.withColumns(running).drop("_range"), grand_totals
 
 
-def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Number all rows from 1 in the given order."""
-    numbered, _ = with_running_totals(rows, order_by, {name: F.lit(1)})
+    numbered, _ = with_running_totals(rows, order_by, {name: F.lit(1)}, scratch)
     return numbered

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import CENTURY_PIVOT, parse_id, parse_order_date, whole_dollar_sales
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import with_row_number
-from tillhouse.schemas import ORDER_LINES, TRANSACTIONS
+from tillhouse.schemas import TRANSACTIONS
+from tillhouse.sources.scratch import Scratch
 
 MIN_YEAR = 2000
 
 # Where a conformed line keeps the original text of each parsed column.
 RAW_NAMES = {name: f"{name}_raw" for name in ("order_id", "order_date", "product_id", "customer_id")}
 
+# Which of two conformed lines counts as earlier if their source doesn't number them.
+LINE_ORDER = ("order_id", "product_id", "order_date", "customer_id", "quantity", "customer_name", "gender")
+
 # What makes a line unusable: the reason, and the columns that must not be null. The first that applies counts.
 UNUSABLE_WITHOUT = {
     "unmatched_product": ("is_listed",),
@@ -67,11 +71,22 @@ def original_columns() -> list[Column]:
     return [F.col(RAW_NAMES.get(name, name)).alias(name) for name in TRANSACTIONS.columns]
 
 
-def assign_feed_positions(order_lines: DataFrame) -> DataFrame:
-    """Give a ``feed_pos`` to lines from a source that has none, in order of their order ids."""
-    keyed = order_lines.withColumn("_order_number", parse_id("order_id"))
-    numbered = with_row_number(keyed, ["_order_number", *ORDER_LINES.columns], "feed_pos")
-    return numbered.select(TRANSACTIONS.columns)
+def assign_feed_positions(
+    order_lines: DataFrame, century_pivot: int = CENTURY_PIVOT, scratch: Scratch | None = None
+) -> DataFrame:
+    """Give a ``feed_pos`` to raw lines from a source that has none, in ``LINE_ORDER`` with nulls first."""
+    order = [*LINE_ORDER, *RAW_NAMES.values(), "quantity_ordered"]
+    return with_row_number(conform(order_lines, century_pivot), order, "feed_pos", scratch).select(original_columns())
+
+
+def first_line_per_quantity(lines: DataFrame) -> DataFrame:
+    """One conformed line for each product and quantity: the first that is usable if its product's price allows.
+
+    Nothing else decides whether a product is loaded, so a frequent one shrinks before any join.
+    """
+    valid = lines.dropna(subset=["order_id", "order_date", "customer_id"])
+    firsts = [F.min(name).alias(name) for name in ("feed_pos", "order_id", "order_date", "customer_id")]
+    return valid.groupBy("product_id", "quantity").agg(*firsts)
 
 
 def in_order_range(transactions: DataFrame, after_id: int, up_to_id: int) -> DataFrame:

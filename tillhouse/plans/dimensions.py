@@ -40,7 +40,7 @@ def misfit_bits(min_year: int = MIN_YEAR) -> Column:
 def offered_rows(lines: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct rows that usable lines offer a dimension, each with the lowest ``feed_pos`` that does."""
     accepted = lines.filter(F.isnull("reject_reason") & fits(dimension))
-    variants = accepted.groupBy(_columns(dimension, F.col(dimension.fact_column)))
+    variants = accepted.groupBy(row_columns(dimension, F.col(dimension.fact_column)))
     return variants.agg(F.min("feed_pos").alias("feed_pos"))
 
 
@@ -67,8 +67,8 @@ def first_entries(offered: DataFrame) -> DataFrame:
 
 def table_rows(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension's share of ``first_entries``, in the layout of its table, without the stored keys."""
-    key = F.date_from_unix_date(F.col("key").cast("int")) if dimension is TIME_DIM else F.col("key")
-    return entries.filter(is_key_of(dimension) & ~F.col("is_stored")).select(_columns(dimension, key))
+    new_entries = entries.filter(is_key_of(dimension) & ~F.col("is_stored"))
+    return new_entries.select(row_columns(dimension, typed_key(dimension)))
 
 
 def foreign_keys() -> Column:
@@ -94,7 +94,13 @@ def numeric_key(table: Table, column: str) -> Column:
     return F.unix_date(column).cast("bigint") if table is TIME_DIM else F.col(column)
 
 
-def _columns(dimension: Dimension, key: Column) -> list[Column | str]:
+def typed_key(dimension: Dimension) -> Column:
+    """The shared column ``key`` in the type of one dimension's own key."""
+    return F.date_from_unix_date(F.col("key").cast("int")) if dimension is TIME_DIM else F.col("key")
+
+
+def row_columns(dimension: Dimension, key: Column) -> list[Column | str]:
+    """The columns of a dimension's row for a key. Attributes come from the line, and a date's from the calendar."""
     if dimension is TIME_DIM:
         return [key.alias(dimension.key), *[part(key).alias(name) for name, part in _CALENDAR.items()]]
     return [key.alias(dimension.key), *attributes(dimension)]

@@ -14,10 +14,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import first_per_key, key_range, narrow_to_batch, stored_keys
+from tillhouse.operators.keys import first_per_key, key_filters, narrow_to_batch, stored_keys
 from tillhouse.plans import dimensions
 from tillhouse.plans.cleaning import MIN_YEAR, RAW_NAMES, UNUSABLE_WITHOUT, original_columns
-from tillhouse.schemas import DIMENSIONS, FACTS, Dimension, Star
+from tillhouse.schemas import CUSTOMER_DIM, DIMENSIONS, FACTS, PRODUCT_DIM, SUPPLIER_DIM, Dimension, Star
 from tillhouse.sources.scratch import Scratch
 
 LOADED = "loaded"
@@ -25,6 +25,8 @@ MISSING_DIMENSION = "missing_dimension"
 DUPLICATE_ORDER = "duplicate_order"
 REJECT_REASONS = (*UNUSABLE_WITHOUT, MISSING_DIMENSION, DUPLICATE_ORDER)
 
+_GROWING_TABLES = (FACTS, PRODUCT_DIM, SUPPLIER_DIM, CUSTOMER_DIM)
+
 # The columns of a line from which dimension rows and rejects are written.
 WRITTEN_DETAILS = (
     *RAW_NAMES.values(),
@@ -52,7 +54,6 @@ class LoadPlan:
         fact_details: Sequence[str] = (),
     ):
         self._scratch = scratch
-        self._stored = stored
         self._fact_columns = [*FACTS.columns, *fact_details]
         self._lines = scratch.materialize(
             lines.select(
@@ -65,7 +66,7 @@ class LoadPlan:
             )
         )
         self._usable = self._lines.filter(F.isnull("reject_reason"))
-        self._orders = key_range(self._usable, "order_id") if stored else None
+        self._usable_rows, self._stored = _within_reach(stored, self._usable) if stored else (None, None)
         self._entries = scratch.materialize(self._first_entries())
 
     def new_entries(self, dimension: Dimension) -> DataFrame:
@@ -78,8 +79,14 @@ class LoadPlan:
 
     def rejects(self) -> DataFrame:
         """The transactions that add no fact, as they came, with their reason. Needs ``WRITTEN_DETAILS``."""
-        refused = self.outcomes().filter(F.isnull("is_loaded"))
-        return refused.select(*original_columns(), F.col("outcome").alias("reject_reason"))
+        # The losers are found among the ids alone, so the long texts of loaded lines need not be shuffled.
+        losers = self._usable.select("line_id").join(self.loaded_lines, "line_id", "left_anti")
+        reason = F.when(F.col("lacks_a_key"), MISSING_DIMENSION).otherwise(DUPLICATE_ORDER).alias("reject_reason")
+        lacking = self._lacking_a_key.distinct().withColumn("lacks_a_key", F.lit(True))
+        reasons = self._scratch.materialize(losers.join(lacking, "line_id", "left").select("line_id", reason))
+        refused = self._usable.drop("reject_reason").join(reasons, "line_id")
+        unusable = self._lines.filter(F.isnotnull("reject_reason"))
+        return unusable.unionByName(refused).select(*original_columns(), "reject_reason")
 
     def outcomes(self) -> DataFrame:
         """Every line with its ``outcome``: ``loaded`` or the reason why it was not."""
@@ -108,7 +115,7 @@ class LoadPlan:
         candidates = self.admitted_lines.select(*self._fact_columns, "feed_pos", "line_id")
         firsts = first_per_key(candidates, ["order_id"], ["feed_pos", "line_id"]).drop("feed_pos")
         if self._stored:
-            taken = stored_keys(self._stored[FACTS], self._usable, "order_id", self._orders)
+            taken = stored_keys(self._stored[FACTS], self._usable, "order_id", self._usable_rows)
             firsts = firsts.join(taken, "order_id", "left_anti")
         return self._scratch.materialize(firsts)
 
@@ -127,11 +134,17 @@ class LoadPlan:
         if self._stored:
             # Matching on the number alone lets all five tables share one broadcast. Extra matches do no harm.
             wanted = pointers.select("key").distinct()
-            most_keys = len(DIMENSIONS) * self._orders.rows
+            most_keys = len(DIMENSIONS) * self._usable_rows
             stored = narrow_to_batch(dimensions.primary_keys(self._stored), wanted, most_keys)
             offered = offered.unionByName(stored, allowMissingColumns=True)
         return dimensions.first_entries(offered)
 
 
+def _within_reach(stored: Star, lines: DataFrame) -> tuple[int, Star]:
+    """The number of lines, and the stored tables without the key ranges that the lines don't touch."""
+    rows, filters = key_filters(lines, [table.key for table in _GROWING_TABLES])
+    return rows, stored | {table: stored[table].filter(filters[table.key]) for table in _GROWING_TABLES}
+
+
 def _is_misfit() -> Column:
     return F.bit_get("misfits", "dimension") == 1

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_id, parse_price, parse_price_in_cents
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.keys import first_per_key, narrow_to_batch
 from tillhouse.operators.timeline import with_previous, with_succession, with_version_as_of
 from tillhouse.plans.cleaning import screen
@@ -12,9 +11,6 @@ from tillhouse.plans.cleaning import screen
 # Among the master rows of one product, the lowest by these columns is used.
 PRECEDENCE = ("supplier_id", "store_id", "price_raw", "product_name", "supplier_name", "store_name")
 
-# Up to this size, using the whole master costs less than finding out which rows a chunk needs.
-SMALL_MASTER_ROWS = 1_000_000
-
 
 def conform_master(master: DataFrame) -> DataFrame:
     """Type raw master rows or changes, keeping all of them.
@@ -36,20 +32,14 @@ def change_log(changes: DataFrame) -> DataFrame:
     return conform_master(changes).filter(F.isnotnull("product_id"))
 
 
-def rows_of_products(master: DataFrame, lines: DataFrame) -> DataFrame:
-    """All raw master rows whose id, as a number, is the ``product_id`` of a conformed line."""
-    return join_lookup(_numbered(master), _ordered_numbers(lines), ["_number"], "left_semi").drop("_number")
-
-
 def narrowed_to_chunk(master: DataFrame, lines: DataFrame) -> DataFrame:
     """Raw master rows or changes, without those that a small chunk of conformed lines has no use for.
 
     A large master is then only scanned for each chunk, and not shuffled.
     """
-    if master.count() <= SMALL_MASTER_ROWS:
-        return master
-    numbers = _ordered_numbers(lines)
-    return narrow_to_batch(_numbered(master), numbers, numbers.count()).drop("_number")
+    numbers = lines.select(F.col("product_id").alias("_number"))
+    numbered = master.withColumn("_number", parse_id("product_id"))
+    return narrow_to_batch(numbered, numbers, lines.count()).drop("_number")
 
 
 def as_first_versions(products: DataFrame) -> DataFrame:
@@ -123,14 +113,6 @@ def screen_as_recorded(lines: DataFrame, products: DataFrame, log: DataFrame) ->
     ).drop(*version_key)
 
 
-def _numbered(master: DataFrame) -> DataFrame:
-    return master.withColumn("_number", parse_id("product_id"))
-
-
-def _ordered_numbers(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("product_id").alias("_number")).distinct()
-
-
 def _with_ids(master: DataFrame) -> DataFrame:
     return master.withColumnRenamed("product_price", "price_raw").withColumns(
         {

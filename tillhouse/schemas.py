@@ -24,6 +24,8 @@ TIMESTAMP = TimestampNTZType()
 PRICE = DecimalType(10, 2)
 MONEY_TOTAL = DecimalType(21, 2)
 
+HIGHEST_ID = 2**63 - 1
+
 # The longest text, in Unicode code points, that each warehouse column accepts.
 MAX_LENGTHS = {
     "product_name": 255,

@@ -14,7 +14,7 @@ def match_columns(available: Sequence[str], required: Sequence[str]) -> dict[str
     Case, spaces and underscores don't matter, so ``Order ID`` and ``OrderID`` both supply
     ``order_id``. Raises ``ValueError`` if a column is missing or comes twice.
     """
-    found = {name: [header for header in available if _plain(header) == _plain(name)] for name in required}
+    found = {name: [header for header in available if plain_header(header) == plain_header(name)] for name in required}
     if missing := [name for name, headers in found.items() if not headers]:
         raise ValueError(f"the source lacks the required columns {missing}; it has {list(available)}")
     if repeated := [headers for headers in found.values() if len(headers) > 1]:
@@ -30,5 +30,5 @@ def bind_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select([F.col(headers[name]).cast(kind).alias(name) for name, kind in table.types.items()])
 
 
-def _plain(name: str) -> str:
+def plain_header(name: str) -> str:
     return name.replace(" ", "").replace("_", "").lower()

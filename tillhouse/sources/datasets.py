@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, Table
+from tillhouse.schemas import FEED, MASTER_CHANGES, MASTER_DATA, ORDER_LINES, Table
 from tillhouse.sources.files import FileSource
+from tillhouse.sources.lookups import Source
 
 
 def table_location(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def table_source(data_dir: str, table: Table) -> FileSource:
+    return FileSource(table_location(data_dir, table))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order feed."""
     return _read_source(spark, data_dir, FEED)
@@ -25,5 +30,11 @@ def read_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_source(spark, data_dir, MASTER_CHANGES)
 
 
+def read_order_lines(spark: SparkSession, source: Source, order_id_column: str = "order_id") -> DataFrame:
+    """The seven columns of transactions that have no position, from a source that may name the order id its own way."""
+    types = {order_id_column if name == "order_id" else name: kind for name, kind in ORDER_LINES.types.items()}
+    return source.read(spark, Table(ORDER_LINES.name, types)).toDF(*ORDER_LINES.columns)
+
+
 def _read_source(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return FileSource(table_location(data_dir, table)).read(spark, table)
+    return table_source(data_dir, table).read(spark, table)

@@ -1,19 +1,20 @@
 """Source files in Parquet, ORC, JSON or CSV, and exports of the order feed."""
 
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.totals import union_all
-from tillhouse.parallel import run_together
 from tillhouse.schemas import TEXT, Table
 from tillhouse.sources.columns import bind_columns, match_columns
+from tillhouse.sources.csv_headers import bind_whole_files, files_by_header
 from tillhouse.sources.filesystem import Folder
 
 # The column headers of a transaction export.
@@ -43,8 +44,19 @@ FORMAT_OPTIONS = {
 }
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Up to this many CSV files may each have their own header. More must share one, or the read fails.
-MAX_HEADERS_COMPARED = 200
+# Spark's readers give a column that a file lacks the value in this metadata entry, by default null.
+_IF_ABSENT = "EXISTS_DEFAULT"
+# For each type, a value to stand for that, which lies outside the range of real data.
+_ABSENT_VALUES = {
+    "string": "'\x00the file lacks this column'",
+    "int": "-2147483601",
+    "bigint": "-9223372036854775701L",
+    "decimal(10,2)": "-99999999.01BD",
+    "date": "DATE '9999-12-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-01 01:02:03'",
+}
+# A stream forgets files that are this much older than its newest, and skips them if they come late.
+_NEVER_EXPIRE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -62,25 +74,41 @@ class FileSource:
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """Read the table's columns by name and with their declared types.
 
-        Raises ``ValueError`` if one is missing, where Spark alone would fill it with nulls.
+        Raises ``ValueError`` if any file lacks one, where Spark alone would fill it with nulls.
         """
         parts = []
         for paths, options in self._layouts(spark):
-            schema = self._file_schema(spark, table, paths, options)
-            parts.append(bind_columns(spark.read.load(paths, self.format, schema, **options), table))
+            rows = spark.read.load(paths, self.format, self._file_schema(spark, table, paths[0], options), **options)
+            if self.format != "csv" and not Folder(spark, self.location).is_file():
+                self._check_every_file(spark, rows.schema)
+            parts.append(bind_columns(rows, table))
         return union_all(parts)
 
     def read_stream(self, spark: SparkSession, table: Table, max_files_per_chunk: int) -> DataFrame:
-        """Read the folder's files as they arrive, oldest first, with columns bound as ``read`` binds them.
+        """Read the folder's files as they arrive, however old, oldest first. One that lacks a column fails it.
 
-        All files must have the layout of those already there, or the declared one if there are none.
+        Each CSV file binds by its own header and is parsed from memory. Other files must spell their
+        columns like those already there, or as declared if there are none.
         """
-        schema, options = table.schema, self._read_options()
-        if Folder(spark, self.location).has_files():
-            paths, options = self._layouts(spark)[0]
-            schema = self._file_schema(spark, table, paths, options)
-        reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_chunk)
-        return bind_columns(reader.load(self.location, self.format, schema, **options), table)
+        reader, options = _stream_reader(spark, max_files_per_chunk), self._read_options()
+        if self.format == "csv":
+            return bind_whole_files(reader.options(**self.options).text(self.location, wholetext=True), table, options)
+        has_files = Folder(spark, self.location).has_files()
+        schema = self._file_schema(spark, table, self.location, options) if has_files else table.schema
+        if self.format == "json":
+            return bind_columns(reader.load(self.location, self.format, schema, **options), table)
+
+        def checked(column: StructField) -> Column:
+            problem = F.concat("_metadata.file_path", F.lit(f" lacks the required column {column.name}"))
+            return F.when(_is_absent(column), F.raise_error(problem)).otherwise(F.col(column.name))
+
+        rows = reader.load(self.location, self.format, _marking_absence(schema), **options)
+        marked = [column for column in schema if column.dataType.simpleString() in _ABSENT_VALUES]
+        return bind_columns(rows.withColumns({column.name: checked(column) for column in marked}), table)
+
+    def read_own_stream(self, spark: SparkSession, schema: StructType, max_files_per_chunk: int) -> DataFrame:
+        """As ``read_stream``, for files that this library wrote with the schema and that need no checks."""
+        return _stream_reader(spark, max_files_per_chunk).load(self.location, self.format, schema, **self.options)
 
     def write(self, rows: DataFrame) -> None:
         """Write the rows to this location, which must not exist yet."""
@@ -94,18 +122,7 @@ class FileSource:
         """
         if self.format != "csv":
             return [([self.location], self._read_options())]
-
-        def first_line(path: str) -> str:
-            return "".join(spark.read.text(path, lineSep="\n").first() or ())
-
-        paths = sorted(map(unquote, spark.read.text(self.location).inputFiles()))
-        if len(paths) > MAX_HEADERS_COMPARED:
-            paths = [self.location]
-        groups = defaultdict(list)
-        headers = run_together(spark, [partial(first_line, path) for path in paths])
-        for header, path in zip(headers, paths, strict=True):
-            groups[header].append(path)
-        groups.pop("", None)
+        groups = files_by_header(spark, self.location)
         if not groups:
             raise ValueError(f"{self.location} holds no file with a header line")
         return [
@@ -113,14 +130,28 @@ class FileSource:
             for header, group in groups.items()
         ]
 
-    def _file_schema(self, spark: SparkSession, table: Table, paths: list[str], options: dict) -> StructType:
+    def _file_schema(self, spark: SparkSession, table: Table, path: str, options: dict) -> StructType:
         """The table's declared types under the names that the files use."""
-        headers = spark.read.load(paths[0], self.format, **options).columns
+        headers = spark.read.load(path, self.format, **options).columns
         types = {header: table.types[name] for name, header in match_columns(headers, table.columns).items()}
         # CSV binds by position, so its schema also names the columns that are not wanted.
         wanted = headers if self.format == "csv" else list(types)
         return StructType([StructField(header, types.get(header, TEXT)) for header in wanted])
 
+    def _check_every_file(self, spark: SparkSession, schema: StructType) -> None:
+        """Look for files that lack a column, in one job. Parquet and ORC statistics rule out the others unread."""
+        options = self._read_options()
+        rows = spark.read.load(self.location, self.format, _marking_absence(schema), **options)
+        absences = [_is_absent(column) for column in schema]
+        if self.format != "json":
+            rows = rows.filter(reduce(Column.__or__, absences))
+        throughout = [F.every(F.coalesce(absent, F.lit(False))) for absent in absences]
+        files = rows.groupBy("_metadata.file_path").agg(reduce(Column.__or__, throughout).alias("is_suspect"))
+        for path, _ in files.filter("is_suspect").toLocalIterator():
+            present = [name.lower() for name in spark.read.load(unquote(path), self.format, **options).columns]
+            if missing := [name for name in schema.names if name.lower() not in present]:
+                raise ValueError(f"{path} lacks the required columns {missing}; it has {present}")
+
     def _read_options(self, **detected: str) -> dict[str, str]:
         """Options that fail on a malformed record or a mismatched header instead of guessing."""
         options = {**FORMAT_OPTIONS[self.format], "mode": "FAILFAST"}
@@ -133,3 +164,34 @@ class FileSource:
 def export_transactions(transactions: DataFrame, target: FileSource) -> None:
     """Write transactions under the export headers."""
     target.write(transactions.withColumnsRenamed(EXPORT_HEADERS))
+
+
+def list_files(spark: SparkSession, location: str | list[str], **options: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of each file."""
+    return spark.read.load(location, "binaryFile", **options).drop("content")
+
+
+def files_version(rows: DataFrame) -> int | None:
+    """A number that changes whenever the files behind the rows do, or None if they don't come from files."""
+    if not (paths := rows.inputFiles()):
+        return None
+    files = list_files(rows.sparkSession, list(map(unquote, paths)))
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
+def _stream_reader(spark: SparkSession, max_files_per_chunk: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=max_files_per_chunk, maxFileAge=_NEVER_EXPIRE)
+
+
+def _marking_absence(schema: StructType) -> StructType:
+    def marking(column: StructField) -> StructField:
+        value = _ABSENT_VALUES.get(column.dataType.simpleString(), "NULL")
+        return StructField(column.name, column.dataType, metadata={_IF_ABSENT: value})
+
+    return StructType(list(map(marking, schema)))
+
+
+def _is_absent(column: StructField) -> Column:
+    """Whether a value that was read with ``_marking_absence`` may come from a file without the column."""
+    value = _ABSENT_VALUES.get(column.dataType.simpleString())
+    return F.col(column.name) == F.expr(value) if value else F.isnull(column.name)

@@ -27,6 +27,9 @@ class Folder:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._root)
+
     def has_files(self) -> bool:
         return any(self.names())
 
@@ -55,12 +58,20 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, or raise ``OSError`` where the file system ignores that."""
-        path = self._child(name)
-        self._fs.setTimes(path, epoch_millis, -1)
-        if self._fs.getFileStatus(path).getModificationTime() != epoch_millis:
-            raise OSError(f"{self.uri} does not keep modification times that are set")
+    def move_folder(self, name: str, new_name: str) -> None:
+        """Move a folder's files, if it has any. A move that an object store left half done is finished."""
+        source, target = self._child(name), self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self.exists(name):
+            moved = self._fs.mkdirs(target)
+        elif not self.exists(new_name):
+            moved = self._fs.rename(source, target)
+        else:
+            files = [status.getPath() for status in self._fs.listStatus(source)]
+            moves = [(file, self._hadoop_path(target, file.getName())) for file in files]
+            moved = all(self._fs.exists(new_path) or self._fs.rename(file, new_path) for file, new_path in moves)
+        if not moved:
+            raise OSError(f"could not move {self.uri}/{name} to {new_name}")
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -24,6 +24,7 @@ from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import new_location, write_and_read
 
 _LAST_RESET = "last_reset"
+_VIEW = "view/"
 _PART_NAME = re.compile(r"\d{8,}-[0-9a-f]{12}")
 
 
@@ -95,10 +96,15 @@ class Transaction(Snapshot):
         """Make the rows a table's whole content. Returns them, read back."""
         return self._write(name, rows, [])
 
+    def show_as(self, name: str, schema: str) -> None:
+        """From this commit on, keep a view of a table's newest rows in a schema of the catalog."""
+        self.marks[f"{_VIEW}{schema}.{name}"] = self.version
+
     def drop_all(self) -> None:
-        """Drop every table and mark."""
+        """Drop every table and mark. Views go on to show the tables that next take their names."""
         self.tables.clear()
-        self.marks = {_LAST_RESET: self.version}
+        views = {mark: version for mark, version in self.marks.items() if mark.startswith(_VIEW)}
+        self.marks = {**views, _LAST_RESET: self.version}
 
     def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
         part = f"{self._location}/{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
@@ -136,6 +142,10 @@ class TableStore:
         """Where a stream that writes here saves its progress. Dropping all tables makes it start afresh."""
         return f"{self.location}/_checkpoints/{stream}-{self.snapshot().marks.get(_LAST_RESET, 0)}"
 
+    def stream_location(self, name: str) -> str:
+        """Where a stream that writes here keeps its input. It changes along with ``checkpoint_location``."""
+        return f"{self.location}/streams/{name}-{self.snapshot().marks.get(_LAST_RESET, 0)}"
+
     def unlisted_parts(self) -> list[str]:
         """The part folders that the newest version doesn't use: replaced, dropped or never committed.
 
@@ -162,6 +172,16 @@ class TableStore:
             }
             commit = json.dumps({"tables": tables, "marks": transaction.marks})
             self._commits.create_text(_commit_name(transaction.version), commit)
+            self.refresh_views(transaction)
+
+    def refresh_views(self, snapshot: Snapshot) -> None:
+        """Point the catalog's views of the tables at a snapshot's parts, in the order in which they were added."""
+        for mark in filter(lambda mark: mark.startswith(_VIEW), snapshot.marks):
+            schema, _, name = mark.removeprefix(_VIEW).partition(".")
+            if name in snapshot.tables and self.spark.catalog.databaseExists(schema):
+                columns = ", ".join(StructType.fromJson(snapshot.tables[name].schema).names)
+                scans = [f"SELECT {columns} FROM parquet.`{part.replace('`', '``')}`" for part in snapshot.parts(name)]
+                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {' UNION ALL '.join(scans)}")
 
     def _relative(self, part: str) -> str:
         """Commits name the store's own parts by relative path, so that its folder can be moved."""

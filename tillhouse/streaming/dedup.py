@@ -1,5 +1,7 @@
 """Suppressing what the feed delivers more than once."""
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from tillhouse.warehouse.tables import insert_new_keys
 
 FIRST_ORDERS = "first_orders"
 
+_LATE_ROWS = "late_rows"
 _SALTS = 64
 
 
@@ -43,3 +46,26 @@ def drop_recent_repeats(feed: DataFrame, key: str, horizon: str) -> DataFrame:
         .dropDuplicatesWithinWatermark([key])
         .drop("_event_time", "_salt")
     )
+
+
+def await_reporting_late_rows(query: StreamingQuery, store: TableStore) -> None:
+    """Wait for a query to end. Rows that its watermark drops raise a warning and count towards ``late_rows``."""
+    reported_to, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(timeout=1)
+        chunks = [chunk for chunk in query.recentProgress if chunk.batchId > reported_to and chunk.numInputRows]
+        reported_to = max((chunk.batchId for chunk in chunks), default=reported_to)
+        if late := sum(state.numRowsDroppedByWatermark for chunk in chunks for state in chunk.stateOperators):
+            with _late_row_log(store).transaction() as transaction:
+                transaction.marks[_LATE_ROWS] = transaction.marks.get(_LATE_ROWS, 0) + late
+            warnings.warn(f"{late} rows came later than the stream waits for and were left out", stacklevel=2)
+
+
+def late_rows(store: TableStore) -> int:
+    """How many rows the watermarks of the store's streams have dropped so far."""
+    return _late_row_log(store).snapshot().marks.get(_LATE_ROWS, 0)
+
+
+def _late_row_log(store: TableStore) -> TableStore:
+    """A store of its own, because the running stream is the one writer of the other."""
+    return TableStore(store.spark, f"{store.location}/_{_LATE_ROWS}")

@@ -2,41 +2,41 @@
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.loads import LOAD_STREAM
+from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.sinks import ChunkWriter, commit_once, start_handling
 
 LOAD_METRICS = "load_metrics"
 
 
 def start_measured_load(
-    inbox: Inbox, store: TableStore, load_chunk: ChunkWriter, interval: str | None = None
+    inbox: Inbox | Replay, store: TableStore, load_chunk: ChunkWriter, interval: str | None = None
 ) -> StreamingQuery:
     """Load an inbox, and append a row to ``load_metrics`` as soon as each chunk is visible.
 
     A row's delay runs from the arrival of its file to the commit of its chunk. The backlog is what
-    lay in the inbox, newer than the chunk, at that moment.
+    waited behind the chunk at that moment.
     """
-    feed = inbox.stream(store.spark).withColumn("arrived", F.col("_metadata.file_modification_time").cast("double"))
+    feed = inbox.stream(store.spark).withColumn("arrived", inbox.arrival_time())
     load = commit_once(store, LOAD_STREAM, load_chunk)
 
     def load_and_measure(chunk: DataFrame, chunk_id: int) -> None:
-        arrivals = Observation()
-        observed = chunk.observe(
-            arrivals,
+        started = time.time()
+        load(chunk, chunk_id)
+        visible = time.time()
+        arrivals = chunk.agg(
             F.count("*").alias("rows"),
             F.min("arrived").alias("oldest"),
-            F.avg("arrived").alias("mean"),
+            F.avg(visible - F.col("arrived")).alias("mean_delay"),
             F.max("arrived").alias("newest"),
         )
-        started = time.time()
-        load(observed, chunk_id)
-        metrics = _metrics(chunk.sparkSession, inbox, chunk_id, started, time.time(), arrivals.get)
+        metrics = _metrics(chunk.sparkSession, inbox, chunk_id, started, visible, arrivals.first())
         record = commit_once(store, LOAD_METRICS, lambda transaction, row: transaction.append(LOAD_METRICS, row))
         record(metrics, chunk_id)
 
@@ -44,18 +44,17 @@ def start_measured_load(
 
 
 def _metrics(
-    spark: SparkSession, inbox: Inbox, chunk_id: int, started: float, visible: float, arrivals: dict
+    spark: SparkSession, inbox: Inbox | Replay, chunk_id: int, started: float, visible: float, arrivals: Row
 ) -> DataFrame:
     """One row for a chunk that was loaded from ``started`` to ``visible``, in seconds since 1970."""
-    files = spark.read.format("binaryFile").load(inbox.source.location)
-    return files.filter(F.col("modificationTime").cast("double") > arrivals["newest"]).agg(
+    return inbox.backlog(spark, arrivals["newest"]).agg(
         F.lit(chunk_id).cast("bigint").alias("chunk_id"),
         F.timestamp_seconds(F.lit(visible)).alias("visible_at"),
         F.lit(arrivals["rows"]).cast("bigint").alias("row_count"),
         F.lit(visible - started).alias("load_seconds"),
         F.lit(arrivals["rows"] / (visible - started)).alias("rows_per_second"),
-        (visible - F.lit(arrivals["mean"])).alias("mean_delay_seconds"),
-        (visible - F.lit(arrivals["oldest"])).alias("max_delay_seconds"),
+        F.round(F.lit(arrivals["mean_delay"]).cast("double"), 6).alias("mean_delay_seconds"),
+        F.round(visible - F.lit(arrivals["oldest"]), 6).alias("max_delay_seconds"),
         F.count("*").alias("backlog_files"),
         F.zeroifnull(F.sum("length")).alias("backlog_bytes"),
     )

@@ -1,21 +1,15 @@
-"""Folders in which files arrive, and the replay of a stored table into one."""
+"""Folders in which files arrive."""
 
-import math
-import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import in_sorted_ranges
 from tillhouse.schemas import Table
-from tillhouse.sources.files import FileSource
-from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.files import FileSource, list_files
 
 MAX_FILES_PER_CHUNK = 1000
 
-# Even a small table is replayed as this many chunks.
-_MIN_CHUNKS = 3
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -32,49 +26,10 @@ class Inbox:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.source.read_stream(spark, self.table, self.max_files_per_chunk)
 
+    def arrival_time(self) -> Column:
+        """When a row of the stream arrived, in seconds since 1970."""
+        return F.col("_metadata.file_modification_time").cast("double")
 
-def replay_in_order(
-    rows: DataFrame, table: Table, order_by: str, location: str, max_files_per_chunk: int = MAX_FILES_PER_CHUNK
-) -> Inbox:
-    """Deliver a stored table, unchanged, as files that a stream receives in ``order_by`` order.
-
-    This backfills a streaming query with history. Each file holds one range of the column, and a
-    stream takes files by age, so the files are dated in range order. A location that already holds
-    a finished replay is kept as it is, so that an interrupted backfill can resume.
-    """
-    folder = Folder(rows.sparkSession, location)
-    copy = FileSource(folder.uri)
-    if not folder.exists("_SUCCESS"):
-        copy.write(in_sorted_ranges(rows, [order_by], _file_count(rows)))
-
-    files = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
-    now = time.time_ns() // 1_000_000
-    for age, name in enumerate(reversed(files)):
-        folder.set_modified(name, now - age)
-    return _inbox(copy, table, len(files), max_files_per_chunk)
-
-
-def replay_in_any_order(
-    spark: SparkSession, source: FileSource, table: Table, location: str, max_files_per_chunk: int = MAX_FILES_PER_CHUNK
-) -> Inbox:
-    """Deliver a stored table in chunks, without a shuffle.
-
-    A table of several files is streamed where it lies. Only one of too few is split, into ``location``.
-    """
-    rows = source.read(spark, table)
-    if (files := len(rows.inputFiles())) >= _MIN_CHUNKS:
-        return _inbox(source, table, files, max_files_per_chunk)
-    folder = Folder(spark, location)
-    if not folder.exists("_SUCCESS"):
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _file_count(rows))).parquet(folder.uri)
-    return _inbox(FileSource(folder.uri), table, len(list(folder.names())), max_files_per_chunk)
-
-
-def _file_count(rows: DataFrame) -> int:
-    """One file per input partition, and for a small table enough that each chunk has several."""
-    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(partitions, _MIN_CHUNKS * min(2 * partitions, cores), 1)
-
-
-def _inbox(source: FileSource, table: Table, files: int, max_files_per_chunk: int) -> Inbox:
-    return Inbox(source, table, min(max_files_per_chunk, max(1, files // _MIN_CHUNKS)))
+    def backlog(self, spark: SparkSession, loaded_to: float) -> DataFrame:
+        """The files that wait once all that arrived up to a time are loaded."""
+        return list_files(spark, self.source.location).filter(F.col("modificationTime").cast("double") > loaded_to)

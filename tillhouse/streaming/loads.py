@@ -6,11 +6,17 @@ comes, and an order id stays taken for ever.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.keys import stored_rows
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, screen
 from tillhouse.plans.master import change_log, narrowed_to_chunk, product_list, screen_as_recorded
+from tillhouse.schemas import MASTER_DATA
+from tillhouse.sources.files import files_version
+from tillhouse.sources.jdbc import DatabaseSource
+from tillhouse.sources.lookups import Source, fetch_products
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.sinks import ChunkWriter, start_commits
 from tillhouse.warehouse.loads import LineLoader, load_lines
@@ -24,8 +30,29 @@ Summary = Callable[[Transaction, DataFrame], None]
 
 
 def against_current_master(read_master: Callable[[], DataFrame]) -> Screener:
-    """Screen against the master data as it is when the chunk loads, so an edit reaches later orders."""
-    return lambda lines: screen(lines, product_list(narrowed_to_chunk(read_master(), lines)))
+    """Screen against the master data as it is when the chunk loads, so an edit reaches later orders.
+
+    Master files become a sorted product list, which is built again only when they have changed.
+    """
+    products, listed_version = None, None
+
+    def screen_chunk(lines: DataFrame) -> DataFrame:
+        nonlocal products, listed_version
+        master = read_master()
+        if (version := files_version(master)) is None:
+            return screen(lines, product_list(narrowed_to_chunk(master, lines)))
+        if version != listed_version:
+            products, listed_version = materialize(product_list(master).sortWithinPartitions("product_id")), version
+        return screen(lines, stored_rows(products, lines, "product_id"))
+
+    return screen_chunk
+
+
+def against_master_source(spark: SparkSession, master: Source) -> Screener:
+    """As ``against_current_master``, except that a database is asked for each chunk's products only."""
+    if isinstance(master, DatabaseSource):
+        return lambda lines: screen(lines, product_list(fetch_products(master, MASTER_DATA, lines)))
+    return against_current_master(lambda: master.read(spark, MASTER_DATA))
 
 
 def against_master_as_recorded(read_master: Callable[[], DataFrame], read_changes: Callable[[], DataFrame]) -> Screener:

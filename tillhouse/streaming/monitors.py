@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.cleaning import UNUSABLE_WITHOUT, conform, enrich
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import TableStore, Transaction
+from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.streaming.dedup import drop_recent_repeats
 from tillhouse.streaming.loads import Screener
 from tillhouse.streaming.sinks import start_commits
-from tillhouse.warehouse.tables import add_to_totals
+from tillhouse.warehouse.tables import add_to_totals, read_totals
 
 HOURLY_SALES = "hourly_store_sales"
 REJECT_COUNTS = "reject_counts"
@@ -51,6 +51,11 @@ def start_hourly_sales(
     return start_commits(drop_recent_repeats(lines, "feed_pos", lateness), store, HOURLY_SALES, add_chunk, interval)
 
 
+def hourly_sales(snapshot: Snapshot) -> DataFrame:
+    """The totals that ``start_hourly_sales`` keeps."""
+    return read_totals(snapshot, HOURLY_SALES, ["store_id", "hour_start"])
+
+
 def start_reject_counts(
     feed: DataFrame, store: TableStore, screener: Screener, interval: str | None = None
 ) -> StreamingQuery:
@@ -68,9 +73,10 @@ def start_reject_counts(
     return start_commits(feed.drop("customer_name", "gender"), store, REJECT_COUNTS, add_chunk, interval)
 
 
-def with_unusable_share(reject_counts: DataFrame) -> DataFrame:
-    """Add the share of each day's rows that were unusable for any reason."""
-    return reject_counts.withColumn("unusable_share", sum(map(F.col, UNUSABLE_WITHOUT)) / F.col("row_count"))
+def reject_counts(snapshot: Snapshot) -> DataFrame:
+    """The counts that ``start_reject_counts`` keeps, with the share of each day's rows that were unusable."""
+    days = read_totals(snapshot, REJECT_COUNTS, ["recorded_date"])
+    return days.withColumn("unusable_share", sum(map(F.col, UNUSABLE_WITHOUT)) / F.col("row_count"))
 
 
 def start_hot_products(

@@ -1,43 +1,46 @@
 """A recovery drill: stop the streaming load at its most delicate moment and resume it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.cleaning import conform
 from tillhouse.schemas import FACTS
-from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import TableStore, Transaction
-from tillhouse.streaming.loads import LOAD_STREAM, Screener
-from tillhouse.streaming.sinks import start_commits
-from tillhouse.warehouse.loads import plan_load, write_load
+from tillhouse.sources.store import Transaction
+from tillhouse.warehouse.loads import LineLoader, load_lines
 
 
 class PlannedStop(Exception):
     """The drill's stand-in for a crash."""
 
 
-def load_until_stopped(feed: DataFrame, store: TableStore, screener: Screener, stop_in_chunk: int) -> None:
-    """Run the streaming load, and abort it between the dimensions and the facts of one chunk.
+@contextmanager
+def planned_stop(in_chunk: int) -> Iterator[LineLoader]:
+    """Give the block a loader that aborts its stream between the dimensions and the facts of one chunk.
 
     Chunks count from 0. The store is left as a crash would leave it: with dimension files that no
     commit lists, and saved progress that ends before the chunk. A new load resumes from there.
+    Raises ``ValueError`` if the block ends without that stop.
     """
     finished_chunks = 0
 
-    def load_chunk(transaction: Transaction, chunk: DataFrame) -> None:
+    def load(transaction: Transaction, lines: DataFrame, min_year: int) -> DataFrame:
         nonlocal finished_chunks
 
-        def append(table: str, rows: DataFrame) -> None:
-            if table == FACTS.name and finished_chunks == stop_in_chunk:
-                raise PlannedStop(f"stopping before the facts of chunk {stop_in_chunk}")
-            transaction.append(table, rows)
+        def append(table: str, rows: DataFrame) -> DataFrame:
+            if table == FACTS.name and finished_chunks == in_chunk:
+                raise PlannedStop(f"stopping before the facts of chunk {in_chunk}")
+            return transaction.append(table, rows)
 
-        with Scratch(store.spark) as scratch:
-            write_load(store.spark, plan_load(transaction, screener(conform(chunk)), scratch), append)
+        new_facts = load_lines(transaction, lines, min_year, append)
         finished_chunks += 1
+        return new_facts
 
     try:
-        start_commits(feed, store, LOAD_STREAM, load_chunk, interval=None).awaitTermination()
+        yield load
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
+    else:
+        raise ValueError(f"the load ended after {finished_chunks} chunks and never stopped in chunk {in_chunk}")

@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year
+from tillhouse.operators.keys import stored_rows
+from tillhouse.operators.totals import add_totals
 from tillhouse.parallel import run_together
 from tillhouse.plans.reports import leading_customers, with_product_counts
 from tillhouse.schemas import CUSTOMER_DIM
-from tillhouse.sources.store import Transaction
-from tillhouse.warehouse.tables import add_to_totals
+from tillhouse.sources.store import Snapshot, Transaction
+from tillhouse.warehouse.tables import add_to_totals, read_totals
 
 STORE_TOTALS = "store_totals"
 TOP_CUSTOMERS = "top_customers_live"
 
+# How many customers behind the leaders are followed, so that returns seldom force a look at everyone.
+RUNNERS_UP = 1000
+_STORE_KEYS = ["store_id", "prod_id"]
+
+
+def store_totals(snapshot: Snapshot) -> DataFrame:
+    """The orders and sales per store and product."""
+    return read_totals(snapshot, STORE_TOTALS, _STORE_KEYS)
+
 
 def update_store_totals(transaction: Transaction, new_facts: DataFrame) -> None:
     """Add new facts to the orders and sales per store and product."""
@@ -22,7 +33,7 @@ def update_store_totals(transaction: Transaction, new_facts: DataFrame) -> None:
         F.lit(1).cast("bigint").alias("order_count"),
         F.col("sales_amount").cast("bigint").alias("store_total"),
     )
-    add_to_totals(transaction, STORE_TOTALS, increments, ["store_id", "prod_id"])
+    add_to_totals(transaction, STORE_TOTALS, increments, _STORE_KEYS)
 
 
 def update_top_customers(transaction: Transaction, new_facts: DataFrame, year: int, n: int) -> None:
@@ -35,14 +46,36 @@ def update_top_customers(transaction: Transaction, new_facts: DataFrame, year: i
     sales = orders.select("customer_id", F.col("sales_amount").cast("bigint").alias("total_sales"))
     bought = orders.select("customer_id", "product_id").distinct().sortWithinPartitions("customer_id")
     purchases_table = f"customer_products_{year}"
-    totals, _ = run_together(
+    contenders, _ = run_together(
         transaction.spark,
-        [
-            lambda: add_to_totals(transaction, f"customer_totals_{year}", sales, ["customer_id"]),
-            lambda: transaction.append(purchases_table, bought),
-        ],
+        [lambda: _update_contenders(transaction, sales, year, n), lambda: transaction.append(purchases_table, bought)],
     )
-    leaders = leading_customers(totals, n)
-    is_leader = F.col("customer_id").isin([row.customer_id for row in leaders.collect()])
-    named = totals.filter(is_leader).join(transaction.read(CUSTOMER_DIM.name), "customer_id")
+    is_leader = F.col("customer_id").isin([row.customer_id for row in leading_customers(contenders, n).collect()])
+    named = contenders.filter(is_leader).join(transaction.read(CUSTOMER_DIM.name), "customer_id")
     transaction.replace(TOP_CUSTOMERS, with_product_counts(named, transaction.read(purchases_table).filter(is_leader)))
+
+
+def _update_contenders(transaction: Transaction, sales: DataFrame, year: int, n: int) -> DataFrame:
+    """The totals of a short list of customers that holds the ``n`` best.
+
+    A mark records a bar that no customer outside the list exceeds. Only the chunk's customers are
+    looked up, unless fewer than ``n`` are left above the bar.
+    """
+    totals_table, table, size = f"customer_totals_{year}", f"contenders_{year}", n + RUNNERS_UP
+    added = add_to_totals(transaction, totals_table, sales, ["customer_id"])
+    history = stored_rows(transaction.read(totals_table), added, "customer_id").join(added, "customer_id", "left_semi")
+    unchanged = transaction.read(table, if_missing=sales.schema).join(added, "customer_id", "left_anti")
+    candidates = unchanged.unionByName(add_totals([history], ["customer_id"]))
+    if table in transaction.marks:
+        candidates = candidates.filter(F.col("total_sales") > transaction.marks[table])
+
+    def keep_best(totals: DataFrame) -> int:
+        kept = transaction.replace(table, leading_customers(totals, size))
+        count, lowest = kept.agg(F.count("*"), F.min("total_sales")).first()
+        if count == size:
+            transaction.marks[table] = lowest
+        return count
+
+    if keep_best(candidates) < n and transaction.marks.pop(table, None) is not None:
+        keep_best(read_totals(transaction, totals_table, ["customer_id"]))
+    return transaction.read(table)

@@ -1,8 +1,8 @@
 """Holding orders for products that are not listed yet, until their listing arrives.
 
 A line waits if its product is not in the master data and was never listed before the line came. So
-only a product's first listing matters, and one row per product is all that is kept of the change
-log. A stream-to-stream join would pair each waiting line with every later change instead.
+only a product's first listing matters, and a chunk of the change log keeps one row per unknown
+product. A stream-to-stream join would pair each waiting line with every later change instead.
 
 The two streams advance independently. A line is settled only once the change stream has passed its
 listing or its deadline, so the outcome doesn't depend on which stream is ahead.
@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import epoch_micros
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.keys import first_per_key, stored_rows
 from tillhouse.parallel import run_together
 from tillhouse.plans.cleaning import conform
 from tillhouse.plans.master import conform_master
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.sinks import start_commits
 from tillhouse.warehouse.tables import insert_new_keys, stored_and_new
@@ -35,15 +35,21 @@ _START_OF_TIME = -(2**63)
 _END_OF_TIME = 2**63 - 1
 
 
+def known_products(master: DataFrame) -> DataFrame:
+    """The product ids of the raw master data, as a sorted table in which chunks look theirs up."""
+    known = conform_master(master).select("product_id", F.lit(True).alias("is_known")).distinct()
+    return materialize(known.sortWithinPartitions("product_id"))
+
+
 def start_waiting_room(
     feed: DataFrame,
     changes: DataFrame,
-    master: DataFrame,
+    known: DataFrame,
     store: TableStore,
     wait: timedelta,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hold lines of unknown products for up to ``wait``, and append them to ``settled_lines`` when done.
+    """Hold lines of products not ``known`` for up to ``wait``, and append them to ``settled_lines`` when done.
 
     ``changes`` must arrive in ``changed_at`` order. A released line has its listing's ``change_id``
     and ``price`` and its ``wait_seconds``. An expired one has nulls there.
@@ -52,12 +58,11 @@ def start_waiting_room(
     edits = conform_master(changes).select(
         "product_id", epoch_micros("changed_at").alias("changed_at"), "change_id", "is_removed", "price"
     )
-    known = conform_master(master).select("product_id", F.lit(True).alias("is_known")).distinct()
     is_unknown = F.isnotnull("product_id") & F.isnull("is_known")
 
     def admit(transaction: Transaction, chunk: DataFrame) -> None:
         with Scratch(store.spark) as scratch:
-            flagged = join_lookup(chunk, known, ["product_id"], "left")
+            flagged = join_lookup(chunk, stored_rows(known, chunk, "product_id"), ["product_id"], "left")
             events = scratch.materialize(flagged.filter(is_unknown | F.isnotnull("change_id")))
             seen_before = F.lit(transaction.marks.get(_CHANGES_SEEN_TO, _START_OF_TIME))
             seen_to = events.agg(F.greatest(F.max("changed_at"), seen_before)).first()[0]
@@ -79,16 +84,18 @@ def _keep_first_listings(transaction: Transaction, listings: DataFrame) -> None:
     # Inverting the id's bits makes the highest id sort first among equal times.
     tiebreak = F.bitwise_not("change_id").alias("tiebreak")
     new = listings.select("product_id", "changed_at", tiebreak, "change_id", "price")
-    candidates = stored_and_new(transaction, FIRST_LISTINGS, new)
-    transaction.replace(FIRST_LISTINGS, first_per_key(candidates, ["product_id"], ["changed_at", "tiebreak"]))
+    transaction.append(FIRST_LISTINGS, _earliest(new))
+
+
+def _earliest(listings: DataFrame) -> DataFrame:
+    return first_per_key(listings, ["product_id"], ["changed_at", "tiebreak"])
 
 
 def _settle(transaction: Transaction, held: DataFrame, wait: timedelta, changes_seen_to: int) -> None:
     listed_at, recorded_at = F.col("changed_at"), F.col("recorded_at")
     deadline = recorded_at + wait // timedelta(microseconds=1)
-    waiting = join_lookup(held, transaction.read(FIRST_LISTINGS), ["product_id"], "left").filter(
-        listed_at.isNull() | (listed_at > recorded_at)
-    )
+    listings = _earliest(stored_rows(transaction.read(FIRST_LISTINGS), held, "product_id"))
+    waiting = join_lookup(held, listings, ["product_id"], "left").filter(listed_at.isNull() | (listed_at > recorded_at))
     is_final = F.least(listed_at, deadline) < changes_seen_to
     release = {
         "change_id": F.col("change_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.parallel import Result, run_together, use_all_cores
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, MIN_YEAR, DateRules, conform, screen
 from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan
-from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Dimension
+from tillhouse.schemas import DIMENSIONS, FACTS, HIGHEST_ID, REJECTS, STAR_TABLES, Dimension
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.warehouse.tables import star_of
@@ -25,10 +25,16 @@ _LOADED_TO = "loaded_to_feed_pos"
 LineLoader = Callable[[Transaction, DataFrame, int], DataFrame | None]
 
 
-def load_lines(transaction: Transaction, lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+def load_lines(
+    transaction: Transaction,
+    lines: DataFrame,
+    min_year: int = MIN_YEAR,
+    append: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Append the new dimension rows, facts and rejects of screened lines. Returns the new facts."""
     with Scratch(transaction.spark) as scratch:
-        return write_load(transaction.spark, plan_load(transaction, lines, scratch, min_year), transaction.append)
+        plan = plan_load(transaction, lines, scratch, min_year)
+        return write_load(transaction.spark, plan, append or transaction.append)
 
 
 def load_transactions(
@@ -65,11 +71,11 @@ def load_in_pages(
         loaded_to = snapshot.marks.get(_LOADED_TO)
         return transactions if loaded_to is None else transactions.filter(position > loaded_to)
 
-    pages = pending(store.snapshot()).groupBy(position - F.pmod(position, page_length))
-    for (page_end,) in sorted(pages.agg(F.max(position).alias("end")).select("end").collect()):
+    while (first := pending(store.snapshot()).agg(F.min(position)).first()[0]) is not None:
         with store.transaction() as transaction:
-            page = pending(transaction).filter(position <= page_end)
-            load(transaction, screen_transactions(page, products, rules), rules.min_year)
+            page = pending(transaction).filter(position <= min(first + page_length - 1, HIGHEST_ID))
+            page_end = page.agg(F.max(position)).first()[0]
+            load(transaction, screen_transactions(page.filter(position <= page_end), products, rules), rules.min_year)
             transaction.marks[_LOADED_TO] = page_end
 
 
@@ -92,18 +98,18 @@ def plan_load(
 def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], Result]) -> Result:
     """Hand the five dimensions, and after them the facts and rejects, to ``append(table name, rows)``.
 
-    The facts are worked out while the dimensions are written. They are sorted by date within each
-    file, so that a report on one year skips most of it. Returns what ``append`` returns for them.
+    The facts are worked out while the dimensions are written. Each file is sorted by its key, so that
+    a later load skips most of it. Returns what ``append`` returns for the facts.
     """
 
     def append_entries(dimension: Dimension) -> None:
-        append(dimension.name, plan.new_entries(dimension))
+        append(dimension.name, plan.new_entries(dimension).sortWithinPartitions(dimension.key))
 
     facts, *_ = run_together(spark, [plan.new_facts, *[partial(append_entries, dim) for dim in DIMENSIONS]])
     written, _ = run_together(
         spark,
         [
-            lambda: append(FACTS.name, facts.sortWithinPartitions("order_date")),
+            lambda: append(FACTS.name, facts.sortWithinPartitions(FACTS.key)),
             lambda: append(REJECTS.name, plan.rejects()),
         ],
     )

@@ -1,6 +1,7 @@
 """Creating, copying, compacting and exporting a warehouse."""
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from tillhouse.schemas import DIMENSIONS, FACTS, REJECTS, STAR_TABLES, Star
 from tillhouse.sources.files import FileSource
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import TableStore, Transaction
-from tillhouse.warehouse.tables import open_tables, star_of
+from tillhouse.warehouse.tables import merge_newest_parts, open_tables, star_of
 
 # Beyond this many folders, Spark starts a job just to list a table's files.
 MAX_PARTS = 32
@@ -28,6 +29,16 @@ def create_star(store: TableStore, reset: bool = False) -> None:
         _replace_tables(transaction, star_of(transaction, missing))
 
 
+def create_empty_star(spark: SparkSession, location: str | None, reset: bool = False) -> TableStore:
+    """An empty warehouse. Raises ``ValueError`` if the location holds rows, unless ``reset`` drops them."""
+    store = TableStore(spark, location)
+    existing = store.snapshot()
+    if not reset and not all(existing.read(name).isEmpty() for name in existing.tables):
+        raise ValueError(f"{store.location} is already loaded; ask for a reset to start it afresh")
+    create_star(store, reset)
+    return store
+
+
 def working_copy(spark: SparkSession, source: str, target: str | None, share_files: bool = True) -> TableStore:
     """The warehouse at ``target``. If there is none yet, it starts as a copy of the one at ``source``.
 
@@ -62,32 +73,24 @@ def compact(store: TableStore) -> None:
 
 
 def merge_recent_parts(transaction: Transaction, max_parts: int = MAX_PARTS) -> None:
-    """Merge the newest parts of each table that has more than ``max_parts``, as a stream soon leaves.
-
-    An older part joins in only if it is no larger than the newer ones together. So the bulk of a
-    table stays where it is, and a row is rewritten about once each time its part doubles.
-    """
-
-    def merge(name: str) -> None:
-        kept = list(transaction.parts(name))
-        sizes = {part: Folder(transaction.spark, part).size() for part in kept}
-        merged = [kept.pop(), kept.pop()]
-        while kept and sizes[kept[-1]] <= sum(sizes[part] for part in merged):
-            merged.append(kept.pop())
-        rows = transaction.read_parts(name, merged)
-        transaction.link(name, rows.schema, kept)
-        transaction.append(name, in_sorted_ranges(rows, rows.columns[:1]))
-
+    """Merge the newest parts of each table that has more than ``max_parts``, as a stream soon leaves."""
     crowded = [name for name in transaction.tables if len(transaction.parts(name)) > max_parts]
-    run_together(transaction.spark, [partial(merge, name) for name in crowded])
+    run_together(transaction.spark, [partial(merge_newest_parts, transaction, name) for name in crowded])
 
 
-def export_star(star: Star, folder: str, file_format: str = "parquet") -> Star:
-    """Write the dimensions and then the facts as ``<folder>/<table>.<format>``, and read them back."""
+def export_star(star: Star, location: str, file_format: str = "parquet") -> Star:
+    """Write the dimensions and then the facts as ``<location>/v<n>/<table>.<format>``, and read them back.
+
+    Each export takes the next number, so that none disturbs the readers of an earlier one, and gets a
+    ``_SUCCESS`` file once all its tables are written.
+    """
     spark = star[FACTS].sparkSession
-    targets = {table: FileSource(f"{folder}/{table.name}.{file_format}", file_format) for table in STAR_TABLES}
+    exports = Folder(spark, location)
+    folder = Folder(spark, next(f"{exports.uri}/v{number}" for number in count(1) if not exports.exists(f"v{number}")))
+    targets = {table: FileSource(f"{folder.uri}/{table.name}.{file_format}", file_format) for table in STAR_TABLES}
     run_together(spark, [partial(targets[dimension].write, star[dimension]) for dimension in DIMENSIONS])
     targets[FACTS].write(star[FACTS])
+    folder.create_text("_SUCCESS", "")
     return {table: target.read(spark, table) for table, target in targets.items()}
 
 

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.keys import rows_to_insert
+from tillhouse.operators.ranking import in_sorted_ranges
 from tillhouse.operators.totals import add_totals
 from tillhouse.schemas import FACTS, STAR_TABLES, Star, Table
 from tillhouse.sources.datasets import table_location
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 
+# A table of totals is folded once it has more parts than this.
+MAX_INCREMENTS = 8
+
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The warehouse at a location: a table store's newest version, or a data folder's six tables."""
@@ -44,7 +49,8 @@ def insert_new_keys(
     An existing table takes only its own columns, so ``order_by`` may name others.
     """
     stored = transaction.read(table, if_missing=incoming.schema)
-    return transaction.append(table, rows_to_insert(stored, incoming, key, order_by).select(stored.columns))
+    new_rows = rows_to_insert(stored, incoming, key, order_by).select(stored.columns)
+    return transaction.append(table, new_rows.sortWithinPartitions(key))
 
 
 def stored_and_new(snapshot: Snapshot, table: str, rows: DataFrame) -> DataFrame:
@@ -53,5 +59,31 @@ def stored_and_new(snapshot: Snapshot, table: str, rows: DataFrame) -> DataFrame
 
 
 def add_to_totals(transaction: Transaction, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add increments to a table of totals per key, and return the whole table."""
-    return transaction.replace(table, add_totals([stored_and_new(transaction, table, increments)], keys))
+    """Append the increments' sums per key to a table of totals, and return them. Read it with ``read_totals``."""
+    if len(transaction.parts(table)) >= MAX_INCREMENTS:
+        merge_newest_parts(transaction, table, summed_by=keys)
+    return transaction.append(table, add_totals([increments], keys).sortWithinPartitions(*keys))
+
+
+def read_totals(snapshot: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a table that ``add_to_totals`` keeps."""
+    return add_totals([snapshot.read(table)], keys)
+
+
+def merge_newest_parts(transaction: Transaction, table: str, summed_by: Sequence[str] = ()) -> None:
+    """Rewrite a table's newest parts as one, sorted by its first column or summed by the given keys.
+
+    An older part joins in only if it is no larger than the newer ones together. So the bulk of a
+    table stays where it is, and a row is rewritten about once each time its part doubles.
+    """
+    kept = list(transaction.parts(table))
+    sizes = {part: Folder(transaction.spark, part).size() for part in kept}
+    merged = [kept.pop(), kept.pop()]
+    while kept and sizes[kept[-1]] <= sum(sizes[part] for part in merged):
+        merged.append(kept.pop())
+    rows = transaction.read_parts(table, merged)
+    transaction.link(table, rows.schema, kept)
+    if summed_by:
+        transaction.append(table, add_totals([rows], summed_by).orderBy(*summed_by))
+    else:
+        transaction.append(table, in_sorted_ranges(rows, rows.columns[:1]))
