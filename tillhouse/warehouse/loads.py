@@ -73,7 +73,8 @@ def load_in_pages(
 
     while (first := pending(store.snapshot()).agg(F.min(position)).first()[0]) is not None:
         with store.transaction() as transaction:
-            page = pending(transaction).filter(position <= min(first + page_length - 1, HIGHEST_ID))
+            page_limit = min((first // page_length + 1) * page_length - 1, HIGHEST_ID)
+            page = pending(transaction).filter(position <= page_limit)
             page_end = page.agg(F.max(position)).first()[0]
             load(transaction, screen_transactions(page.filter(position <= page_end), products, rules), rules.min_year)
             transaction.marks[_LOADED_TO] = page_end
