@@ -13,7 +13,7 @@ ITEM = prose(99, 30)
 
 
 def data_folder(spark, folder, texts: list[tuple]) -> str:
-    records = [(key, text, None if key == 2 else "xx", None, text and len(text)) for key, text in texts]
+    records = [(key, text, None if key == 2 else "xx", None, len(text or "")) for key, text in texts]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, records), "row", "spans", "lang_pred", "token_ids")
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(str(folder / "benchmark.parquet"))

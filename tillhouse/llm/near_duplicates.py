@@ -7,7 +7,8 @@ threshold, and a class is a connected group of links. No step lists the pairs of
 2. Each node is compared with one pivot of each of its band buckets, which connects nearly all of a
    large group of near copies at linear cost.
 3. Buckets that still hold several groups are cut into tiles of bounded size. A tile compares
-   whatever is not yet connected, and returns only the links that connect something new.
+   whatever is not yet connected, and returns only the links that connect something new. Texts that
+   crowd a bucket merely because they share a passage are ruled out before that.
 """
 
 import math
@@ -134,7 +135,7 @@ def _classes_of_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity
         return _verified_links(tiles, docs, nodes, similarity, scratch)
 
     groups = groups_by_links(links_within(_pivot_tiles(members, similarity, scratch)), "node")
-    further = scratch.materialize(links_within(_remaining_tiles(members, groups, similarity, scratch)))
+    further = scratch.materialize(links_within(_remaining_tiles(members, groups, nodes, similarity, scratch)))
     if not further.isEmpty():
         groups = groups_by_links(groups.toDF("high", "low").unionByName(further), "node")
 
@@ -155,13 +156,19 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each band bucket that has several, with the bucket's lowest node as its ``pivot``."""
-    width = similarity.band_slots * _SLOT_BYTES
-    buckets = [F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(similarity.bands)]
-    banded = nodes.select("node", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    buckets = _signature_keys(similarity.bands, similarity.band_slots)
+    banded = nodes.select("node", "size", F.posexplode(buckets).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     return join_lookup(banded, shared.filter(F.col("members") > 1), ["bucket"])
 
 
+def _signature_keys(parts: int, part_slots: int) -> Column:
+    """A hash of each part of a signature and of its place."""
+    width = part_slots * _SLOT_BYTES
+    starts = F.sequence(F.lit(1), F.lit(parts * width), F.lit(width))
+    return F.transform(starts, lambda start: F.xxhash64(start, F.col("signature").substr(start, F.lit(width))))
+
+
 def _blocks(size: Column, similarity: Similarity) -> Column:
     return F.ceil(size / similarity.block_bytes)
 
@@ -188,7 +195,9 @@ def _pivot_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -
     return targets.unionByName(tile_rows(pivots, _every_block("blocks"), "pivot", probes=True))
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _remaining_tiles(
+    members: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """Tiles in which the nodes outside a bucket's heaviest group probe all of its nodes.
 
     Every pair of a bucket that is not yet connected has a node outside that group. Pivots have met
@@ -196,15 +205,10 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, similarity: Similari
     """
     others = members.filter((F.col("members") > 2) & (F.col("node") != F.col("pivot")))
     others = scratch.materialize(_with_groups(others, groups))
-    weights = others.groupBy("bucket", "group_id").agg(F.sum("size").alias("size"))
-    top = F.max(F.struct("size", "group_id")).alias("top")
-    buckets = weights.groupBy("bucket").agg(F.sum("size").alias("all"), top)
-    mixed = buckets.filter(F.col("all") > F.col("top.size")).select(
-        "bucket",
-        F.col("top.group_id").alias("heaviest"),
-        _blocks(F.col("all") - F.col("top.size"), similarity).alias("probe_blocks"),
-        _blocks(F.col("all"), similarity).alias("target_blocks"),
-    )
+    mixed = scratch.materialize(_mixed_buckets(others, similarity))
+    if not (crowded := mixed.filter(F.col("probe_blocks") > 1).select("bucket")).isEmpty():
+        others = scratch.materialize(_without_loners(others, crowded, nodes, similarity))
+        mixed = _mixed_buckets(others, similarity)
     placed = join_lookup(others, mixed, ["bucket"])
 
     def tile_rows(rows: DataFrame, probe_block: Column, target_block: Column, is_target: bool) -> DataFrame:
@@ -219,6 +223,33 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, similarity: Similari
     return targets.unionByName(visitors).select(_TILE_COLUMNS)
 
 
+def _mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets with several groups: their ``heaviest`` group, and the blocks that probes and targets need."""
+    weights = members.groupBy("bucket", "group_id").agg(F.sum("size").alias("size"))
+    top = F.max(F.struct("size", "group_id")).alias("top")
+    buckets = weights.groupBy("bucket").agg(F.sum("size").alias("all"), top)
+    return buckets.filter(F.col("all") > F.col("top.size")).select(
+        "bucket",
+        F.col("top.group_id").alias("heaviest"),
+        _blocks(F.col("all") - F.col("top.size"), similarity).alias("probe_blocks"),
+        _blocks(F.col("all"), similarity).alias("target_blocks"),
+    )
+
+
+def _without_loners(members: DataFrame, crowded: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowded buckets the nodes that share too few slots with all other groups there together.
+
+    Such a node cannot share enough with any single one, so this linear step loses no plausible pair.
+    """
+    crowd = join_lookup(members, crowded, ["bucket"], "left_semi")
+    signed = crowd.select("node", "group_id").distinct().join(nodes, "node")
+    slots = signed.select("node", "group_id", F.explode(_signature_keys(similarity.slots, 1)).alias("value"))
+    shared = slots.groupBy("value").agg((F.min("group_id") < F.max("group_id")).alias("is_shared")).filter("is_shared")
+    agreements = join_lookup(slots, shared, ["value"], "left_semi").groupBy("node").count()
+    sociable = crowd.join(agreements.filter(F.col("count") >= similarity.plausible_agreement), "node", "left_semi")
+    return join_lookup(members, crowded, ["bucket"], "left_anti").unionByName(sociable)
+
+
 def _verified_links(
     tiles: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
