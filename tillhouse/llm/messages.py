@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_bounds
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_session
 
 MESSAGE_SCHEMA = "shard long, sender long, body binary, amount double, kind string"
 _ARROW_SCHEMA = pa.schema({"shard": "int64", "sender": "int64", "body": "binary", "amount": "double", "kind": "string"})
@@ -61,7 +61,7 @@ def open_mail(rows: pa.Table) -> Mail:
 
 def deliver(messages: DataFrame, handle: Callable[[int, Mail], Iterable[Message]]) -> DataFrame:
     """Bring each shard's messages together, and return those that ``handle`` sends in turn."""
-    ship_library(messages.sparkSession)
+    prepare_session(messages.sparkSession)
 
     def run(rows: pa.Table) -> pa.Table:
         return pa.table(to_columns(handle(rows["shard"][0].as_py(), open_mail(rows))), schema=_ARROW_SCHEMA)

@@ -26,11 +26,22 @@ SLICE_BYTES = 2 << 20
 DIGEST = ["digest_high", "digest_low"]
 _BYTES_PER_ROW = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 
 _contexts_with_library = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for the tasks. Unless it has its own limit, Arrow batches are kept small.
+
+    Both the executor and its Python worker hold several copies of a batch, outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
     context, root = spark.sparkContext, Path(tillhouse.__file__).parent
     if context in _contexts_with_library or not root.is_dir():
@@ -52,7 +63,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str) -> DataFrame:
     """Run ``task`` on each partition's Arrow batches. It yields lists of columns, which get the schema's types."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +109,7 @@ def text_function(
     spark: SparkSession, start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function. Each task calls ``start_task`` for a function from a slice of texts to their results."""
-    ship_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf(result_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
