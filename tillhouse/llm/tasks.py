@@ -21,8 +21,8 @@ from tillhouse.llm.arrays import run_bounds, slices
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import new_location
 
-# Working arrays take some tens of bytes per byte of text, so a slice needs well under 100 MB.
-SLICE_BYTES = 2 << 20
+# Working arrays take some tens of bytes per byte of text, so a slice needs about 30 MB.
+SLICE_BYTES = 1 << 20
 DIGEST = ["digest_high", "digest_low"]
 _BYTES_PER_ROW = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,10 +67,10 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(batches):
-            if len(columns[0]):
-                yield pa.record_batch(columns, schema=layout)
-        pa.default_memory_pool().release_unused()
+        with returning_memory():
+            for columns in task(batches):
+                if len(columns[0]):
+                    yield pa.record_batch(columns, schema=layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -86,7 +86,7 @@ def map_texts(
     return map_batches(rows, run, schema)
 
 
-def gathered(rows: DataFrame, keys: Sequence[str], *then_by: str) -> DataFrame:
+def gathered(rows: DataFrame, keys: Sequence[str], *then_by: Column | str) -> DataFrame:
     """The rows, shuffled and sorted so that those with equal keys follow each other."""
     return rows.repartition(*keys).sortWithinPartitions(*keys, *then_by)
 
@@ -113,11 +113,11 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start_task()
-        for texts in batches:
-            yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
-        del compute
-        pa.default_memory_pool().release_unused()
+        with returning_memory():
+            compute = start_task()
+            for texts in batches:
+                yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+            del compute
 
     return lambda text: on_texts(whole_text(text))
 
@@ -132,6 +132,14 @@ def text_digest() -> list[Column]:
     return [F.xxhash64(F.lit(seed), whole_text()).alias(name) for seed, name in enumerate(DIGEST)]
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow and numpy share one heap in a worker, and give its free pages back when a task ends."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, for steps that write their results."""

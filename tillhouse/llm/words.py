@@ -76,7 +76,7 @@ class WordMemo:
     Frequent words come early, so they are the ones that stay.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 24 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 10 << 20):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.large_string())
         self._results = compute(self._words)
