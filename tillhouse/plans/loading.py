@@ -79,11 +79,11 @@ class LoadPlan:
 
     def rejects(self) -> DataFrame:
         """The transactions that add no fact, as they came, with their reason. Needs ``WRITTEN_DETAILS``."""
-        # The losers are found among the ids alone, so the long texts of loaded lines need not be shuffled.
+        # Unusable lines need no join. The others' losers are found among the ids alone, and may be broadcast.
         losers = self._usable.select("line_id").join(self.loaded_lines, "line_id", "left_anti")
         reason = F.when(F.col("lacks_a_key"), MISSING_DIMENSION).otherwise(DUPLICATE_ORDER).alias("reject_reason")
         lacking = self._lacking_a_key.distinct().withColumn("lacks_a_key", F.lit(True))
-        reasons = self._scratch.materialize(losers.join(lacking, "line_id", "left").select("line_id", reason))
+        reasons = losers.join(lacking, "line_id", "left").select("line_id", reason)
         refused = self._usable.drop("reject_reason").join(reasons, "line_id")
         unusable = self._lines.filter(F.isnotnull("reject_reason"))
         return unusable.unionByName(refused).select(*original_columns(), "reject_reason")
