@@ -163,7 +163,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int) ->
                         yield shard.best(block["vec_id"].to_numpy(), _matrix(block["embedding"]), k, block["leaves"])
 
     schema = "vec_id long, embedding array<double>, shard long, leaves array<int>"
-    probes = map_batches(queries.select("vec_id", "embedding"), route, schema).withColumn("is_query", F.lit(True))
+    # Walking the tree is costly per byte, so the queries are spread whatever adaptive execution makes of their size.
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    queries = queries.select("vec_id", "embedding").repartition(partitions, "vec_id")
+    probes = map_batches(queries, route, schema).withColumn("is_query", F.lit(True))
     both = index.rows.withColumn("is_query", F.lit(False)).unionByName(probes, allowMissingColumns=True)
     return _top(map_batches(gathered(both, ["shard"], "is_query"), scan, _Shard.FOUND), k)
 
