@@ -6,7 +6,7 @@ distribution over the vocabulary and one unknown word.
 
 Pair shards hold the seating of the context restaurants. Word shards hold each context's totals and the
 seating of the parent. In a Gibbs sweep, pair shards reseat their dishes and report table counts, and word
-shards reseat the parent and answer with new rates. No task and no driver holds a whole restaurant.
+shards reseat the parent and answer with new rates. No machine ever holds a whole restaurant.
 """
 
 import math
