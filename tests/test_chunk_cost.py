@@ -8,6 +8,8 @@ from tests.support import frame, rows, settings
 from tillhouse.schemas import CUSTOMER_DIM, FACTS, FEED, MASTER_DATA, REJECTS
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import loads, summaries
+from tillhouse.streaming.replay import Replay, run_replays
+from tillhouse.streaming.sinks import start_appending
 from tillhouse.warehouse.tables import MAX_INCREMENTS, add_to_totals, read_totals
 
 # Hadoop counts the bytes of ordinary reads only.
@@ -46,6 +48,21 @@ def test_a_chunk_with_late_orders_reads_and_writes_as_much_against_a_tenfold_his
         assert 0 < large < 1.5 * small
 
 
+def test_a_restarted_stream_reuses_the_code_compiled_for_earlier_chunks(spark, tmp_path):
+    lines = [(n, datetime(2020, 6, 1), str(n), "06/01/20", "1", "1", "Ada", "F", 1) for n in range(3)]
+    replay = Replay(frame(spark, FEED, lines), FEED, str(tmp_path / "replay"), "feed_pos")
+    compilations = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics").METRIC_COMPILATION_TIME()
+    compiled = []
+
+    def work_off() -> None:
+        doubled = replay.stream(spark).selectExpr("2 * quantity_ordered AS doubled")
+        start_appending(doubled, str(tmp_path / "doubled")).awaitTermination()
+        compiled.append(compilations.getCount())
+
+    run_replays([replay], work_off)
+    assert compiled == [compiled[0]] * 3
+
+
 def test_increments_are_folded_and_add_up(spark):
     store, chunks = TableStore(spark), MAX_INCREMENTS + 2
     for chunk in range(chunks):

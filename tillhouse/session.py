@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each start of a stream would otherwise get a class loader of its own, and compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One chunk of a streaming load generates more classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
