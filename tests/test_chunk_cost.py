@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
-from tillhouse.schemas import CUSTOMER_DIM, FACTS, FEED, MASTER_DATA, REJECTS
+from tillhouse.plans.cleaning import conform
+from tillhouse.schemas import CUSTOMER_DIM, FACTS, FEED, MASTER_CHANGES, MASTER_DATA, REJECTS
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import loads, summaries
 from tillhouse.streaming.replay import Replay, run_replays
@@ -63,6 +64,19 @@ def test_a_restarted_stream_reuses_the_code_compiled_for_earlier_chunks(spark, t
     assert compiled == [compiled[0]] * 3
 
 
+def test_screening_as_recorded_builds_the_product_list_once_for_an_unchanged_master(spark, tmp_path):
+    location = str(tmp_path / "master")
+    frame(spark, MASTER_DATA, [("1", "Cable", "5$", 1, "Acme", 1, "Depot")]).write.parquet(location)
+    screener = loads.against_master_as_recorded(
+        lambda: spark.read.parquet(location), lambda: frame(spark, MASTER_CHANGES, [])
+    )
+    lines = conform(frame(spark, FEED, [(1, datetime(2020, 6, 1), "1", "06/01/20", "1", "1", "Ada", "F", 2)]))
+    first, second = screener(lines), screener(lines)
+    assert set(first.inputFiles()) == set(second.inputFiles())
+    assert not set(second.inputFiles()) & set(spark.read.parquet(location).inputFiles())
+    assert rows(second.select("sales_amount")) == [(10,)]
+
+
 def test_increments_are_folded_and_add_up(spark):
     store, chunks = TableStore(spark), MAX_INCREMENTS + 2
     for chunk in range(chunks):

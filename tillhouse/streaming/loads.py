@@ -30,22 +30,9 @@ Summary = Callable[[Transaction, DataFrame], None]
 
 
 def against_current_master(read_master: Callable[[], DataFrame]) -> Screener:
-    """Screen against the master data as it is when the chunk loads, so an edit reaches later orders.
-
-    Master files become a sorted product list, which is built again only when they have changed.
-    """
-    products, listed_version = None, None
-
-    def screen_chunk(lines: DataFrame) -> DataFrame:
-        nonlocal products, listed_version
-        master = read_master()
-        if (version := files_version(master)) is None:
-            return screen(lines, product_list(narrowed_to_chunk(master, lines)))
-        if version != listed_version:
-            products, listed_version = materialize(product_list(master).sortWithinPartitions("product_id")), version
-        return screen(lines, stored_rows(products, lines, "product_id"))
-
-    return screen_chunk
+    """Screen against the master data as it is when the chunk loads, so an edit reaches later orders."""
+    products_of = _product_lookup(read_master)
+    return lambda lines: screen(lines, products_of(lines))
 
 
 def against_master_source(spark: SparkSession, master: Source) -> Screener:
@@ -57,10 +44,10 @@ def against_master_source(spark: SparkSession, master: Source) -> Screener:
 
 def against_master_as_recorded(read_master: Callable[[], DataFrame], read_changes: Callable[[], DataFrame]) -> Screener:
     """Screen each line against the product version of its ``recorded_at``. The log is read anew per chunk."""
+    products_of = _product_lookup(read_master)
 
     def screen_chunk(lines: DataFrame) -> DataFrame:
-        master, changes = narrowed_to_chunk(read_master(), lines), narrowed_to_chunk(read_changes(), lines)
-        return screen_as_recorded(lines, product_list(master), change_log(changes))
+        return screen_as_recorded(lines, products_of(lines), change_log(narrowed_to_chunk(read_changes(), lines)))
 
     return screen_chunk
 
@@ -92,3 +79,22 @@ def start_load(
 ) -> StreamingQuery:
     """Load a stream of raw transactions into the warehouse, resuming where an earlier run stopped."""
     return start_commits(feed, store, LOAD_STREAM, chunk_loader(screener, summaries, rules, load), interval)
+
+
+def _product_lookup(read_master: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A function from a chunk's conformed lines to the part of the current product list that they may need.
+
+    Master files become a sorted product list, which is built again only when they have changed.
+    """
+    products, listed_version = None, None
+
+    def products_of(lines: DataFrame) -> DataFrame:
+        nonlocal products, listed_version
+        master = read_master()
+        if (version := files_version(master)) is None:
+            return product_list(narrowed_to_chunk(master, lines))
+        if version != listed_version:
+            products, listed_version = materialize(product_list(master).sortWithinPartitions("product_id")), version
+        return stored_rows(products, lines, "product_id")
+
+    return products_of
