@@ -122,3 +122,17 @@ def test_empty_tables(spark, model):
     assert rows(score_documents(documents(spark, []), model)) == []
     untrained = train_language_model(documents(spark, []), burn_in=0, samples=1)
     assert rows(score_documents(documents(spark, ["two words"]), untrained)) == [(0, 3, 0, 0.0, 0.0, 1.0)]
+
+
+@pytest.mark.parametrize("length", [0, 1, 51, 52, 3000])
+def test_short_and_long_messages_keep_their_values_and_types(length):
+    chance = np.random.default_rng(length)
+    keys = chance.integers(0, 2**64, length, np.uint64)
+    arrays = [np.sort(keys), chance.geometric(0.5, length), keys, chance.random(length, np.float32), np.ones(length)]
+    arrays.append(keys[:0])
+    for sent, received in zip(arrays, unpack(pack(arrays)), strict=True):
+        assert received.dtype == sent.dtype and received.tolist() == sent.tolist() and received.flags.writeable
+
+
+def test_a_message_about_one_word_has_no_compression_overhead():
+    assert len(pack([np.array([2**63], np.uint64), np.array([3])]).partition(b"\n")[2]) == 9

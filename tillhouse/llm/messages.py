@@ -20,6 +20,8 @@ from tillhouse.llm.tasks import prepare_session
 
 MESSAGE_SCHEMA = "shard long, sender long, body binary, amount double, kind string"
 _ARROW_SCHEMA = pa.schema({"shard": "int64", "sender": "int64", "body": "binary", "amount": "double", "kind": "string"})
+# Up to this many values, compression saves few bytes or none, and takes most of a message's time.
+_SHORT_MESSAGE = 256
 
 
 class Message(NamedTuple):
@@ -92,33 +94,48 @@ def totals(messages: DataFrame) -> list[float]:
 
 
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress one-dimensional arrays of floats or of integers that are not negative.
+    """Serialise one-dimensional arrays of floats or of integers that are not negative.
 
-    Integers are narrowed, and stored as differences if they are sorted. Each byte position is then
-    compressed apart, which separates the bytes that are nearly constant from the random ones.
+    Integers are narrowed. In a long message, sorted ones are stored as differences, and each byte position
+    is compressed apart, which separates the bytes that are nearly constant from the random ones. Many
+    shards send many short messages, which are left plain.
     """
-    layout, planes = [], []
+    is_long = sum(map(len, arrays)) > _SHORT_MESSAGE
+    layout, columns = [], []
     for values in arrays:
         stored, is_sorted = values, False
         if values.dtype.kind != "f":
-            is_sorted = bool((values[1:] >= values[:-1]).all())
+            is_sorted = is_long and bool((values[1:] >= values[:-1]).all())
             stored = np.diff(values, prepend=values.dtype.type(0)) if is_sorted else values
             stored = stored.astype(np.min_scalar_type(stored.max(initial=0)))
         layout.append(f"{values.dtype.str},{stored.dtype.str},{len(values)},{is_sorted:d}")
-        planes.extend(np.ascontiguousarray(stored).view(np.uint8).reshape(-1, stored.itemsize).T)
-    packer = zstandard.ZstdCompressor(level=1).compressobj()
-    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([" ".join(layout).encode(), b"\n", *blocks, packer.flush()])
+        columns.append(stored)
+    blocks = _compressed_planes(columns) if is_long else [column.tobytes() for column in columns]
+    return b"".join([" ".join(layout).encode(), b"\n", *blocks])
 
 
 def unpack(body: bytes) -> list[np.ndarray]:
-    layout, _, compressed = body.partition(b"\n")
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(compressed), np.uint8)
-    arrays = []
-    for entry in layout.decode().split():
-        kind, stored_kind, length, is_sorted = entry.split(",")
-        width = np.dtype(stored_kind).itemsize
-        planes, data = np.split(data, [width * int(length)])
-        values = np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(stored_kind).astype(kind)
+    header, _, data = body.partition(b"\n")
+    layout = [entry.split(",") for entry in header.decode().split()]
+    is_long = sum(int(length) for _, _, length, _ in layout) > _SHORT_MESSAGE
+    if is_long:
+        data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+    arrays, start = [], 0
+    for kind, stored_kind, length, is_sorted in layout:
+        stored = np.frombuffer(data, stored_kind, int(length), start)
+        start += stored.nbytes
+        if is_long:
+            stored = stored.view(np.uint8).reshape(stored.itemsize, -1).T.flatten().view(stored_kind)
+        values = stored.astype(kind)
         arrays.append(np.cumsum(values, dtype=kind) if is_sorted == "1" else values)
     return arrays
+
+
+def _compressed_planes(columns: list[np.ndarray]) -> list[bytes]:
+    packer = zstandard.ZstdCompressor(level=1).compressobj()
+    blocks = [
+        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column in columns
+        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
+    ]
+    return [*blocks, packer.flush()]
