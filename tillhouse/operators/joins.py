@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 PAIRS_PER_SLICE = 250_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
     """Join rows, among which one key may dominate, to a table with one row per key.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution spreads a
     hot key over many tasks, but only when both sides come straight from a shuffle. A lookup that
     was just aggregated by the key would skip its shuffle and so pin the hot key to one task.
     Passing the key through a generator hides that partitioning and keeps the join splittable.
+
+    A key may also have a few rows, among which the condition ``where`` chooses.
     """
     splittable = lookup.withColumn(keys[0], F.explode(F.array(keys[0])))
-    return rows.join(splittable, list(keys), how)
+    if where is None:
+        return rows.join(splittable, list(keys), how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = rows.join(splittable.withColumnsRenamed(renamed), [*same_keys, where], how)
+    return joined.select(*keys, *joined.drop(*keys, *renamed.values()).columns)
 
 
 def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.scratch import PACKED, Scratch, materialize
 
 
 def in_sorted_ranges(stored: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -44,6 +44,18 @@ def with_running_totals(
 def with_row_number(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, scratch: Scratch | None = None
 ) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    numbered, _ = with_running_totals(rows, order_by, {name: F.lit(1)}, scratch)
-    return numbered
+    """Number all rows from 1 in the given order.
+
+    Sorted ranges are numbered as they are written down, so the rows are shuffled only once. Given a
+    ``scratch`` folder they go there, and the result lasts only as long as it does.
+    """
+    write_down = scratch.materialize if scratch else materialize
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = write_down(ordered.withColumns(places), **PACKED)
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    shifts, first_number = [0] * (ranges[-1][0] + 1 if ranges else 1), 1
+    for index, first_place, size in ranges:
+        shifts[index] = first_number - first_place
+        first_number += size
+    return ranged.withColumn(name, F.col("_place") + F.get(F.lit(shifts), "_range")).drop(*places)

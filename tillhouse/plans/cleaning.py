@@ -15,6 +15,7 @@ MIN_YEAR = 2000
 
 # Where a conformed line keeps the original text of each parsed column.
 RAW_NAMES = {name: f"{name}_raw" for name in ("order_id", "order_date", "product_id", "customer_id")}
+_IDS = ("order_id", "product_id", "customer_id")
 
 # Which of two conformed lines counts as earlier if their source doesn't number them.
 LINE_ORDER = ("order_id", "product_id", "order_date", "customer_id", "quantity", "customer_name", "gender")
@@ -66,17 +67,32 @@ def conform(transactions: DataFrame, century_pivot: int = CENTURY_PIVOT) -> Data
     )
 
 
+def without_plain_ids(lines: DataFrame) -> DataFrame:
+    """Blank each id's original text where it only repeats the number. ``original_columns`` brings it back."""
+    return lines.withColumns(
+        {
+            RAW_NAMES[name]: F.nullif(RAW_NAMES[name], F.col(name).cast("string"))
+            for name in _IDS
+            if RAW_NAMES[name] in lines.columns
+        }
+    )
+
+
 def original_columns() -> list[Column]:
     """The transaction that a conformed line came from."""
-    return [F.col(RAW_NAMES.get(name, name)).alias(name) for name in TRANSACTIONS.columns]
+    return [_original(name).alias(name) for name in TRANSACTIONS.columns]
 
 
 def assign_feed_positions(
     order_lines: DataFrame, century_pivot: int = CENTURY_PIVOT, scratch: Scratch | None = None
 ) -> DataFrame:
     """Give a ``feed_pos`` to raw lines from a source that has none, in ``LINE_ORDER`` with nulls first."""
-    order = [*LINE_ORDER, *RAW_NAMES.values(), "quantity_ordered"]
-    return with_row_number(conform(order_lines, century_pivot), order, "feed_pos", scratch).select(original_columns())
+    return with_feed_positions(conform(order_lines, century_pivot), scratch).select(original_columns())
+
+
+def with_feed_positions(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """As ``assign_feed_positions``, for lines that are conformed and stay so."""
+    return with_row_number(lines, [*LINE_ORDER, *map(_original, RAW_NAMES), "quantity_ordered"], "feed_pos", scratch)
 
 
 def first_line_per_quantity(lines: DataFrame) -> DataFrame:
@@ -110,17 +126,26 @@ def unmatched(lines: DataFrame, products: DataFrame) -> DataFrame:
     return join_lookup(lines, products.select("product_id").distinct(), ["product_id"], "left_anti")
 
 
-def screen(lines: DataFrame, products: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+def screen(
+    lines: DataFrame, products: DataFrame, keys: tuple[str, ...] = ("product_id",), where: Column | None = None
+) -> DataFrame:
     """Enrich all conformed lines and add ``reject_reason``, which is null for the usable ones.
 
-    ``products`` holds one row for each value of ``keys``.
+    ``products`` holds at most one row with a line's ``keys`` that meets ``where``. The lines travel
+    ``without_plain_ids``.
     """
-    priced = _with_sales(join_lookup(lines, products.withColumn("is_listed", F.lit(True)), keys, "left"))
+    listed = products.withColumn("is_listed", F.lit(True))
+    priced = _with_sales(join_lookup(without_plain_ids(lines), listed, keys, "left", where))
     reasons = [
         F.when(F.isnull(column), reason) for reason, columns in UNUSABLE_WITHOUT.items() for column in columns
     ]
     return priced.withColumn("reject_reason", F.coalesce(*reasons)).drop("is_listed")
 
 
+def _original(name: str) -> Column:
+    written = F.col(RAW_NAMES.get(name, name))
+    return F.coalesce(written, F.col(name).cast("string")) if name in _IDS else written
+
+
 def _with_sales(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sales_amount", whole_dollar_sales("quantity", "price"))

@@ -16,6 +16,9 @@ from tillhouse.sources.filesystem import Folder
 
 # Building dictionaries takes longer than the rest of a write, and pays off only for tables that stay.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+# Write options for tables as large as their source. Intermediate ones also store numbers as differences.
+COMPRESSED = {"compression": "zstd"}
+PACKED = COMPRESSED | {"parquet.writer.version": "v2"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +46,9 @@ def write_and_read(rows: DataFrame, location: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute the rows once, into a table that stays in the shared folder as a checkpoint does."""
-    return write_and_read(rows, new_location(rows.sparkSession, "table"), **_WRITE_OPTIONS)
+    return write_and_read(rows, new_location(rows.sparkSession, "table"), **_WRITE_OPTIONS | options)
 
 
 class Scratch(Folder):
@@ -54,9 +57,9 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_location(spark, "scratch"))
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute the rows once, into a table that can be read until the block ends."""
-        return write_and_read(rows, f"{self.uri}/{uuid.uuid4().hex}", **_WRITE_OPTIONS)
+        return write_and_read(rows, f"{self.uri}/{uuid.uuid4().hex}", **_WRITE_OPTIONS | options)
 
     def close(self) -> None:
         """Remove the tables before the block ends."""

@@ -1,20 +1,22 @@
 """Loading a source that doesn't number its rows, in rising ranges of order ids."""
 
 import math
-from collections.abc import Callable
-from itertools import count, islice
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_id
-from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, assign_feed_positions, conform
-from tillhouse.sources.scratch import Scratch
+from tillhouse.operators.keys import key_range
+from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, with_feed_positions, without_plain_ids
+from tillhouse.sources.scratch import PACKED, Scratch
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.loads import LineLoader, load_lines
 
 _LOADED_TO, _ROWS_TAKEN = "loaded_to_order_id", "unnumbered_rows_taken"
 _DEFAULT_RANGES = 4
+_QUANTILE_ERROR = 0.001
 
 
 def load_in_order_ranges(
@@ -35,25 +37,53 @@ def load_in_order_ranges(
     """
     if range_rows is not None and range_rows < 1:
         raise ValueError(f"range_rows must be at least 1, not {range_rows}")
-    marks, position, order_id = store.snapshot().marks, F.col("feed_pos"), F.col("order_id")
+    marks = store.snapshot().marks
     taken = marks.get(_ROWS_TAKEN, 0)
     if taken:
         number = parse_id("order_id")
         order_lines = order_lines.filter(number > marks[_LOADED_TO] if _LOADED_TO in marks else number.isNotNull())
 
     with Scratch(store.spark) as scratch:
-        numbered = assign_feed_positions(scratch.materialize(order_lines), rules.century_pivot, scratch)
-        lines = scratch.materialize(conform(numbered.withColumn("feed_pos", position + taken), rules.century_pivot))
-        last = taken + lines.count()
+        pending = scratch.materialize(without_plain_ids(conform(order_lines, rules.century_pivot)), **PACKED)
+        last = taken + pending.count()
         range_rows = range_rows or math.ceil(last / _DEFAULT_RANGES)
-        for _ in islice(count(), max_ranges):
-            if taken == last:
-                break
-            rest = lines.filter(position > taken)
-            end_id = rest.filter(position >= min(taken + range_rows, last)).agg(F.min(order_id)).first()[0]
-            end = last if end_id is None else rest.filter(order_id == end_id).agg(F.max(position)).first()[0]
+        reach = last if max_ranges is None else max_ranges * range_rows
+        for lines, end, end_id in islice(_ranges(pending, taken, last, range_rows, reach, scratch), max_ranges):
             with store.transaction() as transaction:
-                load(transaction, screener(rest.filter(position <= end)), rules.min_year)
-                transaction.marks[_ROWS_TAKEN] = taken = end
+                load(transaction, screener(lines), rules.min_year)
+                transaction.marks[_ROWS_TAKEN] = end
                 if end_id is not None:
                     transaction.marks[_LOADED_TO] = end_id
+
+
+def _ranges(
+    pending: DataFrame, taken: int, last: int, range_rows: int, reach: int, scratch: Scratch
+) -> Iterator[tuple[DataFrame, int, int | None]]:
+    """Each range's lines, numbered on from ``taken`` up to ``last``, with its last position and order id.
+
+    About ``reach`` lines are sorted at a time, so a run that ends early doesn't sort what it leaves to the next.
+    """
+    position, order_id, sorted_to, end_id = F.col("feed_pos"), F.col("order_id"), taken, None
+    while taken < last:
+        full_at = min(taken + range_rows, last)
+        if sorted_to < full_at:
+            rest = pending if end_id is None else pending.filter(order_id > end_id)
+            lowest = rest if taken + reach >= last else _lowest_orders(rest, reach)
+            numbered = with_feed_positions(lowest, scratch).withColumn("feed_pos", position + taken)
+            sorted_to = taken + numbered.count()
+        lines = numbered if end_id is None else numbered.filter(order_id > end_id)
+        end_id = lines.filter(position >= full_at).agg(F.min(order_id)).first()[0]
+        if end_id is None:
+            yield lines, last, None
+            return
+        taken = lines.filter(order_id == end_id).agg(F.max(position)).first()[0]
+        yield lines.filter(order_id.isNull() | (order_id <= end_id)), taken, end_id
+
+
+def _lowest_orders(lines: DataFrame, rows: int) -> DataFrame:
+    """The lines without an order id, and at least ``rows`` further ones: all those of the lowest orders."""
+    share = (rows + 1) / max(key_range(lines, "order_id").rows, 1) + 2 * _QUANTILE_ERROR
+    if share >= 1:
+        return lines
+    (highest,) = lines.approxQuantile("order_id", [share], _QUANTILE_ERROR)
+    return lines.filter(F.isnull("order_id") | (F.col("order_id").cast("double") <= highest))
