@@ -1,15 +1,17 @@
 """Product master data: one row per product, and its changes over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_id, parse_price, parse_price_in_cents
-from tillhouse.operators.keys import first_per_key, narrow_to_batch
+from tillhouse.operators.keys import broadcast_if_few, first_per_key, narrow_to_batch
 from tillhouse.operators.timeline import with_previous, with_succession, with_version_as_of
 from tillhouse.plans.cleaning import screen
 
 # Among the master rows of one product, the lowest by these columns is used.
 PRECEDENCE = ("supplier_id", "store_id", "price_raw", "product_name", "supplier_name", "store_name")
+# The most changes of one product with which each of its lines is compared.
+FEW_CHANGES = 64
 
 
 def conform_master(master: DataFrame) -> DataFrame:
@@ -101,7 +103,33 @@ def price_history(products: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def screen_as_recorded(lines: DataFrame, products: DataFrame, log: DataFrame) -> DataFrame:
-    """Screen each conformed line against the version of its product that held at ``recorded_at``."""
+    """Screen each conformed line against the version of its product that held at ``recorded_at``.
+
+    A line meets all versions of its product in one join. Only the lines of a product with more than
+    ``FEW_CHANGES`` take the longer way over a timeline, so that no line is compared with more than that.
+    """
+    volatile = log.groupBy("product_id").count().filter(F.col("count") > FEW_CHANGES).select("product_id")
+    if not (count := volatile.count()):
+        return _screen_by_periods(lines, products, log)
+
+    def share(how: str) -> list[DataFrame]:
+        return [rows.join(broadcast_if_few(volatile, count), "product_id", how) for rows in (lines, products, log)]
+
+    return _screen_by_periods(*share("left_anti")).unionByName(_screen_by_timeline(*share("left_semi")))
+
+
+def _screen_by_periods(lines: DataFrame, products: DataFrame, log: DataFrame) -> DataFrame:
+    in_turn = Window.partitionBy("product_id").orderBy("changed_at", "change_id")
+    ends = {"replaced_at": F.lead("changed_at").over(in_turn), "is_last": F.isnull(F.lead("change_id").over(in_turn))}
+    periods = as_first_versions(products).unionByName(log).withColumns(ends).filter(~F.col("is_removed"))
+    time = F.col("recorded_at")
+    has_begun = F.isnull("changed_at") | (time >= F.col("changed_at"))
+    holds = has_begun & (F.col("is_last") | (time < F.col("replaced_at")))
+    in_force = F.when(time.isNull(), F.isnull("change_id")).otherwise(holds)
+    return screen(lines, periods, where=in_force).drop("change_id", "changed_at", "is_removed", *ends)
+
+
+def _screen_by_timeline(lines: DataFrame, products: DataFrame, log: DataFrame) -> DataFrame:
     dated = with_version_as_of(lines, log, "product_id", "recorded_at", "changed_at", "change_id")
     versions = as_first_versions(products).unionByName(log).filter(~F.col("is_removed"))
     # A first version has no change id, and null would match nothing in a join.
