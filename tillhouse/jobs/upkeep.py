@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import Scratch, materialize, new_location
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.catalog import catalog_figures, publish_catalog
 from tillhouse.warehouse.inspection import describe_star, table_checksums
-from tillhouse.warehouse.loads import load_transactions
+from tillhouse.warehouse.loads import load_side_by_side, load_transactions
 from tillhouse.warehouse.maintenance import compact, create_empty_star, create_star, export_star, working_copy
 from tillhouse.warehouse.tables import read_star, star_of
 
@@ -90,10 +90,10 @@ def diff_rebuilt_warehouse(
     feed, products = read_feed(spark, data_dir), read_products(spark, data_dir)
     rebuilt = create_empty_star(spark, rebuild)
     current_products = changed_product_list(products, read_change_log(spark, data_dir))
-    loads = [partial(load_transactions, rebuilt, feed, current_products)]
     if live is None:
         original = TableStore(spark)
         live = original.location
-        loads.append(partial(load_transactions, original, feed, products))
-    run_together(spark, loads)
+        load_side_by_side({original: products, rebuilt: current_products}, feed)
+    else:
+        load_transactions(rebuilt, feed, current_products)
     return repairs.differences(read_star(spark, live, *DIMENSIONS), star_of(rebuilt.snapshot()))

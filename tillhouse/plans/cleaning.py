@@ -1,6 +1,8 @@
 """From raw transactions to typed, priced and screened order lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tillhouse.functions.parsing import CENTURY_PIVOT, parse_id, parse_order_dat
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import with_row_number
 from tillhouse.schemas import TRANSACTIONS
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import PACKED, Scratch
 
 MIN_YEAR = 2000
 
@@ -135,11 +137,34 @@ def screen(
     ``without_plain_ids``.
     """
     listed = products.withColumn("is_listed", F.lit(True))
-    priced = _with_sales(join_lookup(without_plain_ids(lines), listed, keys, "left", where))
+    return _with_verdict(join_lookup(without_plain_ids(lines), listed, keys, "left", where))
+
+
+def screen_against_each(lines: DataFrame, product_lists: Sequence[DataFrame], scratch: Scratch) -> list[DataFrame]:
+    """What ``screen`` gives for each of several product lists, with a ``line_id``.
+
+    The lines are joined and written to ``scratch`` once for all of them.
+    """
+    names = [f"_product_{index}" for index in range(len(product_lists))]
+    nested = [
+        products.select("product_id", F.struct(*products.drop("product_id").columns).alias(name))
+        for name, products in zip(names, product_lists, strict=True)
+    ]
+    all_lists = reduce(lambda left, right: left.join(right, "product_id", "full"), nested)
+    joined = join_lookup(without_plain_ids(lines), all_lists, ["product_id"], "left")
+    written = scratch.materialize(joined.withColumn("line_id", F.monotonically_increasing_id()), **PACKED)
+    own_columns = written.drop(*names).columns
+    return [
+        _with_verdict(written.select(*own_columns, f"{name}.*", F.when(F.isnotnull(name), True).alias("is_listed")))
+        for name in names
+    ]
+
+
+def _with_verdict(joined: DataFrame) -> DataFrame:
     reasons = [
         F.when(F.isnull(column), reason) for reason, columns in UNUSABLE_WITHOUT.items() for column in columns
     ]
-    return priced.withColumn("reject_reason", F.coalesce(*reasons)).drop("is_listed")
+    return _with_sales(joined).withColumn("reject_reason", F.coalesce(*reasons)).drop("is_listed")
 
 
 def _original(name: str) -> Column:

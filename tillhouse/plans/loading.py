@@ -42,7 +42,8 @@ class LoadPlan:
     The lines are parsed and joined once and written to ``scratch``. That also fixes their
     ``line_id``, which tells identical copies apart, even if an executor is lost later. To keep that
     table narrow, a line holds only its fact and the columns named in ``details`` and ``fact_details``,
-    and a loaded line only its fact and the latter.
+    and a loaded line only its fact and the latter. ``is_written`` says that the lines are read from such
+    a table already, as those of ``screen_against_each`` are.
     """
 
     def __init__(
@@ -53,20 +54,17 @@ class LoadPlan:
         min_year: int = MIN_YEAR,
         details: Sequence[str] = (),
         fact_details: Sequence[str] = (),
+        is_written: bool = False,
     ):
         self._scratch = scratch
         self._fact_columns = [*FACTS.columns, *fact_details]
-        self._lines = scratch.materialize(
-            lines.select(
-                *self._fact_columns,
-                *details,
-                "feed_pos",
-                "reject_reason",
-                F.when(F.isnull("reject_reason"), dimensions.misfit_bits(min_year)).otherwise(0).alias("misfits"),
-                F.monotonically_increasing_id().alias("line_id"),
-            ),
-            **PACKED,
-        )
+        misfits = F.when(F.isnull("reject_reason"), dimensions.misfit_bits(min_year)).otherwise(0).alias("misfits")
+        kept = [*self._fact_columns, *details, "feed_pos", "reject_reason", misfits]
+        if is_written:
+            self._lines = lines.select(*kept, "line_id")
+        else:
+            numbered = lines.select(*kept, F.monotonically_increasing_id().alias("line_id"))
+            self._lines = scratch.materialize(numbered, **PACKED)
         self._usable = self._lines.filter(F.isnull("reject_reason"))
         self._usable_rows, self._stored = _within_reach(stored, self._usable) if stored else (None, None)
         self._entries = scratch.materialize(self._first_entries())

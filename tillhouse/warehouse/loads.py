@@ -1,15 +1,15 @@
 """Loading screened order lines into a warehouse."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.parallel import Result, run_together, use_all_cores
-from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, MIN_YEAR, DateRules, conform, screen
+from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, MIN_YEAR, DateRules, conform, screen, screen_against_each
 from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan
-from tillhouse.schemas import DIMENSIONS, FACTS, HIGHEST_ID, REJECTS, STAR_TABLES, Dimension
+from tillhouse.schemas import DIMENSIONS, FACTS, HIGHEST_ID, REJECTS, STAR_TABLES, TRANSACTIONS, Dimension
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.warehouse.tables import star_of
@@ -30,10 +30,11 @@ def load_lines(
     lines: DataFrame,
     min_year: int = MIN_YEAR,
     append: Callable[[str, DataFrame], DataFrame] | None = None,
+    is_written: bool = False,
 ) -> DataFrame:
     """Append the new dimension rows, facts and rejects of screened lines. Returns the new facts."""
     with Scratch(transaction.spark) as scratch:
-        plan = plan_load(transaction, lines, scratch, min_year)
+        plan = plan_load(transaction, lines, scratch, min_year, is_written=is_written)
         return write_load(transaction.spark, plan, append or transaction.append)
 
 
@@ -49,6 +50,22 @@ def load_transactions(
         return load(transaction, screen_transactions(transactions, products, rules), rules.min_year)
 
 
+def load_side_by_side(
+    products: Mapping[TableStore, DataFrame], transactions: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
+) -> None:
+    """As ``load_transactions`` into each store with its own product list, parsing and shuffling the lines once."""
+    spark = transactions.sparkSession
+
+    def load(store: TableStore, lines: DataFrame) -> None:
+        with store.transaction() as transaction:
+            load_lines(transaction, lines, rules.min_year, is_written=True)
+
+    with Scratch(spark) as scratch:
+        conformed = conform(use_all_cores(transactions.select(TRANSACTIONS.columns)), rules.century_pivot)
+        screened = screen_against_each(conformed, list(products.values()), scratch)
+        run_together(spark, [partial(load, store, lines) for store, lines in zip(products, screened, strict=True)])
+
+
 def load_in_pages(
     store: TableStore,
     transactions: DataFrame,
@@ -88,12 +105,17 @@ def screen_transactions(
 
 
 def plan_load(
-    snapshot: Snapshot, lines: DataFrame, scratch: Scratch, min_year: int = MIN_YEAR, details: Sequence[str] = ()
+    snapshot: Snapshot,
+    lines: DataFrame,
+    scratch: Scratch,
+    min_year: int = MIN_YEAR,
+    details: Sequence[str] = (),
+    is_written: bool = False,
 ) -> LoadPlan:
     """The effect of screened lines on the warehouse in a snapshot, ready for ``write_load``."""
     is_first_load = not any(table.name in snapshot.tables for table in STAR_TABLES)
     stored = None if is_first_load else star_of(snapshot)
-    return LoadPlan(lines, scratch, stored, min_year, [*WRITTEN_DETAILS, *details])
+    return LoadPlan(lines, scratch, stored, min_year, [*WRITTEN_DETAILS, *details], is_written=is_written)
 
 
 def write_load(spark: SparkSession, plan: LoadPlan, append: Callable[[str, DataFrame], Result]) -> Result:
