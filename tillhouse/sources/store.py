@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import new_location, write_and_read
+from tillhouse.sources.scratch import COMPRESSED, new_location, write_and_read
 
 _LAST_RESET = "last_reset"
 _VIEW = "view/"
@@ -108,7 +108,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
         part = f"{self._location}/{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        written = write_and_read(rows, part)
+        written = write_and_read(rows, part, **COMPRESSED)
         self.link(name, rows.schema, [*kept_parts, part])
         return written
 
