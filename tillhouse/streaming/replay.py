@@ -7,22 +7,27 @@ inbox only when the query has worked off the one before, so the order holds on a
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.ranking import in_sorted_ranges
 from tillhouse.schemas import Table
 from tillhouse.sources.files import FileSource, files_version, list_files
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import PACKED, Scratch
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import MAX_FILES_PER_CHUNK, Inbox
 
 # Even a small table is replayed as this many chunks.
 _MIN_CHUNKS = 3
 _NESTED = {"recursiveFileLookup": "true"}
+# Small row groups let all cores share a chunk of a few large files.
+_CHUNK_FILES = PACKED | {"parquet.block.size": str(8 << 20)}
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Replay:
@@ -94,15 +99,33 @@ class Replay:
         partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
         spread = math.ceil(_MIN_CHUNKS * min(2 * partitions, cores) / partitions)
         files = min(spread * partitions, count)
-        if self._order_by:
-            rows, file = in_sorted_ranges(rows, [self._order_by], files), F.spark_partition_id()
-        else:
-            file = (F.spark_partition_id() + F.monotonically_increasing_id() % spread * partitions) % files
         chunks = max(min(_MIN_CHUNKS, files), math.ceil(files / self._inbox.max_files_per_chunk))
-        chunked = rows.withColumn("chunk", F.floor(file.cast("long") * chunks / files))
-        chunked.write.partitionBy("chunk").parquet(location)
+        if 2 * partitions < cores or (chunk := self._chunk_in_place(rows, count, chunks)) is None:
+            if self._order_by:
+                rows, file = in_sorted_ranges(rows, [self._order_by], files), F.spark_partition_id()
+            else:
+                file = (F.spark_partition_id() + F.monotonically_increasing_id() % spread * partitions) % files
+            chunk = F.floor(file.cast("long") * chunks / files)
+        with _open_files(rows.sparkSession, _MIN_CHUNKS + 1):
+            rows.withColumn("chunk", chunk).write.options(**_CHUNK_FILES).partitionBy("chunk").parquet(location)
         return chunks
 
+    def _chunk_in_place(self, rows: DataFrame, count: int, chunks: int) -> Column | None:
+        """Each row's chunk, cut at quantiles of a numeric order, so that no row has to be shuffled.
+
+        None if that would leave a chunk empty, oversized or with too many files. The rows must then be sorted.
+        """
+        if not self._order_by or not isinstance(rows.schema[self._order_by].dataType, IntegralType):
+            return None
+        shares = [chunk / chunks for chunk in range(1, chunks)]
+        if not shares or not (cuts := rows.approxQuantile(self._order_by, shares, 0.01 / chunks)):
+            return None
+        chunk = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col(self._order_by).cast("double")))
+        files = rows.select(chunk.alias("chunk"), F.spark_partition_id().alias("file")).groupBy("chunk", "file").count()
+        sizes = files.groupBy("chunk").agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
+        fits = [size.files <= self._inbox.max_files_per_chunk and size.rows <= 1.5 * count / chunks for size in sizes]
+        return chunk if sum(fits) == chunks else None
+
     def _mark(self, **marks: int) -> None:
         with self._progress.transaction() as transaction:
             transaction.marks.update(marks)
@@ -112,3 +135,14 @@ def run_replays(replays: Sequence[Replay], work_off: Callable[[], object]) -> No
     """Deliver the replays side by side. ``work_off`` runs their query over what has arrived, and waits for it."""
     for _ in zip_longest(*(replay.deliveries() for replay in replays)):
         work_off()
+
+
+@contextmanager
+def _open_files(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Let a task write to several chunks at once. It would otherwise sort all its rows by chunk first."""
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
