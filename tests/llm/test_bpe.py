@@ -3,8 +3,10 @@
 import hashlib
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +69,14 @@ def test_odd_repeated_and_shared_rows(spark, filter_bytes):
     )
 
 
+def test_shared_texts_are_set_aside_once(spark):
+    texts = [prose(seed, 2000) for seed in range(20)]
+    encoded = encode_documents(documents(spark, texts).union(documents(spark, texts)), WORD_BPE)
+    paths = [urlsplit(uri).path for uri in encoded.inputFiles()]
+    text_bytes = 2 * sum(map(len, texts))
+    assert text_bytes <= sum(pq.read_table(path).nbytes for path in paths) < 1.1 * text_bytes
+
+
 def test_decoding_skips_what_is_no_token(spark):
     records = [(1, None), (2, []), (3, [585, None, -1, 49407, 10**6])]
     encoded = frame(spark, "doc_id long, token_ids array<int>", records)

@@ -24,7 +24,7 @@ from tillhouse.llm.codec import Codec, word_starts
 from tillhouse.llm.tasks import map_batches, map_texts, whole_text
 from tillhouse.llm.words import text_hashes, to_texts
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPRESSED, materialize
 
 _PROBE = "It's  one probe,\n of the 123 wörds in a text. "
 _IDS_PER_SLICE = 1 << 20
@@ -53,8 +53,11 @@ def encode_documents(
 
     def pick_sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            shared = shared_chunks(batch)
-            yield batch.append_column("shared", shared).filter(pc.greater(shared.value_lengths(), 0)).columns
+            yield batch.filter(pc.greater(shared_chunks(batch).value_lengths(), 0)).columns
+
+    def list_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["row_id"], shared_chunks(batch)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         codec = Codec(definition.value)
@@ -67,9 +70,11 @@ def encode_documents(
     def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return encode(batch.filter(pc.equal(shared_chunks(batch).value_lengths(), 0)) for batch in batches)
 
-    sharing = map_texts(texts, pick_sharing, "doc_id long, text string, shared array<struct<place:int,text:string>>")
-    sharing = materialize(sharing.withColumn("row_id", F.monotonically_increasing_id()))
-    with_reused = sharing.drop("shared").join(_reused_ids(sharing, definition), "row_id")
+    sharing = map_texts(texts, pick_sharing, "doc_id long, text string")
+    sharing = materialize(sharing.withColumn("row_id", F.monotonically_increasing_id()), **COMPRESSED)
+    # Cutting the texts again is cheap, and storing their chunks would store most of them twice.
+    shared = map_texts(sharing, list_shared, "row_id long, shared array<struct<place:int,text:string>>")
+    with_reused = sharing.join(_reused_ids(shared, definition), "row_id")
     return map_texts(texts, encode_unshared, schema).unionByName(map_texts(with_reused, encode, schema))
 
 
