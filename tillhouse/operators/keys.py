@@ -84,9 +84,18 @@ def narrow_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_rows: int) -
 
 
 def stored_keys(in_range: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """The stored primary keys that a batch may repeat, out of the rows that its ``key_filters`` left."""
+    """The stored primary keys that a batch may repeat, out of the rows that its ``key_filters`` left.
+
+    Of a large batch only the keys between the lowest and highest stored one count. Where ids rise over
+    time those are few, and the stored keys are scanned instead of being shuffled again for every batch.
+    """
+    wanted = batch.select(key)
+    if batch_rows > BROADCAST_KEY_LIMIT:
+        stored = key_range(in_range, key)
+        wanted = wanted.filter(F.col(key).between(stored.lowest, stored.highest))
+        batch_rows = wanted.count()
     # Stored keys are unique, so no more of them match than the batch has rows.
-    return broadcast_if_few(narrow_to_batch(in_range.select(key), batch.select(key), batch_rows), batch_rows)
+    return broadcast_if_few(narrow_to_batch(in_range.select(key), wanted, batch_rows), batch_rows)
 
 
 def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Telling the rows of a written table what was found out about them, without moving them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import keys
@@ -15,21 +17,24 @@ class RowSet:
     """An exact set of ids from ``monotonically_increasing_id``, written to ``scratch`` as one bit for each row.
 
     Such ids lie close together, so the set for a table of up to 500 million rows can be broadcast, and the
-    table is only scanned. A larger set is joined by a shuffle.
+    table is only scanned. A larger set is joined by a shuffle. With ``per``, each value of those columns of
+    the members has a set of its own.
     """
 
-    def __init__(self, members: DataFrame, row_id: str, scratch: Scratch):
+    def __init__(self, members: DataFrame, row_id: str, scratch: Scratch, per: Sequence[str] = ()):
         self._block = F.shiftright(row_id, _BLOCK_SHIFT)
         self._word = f"int(shiftright({row_id}, {_WORD_SHIFT}) & {_WORDS - 1})"
         self._bit = f"shiftleft(1L, int({row_id} & 63))"
         words = ", ".join(f"bit_or(if({self._word} = {word}, {self._bit}, 0))" for word in range(_WORDS))
-        grouped = members.groupBy(self._block.alias("_block"))
+        grouped = members.groupBy(*per, self._block.alias("_block"))
         self._blocks = scratch.materialize(grouped.agg(F.expr(f"array({words})").alias("_words")))
-        if _KEYS_PER_BLOCK * self._blocks.count() <= keys.BROADCAST_KEY_LIMIT:
-            self._blocks = F.broadcast(self._blocks)
-
-    def flag(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that says whether each row is in the set."""
-        joined = rows.withColumn("_block", self._block).join(self._blocks, "_block", "left")
+        blocks = self._blocks.select("_block").distinct() if per else self._blocks
+        self._is_small = _KEYS_PER_BLOCK * blocks.count() <= keys.BROADCAST_KEY_LIMIT
+
+    def flag(self, rows: DataFrame, name: str, which: Column | None = None) -> DataFrame:
+        """Add a column that says whether each row is in the set. ``which`` chooses one set by its ``per`` columns."""
+        blocks = (self._blocks if which is None else self._blocks.filter(which)).select("_block", "_words")
+        located = rows.withColumn("_block", self._block)
+        joined = located.join(F.broadcast(blocks) if self._is_small else blocks, "_block", "left")
         is_member = F.expr(f"coalesce(get(_words, {self._word}) & {self._bit}, 0) != 0")
         return joined.select(*rows.columns, is_member.alias(name))

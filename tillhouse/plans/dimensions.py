@@ -50,25 +50,17 @@ def build(lines: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def first_entries(offered: DataFrame) -> DataFrame:
-    """For each dimension key, the lowest ``feed_pos`` that offers it and the attributes offered there.
+    """For each dimension key, whether it ``is_stored``, or else the ``feed_pos`` and ``line_id`` that first offer it.
 
-    A null ``feed_pos`` stands for a key that is already stored, and precedes all others. A key is
-    offered with few different values, so the first step collapses nearly all rows without sorting.
+    A null ``feed_pos`` stands for a key that is already stored. Only these numbers are shuffled, and the
+    attributes stay with their line. Lines that share a position are copies, so any of them will do.
     """
-    own_attributes = [
-        F.when(is_key_of(dimension), F.col(name)).alias(name)
-        for dimension in DIMENSIONS
-        for name in attributes(dimension)
-        if name in offered.columns
-    ]
-    variants = offered.groupBy(*KEY_COLUMNS, *own_attributes, F.isnull("feed_pos").alias("is_stored"))
-    return first_per_key(variants.agg(F.min("feed_pos").alias("feed_pos")), KEY_COLUMNS, ["feed_pos"])
-
-
-def table_rows(entries: DataFrame, dimension: Dimension) -> DataFrame:
-    """One dimension's share of ``first_entries``, in the layout of its table, without the stored keys."""
-    new_entries = entries.filter(is_key_of(dimension) & ~F.col("is_stored"))
-    return new_entries.select(row_columns(dimension, typed_key(dimension)))
+    is_stored = F.bool_or(F.isnull("feed_pos"))
+    return offered.groupBy(*KEY_COLUMNS).agg(
+        is_stored.alias("is_stored"),
+        F.when(~is_stored, F.min("feed_pos")).alias("feed_pos"),
+        F.when(~is_stored, F.min_by("line_id", "feed_pos")).alias("line_id"),
+    )
 
 
 def foreign_keys() -> Column:

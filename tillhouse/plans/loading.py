@@ -67,11 +67,13 @@ class LoadPlan:
             self._lines = scratch.materialize(numbered, **PACKED)
         self._usable = self._lines.filter(F.isnull("reject_reason"))
         self._usable_rows, self._stored = _within_reach(stored, self._usable) if stored else (None, None)
-        self._entries = scratch.materialize(self._first_entries())
+        self._entries = scratch.materialize(self._first_entries(), **PACKED)
+        self._adding = RowSet(self._entries.filter(~F.col("is_stored")), "line_id", scratch, per=["dimension"])
 
     def new_entries(self, dimension: Dimension) -> DataFrame:
         """The rows to add to a dimension. Needs ``WRITTEN_DETAILS``."""
-        return dimensions.table_rows(self._entries, dimension)
+        adding = self._adding.flag(self._lines, "adds_key", dimensions.is_key_of(dimension)).filter("adds_key")
+        return adding.select(dimensions.row_columns(dimension, F.col(dimension.fact_column)))
 
     def new_facts(self) -> DataFrame:
         """The rows to add to the fact table."""
