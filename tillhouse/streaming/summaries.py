@@ -40,11 +40,11 @@ def update_top_customers(transaction: Transaction, new_facts: DataFrame, year: i
     """Add new facts to the year's customer totals and publish the ``n`` best.
 
     Every customer's total is kept, since a return can drop a leader below anyone else. The products
-    bought are stored sorted by customer and are counted for the leaders only.
+    bought are stored sorted by customer, repeats included, and are told apart for the leaders only.
     """
     orders = new_facts.filter(in_year("order_date", year))
     sales = orders.select("customer_id", F.col("sales_amount").cast("bigint").alias("total_sales"))
-    bought = orders.select("customer_id", "product_id").distinct().sortWithinPartitions("customer_id")
+    bought = orders.select("customer_id", "product_id").sortWithinPartitions("customer_id", "product_id")
     purchases_table = f"customer_products_{year}"
     contenders, _ = run_together(
         transaction.spark,
