@@ -61,6 +61,7 @@ def catalog_figures(spark: SparkSession, schema: str) -> DataFrame:
     for name in (*_STORED, *REPORT_VIEWS):
         rows = spark.table(f"{schema}.{name}")
         sales = F.lit(0) if name in dimensions else F.col(rows.columns[-1])
-        figures[name] = rows.select(F.lit(1).alias("rows"), sales.cast("bigint").alias("sales"))
+        # Spark drops a view's ORDER BY right below a sum, but not below a union.
+        figures[name] = rows.agg(F.count("*").alias("rows"), F.sum(sales.cast("bigint")).alias("sales"))
     totals = totals_per_label(stack(figures, "object_name"), "object_name", list(figures))
     return totals.withColumn("sales", F.when(~F.col("object_name").isin(dimensions), F.col("sales")))
