@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.keys import stored_rows
-from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, screen
+from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform
 from tillhouse.plans.master import change_log, narrowed_to_chunk, product_list, screen_as_recorded
 from tillhouse.schemas import MASTER_DATA
 from tillhouse.sources.files import files_version
@@ -19,26 +19,23 @@ from tillhouse.sources.lookups import Source, fetch_products
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.streaming.sinks import ChunkWriter, start_commits
-from tillhouse.warehouse.loads import LineLoader, load_lines
+from tillhouse.warehouse.loads import LineLoader, ProductScreener, Screener, load_lines, screen_and_load
 
 LOAD_STREAM = "load"
 
-# Turns a chunk's conformed lines into screened ones.
-Screener = Callable[[DataFrame], DataFrame]
 # Updates further tables from a chunk's new facts, in the same commit.
 Summary = Callable[[Transaction, DataFrame], None]
 
 
 def against_current_master(read_master: Callable[[], DataFrame]) -> Screener:
     """Screen against the master data as it is when the chunk loads, so an edit reaches later orders."""
-    products_of = _product_lookup(read_master)
-    return lambda lines: screen(lines, products_of(lines))
+    return ProductScreener(_product_lookup(read_master))
 
 
 def against_master_source(spark: SparkSession, master: Source) -> Screener:
     """As ``against_current_master``, except that a database is asked for each chunk's products only."""
     if isinstance(master, DatabaseSource):
-        return lambda lines: screen(lines, product_list(fetch_products(master, MASTER_DATA, lines)))
+        return ProductScreener(lambda lines: product_list(fetch_products(master, MASTER_DATA, lines)))
     return against_current_master(lambda: master.read(spark, MASTER_DATA))
 
 
@@ -61,7 +58,7 @@ def chunk_loader(
     """What loads one chunk of raw transactions and then updates the ``summaries``."""
 
     def load_chunk(transaction: Transaction, chunk: DataFrame) -> None:
-        new_facts = load(transaction, screener(conform(chunk, rules.century_pivot)), rules.min_year)
+        new_facts = screen_and_load(transaction, conform(chunk, rules.century_pivot), screener, rules.min_year, load)
         for update in summaries:
             update(transaction, new_facts)
 
@@ -82,7 +79,7 @@ def start_load(
 
 
 def _product_lookup(read_master: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """A function from a chunk's conformed lines to the part of the current product list that they may need.
+    """A function from a chunk's product ids to the part of the current product list that it may need.
 
     Master files become a sorted product list, which is built again only when they have changed.
     """

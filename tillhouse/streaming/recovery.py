@@ -25,7 +25,7 @@ def planned_stop(in_chunk: int) -> Iterator[LineLoader]:
     """
     finished_chunks = 0
 
-    def load(transaction: Transaction, lines: DataFrame, min_year: int) -> DataFrame:
+    def load(transaction: Transaction, lines: DataFrame, min_year: int, products: DataFrame | None = None) -> DataFrame:
         nonlocal finished_chunks
 
         def append(table: str, rows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def planned_stop(in_chunk: int) -> Iterator[LineLoader]:
                 raise PlannedStop(f"stopping before the facts of chunk {in_chunk}")
             return transaction.append(table, rows)
 
-        new_facts = load_lines(transaction, lines, min_year, append)
+        new_facts = load_lines(transaction, lines, min_year, append, products=products)
         finished_chunks += 1
         return new_facts
 

@@ -12,7 +12,7 @@ from tillhouse.operators.keys import key_range
 from tillhouse.plans.cleaning import DEFAULT_DATE_RULES, DateRules, conform, with_feed_positions, without_plain_ids
 from tillhouse.sources.scratch import PACKED, Scratch
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse.loads import LineLoader, load_lines
+from tillhouse.warehouse.loads import LineLoader, load_lines, screen_and_load
 
 _LOADED_TO, _ROWS_TAKEN = "loaded_to_order_id", "unnumbered_rows_taken"
 _DEFAULT_RANGES = 4
@@ -50,7 +50,7 @@ def load_in_order_ranges(
         reach = last if max_ranges is None else max_ranges * range_rows
         for lines, end, end_id in islice(_ranges(pending, taken, last, range_rows, reach, scratch), max_ranges):
             with store.transaction() as transaction:
-                load(transaction, screener(lines), rules.min_year)
+                screen_and_load(transaction, lines, screener, rules.min_year, load)
                 transaction.marks[_ROWS_TAKEN] = end
                 if end_id is not None:
                     transaction.marks[_LOADED_TO] = end_id
