@@ -20,6 +20,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     "job",
     [
         streams.stream_store_analysis,
+        loading.incremental_load_warehouse,
     ],
 )
 def test_lines_are_neither_shuffled_by_product_nor_written_with_its_texts(spark, dirty_dir, monkeypatch, capsys, job):
