@@ -20,6 +20,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     "job",
     [
         streams.stream_store_analysis,
+        streams.stream_load_freshness,
         loading.incremental_load_warehouse,
     ],
 )
