@@ -22,6 +22,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
         streams.stream_store_analysis,
         streams.stream_load_freshness,
         loading.paged_load_warehouse,
+        loading.reprocess_rejects,
         loading.incremental_load_warehouse,
     ],
 )
