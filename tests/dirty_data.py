@@ -22,6 +22,23 @@ QUANTITIES = [1, 1, 1, 2, 3, 100, -1, 0, None, 2_147_483_647]
 # New York's clocks skip from 02:00 to 03:00 on this day.
 FEED_START = datetime(2020, 3, 8, 1, 30)
 
+# A few rows with nulls, copies, repeated orders, and values that don't fit each of several dimensions.
+ODD_MASTER = [
+    ("1", "Cable", "5$", 1, "Acme", 1, "Depot"),
+    ("2", "x" * 256, "3$", 1, "Apex", 2, "Annex"),
+    ("3", None, "2$", None, None, None, None),
+    ("4", "Plug", "1$", 2, "y" * 256, 1, "Shed"),
+    (None, None, None, None, None, None, None),
+]
+ODD_FEED = [
+    (1, FEED_START, "1", "06/01/20", "2", "1", None, None, None),
+    (2, FEED_START, "2", "06/01/99", "4", "2", "z" * 256, "F", 1),
+    *[(3, FEED_START, "3", "06/02/20", "1", "2", "Ada", "F", 1)] * 2,
+    (4, FEED_START, "1", "06/03/20", "3", "2", "z" * 256, "", 2),
+    (5, FEED_START, None, None, None, None, None, None, None),
+    (6, FEED_START, "3", "06/04/20", "1", "3", "", None, 1),
+]
+
 
 def dirty_tables(seed: int) -> dict[schemas.Table, list[tuple]]:
     chance = random.Random(seed)

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,6 +56,31 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+@contextmanager
+def scans(spark: SparkSession):
+    """Give a ``with`` block a list of the tables that its counts, collects and writes read, each as its columns."""
+    tables, kind = [], type(spark.range(0))
+
+    def recording(action):
+        def run(result: DataFrame):
+            leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+            tables.extend([list(leaves.apply(index).schema().fieldNames()) for index in range(leaves.size())])
+            return action(result)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "count", recording(kind.count))
+        patch.setattr(kind, "collect", recording(kind.collect))
+        patch.setattr(kind, "write", property(recording(kind.write.fget)))
+        yield tables
+
+
+def scans_of_lines(tables: list[list[str]]) -> int:
+    """How many of the ``scans`` are of the lines that a load has written down."""
+    return sum("order_date_raw" in columns for columns in tables)
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]):
     """Change session settings for the length of a ``with`` block."""

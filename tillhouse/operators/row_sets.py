@@ -29,10 +29,14 @@ class RowSet:
         grouped = members.groupBy(*per, self._block.alias("_block"))
         self._blocks = scratch.materialize(grouped.agg(F.expr(f"array({words})").alias("_words")))
         blocks = self._blocks.select("_block").distinct() if per else self._blocks
-        self._is_small = _KEYS_PER_BLOCK * blocks.count() <= keys.BROADCAST_KEY_LIMIT
+        count = blocks.count()
+        self._is_empty, self._is_small = count == 0, _KEYS_PER_BLOCK * count <= keys.BROADCAST_KEY_LIMIT
 
     def flag(self, rows: DataFrame, name: str, which: Column | None = None) -> DataFrame:
         """Add a column that says whether each row is in the set. ``which`` chooses one set by its ``per`` columns."""
+        if self._is_empty:
+            # A constant lets the optimizer answer a search for members without reading the rows.
+            return rows.withColumn(name, F.lit(False))
         blocks = (self._blocks if which is None else self._blocks.filter(which)).select("_block", "_words")
         located = rows.withColumn("_block", self._block)
         joined = located.join(F.broadcast(blocks) if self._is_small else blocks, "_block", "left")

@@ -51,16 +51,17 @@ def build(lines: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def first_entries(offered: DataFrame) -> DataFrame:
-    """For each dimension key, whether it ``is_stored``, or else the ``feed_pos`` and ``line_id`` that first offer it.
+    """For each dimension key, whether it ``is_stored``, or else the ``feed_pos`` and ``origin`` that first offer it.
 
     A null ``feed_pos`` stands for a key that is already stored. Only these numbers are shuffled, and the
-    attributes stay with their line. Lines that share a position are copies, so any of them will do.
+    attributes stay with the line or product whose id is ``origin``. Lines that share a position are copies,
+    so any of them will do.
     """
     is_stored = F.bool_or(F.isnull("feed_pos"))
     return offered.groupBy(*KEY_COLUMNS).agg(
         is_stored.alias("is_stored"),
         F.when(~is_stored, F.min("feed_pos")).alias("feed_pos"),
-        F.when(~is_stored, F.min_by("line_id", "feed_pos")).alias("line_id"),
+        F.when(~is_stored, F.min_by("origin", "feed_pos")).alias("origin"),
     )
 
 

@@ -19,7 +19,17 @@ from tillhouse.operators.keys import broadcast_if_few, first_per_key, key_filter
 from tillhouse.operators.row_sets import RowSet
 from tillhouse.plans import dimensions
 from tillhouse.plans.cleaning import MIN_YEAR, RAW_NAMES, UNUSABLE_WITHOUT, original_columns, screen
-from tillhouse.schemas import CUSTOMER_DIM, DIMENSIONS, FACTS, PRODUCT_DIM, STORE_DIM, SUPPLIER_DIM, Dimension, Star
+from tillhouse.schemas import (
+    CUSTOMER_DIM,
+    DIMENSIONS,
+    FACTS,
+    PRODUCT_DIM,
+    STORE_DIM,
+    SUPPLIER_DIM,
+    TIME_DIM,
+    Dimension,
+    Star,
+)
 from tillhouse.sources.scratch import PACKED, Scratch
 
 LOADED = "loaded"
@@ -95,17 +105,30 @@ class LoadPlan:
             self._lines = scratch.materialize(numbered, **PACKED)
         self._usable = self._lines.filter(F.isnull("reject_reason"))
         self._usable_rows, self._stored = _within_reach(stored, self._usable) if stored else (None, None)
-        self._entries = scratch.materialize(self._first_entries(), **PACKED)
-        self._adding = RowSet(self._entries.filter(~F.col("is_stored")), "line_id", scratch, per=["dimension"])
+
+        # The dimensions whose attributes only a line can tell. The others need no further look at the lines.
+        self._told_by_lines = [CUSTOMER_DIM, *_MASTER_DIMENSIONS] if products is None else [CUSTOMER_DIM]
+        is_from_line = F.col("dimension").isin([DIMENSIONS.index(dimension) for dimension in self._told_by_lines])
+        origin = F.when(is_from_line, F.col("line_id")).otherwise(F.col("product_id"))
+        self._entries = scratch.materialize(self._first_entries(origin), **PACKED)
+        self._new = self._entries.filter(~F.col("is_stored"))
+        adding = self._new.filter(is_from_line).withColumnRenamed("origin", "line_id")
+        self._adding = RowSet(adding, "line_id", scratch, per=["dimension"])
+        self._new_keys = None if products is None else dict(self._new.groupBy("dimension").count().collect())
 
     def new_entries(self, dimension: Dimension) -> DataFrame:
         """The rows to add to a dimension. Needs ``WRITTEN_DETAILS``."""
-        adding = self._adding.flag(self._lines, "adds_key", dimensions.is_key_of(dimension)).filter("adds_key")
-        if self._products is not None and dimension in _MASTER_DIMENSIONS:
-            new_keys = self._entries.filter(dimensions.is_key_of(dimension) & ~F.col("is_stored")).count()
-            # A product has one supplier and one store, so no two of these lines share their product.
-            wanted = broadcast_if_few(adding.select("product_id"), new_keys)
+        new = self._new.filter(dimensions.is_key_of(dimension))
+        if dimension in self._told_by_lines:
+            adding = self._adding.flag(self._lines, "adds_key", dimensions.is_key_of(dimension)).filter("adds_key")
+        elif dimension is TIME_DIM:
+            adding = new.select(dimensions.typed_key(dimension).alias(dimension.fact_column))
+        elif new_keys := self._new_keys.get(DIMENSIONS.index(dimension)):
+            # A product has one supplier and one store, so no two of these keys share their product.
+            wanted = broadcast_if_few(new.select(F.col("origin").alias("product_id")), new_keys)
             adding = self._products.join(wanted, "product_id", "left_semi")
+        else:
+            adding = self._products.limit(0)
         return adding.select(dimensions.row_columns(dimension, F.col(dimension.fact_column)))
 
     def new_facts(self) -> DataFrame:
@@ -153,16 +176,18 @@ class LoadPlan:
 
         A line whose own entries all fit brings its keys along, so only the others go through a join.
         """
-        misfits = self._usable.filter(F.col("misfits") > 0).select("*", dimensions.foreign_keys()).filter(_is_misfit())
+        pointers = self._usable.filter(F.col("misfits") > 0).select("*", dimensions.foreign_keys())
+        unfit = pointers.filter(_is_misfit()).select(*dimensions.KEY_COLUMNS, "feed_pos", "line_id")
+        misfits = self._scratch.materialize(unfit, **PACKED)
         entries = narrow_to_batch(self._entries, misfits.select("key"), misfits.count())
         known = entries.selectExpr("dimension AS known_in", "key AS known_key", "feed_pos AS since", "is_stored")
         exists = F.expr("dimension = known_in AND key = known_key AND (is_stored OR since < feed_pos)")
         return RowSet(misfits.join(known, exists, "left_anti"), "line_id", self._scratch)
 
-    def _first_entries(self) -> DataFrame:
-        """Each dimension key that the lines may point to, with the first line that adds it, unless it is stored."""
+    def _first_entries(self, origin: Column) -> DataFrame:
+        """Each dimension key that the lines may point to, with its first line's ``origin``, unless it is stored."""
         pointers = self._usable.select("*", dimensions.foreign_keys())
-        offered = pointers.filter(~_is_misfit())
+        offered = pointers.filter(~_is_misfit()).withColumn("origin", origin)
         if self._stored:
             # Matching on the number alone lets all five tables share one broadcast. Extra matches do no harm.
             wanted = pointers.select("key").distinct()
