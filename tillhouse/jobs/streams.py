@@ -122,9 +122,12 @@ def stream_load_restart(
     Raises ``ValueError`` if the load never reaches that chunk, unless the feed has too few rows to fill it.
     """
     store, screener = TableStore(spark, target), _current_master(spark, data_dir)
-    if read_feed(spark, data_dir).count() > stop_in_chunk:
+    try:
         with recovery.planned_stop(stop_in_chunk) as load:
             _load_in_chunks(spark, data_dir, store.location, max_files_per_chunk, screener, load=load)
+    except recovery.NeverStopped:
+        if read_feed(spark, data_dir).count() > stop_in_chunk:
+            raise
     reopened = _load_in_chunks(spark, data_dir, store.location, max_files_per_chunk, screener)
     return table_checksums(star_of(reopened.snapshot(), (*STAR_TABLES, REJECTS)))
 
