@@ -1,14 +1,17 @@
 """Several warehouses are loaded from one pass over the feed."""
 
-from tests.dirty_data import dirty_tables
+import pytest
+
+from tests.dirty_data import ODD_FEED, ODD_MASTER, dirty_tables
 from tests.row_by_row import RowByRowWarehouse
-from tests.support import frame
+from tests.support import frame, scans, scans_of_lines
 from tillhouse.jobs import upkeep
 from tillhouse.plans.master import product_list
 from tillhouse.schemas import FEED, MASTER_DATA
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import loads
+from tillhouse.warehouse.maintenance import create_empty_star, working_copy
 
 
 def test_each_warehouse_gets_the_rows_of_a_load_of_its_own(spark, dirty):
@@ -29,3 +32,22 @@ def test_comparing_two_loads_writes_the_lines_down_once(spark, dirty_dir, monkey
     monkeypatch.setattr(Scratch, "materialize", recording)
     upkeep.diff_rebuilt_warehouse(spark, dirty_dir)
     assert sum("order_date_raw" in columns for columns in layouts) == 1
+
+
+def test_each_of_two_compared_loads_takes_six_passes_over_the_lines(spark, dirty_dir):
+    with scans(spark) as tables:
+        upkeep.diff_rebuilt_warehouse(spark, dirty_dir)
+    # Dimension keys, misfits and first orders are searched for, and customers, facts and rejects are written.
+    assert scans_of_lines(tables) == 2 * 6
+
+
+@pytest.mark.parametrize("feed", [ODD_FEED, []], ids=["odd rows", "no rows"])
+@pytest.mark.parametrize("into_empty", [True, False])
+def test_empty_and_filled_warehouses_take_nulls_copies_and_misfits(spark, dirty, dirty_dir, feed, into_empty):
+    empty = create_empty_star(spark, None)
+    other, stored = (TableStore(spark), None) if into_empty else (working_copy(spark, dirty_dir, None), dirty)
+    masters = {empty: ODD_MASTER, other: ODD_MASTER[1:]}
+    products = {store: product_list(frame(spark, MASTER_DATA, master)) for store, master in masters.items()}
+    loads.load_side_by_side(products, frame(spark, FEED, feed), into_empty=into_empty)
+    RowByRowWarehouse().load(feed, masters[empty]).assert_stored_in(empty)
+    RowByRowWarehouse(stored).load(feed, masters[other]).assert_stored_in(other)

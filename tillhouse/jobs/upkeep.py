diff_rebuilt_warehouse: halve the passes over the shared lines

Symptom: The two loads scanned their shared order lines 26 times, and those lines carried every text of both product lists.
Evidence: A feed of 2.54M rows took 77.7M rows read. Six scans only fetched product, supplier and store names, two looked for key ranges in a warehouse known to be empty, and name lengths were tested again for each line.
Fix: Each product list is written once and only its numbers are joined to the lines, with names fetched from the list for new dimension rows. The empty rebuild is loaded as a first load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1760 -> 1454 s, shuffle 4.83 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 8.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 7355 -> 5731 s, shuffle 31.35 -> 31.25 GB, spill 0.00 -> 0.00 GB, read 67.43 -> 49.17 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 471 MB; with hot keys, at 1 GB of input CPU 1794 -> 1408 s, shuffle 4.60 -> 4.57 GB, spill 0.21 -> 0.00 GB, read 10.49 -> 7.68 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 839 -> 1007 MB.

@@ -12,7 +12,7 @@ from tillhouse.plans.integrity import key_usage
 from tillhouse.plans.master import changed_product_list
 from tillhouse.schemas import DIMENSIONS, Dimension
 from tillhouse.sources.datasets import read_feed
-from tillhouse.sources.scratch import Scratch, materialize, new_location
+from tillhouse.sources.scratch import PACKED, Scratch, materialize, new_location
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.catalog import catalog_figures, publish_catalog
 from tillhouse.warehouse.inspection import describe_star, table_checksums
@@ -89,11 +89,14 @@ def diff_rebuilt_warehouse(
     """
     feed, products = read_feed(spark, data_dir), read_products(spark, data_dir)
     rebuilt = create_empty_star(spark, rebuild)
-    current_products = changed_product_list(products, read_change_log(spark, data_dir))
+    log = read_change_log(spark, data_dir)
     if live is None:
         original = TableStore(spark)
         live = original.location
-        load_side_by_side({original: products, rebuilt: current_products}, feed)
+        with Scratch(spark) as scratch:
+            listed = scratch.materialize(products, **PACKED)
+            changed = scratch.materialize(changed_product_list(listed, log), **PACKED)
+            load_side_by_side({original: listed, rebuilt: changed}, feed, into_empty=True)
     else:
-        load_transactions(rebuilt, feed, current_products)
+        load_transactions(rebuilt, feed, changed_product_list(products, log))
     return repairs.differences(read_star(spark, live, *DIMENSIONS), star_of(rebuilt.snapshot()))

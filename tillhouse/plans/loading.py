@@ -63,8 +63,13 @@ def screen_in_place(
     """
     demand = KeyDemand(lines, "product_id", scratch)
     ordered = scratch.materialize(demand.narrow(products_of(demand.wanted)), **PACKED)
+    return demand.look_up(ordered.select("product_id", *product_numbers()), screen), ordered
+
+
+def product_numbers() -> list[Column | str]:
+    """All that a line needs of its product if its ``LoadPlan`` is given the ``products``."""
     misfits = dimensions.misfit_bits(among=_MASTER_DIMENSIONS).alias("master_misfits")
-    return demand.look_up(ordered.select("product_id", "price", "supplier_id", "store_id", misfits), screen), ordered
+    return ["price", "supplier_id", "store_id", misfits]
 
 
 class LoadPlan:
@@ -74,8 +79,8 @@ class LoadPlan:
     ``line_id``, which tells identical copies apart, even if an executor is lost later. To keep that
     table narrow, a line holds only its fact and the columns named in ``details`` and ``fact_details``,
     and a loaded line only its fact and the latter. ``is_written`` says that the lines are read from such
-    a table already, as those of ``screen_against_each`` are. Lines from ``screen_in_place`` come with
-    their ``products``.
+    a table already, as those of ``screen_against_each`` are. Lines that hold only the ``product_numbers``
+    come with their ``products``.
     """
 
     def __init__(

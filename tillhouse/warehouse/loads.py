@@ -17,7 +17,7 @@ from tillhouse.plans.cleaning import (
     screen_against_each,
     without_plain_ids,
 )
-from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan, screen_in_place
+from tillhouse.plans.loading import LOADED, WRITTEN_DETAILS, LoadPlan, product_numbers, screen_in_place
 from tillhouse.schemas import DIMENSIONS, FACTS, HIGHEST_ID, REJECTS, STAR_TABLES, TRANSACTIONS, Dimension
 from tillhouse.sources.scratch import PACKED, Scratch
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
@@ -57,10 +57,13 @@ def load_lines(
     append: Callable[[str, DataFrame], DataFrame] | None = None,
     is_written: bool = False,
     products: DataFrame | None = None,
+    into_empty: bool = False,
 ) -> DataFrame:
     """Append the new dimension rows, facts and rejects of screened lines. Returns the new facts."""
     with Scratch(transaction.spark) as scratch:
-        plan = plan_load(transaction, lines, scratch, min_year, is_written=is_written, products=products)
+        plan = plan_load(
+            transaction, lines, scratch, min_year, is_written=is_written, products=products, into_empty=into_empty
+        )
         return write_load(transaction.spark, plan, append or transaction.append)
 
 
@@ -104,18 +107,29 @@ def load_transactions(
 
 
 def load_side_by_side(
-    products: Mapping[TableStore, DataFrame], transactions: DataFrame, rules: DateRules = DEFAULT_DATE_RULES
+    products: Mapping[TableStore, DataFrame],
+    transactions: DataFrame,
+    rules: DateRules = DEFAULT_DATE_RULES,
+    into_empty: bool = False,
 ) -> None:
-    """As ``load_transactions`` into each store with its own product list, parsing and shuffling the lines once."""
+    """As ``load_transactions`` into each store with its own product list, parsing and shuffling the lines once.
+
+    The lists' texts don't travel with the lines, and are fetched for new dimension rows only. So each list is
+    read several times, and should be a written table that doesn't change meanwhile. ``into_empty`` is as for
+    ``plan_load``.
+    """
     spark = transactions.sparkSession
 
     def load(store: TableStore, lines: DataFrame) -> None:
         with store.transaction() as transaction:
-            load_lines(transaction, lines, rules.min_year, is_written=True)
+            load_lines(
+                transaction, lines, rules.min_year, is_written=True, products=products[store], into_empty=into_empty
+            )
 
     with Scratch(spark) as scratch:
         conformed = conform(use_all_cores(transactions.select(TRANSACTIONS.columns)), rules.century_pivot)
-        screened = screen_against_each(conformed, list(products.values()), scratch)
+        numbers = [listed.select("product_id", *product_numbers()) for listed in products.values()]
+        screened = screen_against_each(conformed, numbers, scratch)
         run_together(spark, [partial(load, store, lines) for store, lines in zip(products, screened, strict=True)])
 
 
@@ -165,9 +179,13 @@ def plan_load(
     details: Sequence[str] = (),
     is_written: bool = False,
     products: DataFrame | None = None,
+    into_empty: bool = False,
 ) -> LoadPlan:
-    """The effect of screened lines on the warehouse in a snapshot, ready for ``write_load``."""
-    is_first_load = not any(table.name in snapshot.tables for table in STAR_TABLES)
+    """The effect of screened lines on the warehouse in a snapshot, ready for ``write_load``.
+
+    ``into_empty`` says that the caller has found its tables to hold no rows, so no stored keys are looked for.
+    """
+    is_first_load = into_empty or not any(table.name in snapshot.tables for table in STAR_TABLES)
     stored = None if is_first_load else star_of(snapshot)
     details = [*WRITTEN_DETAILS, *details]
     return LoadPlan(lines, scratch, stored, min_year, details, is_written=is_written, products=products)
